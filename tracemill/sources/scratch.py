@@ -1,0 +1,54 @@
+"""Intermediate tables in the cluster's shared folder, where losing an executor does not lose them."""
+
+import tempfile
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tracemill.functions.columns import named
+from tracemill.sources.storage import make_temporary_folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+SMALL_INPUT_SETTING = "spark.tracemill.smallInputBytes"
+DEFAULT_SMALL_INPUT_BYTES = 8 * 2**20
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may do without naming one."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder, which lasts as long as the application."""
+    return f"{make_temporary_folder(spark, shared_folder(spark), 'tracemill')}/{name}"
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` reads is little enough for one task. An unknown size is not."""
+    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return all(inputs.apply(index).stats().sizeInBytes() < limit for index in range(inputs.size()))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and read them back from a scratch table, with no lineage and a known size."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, also giving aggregates over all the rows that are taken in the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *named(aggregates))), observation.get
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Prepare rows for being read several times: store them, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)

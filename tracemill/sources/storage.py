@@ -1,0 +1,37 @@
+"""Looking at folders through Hadoop's file systems, so that any path Spark can read works here too."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths of the files and folders that match a glob."""
+    file_system, located = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(located) or []]
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path or glob."""
+    file_system, located = _locate(spark, pattern)
+    return bool(file_system.globStatus(located))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    file_system, located = _locate(spark, path)
+    return file_system.isFile(located)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a fresh name. That folder, and nothing else, goes when the application exits."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+    file_system.deleteOnExit(located)
+    return path
