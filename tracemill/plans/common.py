@@ -84,11 +84,17 @@ def fingerprinted_periods(task_usage: DataFrame, *columns: str) -> DataFrame:
     return task_usage.where(F.col("end_time") > F.col("start_time")).select(*kept, others.alias("other_columns"))
 
 
+def slotted_usage(task_usage: DataFrame) -> DataFrame:
+    """The CPU measurements of a known task on a known machine, with the five-minute ``slot_no`` they start in."""
+    measured = task_usage.where(present("start_time", "machine_id", *TASK, "mean_cpu_usage_rate"))
+    return measured.withColumn("slot_no", period_no("start_time", SLOT))
+
+
 def machine_slot_loads(task_usage: DataFrame) -> DataFrame:
-    """Per machine and five-minute ``slot_no``: its ``task_count``, and as ``cpu_load`` their top rates' sum."""
+    """Per machine and slot: its ``task_count``, and as ``cpu_load`` the sum of those tasks' highest rates."""
     return (
-        task_usage.where(present("start_time", "machine_id", *TASK, "mean_cpu_usage_rate"))
-        .groupBy("machine_id", period_no("start_time", SLOT).alias("slot_no"), *TASK)
+        slotted_usage(task_usage)
+        .groupBy("machine_id", "slot_no", *TASK)
         .agg(F.max("mean_cpu_usage_rate").alias("rate"))
         .groupBy("machine_id", "slot_no")
         .agg(F.count("*").alias("task_count"), F.sum("rate").alias("cpu_load"))

@@ -132,11 +132,3 @@ TASK_USAGE = Log(
 
 EVENT_LOGS = [MACHINE_EVENTS, JOB_EVENTS, TASK_EVENTS]
 LOGS = [*EVENT_LOGS, TASK_USAGE]
-
-
-def log_named(name: str) -> Log:
-    """The log whose typed table has this name."""
-    for log in LOGS:
-        if log.name == name:
-            return log
-    raise ValueError(f"unknown log {name!r}; choose from {', '.join(log.name for log in LOGS)}")
