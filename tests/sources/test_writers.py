@@ -7,8 +7,9 @@ from pyspark.errors import AnalysisException
 
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
-from tracemill.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tracemill.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from tracemill.sources.sinks import TABLE_FORMATS, write_result
+from tracemill.sources.storage import has_match
 from tracemill.sources.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
 
 SCHEMA = "key int, value string"
@@ -83,6 +84,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, rows):
     assert all(shared_folder(spark).removeprefix("file://") in file for file in stored.inputFiles())
 
 
+def test_a_scope_gives_back_only_its_own_scratch_tables(spark, rows):
+    outer = materialize(rows((1, "kept")))
+    with scratch_scope():
+        inner_files = materialize(outer).inputFiles()
+    assert inner_files and not any(has_match(spark, file) for file in inner_files)
+    assert_rows(outer, [(1, "kept")])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, settings: dict):
         return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

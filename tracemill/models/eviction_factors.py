@@ -10,7 +10,6 @@ import math
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,10 +112,12 @@ def _fit(examples: DataFrame, terms: list[str], run_count: int) -> dict[str, tup
     penalty = 1 / (PRIOR_VARIANCE * run_count)
     model = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4).fit(vectors)
 
-    chance = vector_to_array(F.col("probability"))[1]
-    information = gram_matrix(model.transform(vectors), terms, weight=chance * (1 - chance))
+    effects = model.coefficients.toArray().tolist()
+    log_odds = sum(effect * F.col(term) for effect, term in zip(effects, terms)) + model.intercept
+    # A run informs by p * (1 - p), written here in terms of its log odds.
+    information = gram_matrix(examples, terms, weight=1 / (2 + 2 * F.cosh(log_odds)))
     covariance = np.linalg.inv(information + np.diag([0, *[1 / PRIOR_VARIANCE] * len(terms)]))
-    effects, errors = model.coefficients.toArray(), np.sqrt(np.diag(covariance)[1:])
+    errors = np.sqrt(np.diag(covariance)[1:])
     return {
         term: (
             math.exp(effect),

@@ -16,7 +16,8 @@ def gram_matrix(rows: DataFrame, columns: Sequence[str], weight: Column | None =
     """
     terms = ["_one", *columns]
     vectors = VectorAssembler(inputCols=terms, outputCol="_x").transform(rows.withColumn("_one", F.lit(1.0)))
-    products = Interaction(inputCols=["_x", "_x"], outputCol="_products").transform(vectors)
+    paired = vectors.withColumn("_x_again", F.col("_x"))
+    products = Interaction(inputCols=["_x", "_x_again"], outputCol="_products").transform(paired)
     sums = products.groupBy("_one").agg(Summarizer.sum(F.col("_products"), weight)).collect()
     shape = len(terms), len(terms)
     return sums[0][1].toArray().reshape(shape) if sums else np.zeros(shape)

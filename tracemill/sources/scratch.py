@@ -1,17 +1,22 @@
 """Intermediate tables in the cluster's shared folder, where losing an executor does not lose them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tracemill.functions.columns import named
-from tracemill.sources.storage import make_temporary_folder
+from tracemill.sources.storage import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SMALL_INPUT_SETTING = "spark.tracemill.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 2**20
 
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without naming one."""
@@ -24,8 +29,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder, which lasts as long as the application."""
-    return f"{make_temporary_folder(spark, shared_folder(spark), 'tracemill')}/{name}"
+    """An unused path in the shared folder. It lasts as long as the ``scratch_scope``, or else the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _scope.get([]).append(folder)
+    return f"{folder.path}/{name}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch space that a block of work takes, so that a long-running job does not pile it up."""
+    folders = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def is_small(rows: DataFrame) -> bool:

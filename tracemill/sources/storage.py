@@ -28,10 +28,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a fresh name. That folder, and nothing else, goes when the application exits."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    file_system, located = _locate(spark, path)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
-    return path
+class TemporaryFolder:
+    """A folder created here under a fresh name. It alone is removed, at the latest when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/tracemill-{uuid4().hex}"
+        self._file_system, self._located = _locate(spark, self.path)
+        self._file_system.mkdirs(self._located)
+        self._file_system.deleteOnExit(self._located)
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._located)
+        self._file_system.delete(self._located, True)

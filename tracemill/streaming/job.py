@@ -12,7 +12,7 @@ from tracemill.operators.keyed import stack, sum_per_key
 from tracemill.operators.skew import rows_sharing_keys
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import Log
-from tracemill.sources.scratch import materialize, scratch_path
+from tracemill.sources.scratch import materialize, scratch_path, scratch_scope
 from tracemill.sources.tables import AppendTable
 
 Table = TypeVar("Table", bound=AppendTable)
@@ -83,7 +83,8 @@ class StreamJob(ABC):
         return cls(spark, scratch_path(spark, "stream")).follow(trace_dir)
 
     def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.absorb(batch, batch_no)
+        with scratch_scope():
+            self.absorb(batch, batch_no)
         if (batch_no + 1) % self.batches_between_compactions == 0:
             for table in self._tables:
                 table.compact()
