@@ -30,8 +30,9 @@ def test_validation_accounts_for_every_line_and_leaves_a_readable_trace(spark, t
         write_shards(tmp_path / log.lines_name, {"0.csv": [",".join(log.columns), ""], "1.csv.gz": LINES[log.name]})
     rejected = quarantine_bad_lines(spark, str(tmp_path), str(tmp_path / "out"))
 
-    faults = [(log.lines_name, *fault) for log in LOGS for fault in [(1, "bad_number", log.columns[0]), (2, "blank", None)]]
-    assert_rows(rejected.select("source_table", "line_no", "reason", "field_name"), faults)
+    headers = [(log.lines_name, 1, "bad_number", log.columns[0]) for log in LOGS]
+    blanks = [(log.lines_name, 2, "blank", None) for log in LOGS]
+    assert_rows(rejected.select("source_table", "line_no", "reason", "field_name"), headers + blanks)
     counts = [(log.lines_name, len(LINES[log.name]), 2) for log in LOGS]
     assert_rows(spark.read.parquet(str(tmp_path / "out" / "counts")), counts)
     classes = query_scheduling_class_distribution(spark, str(tmp_path / "out" / "accepted"))

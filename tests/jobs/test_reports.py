@@ -52,7 +52,8 @@ def test_downtime_without_elapsed_time_has_no_percentage(spark, tmp_path):
 
 
 def test_scheduling_classes(spark, golden, tmp_path):
-    result = reports.scheduling_class_report(spark, str(golden / "job_events"), str(golden / "task_events"), str(tmp_path))
+    jobs, tasks = str(golden / "job_events"), str(golden / "task_events")
+    result = reports.scheduling_class_report(spark, jobs, tasks, str(tmp_path))
     expected = [(0, 12), (1, 11), (2, 1), (3, 3)]
     assert_rows(result.drop("report_line"), expected)
     assert report_lines(tmp_path) == [f"scheduling class: {group}, count: {count}" for group, count in expected]

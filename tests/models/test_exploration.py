@@ -84,16 +84,17 @@ def test_every_machine_hour_gets_a_finite_score(spark, request, tmp_path, trace)
 
 
 def test_a_true_effect_is_found_and_a_confounded_one_is_explained_away(spark):
-    """Overusing disk triples the odds. Overusing CPU does nothing, but is common at the priority that is evicted most."""
+    """Overusing disk triples the odds. Overusing CPU does nothing, but is common at the most evicted priority."""
     chance, events, usage = random.Random(1), [], []
     for index in range(8000):
         priority = chance.choice([0, 9])
         overuses = {"cpu": chance.random() < (0.1 if priority else 0.7), "ram": False, "disk": chance.random() < 0.3}
         odds = (0.1 if priority else 1.0) * (3 if overuses["disk"] else 1)
-        task = {"job_id": 1, "task_index": index, "machine_id": 1}
+        task = {"job_id": 1, "task_index": index, "machine_id": 1, "priority": priority, "scheduling_class": 0}
         start, requests = index * SLOT, {resource.request: 0.2 for resource in RESOURCES}
-        events.append({**task, **requests, "event_time": start, "event_type": 1, "priority": priority, "scheduling_class": 0})
-        events.append({**task, "event_time": start + SLOT, "event_type": 2 if chance.random() < odds / (1 + odds) else 4})
+        ending = 2 if chance.random() < odds / (1 + odds) else 4
+        events.append({**task, **requests, "event_time": start, "event_type": 1})
+        events.append({**task, "event_time": start + SLOT, "event_type": ending})
         used = {resource.measure: 0.3 if overuses[resource.name] else 0.1 for resource in RESOURCES}
         usage.append({**task, **used, "start_time": start, "end_time": start + SLOT})
     machines = log_frame(spark, MACHINE_EVENTS, [{"machine_id": 1, "event_time": 0, "capacity_cpu": 1.0}])

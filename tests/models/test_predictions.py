@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.parallel import run_selected_cases
@@ -35,6 +34,10 @@ def trainings(request, spark, large_trace, messy_trace, empty_trace, tmp_path_fa
     return run_selected_cases(request, train)
 
 
+def examples_sql(name: str) -> str:
+    return "({{models/" + name + "_examples}})"
+
+
 def cases(names, traces=("large",)):
     return pytest.mark.parametrize("case", [(name, trace) for name in names for trace in traces], ids="-".join)
 
@@ -43,7 +46,7 @@ def cases(names, traces=("large",)):
 def test_every_held_out_example_gets_a_usable_prediction(trainings, case):
     training = trainings[case].result()
     *known, predicted = training.predictions.columns
-    expected = sql_rows(training.trace_dir, f"SELECT * EXCLUDE (held_out) FROM ({{{{models/{case[0]}_examples}}}}) WHERE held_out")
+    expected = sql_rows(training.trace_dir, f"SELECT * EXCLUDE (held_out) FROM {examples_sql(case[0])} WHERE held_out")
     assert_rows(training.predictions.select(*known), expected)
     assert training.table[predicted].between(0, 1 if predicted == "score" else 1e12).all()
 
@@ -58,30 +61,40 @@ def test_scores_separate_the_labels_and_are_calibrated(spark, trainings, case):
     assert_rows(spark.read.parquet(f"{training.output_path}/quality"), [(len(label), area, label.mean(), score.mean())])
 
 
-def training_median(training: Training, examples: str, column: str) -> float:
-    return sql_rows(training.trace_dir, f"SELECT median({column}) FROM ({{{{models/{examples}}}}}) WHERE NOT held_out")[0][0]
+def training_median(training: Training, name: str, column: str) -> float:
+    [(median,)] = sql_rows(training.trace_dir, f"SELECT median({column}) FROM {examples_sql(name)} WHERE NOT held_out")
+    return median
 
 
 @cases(["job_duration"])
 def test_durations_beat_the_training_median(trainings, case):
     training = trainings[case].result()
-    actual, median = np.log1p(training.table["actual_s"]), training_median(training, "job_duration_examples", "actual_s")
-    assert (np.log1p(training.table["predicted_s"]) - actual).abs().mean() <= 0.7 * (np.log1p(median) - actual).abs().mean()
+
+    def error(guess) -> float:
+        return (np.log1p(guess) - np.log1p(training.table["actual_s"])).abs().mean()
+
+    assert error(training.table["predicted_s"]) <= 0.7 * error(training_median(training, case[0], "actual_s"))
 
 
 @cases(["peak_memory"])
 def test_peaks_beat_the_request_and_the_training_median(trainings, case):
     training = trainings[case].result()
-    guesses = [training.table["requested"], training_median(training, "peak_memory_examples", "actual_peak")]
-    error, *baselines = [(training.table["actual_peak"] - x).abs().mean() for x in [training.table["predicted_peak"], *guesses]]
-    assert error <= 0.4 * min(baselines)
+
+    def error(guess) -> float:
+        return (guess - training.table["actual_peak"]).abs().mean()
+
+    baselines = [training.table["requested"], training_median(training, case[0], "actual_peak")]
+    assert error(training.table["predicted_peak"]) <= 0.4 * min(map(error, baselines))
 
 
 @cases(["machine_load"])
 def test_forecasts_beat_assuming_no_change(trainings, case):
     table = trainings[case].result().table
-    error, baseline = [np.sqrt(((table[name] - table["next_load"]) ** 2).mean()) for name in ["predicted_load", "cpu_load"]]
-    assert error <= 0.85 * baseline
+
+    def error(guess) -> float:
+        return np.sqrt(((guess - table["next_load"]) ** 2).mean())
+
+    assert error(table["predicted_load"]) <= 0.85 * error(table["cpu_load"])
 
 
 @cases(MODELS)
@@ -96,14 +109,15 @@ def test_a_reloaded_model_predicts_the_same(spark, trainings, case):
     "name, keys, known_by_then, scored_by_then",
     [
         ("machine_removal", ["machine_id", "day_no"], f"event_time < {3 * DAY}", "true"),
-        ("machine_load", ["machine_id", "slot_no"], f"start_time < {900 * SLOT} OR start_time > {1100 * SLOT}", "slot_no < 900"),
+        ("machine_load", ["machine_id", "slot_no"], f"start_time div {SLOT} NOT BETWEEN 900 AND 1100", "slot_no < 900"),
         ("eviction_risk", ["start_seq"], f"event_time < {2 * DAY}", "true"),
     ],
 )
 def test_features_do_not_look_ahead(spark, realistic_trace, name, keys, known_by_then, scored_by_then):
     model = MODELS[name]()
     log = Trace(spark, realistic_trace).read(*model.logs)
-    then, now = [model.examples(rows).select(*keys, *model.numbers, *model.names) for rows in (log.where(known_by_then), log)]
-    then = then.where(F.expr(scored_by_then))
+    features = [*keys, *model.numbers, *model.names]
+    then = model.examples(log.where(known_by_then)).where(scored_by_then).select(*features)
+    now = model.examples(log).select(*features)
     assert not then.isEmpty()
     assert_rows(then, now.join(then, keys, "semi"))

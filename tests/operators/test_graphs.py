@@ -32,7 +32,7 @@ def test_components_of_long_paths_stars_and_repeated_edges(spark):
 
 
 def test_roots_of_a_deep_chain_and_a_wide_tree(spark):
-    parents = {0: None, **{node: node - 1 for node in range(1, 70)}, **{leaf: 100 for leaf in range(101, 140)}, 140: 101}
+    parents = {0: None, 140: 101} | {node: node - 1 for node in range(1, 70)} | dict.fromkeys(range(101, 140), 100)
     expected = [*[(n, 0, n) for n in range(1, 70)], *[(leaf, 100, 1) for leaf in range(101, 140)], (140, 100, 2)]
     assert_rows(find_roots(frame(spark, "node bigint, parent bigint", list(parents.items()))), expected)
 
@@ -40,7 +40,8 @@ def test_roots_of_a_deep_chain_and_a_wide_tree(spark):
 @pytest.mark.parametrize("listing_limit", [4, 64])
 def test_links_with_crowded_occasions_and_frequent_items(spark, listing_limit):
     chance = random.Random(4)
-    occasions = {item: {*chance.sample(range(3), chance.randrange(4)), *chance.sample(range(3, 40), 2)} for item in range(60)}
+    crowded, quiet = range(3), range(3, 40)
+    occasions = {item: {*chance.sample(crowded, chance.randrange(4)), *chance.sample(quiet, 2)} for item in range(60)}
     occasions |= {item: set(chance.sample(range(40), 25)) for item in [60, 61]}
     occasions |= {70: {50, 51}, 71: {50, 51, 52, 53}, 72: {52, 53}, 73: {50}}
     links = [(a, b) for a, b in combinations(occasions, 2) if len(occasions[a] & occasions[b]) > 1]

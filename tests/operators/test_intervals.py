@@ -33,9 +33,10 @@ def test_splitting_keeps_the_length_and_skips_empty_intervals(spark):
 
 
 def test_merging_joins_touching_and_nested_intervals(spark):
-    rows = frame(spark, INTERVALS, [(0, 1, 0, 10), (0, 2, 2, 3), (0, 3, 5, 6), (0, 4, 10, 12), (0, 5, 13, 14), (1, 6, 1, 2)])
+    intervals = [(0, 1, 0, 10), (0, 2, 2, 3), (0, 3, 5, 6), (0, 4, 10, 12), (0, 5, 13, 14), (1, 6, 1, 2)]
+    rows = frame(spark, INTERVALS, intervals)
     stretches = merge_intervals(rows, Timeline(rows, ["key"], ["start_time", "id"]), parts=F.count("*"))
-    assert_rows(stretches, [(0, 0, 12, 4, None), (0, 13, 14, 1, 1), (1, 1, 2, 1, None)])
+    assert_rows(stretches, [(0, 0, 12, 4, 2, None), (0, 13, 14, 1, 0, 1), (1, 1, 2, 1, 0, None)])
 
 
 def test_every_overlapping_pair_is_found_once(spark):
@@ -49,11 +50,11 @@ def test_every_overlapping_pair_is_found_once(spark):
 
 def test_levels_cover_every_mark_from_zero(spark):
     spans = [*random_intervals(40), (2, 40, 35, None), (None, 41, 10, 10)]
-    expected = [
-        (mark, key, sum(id for k, id, start, end in spans if k == key and start <= mark and (end is None or mark < end)))
-        for key in [0, 1, 2, None]
-        for mark in range(0, 58, 10)
-    ]
+
+    def level(key, mark):
+        return sum(id for k, id, start, end in spans if k == key and start <= mark and (end is None or mark < end))
+
+    expected = [(mark, key, level(key, mark)) for key in [0, 1, 2, None] for mark in range(0, 58, 10)]
     assert_rows(levels_at_marks(frame(spark, INTERVALS, spans), ["key"], 10, F.lit(57), level=F.col("id")), expected)
 
 
@@ -73,7 +74,5 @@ def test_looking_back_includes_both_ends_of_the_window(spark):
     for key, time in points:
         inside = [value for k, at, value in readings if k == key and time - 10 <= at <= time]
         expected.append((key, time, len(inside), max((value for value in inside if value is not None), default=None)))
-    found = look_back(
-        frame(spark, "key int, time bigint", points), frame(spark, "key int, time bigint, value double", readings), ["key"], 10
-    )
-    assert_rows(found, expected)
+    inputs = frame(spark, "key int, time bigint", points), frame(spark, "key int, time bigint, value double", readings)
+    assert_rows(look_back(*inputs, ["key"], 10), expected)

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
+from tests.support.plans import physical_plan
 from tests.support.settings import session_settings
 from tests.support.tables import frame
 from tracemill.operators.skew import MIN_SLICE_SETTING
 from tracemill.operators.timeline import (
+    AllValues,
     LastKnown,
     Next,
     Overall,
@@ -106,6 +108,21 @@ def test_cuts_serve_derived_rows_in_which_whole_slices_are_missing(spark, tiny_s
     assert_rows(timeline.annotate(sparse, **steps()), expected)
 
 
+def test_all_values_of_a_key_reach_every_slice(spark, tiny_slices):
+    rows = frame(spark, SCHEMA, odd_rows())
+    found = Timeline(rows, ["key"], ["time", "seq"]).annotate(rows, values=AllValues("value"))
+    values = {key: sorted({row[3] for row in odd_rows() if row[0] == key} - {None}) for key, *_ in odd_rows()}
+    assert_rows(found.select("key", F.sort_array("values")).distinct(), values.items())
+
+
+def test_the_plan_stays_small_with_the_partitions_of_a_large_cluster(spark, tiny_slices):
+    rows = frame(spark, SCHEMA, odd_rows())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000", "spark.sql.codegen.fallback": "false"}):
+        numbered = Timeline(rows, ["key"], ["time", "seq"]).annotate(rows, place=RowNumber())
+        assert len(physical_plan(numbered)) < 20_000
+        assert_rows(numbered, [(*row[:4], row[6]) for row in by_hand(odd_rows(), keyed=True, backwards=False)])
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks_even_if_they_share_one_time(spark):
     count, partitions = 60_000, 16
     rows = spark.range(count).selectExpr("if(id % 3 = 0, -1, id div 5) AS key", "0L AS time", "id AS seq")

@@ -22,7 +22,11 @@ def logs_of(**columns):
 
 
 machine_logs = logs_of(
-    event_time=[0, 1, 5, 9, 2**63 - 1], machine_id=[1, 2, 3], event_type=[0, 1, 2], platform_id="p", capacity_cpu=[0.5, 1.0]
+    event_time=[0, 1, 5, 9, 2**63 - 1],
+    machine_id=[1, 2, 3],
+    event_type=[0, 1, 2],
+    platform_id=["p"],
+    capacity_cpu=[0.5, 1.0],
 )
 task_logs = logs_of(job_id=[1, 2], task_index=[0], event_type=[2, 4], resource_req_disk=[0.0, 0.25, 1.0])
 usage_logs = logs_of(job_id=[1, 2], task_index=[0], mean_local_disk_space_used=[0.0, 0.5])

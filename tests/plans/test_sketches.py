@@ -74,5 +74,6 @@ def test_heavy_jobs_are_all_reported_and_light_ones_never(spark, trace_dir):
 @pytest.mark.parametrize("place", ["id", "199999 - id", "id * 7919 % 200000"])
 def test_heavy_jobs_are_found_among_more_jobs_than_the_sketch_holds(spark, place):
     job = f"CASE WHEN {place} < 2000 THEN -1 WHEN {place} < 3590 THEN -2 ELSE id END"
-    [row] = sketches.approx_heavy_jobs(spark.range(200_000).selectExpr("0L AS start_time", f"{job} AS job_id")).collect()
+    usage = spark.range(200_000).selectExpr("0L AS start_time", f"{job} AS job_id")
+    [row] = sketches.approx_heavy_jobs(usage).collect()
     assert (row.job_id, row.estimated_rows) == (-1, pytest.approx(2000, abs=400))

@@ -45,7 +45,8 @@ def test_a_machine_is_not_blamed_for_running_slow_jobs(spark):
         for machine, slowness in enumerate([1.0, 1.5, *[1.0] * 12])
         for job in range(10 if machine == 0 else 20)
     ]
-    slowdown = {row.machine_id: row.slowdown for row in slow_machine_effects(log_frame(spark, TASK_USAGE, usage)).collect()}
+    effects = slow_machine_effects(log_frame(spark, TASK_USAGE, usage))
+    slowdown = {row.machine_id: row.slowdown for row in effects.collect()}
     assert slowdown[1] > 1.35
     assert slowdown[0] == pytest.approx(slowdown[2], abs=0.1)
 

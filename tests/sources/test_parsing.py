@@ -1,7 +1,10 @@
-"""Parsing and judging lines. All damaged text here is made up for the tests."""
+"""Parsing and validating lines. All damaged text here is made up for the tests."""
+
+import re
+from itertools import product
 
 from tests.support.tables import frame
-from tracemill.sources.parsing import judge_lines, parse_lines
+from tracemill.sources.parsing import validate_lines, parse_lines
 from tracemill.sources.schemas import MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
 
 
@@ -17,7 +20,8 @@ def parsed(spark, template: str, column: str, texts) -> dict:
 
 def test_integers_are_signed_ascii_digits_that_fit(spark):
     times = {"+7": 7, "-7": -7, "0" * 30 + "7": 7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
-    times |= dict.fromkeys([str(2**63), "", "-", "+", " 7", "7 ", "7\n", "\t7", "7\x7f", "7.0", "7.", "7e1", '"7"', "٧", "7L"])
+    times |= dict.fromkeys([str(2**63), "", "-", "+", "7.0", "7.", "7e1", '"7"', "٧", "7L", "7 7", "+-7", "1_0"])
+    times |= dict.fromkeys([" 7", "7 ", "7\n", "\t7", "7\x7f", "\x7f7", "- 7"])
     assert parsed(spark, "{},1,0,p,1,0.25", "event_time", times) == times
     codes = {str(2**31 - 1): 2**31 - 1, str(2**31): None}
     assert parsed(spark, "0,1,{},p,1,0.25", "event_type", codes) == codes
@@ -30,6 +34,16 @@ def test_doubles_are_finite_decimals(spark):
     assert parsed(spark, "0,1,0,p,{},0.25", "capacity_cpu", numbers) == numbers
 
 
+def test_numbers_follow_their_grammar_on_every_short_string(spark):
+    texts = ["".join(letters) for length in range(1, 6) for letters in product("01+.ex pd", repeat=length)]
+    integer, decimal = r"[+-]?[0-9]+", r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    rows = parse_lines(lines_of(spark, [f"{text},,,,{text}" for text in texts]), MACHINE_EVENTS)
+    assert rows.select("event_time", "capacity_cpu").collect() == [
+        (int(text) if re.fullmatch(integer, text) else None, float(text) if re.fullmatch(decimal, text) else None)
+        for text in texts
+    ]
+
+
 def test_text_is_kept_as_it_is(spark):
     names = {text: text for text in ['"a', " a ", "é雲", "\\N", "x" * 30_000]} | {"": None}
     assert parsed(spark, "0,1,0,{},1,0.25", "platform_id", names) == names
@@ -41,7 +55,7 @@ def test_short_lines_are_padded_and_long_ones_cut(spark):
 
 
 def verdicts(spark, log, lines) -> dict:
-    return {row.raw_line: (row.reason, row.field_name) for row in judge_lines(lines_of(spark, lines), log).collect()}
+    return {row.raw_line: (row.reason, row.field_name) for row in validate_lines(lines_of(spark, lines), log).collect()}
 
 
 def test_the_first_broken_rule_and_the_leftmost_field_are_named(spark):

@@ -94,7 +94,8 @@ def test_a_scope_gives_back_only_its_own_scratch_tables(spark, rows):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session("yarn", {SHARED_FOLDER_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
     assert shared_folder(session("local[2]", {})).startswith("file://")

@@ -15,7 +15,7 @@ from tracemill.models.machines import MachineLoadForecast, MachineRemovalModel
 from tracemill.models.tasks import EvictionRiskModel, PeakMemoryModel
 from tracemill.models.workloads import workload_clusters
 from tracemill.session import get_session
-from tracemill.sources.schemas import LOGS, Log
+from tracemill.sources.schemas import LOGS
 from tracemill.sources.sinks import write_result
 from tracemill.streaming.evictions import EvictionBurstStream, EvictionProbabilityStream, UsageBeforeEvictionStream
 from tracemill.streaming.ingest import ShardIngest
@@ -45,7 +45,11 @@ MODELS = {
 
 
 def query(
-    spark: SparkSession, named_query: Callable, trace_dir: str, output_path: str | None = None, table_format: str = "parquet"
+    spark: SparkSession,
+    named_query: Callable,
+    trace_dir: str,
+    output_path: str | None = None,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Run a named query on a trace folder, and write its result if an output path is given."""
     result = named_query(spark, trace_dir)
@@ -101,7 +105,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
 
-    menus = {"log": {log.name: log for log in LOGS}, "named_query": all_queries(), "stream_job": STREAMS, "model": MODELS}
+    logs = {log.name: log for log in LOGS}
+    menus = {"log": logs, "named_query": all_queries(), "stream_job": STREAMS, "model": MODELS}
     for command in COMMANDS:
         description = inspect.getdoc(command).replace("``", "")
         options = commands.add_parser(

@@ -10,7 +10,7 @@ from tracemill.operators.skew import lookup
 from tracemill.operators.timeline import RunningMax, annotate
 from tracemill.sources.lines import read_lines, scan_lines, with_arrival_order
 from tracemill.sources.logs import Trace, parse_records
-from tracemill.sources.parsing import INTEGER_PATTERN, judge_lines
+from tracemill.sources.parsing import strict_cast, validate_lines
 from tracemill.sources.schemas import JOB_EVENTS, LOGS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE, Log, to_ddl
 from tracemill.sources.scratch import scratch_path
 from tracemill.sources.sinks import for_each_concurrently, write_result
@@ -55,12 +55,12 @@ def quarantine_bad_lines(spark: SparkSession, trace_dir: str, output_path: str)
     def validate(log: Log) -> tuple[DataFrame, tuple]:
         lines = read_lines(spark, trace.delivery_path(log))
         tally, is_sound = Observation(), F.col("reason").isNull()
-        judged = judge_lines(with_arrival_order(lines), log).observe(
+        checked = validate_lines(with_arrival_order(lines), log).observe(
             tally, F.count_if(is_sound).alias("accepted"), F.count("reason").alias("rejected")
         )
-        accepted = judged.where(is_sound).select(*PROVENANCE, *log.columns)
+        accepted = checked.where(is_sound).select(*PROVENANCE, *log.columns)
         write_result(accepted, f"{output_path}/accepted/{log.name}.parquet")
-        rejected = judge_lines(lines, log).where(~is_sound).withColumn("source_table", F.lit(log.lines_name))
+        rejected = validate_lines(lines, log).where(~is_sound).withColumn("source_table", F.lit(log.lines_name))
         rejected = rejected.select("source_table", "file_name", "line_no", "reason", "field_name", "raw_line")
         return rejected, (log.lines_name, tally.get["accepted"], tally.get["rejected"])
 
@@ -72,11 +72,13 @@ def quarantine_bad_lines(spark: SparkSession, trace_dir: str, output_path: str)
 
 def describe_shards(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     """Each shard's size and time range, and whether it reaches back into the time of an earlier shard."""
-    line, first_field = F.col("raw_line"), F.substring_index("raw_line", ",", 1)
-    lines = stack(*[rows.select(F.lit(name).alias("source_table"), "file_name", line) for name, rows in deliveries.items()])
+    line = F.col("raw_line")
+    tagged = [rows.select(F.lit(name).alias("source_table"), "file_name", line) for name, rows in deliveries.items()]
     time = F.when(F.col("time").between(0, AFTER_RECORDING - 1), F.col("time"))
     shards = (
-        lines.withColumn("time", F.when(first_field.rlike(INTEGER_PATTERN), first_field.try_cast("long")))
+        stack(*tagged)
+        .withColumn("first_field", F.substring_index(line, ",", 1))
+        .withColumn("time", F.expr(strict_cast("first_field", "bigint")))
         .groupBy("source_table", "file_name")
         .agg(
             F.count("*").alias("line_count"),

@@ -14,7 +14,7 @@ from tracemill.sources.logs import Trace, scan_delivery
 from tracemill.sources.schemas import JOB_EVENTS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
 from tracemill.sources.scratch import scratch_path, settle
 from tracemill.sources.sinks import write_result
-from tracemill.vocabulary import EVENT_ORDER, MACHINE, TASK, TaskEvent
+from tracemill.vocabulary import DISK, MACHINE, TASK, TaskEvent
 
 # The wording of the reports, which scripts further downstream rely on.
 CAPACITY_LINE = "CPU capacity: %s, count: %d"
@@ -41,7 +41,7 @@ def machine_downtime_report(
 ) -> DataFrame:
     """Report total running time, down time and the percentage lost. ``unit`` is that of the log's times."""
     texts = {"running_text": format_duration("time_running", unit), "down_text": format_duration("time_down", unit)}
-    events = scan_delivery(spark, machine_path, MACHINE_EVENTS).select(*MACHINE, *EVENT_ORDER, "event_type")
+    events = scan_delivery(spark, machine_path, MACHINE_EVENTS, ["event_time", *MACHINE, "event_type"])
     totals = questions.machine_downtime(settle(events)).withColumns(texts)
     lines = F.array(
         F.format_string(RUNNING_LINE, "running_text"),
@@ -56,7 +56,8 @@ def scheduling_class_report(
 ) -> DataFrame:
     """Report the job and task events per scheduling class."""
     counts = questions.scheduling_class_distribution(
-        scan_delivery(spark, job_path, JOB_EVENTS), scan_delivery(spark, task_path, TASK_EVENTS)
+        scan_delivery(spark, job_path, JOB_EVENTS, ["scheduling_class"]),
+        scan_delivery(spark, task_path, TASK_EVENTS, ["scheduling_class"]),
     )
     line = F.format_string(CLASS_LINE, "scheduling_class", "event_count")
     return _publish(counts.withColumn("report_line", line), output_path, table_format, F.asc("scheduling_class"))
@@ -66,7 +67,7 @@ def eviction_probability_report(
     spark: SparkSession, task_path: str, output_path: str, table_format: str = "parquet"
 ) -> DataFrame:
     """Report how likely a run is to end in eviction, per scheduling class."""
-    events = scan_delivery(spark, task_path, TASK_EVENTS).select(*TASK, *EVENT_ORDER, "event_type", "scheduling_class")
+    events = scan_delivery(spark, task_path, TASK_EVENTS, ["event_time", *TASK, "event_type", "scheduling_class"])
     rates = questions.eviction_probability(settle(events))
     # From the counts: multiplying the probability by 100 could move an exact half to either side.
     percentage = F.coalesce(percent("evicted", F.col("evicted") + F.col("non_evicted")), F.lit(0.0))
@@ -80,7 +81,8 @@ def disk_usage_by_outcome_report(
 ) -> DataFrame:
     """Report used against requested disk, for finished tasks and then for evicted ones."""
     cohorts = questions.disk_usage_by_outcome(
-        scan_delivery(spark, task_path, TASK_EVENTS), scan_delivery(spark, usage_path, TASK_USAGE)
+        scan_delivery(spark, task_path, TASK_EVENTS, [*TASK, "event_type", DISK.request]),
+        scan_delivery(spark, usage_path, TASK_USAGE, [*TASK, DISK.measure]),
     )
     texts = {
         "ratio_text": fixed_point("avg_ratio", 4),

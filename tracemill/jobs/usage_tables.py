@@ -15,6 +15,7 @@ from tracemill.vocabulary import CPU, DAY, DISK, HOUR, MACHINE, RAM, TASK
 
 MEASUREMENT = [*TASK, *MACHINE, "start_time"]
 ROLLUP_KEY = ["job_id", "hour_no"]
+ROLLUP_INPUTS = [*TASK, "start_time", CPU.measure, DISK.measure]
 
 
 def compacted_usage_table(spark: SparkSession, output_path: str) -> PartitionedTable:
@@ -77,7 +78,8 @@ def refresh_usage_rollup(spark: SparkSession, stored_path: str, delivery_path: s
         rollup.commit(hourly_rollup(stored))
 
     delivered = AppendTable(spark, f"{output_path}/delivered")
-    arrivals = delivered.commit(_rollup_samples(scan_delivery(spark, delivery_path, TASK_USAGE), stored=False))
+    delivery = scan_delivery(spark, delivery_path, TASK_USAGE, ROLLUP_INPUTS)
+    arrivals = delivered.commit(_rollup_samples(delivery, stored=False))
     first, last = arrivals.agg(F.min("hour_no"), F.max("hour_no")).first()
     if first is not None:
         in_reach = stack(stored, delivered.read()).where(_within_hours(first, last))
@@ -92,7 +94,7 @@ def _within_hours(first: int, last: int):
 
 
 def _rollup_samples(usage: DataFrame, stored: bool) -> DataFrame:
-    samples = usage.where(present(*TASK, "start_time")).select(*TASK, "start_time", CPU.measure, DISK.measure)
+    samples = usage.where(present(*TASK, "start_time")).select(*ROLLUP_INPUTS)
     return samples.withColumns({"hour_no": period_no("start_time", HOUR), "stored": F.lit(stored)})
 
 

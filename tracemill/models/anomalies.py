@@ -110,7 +110,8 @@ class NormalBehaviour:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write one row per feature."""
         rows = zip(FEATURES, self.typical.tolist(), self.mean.tolist(), self.covariance.tolist())
-        write_result(literal_rows(spark, rows, "feature string, typical double, mean double, covariance array<double>"), path)
+        schema = "feature string, typical double, mean double, covariance array<double>"
+        write_result(literal_rows(spark, rows, schema), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NormalBehaviour":
@@ -133,7 +134,8 @@ def machine_anomaly_detection(spark: SparkSession, trace_dir: str, output_path:
     """
     trace = Trace(spark, trace_dir)
     features = machine_hour_features(trace.task_usage(), trace.task_events(), trace.machine_events())
-    hours, typical = materialize_and_measure(features, **{name: F.expr(f"avg(nullif(abs({name}), 0))") for name in FEATURES})
+    nonzero_means = {name: F.expr(f"avg(nullif(abs({name}), 0))") for name in FEATURES}
+    hours, typical = materialize_and_measure(features, **nonzero_means)
 
     is_anomaly = F.col("score") > ANOMALY_THRESHOLD
     rough = NormalBehaviour.first_guess([typical[name] or 1.0 for name in FEATURES]).refit(hours)
@@ -142,8 +144,8 @@ def machine_anomaly_detection(spark: SparkSession, trace_dir: str, output_path:
 
     scored = normal.score(hours).withColumn("lowest_first", -F.col("score"))
     ranked = annotate(scored, [], ["lowest_first", *MACHINE_HOUR], rank_no=RowNumber())
-    ranking = ranked.select("rank_no", *MACHINE_HOUR, "score", is_anomaly.alias("is_anomaly"), "main_feature", *FEATURES)
-    return write_result(ranking, f"{output_path}/ranking")
+    verdict = ["score", is_anomaly.alias("is_anomaly"), "main_feature"]
+    return write_result(ranked.select("rank_no", *MACHINE_HOUR, *verdict, *FEATURES), f"{output_path}/ranking")
 
 
 def query_machine_anomaly_detection(spark: SparkSession, trace_dir: str) -> DataFrame:

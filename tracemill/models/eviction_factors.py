@@ -23,7 +23,7 @@ from tracemill.plans.common import duration, machine_slot_loads, slotted_usage
 from tracemill.plans.machines.capacity import with_hourly_capacity
 from tracemill.plans.tasks.runs import Runs
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import materialize_and_measure
+from tracemill.sources.scratch import materialize_and_measure, settle
 from tracemill.vocabulary import CPU, HOUR, MACHINE, RESOURCES, SLOT, TASK, TaskEvent
 
 # The levels that get a term of their own; level 0, and any undefined one, is the base they are set against.
@@ -46,7 +46,8 @@ def measured_runs(task_events: DataFrame, task_usage: DataFrame, machine_events:
     That is the mean share of the machine's CPU that other tasks were using; the run's own is left out,
     since it is one of the things under study.
     """
-    runs = Runs(task_events, *LEVELS, *[resource.request for resource in RESOURCES]).ended
+    at_start = [*LEVELS, *[resource.request for resource in RESOURCES]]
+    runs = Runs(task_events, *at_start).ended
 
     slot, measures = [*MACHINE, "slot_no"], [resource.measure for resource in RESOURCES]
     loads = machine_slot_loads(task_usage).withColumn("hour_no", period_no("slot_no", HOUR // SLOT))
@@ -54,15 +55,17 @@ def measured_runs(task_events: DataFrame, task_usage: DataFrame, machine_events:
     usage = slotted_usage(task_usage).where(F.col("end_time") > F.col("start_time"))
     sample = [*TASK, *slot, "start_time", "end_time"]
     samples = lookup(max_per_key(usage.select(*sample, *measures), sample), loads, slot, like=usage)
+    load_of_others = F.try_divide(F.col("cpu_load") - F.col(CPU.measure), "capacity_cpu")
+    samples = settle(samples.select(*sample, *measures, load_of_others.alias("load")))
 
     # A measurement belongs to the last run that began before it ended, if that run was not over by its start.
-    details = [name for name in runs.columns if name not in TASK]
-    starts = runs.select(*TASK, "start_time", "start_seq", F.struct(*details).alias("run"))
-    load_of_others = F.try_divide(F.col("cpu_load") - F.col(CPU.measure), "capacity_cpu")
+    details = ["start_seq", "start_time", "end_time", "end_type", *at_start]
+    run = F.struct(*details).alias("run")
+    starts = settle(runs.select(*TASK, F.col("start_time").alias("began"), "start_seq", run))
     return (
-        latest_before(samples, "end_time", starts, TASK, ["start_time", "start_seq"])
+        latest_before(samples, "end_time", starts, TASK, ["began", "start_seq"], ["start_time", *MACHINE])
         .where((F.col("start_time") < F.col("run.end_time")) & (F.col("run.end_type") != TaskEvent.FAIL))
-        .select(*TASK, "run.*", *measures, load_of_others.alias("load"))
+        .select(*TASK, "run.*", *measures, "load")
         .groupBy(*TASK, *details)
         .agg(*[F.max(name).alias(name) for name in measures], F.avg("load").alias("machine_load"))
     )

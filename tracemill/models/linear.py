@@ -1,4 +1,4 @@
-"""Training, saving and judging a linear model over numbers and names.
+"""Training, saving and testing a linear model over numbers and names.
 
 Names are hashed rather than indexed, so there is no vocabulary to collect or broadcast, and a null or
 unseen name simply adds nothing to a prediction.
@@ -31,7 +31,7 @@ MAX_BUCKETS = 2**22
 
 
 class LinearModel(ABC):
-    """A prediction task. Subclasses say what the examples are; this class trains on them and judges the result."""
+    """A prediction task. Subclasses say what the examples are; this class trains on them and tests the result."""
 
     logs: Sequence[Log]
     reported: Sequence[str]
@@ -60,7 +60,7 @@ class LinearModel(ABC):
 
     @abstractmethod
     def quality(self, predictions: DataFrame) -> DataFrame:
-        """One row of figures that judge held-out predictions."""
+        """One row of figures on the held-out predictions."""
 
     @classmethod
     def load(cls, spark: SparkSession, output_path: str) -> "LinearModel":

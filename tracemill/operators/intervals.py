@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.columns import named, one_row_each
 from tracemill.functions.numbers import next_mark_no, period_no, quotient
-from tracemill.operators.keyed import stack, sum_per_key
-from tracemill.operators.timeline import LastKnown, Next, Previous, RunningMax, RunningSum, Timeline, annotate
+from tracemill.operators.keyed import max_per_key, stack, sum_per_key
+from tracemill.operators.timeline import LastKnown, Next, Previous, RunningMax, RunningSum, Step, Timeline, annotate
 from tracemill.sources.scratch import settle
 
 # Partners are fetched in blocks of this many, which trades shuffled rows against comparisons.
@@ -38,15 +38,17 @@ def merge_intervals(rows: DataFrame, timeline: Timeline, **aggregates: Column) -
     """Merge each key's intervals that overlap or touch into stretches.
 
     ``timeline`` orders the rows by ``start_time`` and has no ties. A stretch has ``covered_from``,
-    ``covered_to``, the ``gap_before`` it, and the aggregates over its intervals.
+    ``covered_to``, the aggregates over its intervals, the ``overlap_time`` by which their lengths exceed
+    its own, and the ``gap_before`` it.
     """
     start, reach = F.col("start_time"), F.col("_reach")
     opens = reach.isNull() | (start > reach)
-    reached = timeline.annotate(rows, _reach=RunningMax("end_time", inclusive=False))
+    reached = timeline.annotate(timeline.pin(rows), _reach=RunningMax("end_time", inclusive=False))
     grouped = timeline.annotate(reached, covered_from=LastKnown(F.when(opens, start)))
     return grouped.groupBy(*timeline.keys, "covered_from").agg(
         F.max("end_time").alias("covered_to"),
         *named(aggregates),
+        F.try_sum(F.when(opens, 0).otherwise(F.least("end_time", reach) - start)).alias("overlap_time"),
         F.max(F.when(opens, start - reach)).alias("gap_before"),
     )
 
@@ -56,28 +58,14 @@ def rise_and_fall(start: Column | str, end: Column | str, **amounts: Column) ->
     return one_row_each([{"time": start, **amounts}, {"time": end, **{k: -v for k, v in amounts.items()}}])
 
 
-def step_function(
-    changes: DataFrame,
-    timeline: Timeline,
-    levels: Sequence[str],
-    states: Sequence[str] = (),
-    moments: Sequence[str] = (),
-) -> DataFrame:
+def step_function(changes: DataFrame, timeline: Timeline, levels: Sequence[str], **steps: Step) -> DataFrame:
     """One row per key and ``time`` of change, holding what is in force from then ``until`` the next.
 
-    ``levels`` add up their changes. ``states`` keep their latest non-null value, the greatest if several
-    come at once. ``moments`` are summed over the changes of that time alone.
+    Changes at the same place in the timeline's order are summed, column by column. The columns named in
+    ``levels`` then add up over time as well.
     """
-    netted = (
-        timeline.colocate(changes)
-        .groupBy(*timeline.keys, "time")
-        .agg(
-            *[F.sum(name).alias(name) for name in [*levels, *moments]],
-            *[F.max(name).alias(name) for name in states],
-        )
-    )
-    steps = {name: RunningSum(name) for name in levels} | {name: LastKnown(name) for name in states}
-    return timeline.annotate(netted, until=Next("time"), **steps)
+    netted = sum_per_key(changes, [*timeline.keys, *timeline.order])
+    return timeline.annotate(netted, until=Next("time"), **{name: RunningSum(name) for name in levels}, **steps)
 
 
 def levels_at_marks(
@@ -137,21 +125,30 @@ def overlapping_pairs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def latest_before(
-    rows: DataFrame, time: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    time: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    merge_copies_by: Sequence[str] = (),
 ) -> DataFrame:
     """An as-of join: give each row the latest non-null values of its key's updates strictly before its time.
 
-    ``order`` is the updates' time followed by their tie-breakers; all their other columns are values.
+    ``order`` is the updates' time and a non-null tie-breaker; all their other columns are values. Rows that
+    agree in keys, time and ``merge_copies_by`` become one, with the maximum of each other column.
+    Both inputs are sampled, so they should be cheap to read.
     """
+    update_time, tiebreak = order
     values = [name for name in updates.columns if name not in [*keys, *order]]
     merged = stack(
-        rows.withColumn("_time", F.col(time)),
-        updates.where(F.col(order[0]).isNotNull()).select(
-            *keys, F.col(order[0]).alias("_time"), F.struct(*order).alias("_update"), *values
-        ),
+        rows,
+        updates.where(F.col(update_time).isNotNull()).withColumnsRenamed({update_time: time, tiebreak: "_update"}),
     )
-    filled = annotate(merged, keys, ["_time", "_update"], **{name: LastKnown(name) for name in values})
-    return filled.where(F.col("_update").isNull()).drop("_time", "_update")
+    position = [time, "_update", *merge_copies_by]
+    timeline = Timeline(merged, keys, position)
+    distinct = max_per_key(timeline.colocate(merged), [*keys, *position])
+    filled = timeline.annotate(distinct, **{name: LastKnown(name) for name in values})
+    return filled.where(F.col("_update").isNull()).select(*rows.columns, *values)
 
 
 def look_back(points: DataFrame, readings: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
@@ -178,7 +175,8 @@ def look_back(points: DataFrame, readings: DataFrame, keys: Sequence[str], lengt
         return F.when(side == 1, F.col(f"_head_{name}")).otherwise(F.col(f"_tail_{name}"))
 
     timeline = Timeline(merged, [*keys, "_block"], ["time", "_side"])
-    scanned = timeline.backwards().annotate(timeline.annotate(merged, **running("_head_")), **running("_tail_"))
+    heads = timeline.annotate(timeline.pin(merged), **running("_head_"))
+    scanned = timeline.backwards().annotate(heads, **running("_tail_"))
     return (
         scanned.where(side != 0)
         .groupBy(*keys, F.col("_point").alias("time"))

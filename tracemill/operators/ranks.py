@@ -70,6 +70,6 @@ def with_order_statistics(
     """
     rows = settle(rows)
     timeline = Timeline(rows, keys, [value, *tiebreak])
-    ranked = timeline.annotate(rows, _rank=RowNumber(), group_size=Overall(F.lit(1)))
+    ranked = timeline.annotate(timeline.pin(rows), _rank=RowNumber(), group_size=Overall(F.lit(1)))
     picks = {name: Overall(F.when(F.col("_rank") == rank, F.col(value)), F.max) for name, rank in ranks.items()}
-    return timeline.annotate(ranked, **picks).drop("_rank")
+    return timeline.annotate(ranked, **picks).select(*rows.columns, "group_size", *ranks)

@@ -12,6 +12,7 @@ beyond its ends: the neighbouring row, the sum so far, the last known value.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from copy import copy
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from tracemill.operators.keyed import null_safe_join
 from tracemill.operators.skew import SkewSample, sample_if_skewed
 from tracemill.sources.scratch import materialize, settle
 
-_SLICE = "_slice"
 _CUTS = "_cuts"
 _POSITION = "_position"
 
@@ -46,6 +46,10 @@ def _so_far(window: WindowSpec, inclusive: bool = True) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
 
+def _everything(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 class Step(ABC):
     """A column whose value depends on the other rows of its key."""
 
@@ -171,28 +175,37 @@ class Overall(Step):
         self.aggregate = aggregate
 
     def within(self, window):
-        return self.beyond(self.value, window)
+        return self.aggregate(self.value).over(_everything(window))
 
     def summary(self, contribution, ends):
         return self.aggregate(contribution)
 
     def beyond(self, summary, slices):
-        everything = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self.aggregate(summary).over(everything)
+        return self.aggregate(summary).over(_everything(slices))
 
     def stitched(self, window, beyond):
         return F.coalesce(beyond, self.within(window))
 
 
+class AllValues(Overall):
+    """The distinct non-null values over all rows of the key, as an array. For codes, not for ids."""
+
+    def __init__(self, value: Column | str):
+        super().__init__(value, F.collect_set)
+
+    def beyond(self, summary, slices):
+        return F.array_distinct(F.flatten(super().beyond(summary, slices)))
+
+
 class Trailing(Step):
-    """A non-null value on the ``count`` rows before, nearest first, as an array padded with nulls."""
+    """A non-null value on the ``length`` rows before, nearest first, as an array padded with nulls."""
 
-    def __init__(self, value: Column | str, count: int):
+    def __init__(self, value: Column | str, length: int):
         super().__init__(value)
-        self.count = count
+        self.length = length
 
     def within(self, window):
-        return F.array(*[F.lag(self.value, back).over(window) for back in range(1, self.count + 1)])
+        return F.array(*[F.lag(self.value, back).over(window) for back in range(1, self.length + 1)])
 
     def contribution(self, window):
         return F.array_compact(F.array_prepend(self.within(window), self.value))
@@ -201,12 +214,12 @@ class Trailing(Step):
         return ends.last(contribution)
 
     def beyond(self, summary, slices):
-        return F.flatten(F.reverse(F.collect_list(summary).over(slices.rowsBetween(-self.count, -1))))
+        return F.flatten(F.reverse(F.collect_list(summary).over(slices.rowsBetween(-self.length, -1))))
 
     def stitched(self, window, beyond):
         within = self.within(window)
-        padded = F.concat(F.array_compact(within), beyond, F.array_repeat(F.lit(None), self.count))
-        return F.when(beyond.isNull(), within).otherwise(F.slice(padded, 1, self.count))
+        padded = F.concat(F.array_compact(within), beyond, F.array_repeat(F.lit(None), self.length))
+        return F.when(beyond.isNull(), within).otherwise(F.slice(padded, 1, self.length))
 
 
 class Timeline:
@@ -217,25 +230,55 @@ class Timeline:
     key is a key like any other. Rows that tie on ``order`` come in no fixed order.
     """
 
+    _serial_numbers = count()
+
     def __init__(self, source: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
+        self._columns_cut_by = len(self.order)
         self._source = source
         self._backwards = False
+        self._slice = f"_slice_{next(self._serial_numbers)}"
         self._sample = sample_if_skewed(source, self.keys)
         self._cuts = self._choose_cuts(self._sample) if self._sample else None
 
-    def backwards(self) -> "Timeline":
-        """The same timeline walked from its end, so that ``LastKnown`` finds the next known value."""
-        other = copy(self)
-        other._backwards = not self._backwards
-        return other
+    def annotate(self, rows: DataFrame, /, **steps: Step) -> DataFrame:
+        """Add or replace one column per step."""
+        if self._cuts is None:
+            window = self._window(self.keys, self.order)
+            return rows.withColumns({name: step.within(window) for name, step in steps.items()})
 
-    def ordered_by(self, *order: str) -> "Timeline":
-        """The same timeline for frames in which the order columns go by other names."""
-        other = copy(self)
-        other.order = list(order)
-        return other
+        pinned, slice_key = self.pin(rows), [*self.keys, self._slice]
+        # One row per slice of a hot key, which the number of shuffle partitions bounds.
+        beyond = self._look_beyond_slices(pinned, {f"_beyond_{name}": step for name, step in steps.items()})
+        informed = null_safe_join(pinned, F.broadcast(beyond), slice_key, "left")
+        window = self._window(slice_key, self.order)
+        stitched = {name: step.stitched(window, F.col(f"_beyond_{name}")) for name, step in steps.items()}
+        return informed.withColumns(stitched).select(*dict.fromkeys([*rows.columns, *steps]))
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Let a chain of ``annotate`` calls on these rows share one shuffle even when keys are cut.
+
+        The rows then carry their slice in a helper column, so select what you need at the end of the chain.
+        """
+        if self._cuts is None or self._slice in rows.columns:
+            return rows
+        if rows is not self._source:
+            rows = materialize(rows)
+        if self.keys:
+            rows = null_safe_join(rows, F.broadcast(self._cuts), self.keys, "left")
+        else:
+            rows = rows.withColumn(_CUTS, self._cuts.scalar())
+
+        # A binary search among the key's cuts, one bit at a time. A key without cuts has a null slice.
+        first_slice = F.when(F.col(_CUTS).isNotNull(), 0)
+        rows = rows.withColumns({_POSITION: self._position(self._columns_cut_by), self._slice: first_slice})
+        for bit in reversed(range(self._sample.slice_count.bit_length())):
+            further = f"{self._slice} + {2**bit}"
+            reached = f"try_element_at({_CUTS}, {further}) <= {_POSITION}"
+            rows = rows.withColumn(self._slice, F.expr(f"IF({reached}, {further}, {self._slice})"))
+        # The generator keeps Spark from copying the search into later filters, where each step would treble it.
+        return rows.drop(_CUTS, _POSITION).withColumn(self._slice, F.explode(F.array(self._slice)))
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Let a grouping by the key and more share its shuffle with the window that follows.
@@ -244,27 +287,23 @@ class Timeline:
         """
         return rows.repartition(*self.keys) if self._cuts is None else rows
 
-    def annotate(self, rows: DataFrame, /, **steps: Step) -> DataFrame:
-        """Add or replace one column per step."""
-        if self._cuts is None:
-            window = self._window(self.keys, self.order)
-            return rows.withColumns({name: step.within(window) for name, step in steps.items()})
+    def backwards(self) -> "Timeline":
+        """The same timeline walked from its end, so that ``LastKnown`` finds the next known value."""
+        other = copy(self)
+        other._backwards = not self._backwards
+        return other
 
-        if rows is not self._source:
-            rows = materialize(rows)
-        slice_key = [*self.keys, _SLICE]
-        window = self._window(slice_key, self.order)
-        # One row per slice of a hot key, which the number of shuffle partitions bounds.
-        beyond = self._look_beyond_slices(rows, {f"_beyond_{name}": step for name, step in steps.items()})
-        informed = null_safe_join(self._sliced(rows, "left"), F.broadcast(beyond), slice_key, "left")
-        stitched = {name: step.stitched(window, F.col(f"_beyond_{name}")) for name, step in steps.items()}
-        return informed.withColumns(stitched).select(*dict.fromkeys([*rows.columns, *steps]))
+    def ordered_by(self, *order: str) -> "Timeline":
+        """The same timeline where the order columns go by other names, or are followed by tie-breakers."""
+        other = copy(self)
+        other.order = list(order)
+        return other
 
     def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if self._backwards else order))
 
-    def _position(self) -> Column:
-        return F.struct(*named({f"_{index}": name for index, name in enumerate(self.order)}))
+    def _position(self, column_count: int | None = None) -> Column:
+        return F.struct(*named({f"_{index}": name for index, name in enumerate(self.order[:column_count])}))
 
     def _choose_cuts(self, sample: SkewSample) -> DataFrame:
         """Per hot key, the sorted positions at which a new slice begins."""
@@ -278,26 +317,14 @@ class Timeline:
         )
         return materialize(cuts)
 
-    def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
-        """Number each row's slice by a binary search among the cuts of its key."""
-        if self.keys:
-            rows = null_safe_join(rows, F.broadcast(self._cuts), self.keys, how)
-        else:
-            rows = rows.withColumn(_CUTS, self._cuts.scalar())
-        rows = rows.withColumns({_POSITION: self._position(), _SLICE: F.lit(0)})
-        for bit in reversed(range(self._sample.slice_count.bit_length() + 1)):
-            further = f"{_SLICE} + {2**bit}"
-            reached = f"try_element_at({_CUTS}, {further}) <= {_POSITION}"
-            rows = rows.withColumn(_SLICE, F.expr(f"IF({reached}, {further}, {_SLICE})"))
-        return rows.drop(_CUTS)
-
-    def _look_beyond_slices(self, rows: DataFrame, steps: dict[str, Step]) -> DataFrame:
-        slice_key = [*self.keys, _SLICE]
-        inside, across = self._window(slice_key, self.order), self._window(self.keys, [_SLICE])
+    def _look_beyond_slices(self, pinned: DataFrame, steps: dict[str, Step]) -> DataFrame:
+        slice_key = [*self.keys, self._slice]
+        inside, across = self._window(slice_key, self.order), self._window(self.keys, [self._slice])
         ends = Ends(self._backwards)
+        contributions = {name: step.contribution(inside) for name, step in steps.items()}
         summaries = (
-            self._sliced(rows, "inner")
-            .withColumns({name: step.contribution(inside) for name, step in steps.items()})
+            pinned.where(F.col(self._slice).isNotNull())
+            .withColumns({_POSITION: self._position(), **contributions})
             .groupBy(*slice_key)
             .agg(*named({name: step.summary(F.col(name), ends) for name, step in steps.items()}))
         )

@@ -7,80 +7,77 @@ machine and at most a second later.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.columns import present
 from tracemill.functions.numbers import period_no
 from tracemill.operators.graph import find_roots
-from tracemill.operators.keyed import count_per_key, first_per_key, stack
+from tracemill.operators.keyed import count_per_key, first_per_key
 from tracemill.operators.skew import lookup
-from tracemill.operators.timeline import LastKnown, Previous, Timeline
+from tracemill.operators.timeline import AllValues, LastKnown, Overall, Previous, Timeline
 from tracemill.plans.common import of_type, recorded
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import materialize, settle
+from tracemill.sources.scratch import materialize
 from tracemill.vocabulary import ENDING_EVENTS, EVENT_ORDER, SECOND, TASK, TaskEvent
 
 CAUSE_WINDOW = SECOND
 
-_DETAILS = ["seq", "machine_id", "priority"]
 _RECORD = [*TASK, "event_time", "event_type"]
+_DETAILS = ["seq", "machine_id", "priority"]
 
 
-def _placed_events(task_events: DataFrame, *codes: int) -> DataFrame:
-    events = recorded(task_events, [*TASK, "machine_id", "priority"]).where(of_type(*codes))
-    return events.select(*_RECORD, *_DETAILS)
-
-
-def _first_copies(events: DataFrame) -> DataFrame:
-    return first_per_key(events, _RECORD, ["seq"], _DETAILS)
-
-
-def with_causes(events: DataFrame, *cause_columns: str) -> DataFrame:
-    """The evictions among ``events``, each with a struct ``cause`` that is null if it has none.
+class Displacements:
+    """The events of the given types that name a machine and a priority, each record at its first arrival."""
+
+    def __init__(self, task_events: DataFrame, *codes: int):
+        placed = recorded(task_events, [*TASK, "machine_id", "priority"]).where(of_type(*codes))
+        self._placed = placed.select(*_RECORD, *_DETAILS)
+        self.by_task = Timeline(self._placed, TASK, EVENT_ORDER)
+        self.events = first_per_key(self.by_task.colocate(self._placed), _RECORD, ["seq"], _DETAILS)
+
+    def with_causes(self, events: DataFrame, *cause_columns: str) -> DataFrame:
+        """The evictions among these events, each with a struct ``cause`` that is null if it has none.
+
+        Joining evictions to schedulings would be quadratic on a busy machine. Instead an eviction visits
+        its own second and the next, and there joins the queue of each higher priority that was scheduled.
+        A backward walk along the queue hands it the next scheduling.
+        """
+        is_start, priority = of_type(TaskEvent.SCHEDULE), F.col("priority")
+        second = period_no("event_time", CAUSE_WINDOW)
+        place = {"second": second, "queue": priority, "is_start": is_start}
+        order = ["queue", "event_time", "is_start", "seq"]
+        walk = Timeline(self._placed.withColumns(place), ["second", "machine_id"], order).backwards()
+
+        seconds_visited = F.when(is_start, F.array(second)).otherwise(F.array(second, second + 1))
+        visits = walk.annotate(
+            events.withColumns(place | {"second": F.explode(seconds_visited)}),
+            scheduled=AllValues(F.when(is_start, priority)),
+            lowest_evicted=Overall(F.when(~is_start, priority), F.min),
+        )
+        task = F.struct(*TASK)
+        queues = F.when(is_start, F.array(priority)).otherwise(F.filter("scheduled", lambda other: other > priority))
+        start = F.when(is_start, F.struct(*EVENT_ORDER, priority, task.alias("task"), *cause_columns))
+        queued = visits.where(~is_start | (priority > F.col("lowest_evicted"))).select(
+            *_RECORD, *_DETAILS, "second", "is_start", start.alias("start"), F.explode_outer(queues).alias("queue")
+        )
 
-    Joining evictions to schedulings would be quadratic on a busy machine. Instead an eviction asks
-    once for each higher priority that was scheduled there about then, and a backward walk along
-    that machine and priority hands it the next scheduling.
-    """
-    time = F.col("event_time")
-    evictions = events.where(of_type(TaskEvent.EVICT)).select(*TASK, "event_time", *_DETAILS)
-    starts = events.where(of_type(TaskEvent.SCHEDULE))
-
-    block = period_no(time, CAUSE_WINDOW)
-    nearby = starts.select("machine_id", F.explode(F.array(block - 1, block)).alias("block"), "priority").distinct()
-    asking = evictions.withColumn("block", block).withColumnRenamed("priority", "own_priority")
-    questions = lookup(asking, nearby, ["machine_id", "block"], like=asking).where("priority > own_priority")
-
-    place = ["machine_id", "priority", *EVENT_ORDER]
-    task = F.struct(*TASK).alias("task")
-    start = F.struct(*EVENT_ORDER, task, *cause_columns).alias("start")
-    line = settle(
-        stack(
-            questions.select(*place, task, F.lit(False).alias("is_start")),
-            starts.select(*place, task, F.lit(True).alias("is_start"), start),
+        # If the next scheduling is the victim's own, the answer is that scheduling's own answer.
+        other_task = F.when(F.col("next_start.task") != task, F.col("next_start"))
+        followed = walk.annotate(walk.pin(queued), next_start=LastKnown("start", inclusive=False))
+        answered = walk.annotate(followed, passed_on=LastKnown(F.when(is_start, other_task)))
+        answer = F.coalesce(other_task, "passed_on")
+        fits = (answer["priority"] == F.col("queue")) & (answer["event_time"] - F.col("event_time") <= CAUSE_WINDOW)
+        return answered.where(~is_start).groupBy(*EVENT_ORDER, *TASK, priority).agg(
+            F.min(F.when(fits, answer)).alias("cause")
         )
-    )
-    walk = Timeline(line, ["machine_id", "priority"], ["event_time", "is_start", "seq"]).backwards()
-    # If the next scheduling is the victim's own, the answer is that scheduling's own answer.
-    other_task = F.when(F.col("next_start.task") != F.col("task"), F.col("next_start"))
-    followed = walk.annotate(line, next_start=LastKnown("start", inclusive=False))
-    answered = walk.annotate(followed, passed_on=LastKnown(F.when(F.col("is_start"), other_task)))
-    causes = (
-        answered.where(~F.col("is_start"))
-        .withColumn("cause", F.coalesce(other_task, "passed_on"))
-        .where(F.col("cause.event_time") - time <= CAUSE_WINDOW)
-        .groupBy("seq")
-        .agg(F.min("cause").alias("cause"))
-    )
-    return evictions.join(causes, "seq", "left")
 
 
 def preemption_matrix(task_events: DataFrame) -> DataFrame:
     """Evictions by the victim's priority and that of their cause, which is null where there is none."""
-    events = settle(_first_copies(_placed_events(task_events, TaskEvent.SCHEDULE, TaskEvent.EVICT)))
+    displacements = Displacements(task_events, TaskEvent.SCHEDULE, TaskEvent.EVICT)
+    same_victims = Window.partitionBy("victim_priority")
     return (
-        with_causes(events, "priority")
+        displacements.with_causes(displacements.events)
         .groupBy(F.col("priority").alias("victim_priority"), F.col("cause.priority").alias("cause_priority"))
         .agg(F.count("*").alias("evictions"), F.countDistinct("job_id").alias("victim_jobs"))
-        .withColumn("share", F.col("evictions") / F.sum("evictions").over(Window.partitionBy("victim_priority")))
+        .withColumn("share", F.col("evictions") / F.sum("evictions").over(same_victims))
     )
 
 
@@ -89,21 +86,14 @@ def preemption_cascades(task_events: DataFrame) -> DataFrame:
 
     An eviction has a parent if the task that displaced it had itself just been evicted, strictly earlier.
     """
-    placed = _placed_events(task_events, TaskEvent.SCHEDULE, *ENDING_EVENTS)
-    by_task = Timeline(placed, TASK, EVENT_ORDER)
+    displacements = Displacements(task_events, TaskEvent.SCHEDULE, *ENDING_EVENTS)
     if_evicted = F.when(of_type(TaskEvent.EVICT), F.struct(*EVENT_ORDER))
-    events = by_task.annotate(_first_copies(by_task.colocate(placed)), eviction_before=Previous(if_evicted))
-    events = settle(events.where(of_type(TaskEvent.SCHEDULE, TaskEvent.EVICT)))
+    events = displacements.by_task.annotate(displacements.events, eviction_before=Previous(if_evicted))
+    caused = displacements.with_causes(events.where(of_type(TaskEvent.SCHEDULE, TaskEvent.EVICT)), "eviction_before")
 
     before = F.col("cause.eviction_before")
-    evictions = materialize(
-        with_causes(events, "eviction_before").select(
-            "seq",
-            *TASK,
-            F.col("cause.seq").alias("cause_seq"),
-            F.when(before["event_time"] < F.col("event_time"), before["seq"]).alias("parent_seq"),
-        )
-    )
+    parent_seq = F.when(before["event_time"] < F.col("event_time"), before["seq"]).alias("parent_seq")
+    evictions = materialize(caused.select("seq", *TASK, F.col("cause.seq").alias("cause_seq"), parent_seq))
     descendants = find_roots(evictions.select("seq", "parent_seq").toDF("node", "parent"))
     descendants = descendants.toDF("seq", "root_seq", "depth")
     rooted = evictions.join(descendants, "seq", "left").withColumn("root_seq", F.coalesce("root_seq", "seq"))

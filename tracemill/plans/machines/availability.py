@@ -1,18 +1,17 @@
 """When machines were up and down, and what their outages cost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.functions.columns import named, present
+from tracemill.functions.columns import named, one_row_each, present
 from tracemill.functions.numbers import percent, seconds, total, total_seconds
-from tracemill.operators.intervals import merge_intervals, rise_and_fall, split_at_boundaries, step_function
+from tracemill.operators.intervals import rise_and_fall, split_at_boundaries, step_function
 from tracemill.operators.keyed import stack
 from tracemill.operators.sequences import event_history, state_intervals
-from tracemill.operators.timeline import LastKnown, Next, Previous, Timeline
+from tracemill.operators.timeline import LastKnown, Next, Previous, RunningMax, Timeline
 from tracemill.plans.common import duration, is_removal, recorded
 from tracemill.plans.tasks.runs import Runs
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import settle
 from tracemill.vocabulary import DAY, EVENT_ORDER, JOB, MACHINE, MINUTE, TaskEvent
 
 HISTORY_PAGE_SIZE = 1000
@@ -56,7 +55,8 @@ def machine_reliability(machine_events: DataFrame) -> DataFrame:
     timeline = Timeline(events, MACHINE, EVENT_ORDER)
     down, time = F.col("down"), F.col("event_time")
     goes_down = down & ~F.col("down_before").eqNullSafe(True)
-    neighboured = timeline.annotate(events, down_before=Previous(down), down_after=Next(down), until=Next(time))
+    neighbours = {"down_before": Previous(down), "down_after": Next(down), "until": Next(time)}
+    neighboured = timeline.annotate(timeline.pin(events), **neighbours)
     outages = timeline.annotate(neighboured, down_since=LastKnown(F.when(goes_down, time)))
 
     gap = F.col("until") - time
@@ -94,25 +94,34 @@ def machine_removal_impact(machine_events: DataFrame, task_events: DataFrame, gr
     falls just after it stops, and a removal reads off the levels at its moment.
     """
     runs = Runs(task_events, "machine_id")
-    placed = settle(runs.ended.where(present("machine_id")))
-    presences = merge_intervals(placed, runs.timeline([*MACHINE, *JOB], "start_time", "start_seq"))
-    evicted = placed.where(F.col("end_type") == TaskEvent.EVICT)
-    removals = recorded(machine_events, MACHINE).where(is_removal())
-
-    one, after_end = F.lit(1), F.col("end_time") + 1
-    blamed_from = F.greatest("start_time", F.col("end_time") - grace)
-    lost = duration().cast("decimal(20,0)")
-    changes = settle(
-        stack(
-            placed.select(*MACHINE, rise_and_fall("start_time", after_end, runs_hit=one)),
-            presences.select(*MACHINE, rise_and_fall("covered_from", F.col("covered_to") + 1, jobs_hit=one)),
-            evicted.select(*MACHINE, rise_and_fall(blamed_from, after_end, runs_evicted=one, lost=lost)),
-            removals.select(*MACHINE, F.col("event_time").alias("time"), one.alias("removals")),
-        )
+    removals = recorded(machine_events, MACHINE).where(is_removal()).select(*MACHINE, "event_time")
+    placed = runs.timeline([*MACHINE, *JOB], "start_time", "start_seq").annotate(
+        runs.ended.where(present(*MACHINE)), job_reach=RunningMax("end_time", inclusive=False)
     )
+
     counts = ["runs_hit", "jobs_hit", "runs_evicted"]
+
+    def counting(name: str, since: Column, lost: Column | None = None) -> dict:
+        ones = {count: F.lit(int(count == name)) for count in counts}
+        return {"since": since, **ones, "lost": F.lit(lost).cast("decimal(20,0)")}
+
+    # A run stands for its job only from where the job's earlier runs on the machine leave off.
+    end, was_evicted = F.col("end_time"), F.col("end_type") == TaskEvent.EVICT
+    spans = [
+        counting("runs_hit", F.col("start_time")),
+        counting("jobs_hit", F.greatest("start_time", F.col("job_reach") + 1)),
+        counting("runs_evicted", F.when(was_evicted, F.greatest("start_time", end - grace)), duration()),
+    ]
+    levels = {name: F.col(name) for name in [*counts, "lost"]}
+    changes = stack(
+        placed.select(*MACHINE, end, one_row_each(spans))
+        .where(F.col("since") <= end)
+        .select(*MACHINE, rise_and_fall("since", end + 1, **levels)),
+        removals.select(*MACHINE, F.col("event_time").alias("time"), F.lit(1).alias("removals")),
+    )
+    timeline = runs.timeline(MACHINE, "time", beside=removals)
     return (
-        step_function(changes, Timeline(changes, MACHINE, ["time"]), [*counts, "lost"], moments=["removals"])
+        step_function(timeline.colocate(changes), timeline, list(levels))
         .where(present("removals"))
         .select(*MACHINE, F.col("time").alias("removal_time"), *counts, seconds("lost").alias("lost_s"))
         .fillna(0, [*counts, "lost_s"])

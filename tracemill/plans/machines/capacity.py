@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tracemill.functions.columns import named, present
 from tracemill.functions.numbers import period_no, total, total_seconds
 from tracemill.operators.intervals import levels_at_marks, rise_and_fall, split_at_boundaries, step_function
-from tracemill.operators.keyed import stack
+from tracemill.operators.keyed import last_per_key, stack
 from tracemill.operators.timeline import LastKnown, Next, Previous, RowNumber, Timeline
 from tracemill.plans.common import distinct_periods, duration, is_removal, latest_time, recorded
 from tracemill.plans.machines.availability import machine_spans
 from tracemill.plans.tasks.runs import Runs
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import scratch_path, settle
+from tracemill.sources.scratch import scratch_path
 from tracemill.sources.sinks import write_result
 from tracemill.vocabulary import CPU, EVENT_ORDER, HOUR, MACHINE, RAM, SUM_TOLERANCE
 
@@ -46,7 +46,7 @@ def machine_capacity_versions(machine_events: DataFrame) -> DataFrame:
     events = recorded(machine_events, MACHINE).select(*MACHINE, *EVENT_ORDER, *CONFIGURATION)
     timeline = Timeline(events, MACHINE, EVENT_ORDER)
     configuration = F.struct(*CONFIGURATION)
-    known = timeline.annotate(events, **{name: LastKnown(name) for name in CONFIGURATION})
+    known = timeline.annotate(timeline.pin(events), **{name: LastKnown(name) for name in CONFIGURATION})
     changes = timeline.annotate(known, before=Previous(configuration)).where(~configuration.eqNullSafe(F.col("before")))
     return timeline.annotate(changes, version_no=RowNumber(), valid_to=Next("event_time")).select(
         *MACHINE, F.col("version_no").cast("int"), *CONFIGURATION, F.col("event_time").alias("valid_from"), "valid_to"
@@ -95,17 +95,20 @@ def machine_utilization_hourly(task_usage: DataFrame, machine_events: DataFrame)
 
 def machine_overcommit(task_events: DataFrame, machine_events: DataFrame) -> DataFrame:
     """The most CPU that was promised at once on each machine, and for how long that was more than it had."""
-    runs = Runs(task_events, "machine_id", CPU.request).ended.where(present(*MACHINE) & (duration() > 0))
+    runs = Runs(task_events, "machine_id", CPU.request)
     held = rise_and_fall("start_time", "end_time", runs=F.lit(1), promised=F.coalesce(CPU.request, F.lit(0.0)))
-    capacities = machine_events.where(present(*MACHINE, "event_time", "capacity_cpu")).select(
-        *MACHINE, F.col("event_time").alias("time"), F.struct("seq", "capacity_cpu").alias("update")
+    sized = machine_events.where(present(*MACHINE, "event_time", "capacity_cpu"))
+    capacities = last_per_key(sized, [*MACHINE, "event_time"], ["seq"], ["capacity_cpu"])
+    changes = stack(
+        runs.ended.where(present(*MACHINE) & (duration() > 0)).select(*MACHINE, held),
+        capacities.withColumnRenamed("event_time", "time"),
     )
-    changes = settle(stack(runs.select(*MACHINE, held), capacities))
 
+    timeline = runs.timeline(MACHINE, "time", beside=sized)
     length = F.col("until") - F.col("time")
-    overcommitted = F.col("promised") - F.col("update.capacity_cpu") > SUM_TOLERANCE
+    overcommitted = F.col("promised") - F.col("capacity") > SUM_TOLERANCE
     return (
-        step_function(changes, Timeline(changes, MACHINE, ["time"]), ["runs", "promised"], states=["update"])
+        step_function(timeline.colocate(changes), timeline, ["runs", "promised"], capacity=LastKnown("capacity_cpu"))
         .where(F.col("runs") > 0)
         .groupBy(*MACHINE)
         .agg(

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.functions.columns import present
+from tracemill.functions.columns import named, present
 from tracemill.functions.numbers import period_no
 from tracemill.operators.effects import ridge_effects
-from tracemill.operators.keyed import last_per_key
+from tracemill.operators.keyed import count_per_key, last_per_key
 from tracemill.operators.ranks import mean_of, median_of, value_ranks
 from tracemill.operators.skew import lookup
+from tracemill.operators.timeline import Overall, Previous, Timeline
 from tracemill.sources.logs import Trace
 from tracemill.vocabulary import JOB, MACHINE, SLOT, TASK
 
@@ -20,16 +21,18 @@ def colocation_slowdown(task_usage: DataFrame, machine_events: DataFrame) -> Dat
     slot, group = [*MACHINE, "slot_no"], ["platform_id", "tasks_on_machine"]
     usage = task_usage.where(present("start_time", *MACHINE, *TASK))
     usage = usage.withColumn("slot_no", period_no("start_time", SLOT))
-    platforms = last_per_key(machine_events.where(present(*MACHINE, "platform_id")), MACHINE, ["seq"], ["platform_id"])
-    crowds = usage.groupBy(*slot).agg(F.countDistinct(*TASK).alias("tasks_on_machine")).join(platforms, MACHINE, "left")
-
-    readings = usage.where(F.col(CPI) > 0).groupBy(*slot, CPI).agg(F.count("*").alias("copies"))
-    crowded = lookup(readings, crowds, slot, like=usage)
-    return (
-        value_ranks(crowded, group, CPI, weight="copies")
-        .groupBy(*group)
-        .agg(F.sum("occurrences").alias("sample_count"), mean_of(CPI).alias("mean_cpi"), median_of(CPI).alias("median_cpi"))
-    )
+    usage = usage.select(*slot, *TASK, CPI)
+    timeline = Timeline(usage, slot, [*TASK, CPI])
+    readings = timeline.pin(count_per_key(timeline.colocate(usage), usage.columns, "copies"))
+    task = F.struct(*TASK)
+    preceded = timeline.annotate(readings, task_before=Previous(task))
+    is_new_task = ~task.eqNullSafe(F.col("task_before"))
+    crowded = timeline.annotate(preceded, tasks_on_machine=Overall(is_new_task.cast("int"))).where(F.col(CPI) > 0)
+
+    described = machine_events.where(present(*MACHINE, "platform_id"))
+    placed = lookup(crowded, last_per_key(described, MACHINE, ["seq"], ["platform_id"]), MACHINE, "left", like=usage)
+    figures = {"sample_count": F.sum("occurrences"), "mean_cpi": mean_of(CPI), "median_cpi": median_of(CPI)}
+    return value_ranks(placed, group, CPI, weight="copies").groupBy(*group).agg(*named(figures))
 
 
 def slow_machine_effects(task_usage: DataFrame) -> DataFrame:

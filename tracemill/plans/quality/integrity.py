@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.columns import named, one_row_each, present
-from tracemill.functions.numbers import EXACT_INTEGER
 from tracemill.operators.intervals import merge_intervals
 from tracemill.operators.keyed import stack, sum_per_key
 from tracemill.operators.timeline import Previous, Timeline
-from tracemill.plans.common import duration, of_known_type, of_type, recorded, task_state
+from tracemill.plans.common import of_known_type, of_type, recorded, task_state
 from tracemill.sources.logs import Trace
 from tracemill.vocabulary import ENDING_EVENTS, EVENT_ORDER, JOB, MACHINE, TASK, TaskEvent
 
@@ -79,14 +78,7 @@ def usage_coverage_gaps(task_usage: DataFrame) -> DataFrame:
     period = ["start_time", "end_time"]
     periods = task_usage.where(present(*TASK) & (F.col("end_time") > F.col("start_time"))).select(*TASK, *period)
     timeline = Timeline(periods, TASK, period)
-    stretches = merge_intervals(
-        timeline.colocate(periods).distinct(),
-        timeline,
-        period_count=F.count("*"),
-        overlap_time=F.sum(duration().cast(EXACT_INTEGER)),
-    )
-    covered = F.col("covered_to") - F.col("covered_from")
-    return stretches.withColumn("overlap_time", (F.col("overlap_time") - covered).try_cast("long"))
+    return merge_intervals(timeline.colocate(periods).distinct(), timeline, period_count=F.count("*"))
 
 
 def query_orphan_references(spark: SparkSession, trace_dir: str) -> DataFrame:

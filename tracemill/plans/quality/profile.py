@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.functions.columns import named, present
+from tracemill.functions.columns import fingerprint, named, present
 from tracemill.functions.numbers import total
 from tracemill.operators.keyed import count_per_key, fill_groups, literal_rows, max_per_key, stack
 from tracemill.operators.timeline import RunningMax, Timeline
@@ -63,31 +63,30 @@ def late_and_repeated_events(logs: Mapping[Log, DataFrame]) -> DataFrame:
     Lateness against the whole log tells how long a watermark would have to wait. Lateness within
     one machine, job or task tells how often trusting the order of arrival would give wrong answers.
     """
-    spark = next(iter(logs.values())).sparkSession
-    repeats, arrivals = [], []
-    for log, rows in logs.items():
-        table_name = F.lit(log.name).alias("table_name")
-        copies = count_per_key(rows, log.columns, "copies")
-        repeats.append(copies.select(table_name, "copies"))
-        ids = [F.col(name).cast("long") for name in log.entity]
-        entity = F.when(present(*log.entity), F.array(*ids)).alias("entity")
-        arrivals.append(recorded(rows).select(table_name, entity, "seq", "event_time"))
-
-    arrived = stack(*arrivals)
-    of_entities = arrived.where(present("entity"))
+    arrivals = stack(*[_arrivals(rows, log, number) for number, (log, rows) in enumerate(logs.items())])
+    timed = recorded(arrivals)
+    entity = ["id", "sub_id", "log_no"]
     figures = stack(
-        literal_rows(spark, [(log.name,) for log in logs], "table_name string"),
-        stack(*repeats)
-        .groupBy("table_name")
+        count_per_key(arrivals, [*entity, "event_time", "other_columns"], "copies")
+        .groupBy("log_no")
         .agg(F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("repeated_rows")),
-        _late_rows(arrived, ["table_name"])
-        .groupBy("table_name")
+        _late_rows(timed, ["log_no"])
+        .groupBy("log_no")
         .agg(F.count("*").alias("late_rows"), F.max("lateness").alias("max_lateness")),
-        count_per_key(_late_rows(of_entities, ["table_name", "entity"]), ["table_name", "entity"], "late")
-        .groupBy("table_name")
+        count_per_key(_late_rows(timed.where(present(*entity)), entity), entity, "late")
+        .groupBy("log_no")
         .agg(F.sum("late").alias("entity_late_rows"), F.count("*").alias("late_entities")),
     )
-    return max_per_key(figures, ["table_name"]).fillna(0)
+    names = literal_rows(arrivals.sparkSession, enumerate(log.name for log in logs), "log_no int, table_name string")
+    return fill_groups(names, max_per_key(figures, ["log_no"]), figures.columns).drop("log_no")
+
+
+def _arrivals(rows: DataFrame, log: Log, log_no: int) -> DataFrame:
+    """A log in the shape that all share. The fingerprint only tells apart records of one entity and time."""
+    ids = [*log.entity, F.lit(0)]
+    others = fingerprint(name for name in log.columns if name not in [*log.entity, "event_time"])
+    shared = {"log_no": F.lit(log_no), "id": ids[0], "sub_id": ids[1], "other_columns": others}
+    return rows.select("seq", "event_time", *named(shared))
 
 
 def _late_rows(arrivals: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.columns import present
 from tracemill.functions.numbers import correlation, total
 from tracemill.operators.intervals import latest_before
-from tracemill.operators.keyed import fill_groups, literal_rows, max_per_key
+from tracemill.operators.keyed import fill_groups, literal_rows
 from tracemill.operators.ranks import (
     mean_of,
     mean_rank,
@@ -89,14 +89,13 @@ def request_rightsizing(
 
 def memory_overruns(task_usage: DataFrame, task_events: DataFrame) -> DataFrame:
     """Tasks whose peak memory went above the request in force, which updates can change as they run."""
-    sample = [*TASK, "start_time", "end_time"]
     measured = task_usage.where(present(*TASK, PEAK_RAM.measure) & (F.col("end_time") > F.col("start_time")))
-    samples = max_per_key(measured.select(*sample, PEAK_RAM.measure), sample)
+    samples = measured.select(*TASK, "start_time", "end_time", PEAK_RAM.measure)
     requests = task_events.where(present(*TASK, RAM.request)).select(*TASK, *EVENT_ORDER, RAM.request)
 
     memory, limit = F.col(PEAK_RAM.measure), F.col(RAM.request)
     return (
-        latest_before(samples, "end_time", requests, TASK, EVENT_ORDER)
+        latest_before(samples, "end_time", requests, TASK, EVENT_ORDER, merge_copies_by=["start_time"])
         .where(limit > 0)
         .groupBy(*TASK)
         .agg(

@@ -1,15 +1,5 @@
-WITH runs AS (
-    SELECT r.start_seq, r.scheduling_class, r.end_type, (r.end_time - r.start_time) / 1e6 AS length,
-           sum(s.mean_cpu_usage_rate * (least(r.end_time, s.end_time) - greatest(r.start_time, s.start_time)) / 1e6)
-               AS cpu
-    FROM ({{plans/tasks/runs}}) r
-    LEFT JOIN ({{plans/distinct_cpu_samples}}) s
-      ON s.job_id = r.job_id AND s.task_index = r.task_index
-     AND least(r.end_time, s.end_time) > greatest(r.start_time, s.start_time)
-    WHERE r.end_type IS NOT NULL
-    GROUP BY ALL)
-SELECT scheduling_class, end_type, count(*) AS run_count, count(cpu) AS measured_runs, sum(length) AS run_s,
-       coalesce(sum(cpu), 0) AS cpu_s,
-       coalesce(sum(cpu), 0) / nullif(sum(sum(cpu)) OVER (PARTITION BY scheduling_class), 0) AS cpu_share
-FROM runs
+SELECT scheduling_class, end_type, count(*) AS run_count, count(r.cpu_s) AS measured_runs,
+       sum(duration) / 1e6 AS run_s, coalesce(sum(r.cpu_s), 0) AS cpu_s,
+       coalesce(sum(r.cpu_s), 0) / nullif(sum(sum(r.cpu_s)) OVER (PARTITION BY scheduling_class), 0) AS cpu_share
+FROM ({{plans/tasks/run_cpu_usage}}) r
 GROUP BY scheduling_class, end_type

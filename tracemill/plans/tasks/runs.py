@@ -8,15 +8,15 @@ was repeated or lost its ending, and is no run. A task's runs therefore never ov
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.columns import one_row_each, present
+from tracemill.functions.columns import named, present
 from tracemill.functions.numbers import seconds, total, total_seconds
 from tracemill.operators.intervals import rise_and_fall, step_function
 from tracemill.operators.keyed import stack
 from tracemill.operators.ranks import percentile_rank, upper_middle_rank, with_order_statistics
 from tracemill.operators.timeline import LastKnown, Next, Previous, RowNumber, Timeline
-from tracemill.plans.common import distinct_periods, duration, of_type, recorded
+from tracemill.plans.common import duration, fingerprinted_periods, of_type, recorded
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import scratch_path, settle
+from tracemill.sources.scratch import scratch_path
 from tracemill.sources.sinks import write_result
 from tracemill.vocabulary import BEFORE_RECORDING, CPU, ENDING_EVENTS, EVENT_ORDER, JOB, TASK, TaskEvent
 
@@ -38,20 +38,21 @@ class Runs:
         timeline = Timeline(self.events, TASK, EVENT_ORDER)
         self.by_task = timeline.ordered_by("start_time", "start_seq")
         self.all = (
-            timeline.annotate(self.events, end_time=Next("event_time"), end_type=Next("event_type"))
+            timeline.annotate(timeline.pin(self.events), end_time=Next("event_time"), end_type=Next("event_type"))
             .where(of_type(TaskEvent.SCHEDULE) & ~F.col("end_type").eqNullSafe(TaskEvent.SCHEDULE))
             .withColumnsRenamed({"event_time": "start_time", "seq": "start_seq"})
             .drop("event_type")
         )
         self.ended = self.all.where(present("end_type"))
 
-    def timeline(self, keys: list[str], *order: str) -> Timeline:
+    def timeline(self, keys: list[str], *order: str, beside: DataFrame | None = None) -> Timeline:
         """A timeline for rows made from the runs, ordered by a time and, if named, the start's ``seq``.
 
-        Hot keys are sought in the events, which saves computing the runs just to sample them.
+        Hot keys are sought in the events, which saves computing the runs just to sample them. ``beside``
+        has the keys and the ``event_time`` of other rows that will share the timeline.
         """
-        keyed = self.events.where(present(*keys))
-        return Timeline(keyed, keys, EVENT_ORDER[: len(order)]).ordered_by(*order)
+        events = self.events if beside is None else stack(self.events, beside)
+        return Timeline(events.where(present(*keys)), keys, EVENT_ORDER[: len(order)]).ordered_by(*order)
 
 
 def task_runs(task_events: DataFrame) -> DataFrame:
@@ -116,53 +117,68 @@ def straggler_runs(task_events: DataFrame, min_runs: int = 5, percent_of_median:
     )
 
 
-def run_cpu_seconds(runs: DataFrame, task_usage: DataFrame, *run_columns: str) -> DataFrame:
-    """Per ended run that overlaps a measurement: ``start_seq``, the named columns and its ``cpu_s``.
+def run_cpu_usage(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
+    """Every ended run with the CPU seconds measured during it, which are null if it was never measured.
 
     Runs and measurements are laid on one line per task. Between two changes on it, one run and one
     summed rate are in force, so no run is ever compared with a measurement.
     """
-    rate, run = F.col(CPU.measure), F.struct("start_seq", *run_columns)
-    measurements = distinct_periods(task_usage.where(present(*TASK, CPU.measure)), *TASK, CPU.measure)
-    levels = {"measurements": F.lit(1), "nonzero_rates": (rate != 0).cast("int"), "rate": rate}
-    # Where one run ends and the next begins at once, the greater struct, the beginning, stays in force.
-    run_edges = [
-        {"time": time, "holder": F.struct(F.lit(is_running).alias("is_running"), run.alias("run"))}
-        for time, is_running in [("start_time", True), ("end_time", False)]
-    ]
-    changes = settle(
-        stack(
-            measurements.select(*TASK, rise_and_fall("start_time", "end_time", **levels)),
-            runs.where(duration() > 0).select(*TASK, one_row_each(run_edges)),
-        )
+    runs = Runs(task_events, "scheduling_class")
+    measurements = fingerprinted_periods(task_usage.where(present(*TASK, CPU.measure)), *TASK, CPU.measure)
+    # Of the runs that touch at one moment, the one that goes on from there comes last and stays in force.
+    timeline = runs.timeline(TASK, "time", beside=measurements.withColumnRenamed("start_time", "event_time"))
+    timeline = timeline.ordered_by("time", "goes_on", "start_seq")
+    ended = runs.ended.select(*TASK, "start_seq", "start_time", "end_time", "scheduling_class", "end_type")
+    periods = timeline.colocate(stack(measurements, ended)).distinct()
+
+    rate, is_run = F.col(CPU.measure), present("start_seq")
+    levels = {
+        "runs": is_run.cast("int"),
+        "measurements": (~is_run).cast("int"),
+        "nonzero_rates": (rate != 0).cast("int"),
+        "rate": rate,
+    }
+    details = {"scheduling_class": F.col("scheduling_class"), "end_type": F.col("end_type"), "duration": duration()}
+    run_begins = F.col("runs") > 0
+    changes = periods.select("*", rise_and_fall("start_time", "end_time", **levels)).select(
+        *TASK,
+        "time",
+        (run_begins & (F.col("end_time") > F.col("time"))).alias("goes_on"),
+        "start_seq",
+        *levels,
+        *named({name: F.when(run_begins, value) for name, value in details.items()}),
     )
-    steps = step_function(changes, Timeline(changes, TASK, ["time"]), list(levels), states=["holder"])
+
+    length = F.col("until") - F.col("time")
+    is_measured = (F.col("runs") > 0) & (F.col("measurements") > 0) & (F.col("until") > F.col("time"))
     # Without a non-zero rate in force, what the running sum still holds is floating-point residue.
-    cpu_s = total(F.col("rate") * seconds(F.col("until") - F.col("time")), F.col("nonzero_rates") > 0)
+    rate_in_force = F.when(F.col("nonzero_rates") > 0, F.col("rate")).otherwise(0.0)
     return (
-        steps.where(F.col("holder.is_running") & (F.col("measurements") > 0))
-        .select("*", "holder.run.*")
-        .groupBy(*TASK, "start_seq", *run_columns)
-        .agg(cpu_s.alias("cpu_s"))
+        step_function(changes, timeline, list(levels), run=LastKnown("start_seq"))
+        .where(present("run"))
+        .groupBy(F.col("run").alias("start_seq"), *TASK)
+        .agg(
+            F.max("scheduling_class").cast("int").alias("scheduling_class"),
+            F.max("end_type").cast("int").alias("end_type"),
+            F.max("duration").alias("duration"),
+            F.sum(F.when(is_measured, rate_in_force * seconds(length))).alias("cpu_s"),
+        )
     )
 
 
 def cpu_time_by_run_outcome(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     """The CPU time that went into runs, by scheduling class and by how they ended."""
-    group = ["scheduling_class", "end_type"]
-    runs = settle(Runs(task_events, "scheduling_class").ended)
-    lengths = runs.select(*group, duration().alias("duration"))
-    consumed = run_cpu_seconds(runs, task_usage, *group).select(*group, "cpu_s")
+    class_cpu_s = F.sum("cpu_s").over(Window.partitionBy("scheduling_class"))
     return (
-        stack(lengths, consumed)
-        .groupBy(*group)
+        run_cpu_usage(task_events, task_usage)
+        .groupBy("scheduling_class", "end_type")
         .agg(
-            F.count("duration").alias("run_count"),
+            F.count("*").alias("run_count"),
             F.count("cpu_s").alias("measured_runs"),
             total_seconds("duration").alias("run_s"),
             total("cpu_s").alias("cpu_s"),
         )
-        .withColumn("cpu_share", F.try_divide("cpu_s", F.sum("cpu_s").over(Window.partitionBy("scheduling_class"))))
+        .withColumn("cpu_share", F.try_divide("cpu_s", class_cpu_s))
     )
 
 
@@ -181,6 +197,12 @@ def query_straggler_runs(spark: SparkSession, trace_dir: str) -> DataFrame:
     return straggler_runs(Trace(spark, trace_dir).task_events())
 
 
+def query_run_cpu_usage(spark: SparkSession, trace_dir: str) -> DataFrame:
+    """The CPU seconds that each run consumed."""
+    trace = Trace(spark, trace_dir)
+    return run_cpu_usage(trace.task_events(), trace.task_usage())
+
+
 def query_cpu_time_by_run_outcome(spark: SparkSession, trace_dir: str) -> DataFrame:
     """CPU time spent on runs that finished, and on those that did not."""
     trace = Trace(spark, trace_dir)

@@ -50,7 +50,10 @@ def job_summary(job_events: DataFrame, task_events: DataFrame, task_usage: DataF
     tasks = (
         task_events.where(present(*TASK))
         .groupBy(*TASK)
-        .agg(F.bool_or(of_type(TaskEvent.EVICT)).alias("evicted"), F.bool_or(of_type(TaskEvent.FINISH)).alias("finished"))
+        .agg(
+            F.bool_or(of_type(TaskEvent.EVICT)).alias("evicted"),
+            F.bool_or(of_type(TaskEvent.FINISH)).alias("finished"),
+        )
         .groupBy(*JOB)
         .agg(
             F.count("*").alias("task_count"),

@@ -27,7 +27,7 @@ def job_placement_spread(task_events: DataFrame) -> DataFrame:
     start = F.col("start_time")
     on_machine = runs.timeline(_JOB_ON_MACHINE, "start_time", "start_seq")
     preceded = on_machine.annotate(
-        placed, start_before=Previous(start), reach=RunningMax("end_time", inclusive=False)
+        on_machine.pin(placed), start_before=Previous(start), reach=RunningMax("end_time", inclusive=False)
     )
     # Runs that start together do not count against each other: all take the reach that the first one saw.
     reached = on_machine.annotate(preceded, reach=RunningMax(F.when(F.col("start_before") < start, F.col("reach"))))
@@ -59,8 +59,9 @@ def job_colocation_pairs(task_events: DataFrame) -> DataFrame:
         .select(*_JOB_ON_MACHINE, rise_and_fall("start_time", "end_time", running=F.lit(1)))
         .withColumn("started", F.greatest("running", F.lit(0)))
     )
+    timeline = runs.timeline(_JOB_ON_MACHINE, "time")
     stretches = (
-        step_function(changes, runs.timeline(_JOB_ON_MACHINE, "time"), ["running"], moments=["started"])
+        step_function(timeline.colocate(changes), timeline, ["running"])
         .where(F.col("running") > 0)
         .withColumnsRenamed({"time": "start_time", "until": "end_time"})
     )

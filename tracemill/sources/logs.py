@@ -1,5 +1,6 @@
 """Typed readers for the four logs, whichever way they are stored."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +38,17 @@ def read_log(
     return rows.cache() if cache else rows
 
 
-def scan_delivery(spark: SparkSession, path: str, log: Log) -> DataFrame:
-    """The records of a delivery in a single pass, with a ``seq`` that serves for ordering only."""
-    return parse_records(scan_lines(spark, path), log).select("seq", *log.columns)
+def scan_delivery(spark: SparkSession, path: str, log: Log, columns: Sequence[str] | None = None) -> DataFrame:
+    """The records of a delivery in a single pass, with a ``seq`` that serves for ordering only.
+
+    Parsing is most of the cost of reading text, so name the ``columns`` that are needed.
+    """
+    return parse_records(scan_lines(spark, path).drop("file_name"), log, columns)
 
 
-def parse_records(lines: DataFrame, log: Log) -> DataFrame:
+def parse_records(lines: DataFrame, log: Log, columns: Sequence[str] | None = None) -> DataFrame:
     """One typed record per line that is not empty, however damaged it is."""
-    return parse_lines(lines.where(F.col("raw_line") != ""), log).drop("raw_line")
+    return parse_lines(lines.where(F.col("raw_line") != ""), log, columns).drop("raw_line")
 
 
 def check_log(spark: SparkSession, path: str, log: Log) -> None:

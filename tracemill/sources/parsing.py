@@ -1,81 +1,98 @@
 """Turning lines of text into typed records.
 
 The format has no header, quoting or padding: every comma separates, and an empty field is a missing
-value. Spark's CSV reader and its casts are more lenient than that (they take ``NaN``, ``1d`` and
-`` 5``), so each number is checked against its grammar first.
+value. An integer is ASCII digits with an optional sign, and fits its type. A double is a finite decimal
+with optional sign, point and exponent. Anything else in a numeric field is malformed.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.sources.schemas import Log
 
-# Possessive quantifiers keep the match linear on long runs of junk digits.
-INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
-DOUBLE_PATTERN = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-
-_FIELDS = "_fields"
+# The code generated for twenty fields in one step is too long a method for the JIT compiler.
+_FIELDS_PER_STEP = 7
 
 
-def parse_lines(lines: DataFrame, log: Log) -> DataFrame:
-    """Add the log's columns to rows that have a ``raw_line``.
+def parse_lines(lines: DataFrame, log: Log, columns: Sequence[str] | None = None) -> DataFrame:
+    """Add the log's columns, or just the named ones, to rows that have a ``raw_line``.
 
     A field that is empty, absent or malformed becomes null without harming its neighbours, and
     surplus fields are ignored, so no line can stop a job.
     """
-    return _with_typed_fields(lines, log).drop(_FIELDS)
+    return _with_typed_fields(lines, log, columns or log.columns).drop("_fields")
 
 
-def judge_lines(lines: DataFrame, log: Log) -> DataFrame:
+def validate_lines(lines: DataFrame, log: Log) -> DataFrame:
     """``parse_lines``, plus the first rule that a line breaks (``reason``) and where (``field_name``).
 
     Both are null for a sound line. The reasons, in the order in which they are tried, are ``blank``,
     ``field_count``, ``bad_number``, ``missing_key``, and ``bad_code`` or ``bad_interval``.
     """
-    malformed = {name: f"{name} IS NULL AND {_text(index)} != ''" for index, name in enumerate(log.fields)}
-    missing = {name: f"{name} IS NULL" for name in log.fields if name in log.required}
-    if log.last_code is None:
-        last_rule = F.col("end_time") <= F.col("start_time"), "bad_interval"
-    else:
-        last_rule = ~F.col("event_type").between(0, log.last_code), "bad_code"
-
-    complete = F.size(_FIELDS) == len(log.fields)
+    malformed = [f"WHEN {name} IS NULL AND get(_fields, {i}) != '' THEN '{name}'" for i, name in enumerate(log.fields)]
+    missing = [f"WHEN {name} IS NULL THEN '{name}'" for name in log.fields if name in log.required]
+    faults = _with_typed_fields(lines, log, log.columns).selectExpr(
+        *lines.columns,
+        *log.columns,
+        f"size(_fields) = {len(log.fields)} AS _complete",
+        f"CASE {' '.join(malformed)} END AS _malformed",
+        f"CASE {' '.join(missing)} END AS _missing",
+    )
     reason = (
         F.when(F.col("raw_line") == "", "blank")
-        .when(~complete, "field_count")
+        .when(~F.col("_complete"), "field_count")
         .when(F.col("_malformed").isNotNull(), "bad_number")
         .when(F.col("_missing").isNotNull(), "missing_key")
-        .when(*last_rule)
-    )
-    return (
-        _with_typed_fields(lines, log)
-        .withColumns({"_malformed": _first_name_where(malformed), "_missing": _first_name_where(missing)})
-        .withColumns({"reason": reason, "field_name": F.when(complete, F.coalesce("_malformed", "_missing"))})
-        .drop(_FIELDS, "_malformed", "_missing")
     )
+    if log.last_code is None:
+        reason = reason.when(F.col("end_time") <= F.col("start_time"), "bad_interval")
+    else:
+        reason = reason.when(~F.col("event_type").between(0, log.last_code), "bad_code")
+    field_name = F.when(F.col("_complete"), F.coalesce("_malformed", "_missing"))
+    verdicts = _computed_once(faults).withColumns({"reason": reason, "field_name": field_name})
+    return verdicts.drop("_complete", "_malformed", "_missing")
 
 
-def _with_typed_fields(lines: DataFrame, log: Log) -> DataFrame:
-    # Filters stop at a generator. Below a plain projection, each would split the line again.
-    split = lines.selectExpr("*", f"explode(array(split(raw_line, ',', -1))) AS {_FIELDS}")
-    fields = enumerate(log.fields.items())
-    return split.selectExpr("*", *[f"{_typed(_text(i), kind)} AS {name}" for i, (name, kind) in fields])
+def strict_cast(text: str, sql_type: str) -> str:
+    """SQL that converts the column ``text`` to a type, giving null if it is empty or malformed.
 
+    Spark's cast also takes padding, ``NaN``, ``Infinity``, ``1d`` and ``0x1p3``. A look at both ends rules
+    out all but the last, which needs its ``p``; that costs a fraction of a regular expression per field.
+    """
+    if sql_type == "string":
+        return f"IF({text} != '', {text}, NULL)"
+    plain = f"{text} >= '+' AND {text} < ':' AND contains('0123456789.', substring({text}, -1))"
+    if sql_type == "double":
+        plain += f" AND NOT contains({text}, 'p') AND NOT contains({text}, 'P')"
+    return f"IF({plain}, try_cast({text} AS {sql_type}), NULL)"
 
-def _text(index: int) -> str:
-    return f"get({_FIELDS}, {index})"
 
+def _with_typed_fields(lines: DataFrame, log: Log, columns: Sequence[str]) -> DataFrame:
+    place = log.columns.index
 
-def _typed(text: str, sql_type: str) -> str:
-    if sql_type == "string":
-        return f"nullif({text}, '')"
-    pattern = DOUBLE_PATTERN if sql_type == "double" else INTEGER_PATTERN
-    number = f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {sql_type}) END"
-    if sql_type == "double":
-        return f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))"
-    return number
+    def text(name: str) -> str:
+        return f"coalesce(get(_fields, {place(name)}), '')"
+
+    def typed(name: str) -> str:
+        return strict_cast(name, log.fields[name])
 
+    def finite(name: str) -> str:
+        return f"IF(abs({name}) < double('Infinity'), {name}, NULL)" if log.fields[name] == "double" else name
 
-def _first_name_where(conditions: dict[str, str]) -> Column:
-    branches = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
-    return F.expr(f"CASE {branches} END")
+    rows = lines.withColumn("_fields", F.split("raw_line", ",", max(map(place, columns)) + 2))
+    for start in range(0, len(columns), _FIELDS_PER_STEP):
+        done, names = rows.columns, columns[start : start + _FIELDS_PER_STEP]
+        for conversion in (text, typed, finite):
+            rows = rows.selectExpr(*done, *[f"{conversion(name)} AS {name}" for name in names])
+        rows = _computed_once(rows)
+    return rows
+
+
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """Pass the rows through a generator. Spark cannot move a filter below it, and starts a new method after it.
+
+    Each condition would otherwise get its own copy of the parsing.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

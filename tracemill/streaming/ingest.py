@@ -35,10 +35,10 @@ class ShardIngest(StreamJob):
         return lines
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        lines = parse_lines(batch, TASK_USAGE)
         is_sound = present(*TASK_USAGE.required) & (F.col("end_time") > F.col("start_time"))
-        self.loaded.commit(lines.where(is_sound).drop("raw_line"), batch_no)
-        self.rejected.commit(lines.where(~is_sound).select("file_name", "raw_line"), batch_no)
+        self.loaded.commit(parse_lines(batch, TASK_USAGE).where(is_sound).drop("raw_line"), batch_no)
+        unsound = parse_lines(batch, TASK_USAGE, TASK_USAGE.required).where(~is_sound)
+        self.rejected.commit(unsound.select(*batch.columns), batch_no)
 
     def result(self) -> DataFrame:
         """Per shard, what the two tables hold of it."""

@@ -77,7 +77,8 @@ class DiskRatioStream(StreamJob):
         super().__init__(spark, output_path)
         schema = "job_id bigint, task_index int, event_type int, requested double, used double, ratio double"
         self.tasks = self.table(KeyedTable, "tasks", keys=[*TASK, "event_type"], schema=schema)
-        self.cohorts = self.table(SnapshotTable, "cohorts", schema="event_type int, task_count bigint, avg_ratio double")
+        schema = "event_type int, task_count bigint, avg_ratio double"
+        self.cohorts = self.table(SnapshotTable, "cohorts", schema=schema)
 
     def prepare(self, task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
         return paired_peaks(task_events, task_usage, [DISK], DISK_COHORTS).drop("resource")
