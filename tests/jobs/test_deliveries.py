@@ -25,6 +25,19 @@ def test_a_rerun_loads_only_new_shards_and_new_lines(spark, tmp_path):
     assert load({"b.csv": ["1,2", "2,2"], "c.csv": ["3,2"]}) == [*first, ("b.csv", 2, 2), ("c.csv", 1, 3)]
 
 
+def test_a_load_survives_a_stop_and_does_not_reopen_finished_shards(spark, tmp_path):
+    def load(shards):
+        table = load_log(spark, MACHINE_EVENTS, write_shards(tmp_path / "in", shards), str(tmp_path / "table"))
+        return table.select("seq", "event_time")
+
+    with stop_before_writing("_shards"):
+        load({"a 1.csv.gz": ["7,1"]})
+    assert_rows(load({}), [(1, 7)])
+    finished = tmp_path / "in" / "a 1.csv.gz"
+    finished.write_bytes(b"?" * finished.stat().st_size)
+    assert_rows(load({"b%.csv": ["8,1"]}), [(1, 7), (2, 8)])
+
+
 def test_validation_accounts_for_every_line_and_leaves_a_readable_trace(spark, tmp_path):
     for log in LOGS:
         write_shards(tmp_path / log.lines_name, {"0.csv": [",".join(log.columns), ""], "1.csv.gz": LINES[log.name]})

@@ -32,6 +32,15 @@ def test_rewriting_one_day_leaves_the_others_untouched(spark, tmp_path):
     assert rejected_usage_table(spark, output).read().count() == len(bad)
 
 
+def test_a_rewritten_day_keeps_nothing_of_its_old_rows(spark, tmp_path):
+    output = str(tmp_path / "out")
+    old = write_log(tmp_path / "a", TASK_USAGE, [measurement(0), measurement(1, job_id=None), measurement(DAY)])
+    compact_task_usage(spark, old, output)
+    table = compact_task_usage(spark, write_log(tmp_path / "b", TASK_USAGE, []), output, day_no=0)
+    assert_rows(table.select("start_time"), [(DAY,)])
+    assert_rows(rejected_usage_table(spark, output).read(), [])
+
+
 def test_deliveries_build_on_each_other_and_may_come_again(spark, tmp_path):
     stored = write_log(tmp_path, TASK_USAGE, [measurement(0, mean_cpu_usage_rate=0.25), measurement(5 * HOUR)])
     first = write_shards(tmp_path / "first", {"a.csv": ["0,5,1,0,1,0.5", "10,15,1,0,1,0.25", "junk"]})

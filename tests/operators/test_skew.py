@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.plans import physical_plan
-from tests.support.settings import session_settings
+from tests.support.settings import SLICES_OF_100, session_settings
 from tests.support.tables import frame
 from tracemill.operators.keyed import null_safe_join
-from tracemill.operators.skew import MIN_SLICE_SETTING, lookup, sample_if_skewed
-from tracemill.sources.scratch import SMALL_INPUT_SETTING
+from tracemill.operators.skew import lookup, sample_if_skewed
+from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, SMALL_INPUT_BYTES
 
 NO_AUTOMATIC_HELP = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -34,13 +34,14 @@ def test_a_hot_null_key_can_match(tiny_slices, facts, table):
 
 
 def test_even_keys_are_left_alone(spark):
-    with session_settings(spark, {SMALL_INPUT_SETTING: "0", MIN_SLICE_SETTING: "100"}):
+    with session_settings(spark, SLICES_OF_100):
         assert sample_if_skewed(spark.range(50_000).selectExpr("id % 5000 AS key"), ["key"]) is None
 
 
-def test_a_table_is_broadcast_only_while_its_stored_size_is_small(spark):
+@pytest.mark.parametrize("limit", [BROADCAST_BYTES, BROADCAST_ROWS])
+def test_a_table_is_broadcast_only_while_its_measured_size_is_small(spark, limit):
     many = spark.range(100_000).selectExpr("id AS key")
-    with session_settings(spark, {**NO_AUTOMATIC_HELP, SMALL_INPUT_SETTING: "50000"}):
+    with session_settings(spark, {**NO_AUTOMATIC_HELP, SMALL_INPUT_BYTES.name: "0", limit.name: "50000"}):
         assert "BroadcastHashJoin" in physical_plan(lookup(many, many.where("key < 10"), ["key"], like=many))
         assert "Broadcast" not in physical_plan(lookup(many, many, ["key"], like=many))
 
@@ -48,7 +49,7 @@ def test_a_table_is_broadcast_only_while_its_stored_size_is_small(spark):
 def test_the_facts_of_a_hot_key_are_spread_over_the_tasks(spark):
     count, partitions = 60_000, 16
     many = spark.range(count).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
-    settings = {SMALL_INPUT_SETTING: "0", MIN_SLICE_SETTING: "100", "spark.sql.shuffle.partitions": str(partitions)}
+    settings = {**SLICES_OF_100, "spark.sql.shuffle.partitions": str(partitions)}
     with session_settings(spark, NO_AUTOMATIC_HELP | settings):
         joined = lookup(many, spark.range(count).toDF("key"), ["key"], like=many)
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]

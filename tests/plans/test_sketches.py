@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support.compare import sql_rows
+from tests.support.compare import assert_rows, sql_rows
 from tracemill.plans.resources import sketches
 from tracemill.vocabulary import RESOURCES
 
@@ -53,6 +53,15 @@ def test_distinct_counts_are_within_five_percent(spark, trace_dir):
         assert estimates[3:] == pytest.approx(counts[3:], rel=0.05)
 
 
+def test_distinct_counts_do_not_depend_on_order_or_repeats(spark):
+    def estimates(ids):
+        events = ids.selectExpr("0L AS event_time", "id AS job_id", "0 AS task_index", "id div 3 AS machine_id")
+        return sketches.approx_active_counts(events).drop("event_count")
+
+    once, backwards = spark.range(50_000, numPartitions=1), spark.range(49_999, -1, -1, numPartitions=3)
+    assert_rows(estimates(backwards.union(once)), estimates(once))
+
+
 def test_heavy_jobs_are_all_reported_and_light_ones_never(spark, trace_dir):
     counts = sql_rows(
         trace_dir,

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.compare import assert_matches_sql, assert_rows, sql_rows
 from tests.support.faults import Stopped
 from tests.support.parallel import run_selected_cases
+from tests.support.settings import TINY_SLICES, session_with
 from tests.support.tables import log_table, write_shards
 from tracemill.catalog import all_queries, sql_statement
 from tracemill.cli import STREAMS
@@ -22,6 +23,7 @@ from tracemill.streaming.workload import DiskRatioStream
 from tracemill.vocabulary import SECOND
 
 PIECES = 3
+SETTINGS = {"whole_keys": {}, "hot_keys_split": {**TINY_SLICES, "spark.sql.shuffle.partitions": "3"}}
 
 
 def deliver(source: str, landing: Path, logs, piece: int) -> None:
@@ -47,11 +49,13 @@ def die_before_last_write(job) -> None:
 def replays(request, spark, messy_trace, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
 
-    def replay(name: str) -> None:
-        landing, job_class = root / name / "landing", STREAMS[name]
+    def replay(case: tuple[str, str]) -> None:
+        name, situation = case
+        folder, job_class = root / name / situation, STREAMS[name]
+        landing, session = folder / "landing", session_with(spark, SETTINGS[situation])
 
         def restarted():
-            job = job_class(spark, str(root / name / "output"))
+            job = job_class(session, str(folder / "output"))
             job.batches_between_compactions = 2
             return job
 
@@ -71,7 +75,7 @@ def replays(request, spark, messy_trace, tmp_path_factory):
     return run_selected_cases(request, replay)
 
 
-@pytest.mark.parametrize("case", STREAMS)
+@pytest.mark.parametrize("case", [(name, situation) for name in STREAMS for situation in SETTINGS], ids="-".join)
 def test_batches_stops_and_compactions_do_not_change_the_result(replays, case):
     replays[case].result()
 
@@ -101,6 +105,12 @@ def test_a_late_event_undoes_an_earlier_count(spark, tmp_path, feed):
     assert_rows(feed(job, TASK_EVENTS, event(5, 4)), [(0, 0, 1, 0.0)])
 
 
+def test_a_batch_without_evictions_changes_no_burst(spark, tmp_path, feed):
+    job = EvictionBurstStream(spark, str(tmp_path / "out"))
+    feed(job, TASK_EVENTS, event(0, 2), event(1, 2))
+    assert_rows(feed(job, TASK_EVENTS, event(2, 0)), [(1, 0, SECOND, 2, 1)])
+
+
 def test_a_late_eviction_joins_two_bursts(spark, tmp_path, feed):
     job = EvictionBurstStream(spark, str(tmp_path / "out"))
     apart = feed(job, TASK_EVENTS, *[event(second, 2) for second in (0, 299, 599, 600)])
@@ -112,7 +122,8 @@ def test_usage_may_arrive_before_its_task_ends(spark, tmp_path, feed):
     job = DiskRatioStream(spark, str(tmp_path / "out"))
     assert_rows(feed(job, TASK_USAGE, {"job_id": 1, "task_index": 0, "mean_local_disk_space_used": 0.25}), [])
     assert_rows(feed(job, TASK_EVENTS, event(9, 4, resource_req_disk=0.5)), [(1, 0, 4, 0.5, 0.25, 0.5)])
-    assert_rows(job.cohorts.read(), [(4, 1, 0.5), (2, 0, 0.0)])
+    feed(job, TASK_EVENTS, event(10, 4, resource_req_disk=1.0))
+    assert_rows(job.cohorts.read().drop("ratio_sum"), [(4, 1, 0.25), (2, 0, 0.0)])
 
 
 def test_a_result_can_be_read_while_its_query_keeps_running(spark, tmp_path):

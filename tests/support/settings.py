@@ -2,10 +2,18 @@
 
 from contextlib import contextmanager
 
-from tracemill.operators.skew import MIN_SLICE_SETTING
-from tracemill.sources.scratch import SMALL_INPUT_SETTING
+from tracemill.session import BROADCAST_ROWS, MIN_SLICE_ROWS, SMALL_INPUT_BYTES
 
-TINY_SLICES = {SMALL_INPUT_SETTING: "0", MIN_SLICE_SETTING: "3"}
+TINY_SLICES = {SMALL_INPUT_BYTES.name: "0", BROADCAST_ROWS.name: "0", MIN_SLICE_ROWS.name: "3"}
+SLICES_OF_100 = {**TINY_SLICES, MIN_SLICE_ROWS.name: "100"}
+
+
+def session_with(spark, settings: dict[str, str]):
+    """A separate session, for tests that run side by side."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
 
 
 @contextmanager

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support.compare import assert_matches_sql
 from tests.support.parallel import run_selected_cases
-from tests.support.settings import TINY_SLICES
+from tests.support.settings import TINY_SLICES, session_with
 from tracemill.catalog import all_queries, sql_statement
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_statement(query)}
@@ -22,9 +22,7 @@ def comparisons(request, spark, realistic_trace, messy_trace, empty_trace):
 
     def compare(case):
         name, situation = case
-        session, trace_dir = spark.newSession(), traces.get(situation, messy_trace)
-        for setting, value in SETTINGS[situation].items():
-            session.conf.set(setting, value)
+        session, trace_dir = session_with(spark, SETTINGS[situation]), traces.get(situation, messy_trace)
         assert_matches_sql(QUERIES[name](session, trace_dir), trace_dir, sql_statement(QUERIES[name]))
 
     return run_selected_cases(request, compare)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracemill.operators.keyed import literal_rows, stack
 from tracemill.operators.skew import lookup
 from tracemill.operators.timeline import RunningMax, annotate
-from tracemill.sources.lines import read_lines, scan_lines, with_arrival_order
+from tracemill.sources.lines import is_parquet, list_shards, read_lines, scan_lines, with_arrival_order
 from tracemill.sources.logs import Trace, parse_records
 from tracemill.sources.parsing import strict_cast, validate_lines
 from tracemill.sources.schemas import JOB_EVENTS, LOGS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE, Log, to_ddl
@@ -26,17 +26,30 @@ def load_log(spark: SparkSession, log: Log, delivery_path: str, table_path: str)
 
     Every line that is not empty becomes a row, repeated and damaged ones too. The table itself shows
     how far each shard has been loaded, so a rerun takes only new shards and lines added to old ones.
+    Shards whose size is as it was at an earlier load are not even opened.
     """
-    columns = {**PROVENANCE, **log.fields}
-    table = AppendTable(spark, table_path, to_ddl(columns))
-    lines, last_seq = read_lines(spark, delivery_path), 0
+    table = AppendTable(spark, table_path, to_ddl({**PROVENANCE, **log.fields}))
+    if is_parquet(delivery_path):
+        _append_new_lines(table, log, read_lines(spark, delivery_path))
+        return table.read()
+
+    finished = AppendTable(spark, f"{table_path}/_shards", "file_path string, file_size bigint")
+    # No longer than the listing that Spark holds anyway in order to plan the scan.
+    pending = list_shards(spark, delivery_path).subtract(finished.read()).collect()
+    if pending or not table.exists():
+        _append_new_lines(table, log, read_lines(spark, delivery_path, only=[shard.file_path for shard in pending]))
+        finished.commit(literal_rows(spark, pending, finished.schema))
+    return table.read()
+
+
+def _append_new_lines(table: AppendTable, log: Log, lines: DataFrame) -> None:
+    last_seq = 0
     if table.exists():
         progress = table.read().groupBy("file_name").agg(F.max("line_no").alias("loaded_lines"))
         lines = lookup(lines, progress, ["file_name"], "left", like=lines)
         lines = lines.where(F.col("loaded_lines").isNull() | (F.col("line_no") > F.col("loaded_lines")))
         last_seq = highest_seq(table.read())
-    table.commit(parse_records(with_arrival_order(lines, after=last_seq), log).select(*columns))
-    return table.read()
+    table.commit(parse_records(with_arrival_order(lines, after=last_seq), log).select(*table.schema.names))
 
 
 def highest_seq(rows: DataFrame) -> int:

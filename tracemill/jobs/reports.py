@@ -101,7 +101,8 @@ def _publish(
     text: Column | str = "report_line",
 ) -> DataFrame:
     table = write_result(result, f"{output_path}/result", table_format)
-    in_order = table if order is None else table.orderBy(order)
+    # A report is one file for a person to read, with a line per group of the finished aggregate.
+    in_order = table if order is None else table.coalesce(1).sortWithinPartitions(order)
     in_order.select(text).write.text(f"{output_path}/report")
     return table
 

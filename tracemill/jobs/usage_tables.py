@@ -1,6 +1,8 @@
 """Tables that make the usage log, by far the largest, cheaper to work with."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.columns import present
@@ -10,6 +12,7 @@ from tracemill.operators.skew import rows_sharing_keys
 from tracemill.sources.logs import Trace, read_log, scan_delivery
 from tracemill.sources.schemas import TASK_USAGE
 from tracemill.sources.scratch import scratch_path
+from tracemill.sources.sinks import for_each_concurrently
 from tracemill.sources.tables import AppendTable, KeyedTable, PartitionedTable
 from tracemill.vocabulary import CPU, DAY, DISK, HOUR, MACHINE, RAM, TASK
 
@@ -18,15 +21,16 @@ ROLLUP_KEY = ["job_id", "hour_no"]
 ROLLUP_INPUTS = [*TASK, "start_time", CPU.measure, DISK.measure]
 
 
-def compacted_usage_table(spark: SparkSession, output_path: str) -> PartitionedTable:
+def compacted_usage_table(spark: SparkSession, output_path: str, rewriting: Sequence[int] = ()) -> PartitionedTable:
     """The measurements that ``compact_task_usage`` keeps."""
     schema = f"{TASK_USAGE.stored_schema}, copies bigint, day_no bigint"
-    return PartitionedTable(spark, f"{output_path}/usage", "day_no", schema)
+    return PartitionedTable(spark, f"{output_path}/usage", "day_no", schema, rewriting)
 
 
-def rejected_usage_table(spark: SparkSession, output_path: str) -> PartitionedTable:
+def rejected_usage_table(spark: SparkSession, output_path: str, rewriting: Sequence[int] = ()) -> PartitionedTable:
     """The rows that ``compact_task_usage`` sets aside."""
-    return PartitionedTable(spark, f"{output_path}/quarantine", "day_no", f"{TASK_USAGE.stored_schema}, day_no bigint")
+    schema = f"{TASK_USAGE.stored_schema}, day_no bigint"
+    return PartitionedTable(spark, f"{output_path}/quarantine", "day_no", schema, rewriting)
 
 
 def compact_task_usage(spark: SparkSession, usage_path: str, output_path: str, day_no: int | None = None) -> DataFrame:
@@ -43,9 +47,10 @@ def compact_task_usage(spark: SparkSession, usage_path: str, output_path: str, d
 
     maxima = [F.max(name).alias(name) for name in TASK_USAGE.columns if name not in MEASUREMENT]
     measurements = usage.where(is_sound).groupBy(*MEASUREMENT).agg(*maxima, F.count("*").alias("copies"))
-    rejected_usage_table(spark, output_path).commit(usage.where(~is_sound).withColumn("day_no", day))
-    table = compacted_usage_table(spark, output_path)
-    table.commit(measurements.withColumn("day_no", day))
+    days = [] if day_no is None else [day_no]
+    table = compacted_usage_table(spark, output_path, days)
+    contents = {table: measurements, rejected_usage_table(spark, output_path, days): usage.where(~is_sound)}
+    for_each_concurrently(spark, lambda target: target.commit(contents[target].withColumn("day_no", day)), contents)
     return table.read()
 
 
@@ -88,7 +93,7 @@ def refresh_usage_rollup(spark: SparkSession, stored_path: str, delivery_path: s
     return rollup.read()
 
 
-def _within_hours(first: int, last: int):
+def _within_hours(first: int, last: int) -> Column:
     """A range on the time itself, by which the scan can skip files."""
     return F.col("start_time").between(max(first * HOUR, -(2**63)), min((last + 1) * HOUR, 2**63) - 1)
 

@@ -4,11 +4,12 @@ Normal behaviour is the mean and covariance of an hour's features. An hour's sco
 distance from that, which also catches odd combinations of ordinary values, such as memory without CPU.
 """
 
+import json
 import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.columns import named, present
@@ -87,7 +88,7 @@ class NormalBehaviour:
 
     def refit(self, hours: DataFrame) -> "NormalBehaviour":
         """The behaviour of these hours."""
-        sums = gram_matrix(self._deviations(hours), [f"d{i}" for i in range(len(FEATURES))])
+        sums = gram_matrix(hours.withColumns(self._deviations()), FEATURES)
         moments = sums / max(sums[0, 0], 1)
         shift = moments[0, 1:]
         return NormalBehaviour(self.typical, self.mean + shift, moments[1:, 1:] - np.outer(shift, shift))
@@ -95,16 +96,26 @@ class NormalBehaviour:
     def score(self, hours: DataFrame) -> DataFrame:
         """Add each hour's distance from normal, ``score``, and the ``main_feature`` behind it."""
         precision = np.linalg.inv(self.covariance + VARIANCE_FLOOR * np.eye(len(FEATURES)))
-        pulls = [" + ".join(f"{weight!r}D * d{j}" for j, weight in enumerate(row)) for row in precision.tolist()]
-        parts = [f"part{i}" for i in range(len(FEATURES))]
-        shared_out = self._deviations(hours).selectExpr(
-            *hours.columns, *[f"d{i} * ({pull}) AS part{i}" for i, pull in enumerate(pulls)]
-        )
-        largest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
-        return shared_out.select(
-            *hours.columns,
-            F.expr(f"sqrt(greatest({' + '.join(parts)}, 0))").alias("score"),
-            F.element_at(F.lit(FEATURES), largest).alias("main_feature"),
+        deviations, parts = F.col("deviations"), F.col("parts")
+
+        def summed(values: Column) -> Column:
+            return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+        def times_deviations(values: Column) -> Column:
+            return F.zip_with(values, deviations, lambda value, deviation: value * deviation)
+
+        # Each feature's part of the squared distance; the parts add up to it.
+        matrix = F.from_json(F.lit(json.dumps(precision.tolist())), "array<array<double>>")
+        shares = times_deviations(F.transform(matrix, lambda row: summed(times_deviations(row))))
+        largest = F.array_position(parts, F.array_max(parts)).cast("int")
+        return (
+            hours.withColumn("deviations", F.array(*self._deviations().values()))
+            .withColumn("parts", shares)
+            .select(
+                *hours.columns,
+                F.sqrt(F.greatest(summed(parts), F.lit(0.0))).alias("score"),
+                F.element_at(F.lit(FEATURES), largest).alias("main_feature"),
+            )
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -119,11 +130,12 @@ class NormalBehaviour:
         rows = {row.feature: row for row in spark.read.parquet(path).collect()}
         return cls(*[np.array([rows[name][part] for name in FEATURES]) for part in ["typical", "mean", "covariance"]])
 
-    def _deviations(self, hours: DataFrame) -> DataFrame:
-        """Add ``d0``, ``d1``, ...: how far each feature lies from its mean. A missing one lies on it."""
-        scales = zip(FEATURES, self.typical.tolist(), self.mean.tolist())
-        deviations = [f"coalesce(log1p(abs({name}) / {typical!r}D) - {mean!r}D, 0)" for name, typical, mean in scales]
-        return hours.selectExpr("*", *[f"{deviation} AS d{i}" for i, deviation in enumerate(deviations)])
+    def _deviations(self) -> dict[str, Column]:
+        """How far each feature lies from its mean. A missing one lies on it."""
+        return {
+            name: F.expr(f"coalesce(log1p(abs({name}) / {typical!r}D) - {mean!r}D, 0)")
+            for name, typical, mean in zip(FEATURES, self.typical.tolist(), self.mean.tolist())
+        }
 
 
 def machine_anomaly_detection(spark: SparkSession, trace_dir: str, output_path: str) -> DataFrame:

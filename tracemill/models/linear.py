@@ -27,8 +27,12 @@ logger = logging.getLogger(__name__)
 
 # Enough buckets that few names collide, within what MLlib handles well as one coefficient vector.
 BUCKETS_PER_NAME = 32
+MIN_BUCKETS = 2**12
 MAX_BUCKETS = 2**22
 
+# Each iteration is a pass over the examples, and later ones no longer move the held-out figures.
+MAX_ITERATIONS = 25
+
 
 class LinearModel(ABC):
     """A prediction task. Subclasses say what the examples are; this class trains on them and tests the result."""
@@ -51,8 +55,8 @@ class LinearModel(ABC):
         """The features, ``label`` and ``held_out``. Where ``held_out`` is null, an example serves neither side."""
 
     @abstractmethod
-    def estimator(self, penalty: float) -> Estimator:
-        """The MLlib estimator, with an L2 penalty."""
+    def estimator(self) -> Estimator:
+        """The MLlib estimator."""
 
     @abstractmethod
     def prediction(self) -> Column:
@@ -86,8 +90,9 @@ class LinearModel(ABC):
             **{name: F.approx_count_distinct(F.when(trains, F.col(name)), 0.2) for name in self.names},
         )
         if seen["training_rows"]:
-            buckets = min(MAX_BUCKETS, BUCKETS_PER_NAME * (1 + sum(seen[name] for name in self.names)))
-            estimator = self.estimator(self.shrinkage / seen["training_rows"])
+            buckets = min(MAX_BUCKETS, MIN_BUCKETS + BUCKETS_PER_NAME * sum(seen[name] for name in self.names))
+            estimator = self.estimator().setRegParam(self.shrinkage / seen["training_rows"]).setStandardization(False)
+            estimator = estimator.setTol(1e-3).setMaxIter(MAX_ITERATIONS)
             estimator.fit(self._vectors(examples.where(trains), buckets)).save(f"{output_path}/model")
             self.fitted = self.load(spark, output_path).fitted
         else:
@@ -118,8 +123,8 @@ class Classifier(LinearModel):
 
     model_class = LogisticRegressionModel
 
-    def estimator(self, penalty):
-        return LogisticRegression(family="binomial", regParam=penalty, standardization=False, tol=1e-3)
+    def estimator(self):
+        return LogisticRegression(family="binomial")
 
     def prediction(self):
         return (vector_to_array(F.col("probability"))[1] if self.fitted else F.lit(0.5)).alias("score")
@@ -141,9 +146,8 @@ class Regressor(LinearModel):
 
     model_class = LinearRegressionModel
 
-    def estimator(self, penalty):
-        solver = "l-bfgs" if self.names else "normal"
-        return LinearRegression(solver=solver, regParam=penalty, standardization=False, tol=1e-3)
+    def estimator(self):
+        return LinearRegression(solver="l-bfgs" if self.names else "normal")
 
     def estimated_label(self) -> Column:
         """The model's estimate of ``label``, which ``prediction`` turns into the answer."""

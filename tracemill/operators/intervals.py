@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.columns import named, one_row_each
 from tracemill.functions.numbers import next_mark_no, period_no, quotient
 from tracemill.operators.keyed import max_per_key, stack, sum_per_key
-from tracemill.operators.timeline import LastKnown, Next, Previous, RunningMax, RunningSum, Step, Timeline, annotate
+from tracemill.operators.timeline import LastKnown, Next, RunningMax, RunningSum, Step, Timeline, annotate
 from tracemill.sources.scratch import settle
 
 # Partners are fetched in blocks of this many, which trades shuffled rows against comparisons.
@@ -73,28 +73,41 @@ def levels_at_marks(
 ) -> DataFrame:
     """Per key and ``mark_time`` (0, step, 2 * step, ... up to ``last_time``), the amounts in force then.
 
-    A span holds its amounts from ``start_time`` up to ``end_time``, or for good if that is null. Spans
-    are netted to one change per mark before anything is put in order.
+    A span holds its amounts from ``start_time`` up to ``end_time``, or for good if that is null. Its marks
+    are covered by a few aligned blocks of 1, 2, 4, ... marks, and only the blocks' totals are spread over
+    their marks. Nothing is sorted, and nothing is subtracted, so doubles leave no residue.
     """
 
     def first_mark_from(time: str) -> Column:
         return F.when(F.col(time) < 0, 0).otherwise(next_mark_no(time, step))
 
-    changes = spans.select(*keys, rise_and_fall(first_mark_from("start_time"), first_mark_from("end_time"), **amounts))
-    netted = sum_per_key(changes.where(F.col("time").isNotNull()), [*keys, "time"])
-    sums = {name: RunningSum(name) for name in amounts}
-    steps = annotate(netted, keys, ["time"], _before=Previous("time"), _after=Next("time"), **sums)
-
-    first, last, mark = F.col("_first"), F.col("_last"), F.col("_mark")
-    reach = {
-        "_first": F.when(F.col("_before").isNull(), 0).otherwise(F.col("time")),
-        "_last": F.least(F.col("_after") - 1, period_no(last_time, step)),
-    }
-    in_force = {name: F.when(mark >= F.col("time"), F.col(name)).otherwise(0) for name in amounts}
+    ends = {"first": first_mark_from("start_time"), "stop": first_mark_from("end_time")}
+    ranges = sum_per_key(spans.select(*keys, *named(ends | amounts)), [*keys, *ends])
+
+    # An empty amount over all marks gives every key its row at each of them.
+    mark_count = F.greatest(period_no(last_time, step) + 1, F.lit(0))
+    clipped = {"first": "first", "stop": F.least("stop", "mark_count"), **{name: name for name in amounts}}
+    throughout = {"first": F.lit(0), "stop": "mark_count", **{name: F.lit(0) for name in amounts}}
+    ranges = ranges.withColumn("mark_count", mark_count).select(*keys, one_row_each([clipped, throughout]))
+
+    blocks = sum_per_key(_aligned_blocks(ranges), [*keys, "first", "stop"])
+    mark_times = F.sequence(F.col("first") * step, (F.col("stop") - 1) * step, F.lit(step).cast("long"))
+    return sum_per_key(blocks.select(F.explode(mark_times).alias("mark_time"), *keys, *amounts), ["mark_time", *keys])
+
+
+def _aligned_blocks(ranges: DataFrame) -> DataFrame:
+    """Replace each range from ``first`` up to ``stop`` with the fewest aligned power-of-two blocks that tile it.
+
+    Of the blocks of one size inside a range, only the outermost can lack the twin with which to form a larger one.
+    """
     return (
-        steps.withColumns(reach)
-        .withColumn("_mark", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .select((mark * step).alias("mark_time"), *keys, *named(in_force))
+        ranges.where("first < stop")
+        .withColumn("size", F.expr("explode(transform(sequence(0, int(log2(stop)) + 1), n -> shiftleft(1L, n)))"))
+        .withColumns({"low": F.expr("(first + size - 1) div size"), "high": F.expr("stop div size")})
+        .withColumn("block", F.expr("explode(array(IF(low % 2 = 1, low, NULL), IF(high % 2 = 1, high - 1, NULL)))"))
+        .where("low < high AND block IS NOT NULL")
+        .withColumns({"first": F.expr("block * size"), "stop": F.expr("(block + 1) * size")})
+        .drop("size", "low", "high", "block")
     )
 
 

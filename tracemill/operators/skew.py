@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.operators.keyed import count_per_key, null_safe_join
-from tracemill.sources.scratch import is_small, materialize
-
-MIN_SLICE_SETTING = "spark.tracemill.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, MIN_SLICE_ROWS
+from tracemill.sources.scratch import is_small, largest_input_bytes, materialize, materialize_and_measure
 
 # Slices land in partitions by hash, so several small ones even out better than one full-sized one.
 SLICES_PER_PARTITION = 4
@@ -39,7 +37,7 @@ def sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> SkewSample | None:
     if is_small(rows):
         return None
     settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_rows = MIN_SLICE_ROWS.of(rows.sparkSession)
     slice_count = SLICES_PER_PARTITION * int(
         settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         or settings.get("spark.sql.shuffle.partitions")
@@ -65,7 +63,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts``, where a key may be hot, to a ``table`` that has one row or a few per key.
 
-    The table is broadcast if its stored size allows. Otherwise the facts of each hot key are salted
+    The table is broadcast if its measured size allows. Otherwise the facts of each hot key are salted
     over several tasks and its table rows are copied to them. ``how`` is inner, left, semi or anti.
     Hot keys are sought in ``like``, a frame that is cheap to read and has its keys spread as the facts
     have; without it the facts are stored first.
@@ -76,8 +74,9 @@ def lookup(
 
     if is_small(facts):
         return join(facts, table, keys)
-    table = materialize(table)
-    if is_small(table):
+    spark = facts.sparkSession
+    table, size = materialize_and_measure(table, rows=F.count("*"))
+    if size["rows"] < BROADCAST_ROWS.of(spark) and largest_input_bytes(table) < BROADCAST_BYTES.of(spark):
         return join(facts, F.broadcast(table), keys)
     if like is None:
         like = facts = materialize(facts)

@@ -242,9 +242,14 @@ class Timeline:
         self._sample = sample_if_skewed(source, self.keys)
         self._cuts = self._choose_cuts(self._sample) if self._sample else None
 
+    @property
+    def is_cut(self) -> bool:
+        """Whether any key is hot."""
+        return self._cuts is not None
+
     def annotate(self, rows: DataFrame, /, **steps: Step) -> DataFrame:
         """Add or replace one column per step."""
-        if self._cuts is None:
+        if not self.is_cut:
             window = self._window(self.keys, self.order)
             return rows.withColumns({name: step.within(window) for name, step in steps.items()})
 
@@ -261,7 +266,7 @@ class Timeline:
 
         The rows then carry their slice in a helper column, so select what you need at the end of the chain.
         """
-        if self._cuts is None or self._slice in rows.columns:
+        if not self.is_cut or self._slice in rows.columns:
             return rows
         if rows is not self._source:
             rows = materialize(rows)
@@ -285,7 +290,7 @@ class Timeline:
 
         With a hot key the rows stay where they are, so that the grouping reduces them before any shuffle.
         """
-        return rows.repartition(*self.keys) if self._cuts is None else rows
+        return rows if self.is_cut else rows.repartition(*self.keys)
 
     def backwards(self) -> "Timeline":
         """The same timeline walked from its end, so that ``LastKnown`` finds the next known value."""

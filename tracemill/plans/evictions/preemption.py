@@ -57,6 +57,10 @@ class Displacements:
         queued = visits.where(~is_start | (priority > F.col("lowest_evicted"))).select(
             *_RECORD, *_DETAILS, "second", "is_start", start.alias("start"), F.explode_outer(queues).alias("queue")
         )
+        if walk.is_cut:
+            # The evictions have moved to other queues, so a hot second has to be cut anew.
+            queued = materialize(queued)
+            walk = Timeline(queued, walk.keys, order).backwards()
 
         # If the next scheduling is the victim's own, the answer is that scheduling's own answer.
         other_task = F.when(F.col("next_start.task") != task, F.col("next_start"))

@@ -33,6 +33,14 @@ def eviction_probability_cube(task_events: DataFrame) -> DataFrame:
     return with_eviction_probability(cube.select("grouping_level", *dimensions, "evicted", "non_evicted"))
 
 
+def eviction_probability_by_arrival(task_events: DataFrame) -> DataFrame:
+    """Eviction probability per class when events are paired as they arrived, as a tool that never sorts would.
+
+    Its distance from ``eviction_probability`` shows how much late records distort such figures.
+    """
+    return with_eviction_probability(eviction_counts(task_events, ["scheduling_class"], order=["seq"]))
+
+
 def eviction_recovery(task_events: DataFrame) -> DataFrame:
     """Per priority: whether evicted tasks ran again, how soon, where, and whether they were evicted again."""
     runs = Runs(task_events, "machine_id", "priority")
@@ -100,6 +108,11 @@ def query_eviction_probability_cube(spark: SparkSession, trace_dir: str) -> Data
     return eviction_probability_cube(Trace(spark, trace_dir).task_events())
 
 
+def query_eviction_probability_by_arrival(spark: SparkSession, trace_dir: str) -> DataFrame:
+    """Eviction probability per class if the order of arrival is trusted."""
+    return eviction_probability_by_arrival(Trace(spark, trace_dir).task_events())
+
+
 def query_eviction_recovery(spark: SparkSession, trace_dir: str) -> DataFrame:
     """What becomes of evicted tasks, by priority."""
     return eviction_recovery(Trace(spark, trace_dir).task_events())

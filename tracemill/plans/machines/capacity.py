@@ -1,6 +1,6 @@
 """What capacity machines had, and how much of it was promised and used."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.columns import named, present
@@ -14,7 +14,7 @@ from tracemill.plans.tasks.runs import Runs
 from tracemill.sources.logs import Trace
 from tracemill.sources.scratch import scratch_path
 from tracemill.sources.sinks import write_result
-from tracemill.vocabulary import CPU, EVENT_ORDER, HOUR, MACHINE, RAM, SUM_TOLERANCE
+from tracemill.vocabulary import CPU, EVENT_ORDER, HOUR, MACHINE, RAM, SUM_TOLERANCE, TASK
 
 CAPACITIES = ["capacity_cpu", "capacity_mem"]
 CONFIGURATION = ["platform_id", *CAPACITIES]
@@ -23,22 +23,38 @@ CONFIGURATION = ["platform_id", *CAPACITIES]
 def cluster_capacity_timeline(machine_events: DataFrame, step: int = HOUR) -> DataFrame:
     """How many machines were up and down at every mark, and how much CPU and memory was online."""
     is_up = ~is_removal()
-
-    def online(capacity: str) -> Column:
-        # A decimal, so that what a machine added is taken away again without a remainder.
-        return F.coalesce(F.when(is_up, F.col(capacity)), F.lit(0.0)).cast("decimal(36,18)")
-
-    levels = levels_at_marks(
+    return levels_at_marks(
         machine_spans(machine_events, *CAPACITIES),
         [],
         step,
         latest_time(recorded(machine_events, MACHINE)),
         machines_up=is_up.cast("int"),
         machines_down=(~is_up).cast("int"),
-        cpu_up=online("capacity_cpu"),
-        mem_up=online("capacity_mem"),
+        cpu_up=F.when(is_up, F.col("capacity_cpu")),
+        mem_up=F.when(is_up, F.col("capacity_mem")),
     )
-    return levels.withColumns({name: F.col(name).cast("double") for name in ["cpu_up", "mem_up"]})
+
+
+def cluster_demand_timeline(
+    machine_events: DataFrame, task_events: DataFrame, task_usage: DataFrame, step: int = HOUR
+) -> DataFrame:
+    """At every mark, the CPU and memory that were online, that running tasks had requested, and that they used.
+
+    The gap between requested and used is what the cluster could reclaim. The marks end with the task log.
+    """
+    online = machine_spans(machine_events, *CAPACITIES).where(~is_removal())
+    runs = Runs(task_events, CPU.request, RAM.request)
+    periods = distinct_periods(task_usage, *TASK, CPU.measure, RAM.measure)
+    amounts = {
+        "cpu_online": "capacity_cpu",
+        "cpu_requested": CPU.request,
+        "cpu_used": CPU.measure,
+        "mem_online": "capacity_mem",
+        "mem_requested": RAM.request,
+        "mem_used": RAM.measure,
+    }
+    columns = {name: F.col(source) for name, source in amounts.items()}
+    return levels_at_marks(stack(online, runs.all, periods), [], step, latest_time(runs.events), **columns)
 
 
 def machine_capacity_versions(machine_events: DataFrame) -> DataFrame:
@@ -125,6 +141,12 @@ def query_cluster_capacity_timeline(spark: SparkSession, trace_dir: str) -> Data
     return cluster_capacity_timeline(Trace(spark, trace_dir).machine_events())
 
 
+def query_cluster_demand_timeline(spark: SparkSession, trace_dir: str) -> DataFrame:
+    """CPU and memory online, requested and used at every hour."""
+    trace = Trace(spark, trace_dir)
+    return cluster_demand_timeline(trace.machine_events(), trace.task_events(), trace.task_usage())
+
+
 def query_machine_capacity_versions(spark: SparkSession, trace_dir: str) -> DataFrame:
     """Machine configurations with their validity periods, written as a table."""
     versions = machine_capacity_versions(Trace(spark, trace_dir).machine_events())

@@ -58,13 +58,13 @@ def scheduling_class_distribution(job_events: DataFrame, task_events: DataFrame)
     return count_per_key(classes.where(present("scheduling_class")), ["scheduling_class"], "event_count")
 
 
-def eviction_counts(task_events: DataFrame, by: Sequence[str]) -> DataFrame:
+def eviction_counts(task_events: DataFrame, by: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Per group, how often a running task's very next event was an eviction, and how often another ending.
 
     The unit is the run, so a task can count many times. It counts under the values that the task
     had while it ran. Failures and runs that never end count on neither side.
     """
-    pairs = with_next(task_events, TASK, EVENT_ORDER, ["event_type"])
+    pairs = with_next(task_events, TASK, order, ["event_type"])
     return pairs.groupBy(*by).agg(
         F.count_if(is_transition("event_type", RUNNING_EVENTS, [TaskEvent.EVICT])).alias("evicted"),
         F.count_if(is_transition("event_type", RUNNING_EVENTS, UNEVICTED_ENDINGS)).alias("non_evicted"),

@@ -59,7 +59,9 @@ def approx_active_counts(task_events: DataFrame, precision_bits: int = 14) -> Da
     )
     periods = {"hour": F.col("hour_no"), "day": period_no("hour_no", DAY // HOUR), "all": F.lit(0).cast("long")}
     grains = [{"grain": F.lit(grain), "period_no": period} for grain, period in periods.items()]
-    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in ids}
+    # A sketch that was never merged estimates from the order of its updates; merged with itself, it cannot.
+    merged = {name: F.hll_union_agg(name) for name in ids}
+    estimates = {name: F.hll_sketch_estimate(F.hll_union(sketch, sketch)) for name, sketch in merged.items()}
     return (
         hours.select("*", one_row_each(grains))
         .groupBy("grain", "period_no")

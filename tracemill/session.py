@@ -1,10 +1,30 @@
-"""A Spark session for the command line. Library functions work with whichever session they are given."""
+"""The library's settings, and a session for the command line. Functions work with any session they are given."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+
+class Setting(NamedTuple):
+    """A whole number that can be set like any Spark property."""
+
+    name: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+# Smaller inputs are neither sampled for hot keys nor stored for reuse.
+SMALL_INPUT_BYTES = Setting("spark.tracemill.smallInputBytes", 8 * 2**20)
+# A key with fewer rows is never split.
+MIN_SLICE_ROWS = Setting("spark.tracemill.minSliceRows", 100_000)
+# A lookup table is broadcast only if it is measured to be below both of these.
+BROADCAST_BYTES = Setting("spark.tracemill.broadcastBytes", 32 * 2**20)
+BROADCAST_ROWS = Setting("spark.tracemill.broadcastRows", 1_000_000)
+
+SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -13,7 +33,7 @@ DEFAULTS = {
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one that spark-submit names applies."""
-    builder = SparkSession.builder.appName("tracemill").config(map={**DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("tracemill").config(map={**SESSION_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

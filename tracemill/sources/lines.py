@@ -5,6 +5,8 @@ and sort in delivery order. A path that ends in ``.parquet`` is instead an archi
 the columns ``file_name``, ``line_no`` and ``raw_line``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,17 +35,23 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("file_name", F.struct("file_name", *position).alias("seq"), "raw_line")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def list_shards(spark: SparkSession, path: str) -> DataFrame:
+    """Each shard's ``file_path`` and ``file_size``, without opening it."""
+    return spark.read.format("binaryFile").load(path).select("_metadata.file_path", "_metadata.file_size")
+
+
+def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """``file_name``, ``line_no`` and ``raw_line`` for every line, empty ones included.
 
     A large shard is read by many tasks. Each counts its own lines, and the counts of the splits
-    before it give its first line number, so no shard has to pass through a single task.
+    before it give its first line number, so no shard has to pass through a single task. ``only``
+    limits a folder of shards to some of the paths that ``list_shards`` gives.
     """
     if is_parquet(path):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
 
     # How files are split depends on the executors at hand, so both passes must see one stored scan.
-    lines = materialize(_scan_splits(spark, path))
+    lines = materialize(_scan_splits(spark, path, only))
     split = ["file_name", "split_start"]
     lines_so_far = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (
@@ -91,14 +99,17 @@ def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
 
-def _scan_splits(spark: SparkSession, path: str) -> DataFrame:
+def _scan_splits(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     columns = {
         "file_name": _shard_name(),
         "split_start": "_metadata.file_block_start",
         "row_id": F.monotonically_increasing_id(),
         "raw_line": "value",
     }
-    return spark.read.text(path).select(*named(columns))
+    text = spark.read.text(path)
+    if only is not None:
+        text = text.where(F.col("_metadata.file_path").isin(list(only)))
+    return text.select(*named(columns))
 
 
 def _shard_name() -> Column:

@@ -95,7 +95,10 @@ class Trace:
 
     def stream(self, log: Log, files_per_batch: int | None = None) -> DataFrame:
         """The log as a stream of the Parquet files that appear in its folder."""
-        return stream_parquet(self.spark, self.path(log), log.stored_schema, files_per_batch)
+        path = self.path(log)
+        if not is_parquet(path):
+            raise FileNotFoundError(f"{log.name} can be streamed only from typed files in {path}.parquet")
+        return stream_parquet(self.spark, path, log.stored_schema, files_per_batch)
 
     def machine_events(self) -> DataFrame:
         return self.read(MACHINE_EVENTS)

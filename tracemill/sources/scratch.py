@@ -8,13 +8,11 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tracemill.functions.columns import named
+from tracemill.session import SMALL_INPUT_BYTES
 from tracemill.sources.storage import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SMALL_INPUT_SETTING = "spark.tracemill.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 8 * 2**20
-
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
@@ -48,11 +46,15 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads is little enough for one task. An unknown size is not."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+def largest_input_bytes(rows: DataFrame) -> int:
+    """The stored size of the largest table that ``rows`` reads. An unknown size counts as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(inputs.apply(index).stats().sizeInBytes() < limit for index in range(inputs.size()))
+    return max(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` reads is little enough for one task."""
+    return largest_input_bytes(rows) < SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also giving aggregates over all the rows that are taken in the same pass."""
     observation = Observation()
     return materialize(rows.observe(observation, *named(aggregates))), observation.get

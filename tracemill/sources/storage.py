@@ -28,6 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
 class TemporaryFolder:
     """A folder created here under a fresh name. It alone is removed, at the latest when the application exits."""
 

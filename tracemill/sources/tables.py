@@ -9,12 +9,12 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracemill.operators.keyed import last_per_key, literal_rows, max_per_key, stack
-from tracemill.sources.storage import matching
+from tracemill.sources.storage import make_folder, matching
 
 _FINISHED_WRITE = re.compile(r"(?P<folder>.*/version=(?P<version>\d+)/write=(?P<kind>\w+)-\d+)/_SUCCESS")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -36,8 +36,6 @@ class AppendTable:
     Without ``schema``, the table takes that of the rows written to it, or else that of its files.
     """
 
-    partition_columns: Sequence[str] = ()
-
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -93,9 +91,12 @@ class AppendTable:
         stem = f"{self.path}/version={version}/write={kind}"
         attempts = [int(folder.rpartition("-")[2]) for folder in matching(self.spark, f"{stem}-*")]
         folder = f"{stem}-{max(attempts, default=0) + 1}"
-        rows.write.options(**_MARK_SUCCESS).parquet(folder, partitionBy=list(self.partition_columns) or None)
+        self._save(rows.write.options(**_MARK_SUCCESS), folder)
         return folder
 
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.parquet(folder)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         rows = self.spark.read.load(folders, format="parquet", schema=self.schema, basePath=self.path)
         return rows.drop("write")
@@ -134,16 +135,25 @@ class KeyedTable(AppendTable):
 
 
 class PartitionedTable(AppendTable):
-    """A table with one folder per value of a column. A version replaces just the folders it has rows for."""
+    """A table with one folder per value of an integer column.
 
-    def __init__(self, spark: SparkSession, path: str, column: str, schema: str):
+    A version replaces just the folders that it has rows for, and those in ``rewriting`` even if it has none.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, column: str, schema: str, rewriting: Sequence[int] = ()):
         super().__init__(spark, path, schema)
-        self.partition_columns = [column]
+        self.column = column
+        self.rewriting = rewriting
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        for value in self.rewriting:
+            make_folder(self.spark, f"{folder}/{self.column}={value}")
+        writer.parquet(folder, mode="append", partitionBy=self.column)
 
     def _combine(self, folders: list[str]) -> DataFrame:
         newest = {
             partition.rpartition("/")[2]: partition
             for folder in folders
-            for partition in matching(self.spark, f"{folder}/{self.partition_columns[0]}=*")
+            for partition in matching(self.spark, f"{folder}/{self.column}=*")
         }
         return self._scan(list(newest.values()) or folders).select(*self.schema.names)

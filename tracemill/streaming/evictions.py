@@ -7,21 +7,23 @@ from tracemill.functions.columns import named, present
 from tracemill.functions.numbers import period_no
 from tracemill.operators.intervals import look_back, merge_intervals
 from tracemill.operators.keyed import max_per_key, stack
+from tracemill.operators.skew import lookup
 from tracemill.operators.timeline import Timeline
 from tracemill.plans.common import of_type, recorded
 from tracemill.plans.overview.questions import eviction_counts, with_eviction_probability
 from tracemill.sources.schemas import TASK_EVENTS, TASK_USAGE
-from tracemill.sources.scratch import settle
+from tracemill.sources.scratch import materialize_and_measure, settle
 from tracemill.sources.tables import AppendTable, KeyedTable
-from tracemill.streaming.job import StreamJob, earlier_rows, running_totals
+from tracemill.streaming.increments import earlier_rows, reopened_events, running_totals, taken_back
+from tracemill.streaming.job import StreamJob
 from tracemill.vocabulary import CPU, DISK, EVENT_ORDER, MACHINE, MINUTE, TASK, TaskEvent
 
 
 class EvictionProbabilityStream(StreamJob):
     """Keeps the eviction probability per scheduling class.
 
-    A late event can come between two that were counted as a pair. So the tasks in a batch are counted
-    with and without their new events, and the difference is added to the totals.
+    A late event can come between two that were counted as a pair. The task's pairs from there on are
+    therefore taken back and counted again with the new events in their places.
     """
 
     logs = [TASK_EVENTS]
@@ -38,14 +40,13 @@ class EvictionProbabilityStream(StreamJob):
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         by = self.classes.keys
         arrivals = self.events.commit(batch, batch_no)
-        earlier = [settle(rows) for rows in earlier_rows(self.events, batch_no, arrivals, TASK)]
-        negated = {name: -F.col(name) for name in ["evicted", "non_evicted"]}
-        increments = stack(
-            eviction_counts(stack(arrivals, *earlier), by),
-            *[eviction_counts(rows, by).withColumns(negated) for rows in earlier],
-        )
-        totals = running_totals(self.classes, batch_no, increments, by)
-        self.classes.commit(with_eviction_probability(totals), batch_no)
+        if batch_no == 0:
+            increments = eviction_counts(arrivals, by)
+        else:
+            reopened = reopened_events(self.events, batch_no, arrivals, TASK)
+            recounted = eviction_counts(stack(reopened, arrivals), by)
+            increments = stack(recounted, taken_back(eviction_counts(reopened, by), by))
+        self.classes.commit(with_eviction_probability(running_totals(self.classes, batch_no, increments)), batch_no)
 
     def result(self) -> DataFrame:
         return self.classes.read()
@@ -72,8 +73,8 @@ def eviction_bursts(evictions: DataFrame, quiet_time: int) -> DataFrame:
 class EvictionBurstStream(StreamJob):
     """Keeps the bursts of evictions on each machine.
 
-    A late eviction can extend a burst backwards or join two. The bursts of the machines in a batch are
-    therefore found again: those that changed are upserted, and those that are gone are withdrawn.
+    A late eviction can extend a burst backwards or join two. From the first burst that a machine's new
+    evictions can reach, its bursts are found again: changed ones are upserted and vanished ones withdrawn.
     """
 
     logs = [TASK_EVENTS]
@@ -91,15 +92,26 @@ class EvictionBurstStream(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         arrivals = self.evictions.commit(batch.distinct(), batch_no)
-        histories = stack(arrivals, *earlier_rows(self.evictions, batch_no, arrivals, MACHINE))
-        changes = bursts = eviction_bursts(histories, self.quiet_time)
-        for published in earlier_rows(self.bursts, batch_no, arrivals, MACHINE):
-            changes = self.bursts.changes_between(published, bursts)
+        changes = eviction_bursts(arrivals, self.quiet_time) if batch_no == 0 else self._changes(arrivals, batch_no)
         self.bursts.commit(changes, batch_no)
 
     def result(self) -> DataFrame:
         return self.bursts.read()
 
+    def _changes(self, arrivals: DataFrame, batch_no: int) -> DataFrame:
+        def since(stored: DataFrame, time: str, starts: DataFrame) -> DataFrame:
+            """The stored rows from their machine's earliest ``start`` on. The scan skips older files."""
+            starts = starts.groupBy(*MACHINE).agg(F.min("start").alias("start"))
+            starts, found = materialize_and_measure(starts, earliest=F.min("start"))
+            recent = stored.where(F.col(time) >= F.lit(found["earliest"]))
+            return lookup(recent, starts, MACHINE, like=recent).where(F.col(time) >= F.col("start")).drop("start")
+
+        reach = arrivals.select(*MACHINE, (F.col("event_time") - self.quiet_time).alias("start"))
+        reopened = since(self.bursts.read(before=batch_no), "last_time", reach)
+        reach = stack(reach, reopened.select(*MACHINE, F.col("first_time").alias("start")))
+        evictions = stack(arrivals, since(self.evictions.read(before=batch_no), "event_time", reach))
+        return self.bursts.changes_between(reopened, eviction_bursts(evictions, self.quiet_time))
+
 
 class UsageBeforeEvictionStream(StreamJob):
     """Keeps, for every eviction, the task's peak usage in the ten minutes before it.
@@ -137,8 +149,10 @@ class UsageBeforeEvictionStream(StreamJob):
         arrivals = self.moments.commit(max_per_key(batch, [*moment, "is_eviction"]), batch_no)
 
         def with_stored(*offsets: int) -> DataFrame:
+            if batch_no == 0:
+                return arrivals
             blocks = arrivals.withColumn("block", F.explode(F.array(*[F.col("block") + n for n in offsets])))
-            return stack(arrivals, *earlier_rows(self.moments, batch_no, blocks, place))
+            return stack(arrivals, earlier_rows(self.moments, batch_no, blocks, place))
 
         evictions = with_stored(0, 1).where("is_eviction").select(*moment).distinct()
         readings = with_stored(-1, 0, 1).where("NOT is_eviction").select(*moment, *self._PEAKS)

@@ -5,15 +5,12 @@ from collections.abc import Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracemill.operators.keyed import stack, sum_per_key
-from tracemill.operators.skew import rows_sharing_keys
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import Log
-from tracemill.sources.scratch import materialize, scratch_path, scratch_scope
-from tracemill.sources.tables import AppendTable
+from tracemill.sources.scratch import scratch_path, scratch_scope
+from tracemill.sources.tables import AppendTable, KeyedTable
 
 Table = TypeVar("Table", bound=AppendTable)
 
@@ -32,7 +29,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_path: str):
         self.spark = spark
         self.output_path = output_path
-        self._tables: list[AppendTable] = []
+        self._upserted: list[KeyedTable] = []
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -47,9 +44,10 @@ class StreamJob(ABC):
         """The current result, which can be read while the query runs."""
 
     def table(self, kind: type[Table], name: str, **settings) -> Table:
-        """Declare one of the job's tables."""
+        """Declare one of the job's tables. Those that take upserts are compacted now and then."""
         table = kind(self.spark, f"{self.output_path}/{name}", **settings)
-        self._tables.append(table)
+        if isinstance(table, KeyedTable):
+            self._upserted.append(table)
         return table
 
     def streams(self, trace: Trace, files_per_batch: int | None) -> list[DataFrame]:
@@ -86,37 +84,5 @@ class StreamJob(ABC):
         with scratch_scope():
             self.absorb(batch, batch_no)
         if (batch_no + 1) % self.batches_between_compactions == 0:
-            for table in self._tables:
+            for table in self._upserted:
                 table.compact()
-
-
-def commit_state_changes(table: AppendTable, batch: DataFrame, batch_no: int) -> None:
-    """Store a batch of a streaming aggregate.
-
-    Spark saves an aggregate's state only as the batch is read, so a replayed batch is read to its end
-    even if its rows are stored already.
-    """
-    if table.has_version(batch_no):
-        batch.write.format("noop").mode("append").save()
-    table.commit(batch, batch_no)
-
-
-def earlier_rows(table: AppendTable, batch_no: int, arrivals: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """What a table held before this batch for the keys of ``arrivals``: one frame, or none on the first batch.
-
-    The range of the first key goes down to the scan, so put first the one that grows with time.
-    """
-    if not table.exists(before=batch_no):
-        return []
-    leading = F.col(keys[0])
-    low, high = arrivals.agg(F.min(leading), F.max(leading)).first()
-    in_reach = table.read(before=batch_no).where(leading.between(F.lit(low), F.lit(high)) | leading.isNull())
-    return [rows_sharing_keys(in_reach, arrivals, keys)]
-
-
-def running_totals(table: AppendTable, batch_no: int, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For the keys that have increments, the table's earlier totals plus those increments."""
-    if table.exists(before=batch_no):
-        increments = materialize(sum_per_key(increments, keys))
-    earlier = [rows.select(*increments.columns) for rows in earlier_rows(table, batch_no, increments, keys)]
-    return sum_per_key(stack(increments, *earlier), keys)

@@ -13,7 +13,14 @@ from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import MACHINE_EVENTS, TASK_USAGE
 from tracemill.sources.scratch import settle
 from tracemill.sources.tables import AppendTable, KeyedTable, SnapshotTable
-from tracemill.streaming.job import StreamJob, commit_state_changes, earlier_rows, running_totals
+from tracemill.streaming.increments import (
+    commit_state_changes,
+    earlier_rows,
+    reopened_events,
+    running_totals,
+    taken_back,
+)
+from tracemill.streaming.job import StreamJob
 from tracemill.vocabulary import CPU, EVENT_ORDER, MACHINE, SECOND, SLOT, SUM_TOLERANCE
 
 
@@ -61,11 +68,25 @@ class CpuCapacityStream(StreamJob):
         return self.distribution.read()
 
 
+def machine_times(machine_events: DataFrame) -> DataFrame:
+    """Each machine's running and down time between these events, and the time and state of the last one."""
+    return (
+        machine_spans(machine_events)
+        .groupBy(*MACHINE)
+        .agg(
+            total(duration(), ~is_removal()).alias("time_running"),
+            total(duration(), is_removal()).alias("time_down"),
+            F.max("start_time").alias("last_time"),
+            F.bool_or(F.col("end_time").isNull() & ~is_removal()).alias("is_up"),
+        )
+    )
+
+
 class MachineDowntimeStream(StreamJob):
     """Keeps each machine's state, running time and down time.
 
-    A late event splits a gap that was already counted, so the machines in a batch, and only those, are
-    worked out again from their stored events.
+    A late event splits a gap that was already counted. The gaps from there on are therefore taken back
+    and counted again with the new events in their places.
     """
 
     logs = [MACHINE_EVENTS]
@@ -81,22 +102,23 @@ class MachineDowntimeStream(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         arrivals = self.events.commit(batch, batch_no)
-        histories = settle(stack(arrivals, *earlier_rows(self.events, batch_no, arrivals, MACHINE)))
-        changed = (
-            machine_spans(histories)
-            .groupBy(*MACHINE)
-            .agg(
-                total(duration(), ~is_removal()).alias("time_running"),
-                total(duration(), is_removal()).alias("time_down"),
-                F.max("start_time").alias("last_time"),
-                F.bool_or(F.col("end_time").isNull() & ~is_removal()).alias("is_up"),
-            )
-        )
+        changed = machine_times(arrivals) if batch_no == 0 else self._corrected(arrivals, batch_no)
         self.machines.commit(changed, batch_no)
 
     def result(self) -> DataFrame:
         return self.machines.read()
 
+    def _corrected(self, arrivals: DataFrame, batch_no: int) -> DataFrame:
+        totals = ["time_running", "time_down"]
+        reopened = reopened_events(self.events, batch_no, arrivals, MACHINE)
+        parts = stack(
+            earlier_rows(self.machines, batch_no, arrivals, MACHINE).select(*MACHINE, *totals),
+            taken_back(machine_times(reopened).select(*MACHINE, *totals), MACHINE),
+            machine_times(stack(reopened, arrivals)),
+        )
+        latest = [F.max(name).alias(name) for name in ["last_time", "is_up"]]
+        return parts.groupBy(*MACHINE).agg(*[F.sum(name).alias(name) for name in totals], *latest)
+
 
 class MachineLoadStream(StreamJob):
     """Keeps each machine's CPU load over a quarter hour that slides by five minutes, and flags high loads.
@@ -129,7 +151,8 @@ class MachineLoadStream(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         unseen = arrivals = self.seen.commit(batch.distinct(), batch_no)
-        for repeats in earlier_rows(self.seen, batch_no, arrivals, arrivals.columns):
+        if batch_no > 0:
+            repeats = earlier_rows(self.seen, batch_no, arrivals, arrivals.columns)
             unseen = arrivals.join(repeats, arrivals.columns, "anti")
 
         slot_no = period_no("start_time", SLOT)
@@ -141,7 +164,7 @@ class MachineLoadStream(StreamJob):
             F.lit(1).alias("sample_count"),
             (F.col(CPU.measure) * seconds(duration()) / window_s).alias("cpu_load"),
         )
-        loads = running_totals(self.windows, batch_no, increments, self.windows.keys)
+        loads = running_totals(self.windows, batch_no, increments)
         is_high = F.col("cpu_load") - self.alert_level * F.col("capacity_cpu") > SUM_TOLERANCE
         rated = loads.join(self.capacities, MACHINE, "left").withColumn("is_alert", is_high.eqNullSafe(True))
         self.windows.commit(rated, batch_no)

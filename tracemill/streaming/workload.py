@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.functions.numbers import period_no
-from tracemill.operators.keyed import fill_groups, literal_rows, stack, sum_per_key
+from tracemill.functions.numbers import period_no, safe_ratio
+from tracemill.operators.keyed import literal_rows, stack, sum_per_key
 from tracemill.plans.common import recorded
 from tracemill.plans.overview.questions import DISK_COHORTS
 from tracemill.plans.resources.peaks import paired_peaks
 from tracemill.sources.schemas import JOB_EVENTS, TASK_EVENTS, TASK_USAGE, Log
-from tracemill.sources.tables import AppendTable, KeyedTable, SnapshotTable
-from tracemill.streaming.job import StreamJob, commit_state_changes, earlier_rows, running_totals
+from tracemill.sources.tables import AppendTable, KeyedTable
+from tracemill.streaming.increments import commit_state_changes, earlier_rows, running_totals, taken_back
+from tracemill.streaming.job import StreamJob
 from tracemill.vocabulary import DISK, HOUR, TASK
 
 
@@ -50,13 +51,12 @@ class ClassCountStream(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         arrivals = self.seen.commit(sum_per_key(batch, self._RECORD), batch_no)
-        repeats = [
-            rows.select(*self._RECORD).distinct().withColumn("distinct_events", F.lit(-1))
-            for rows in earlier_rows(self.seen, batch_no, arrivals, self._RECORD)
-        ]
-        increments = stack(arrivals.withColumn("distinct_events", F.lit(1)), *repeats)
+        increments = arrivals.withColumn("distinct_events", F.lit(1))
+        if batch_no > 0:
+            repeats = earlier_rows(self.seen, batch_no, arrivals, self._RECORD).select(*self._RECORD).distinct()
+            increments = stack(increments, repeats.withColumn("distinct_events", F.lit(-1)))
         increments = increments.withColumn("hour_no", period_no("event_time", HOUR)).drop("event_time", "digest")
-        counts = running_totals(self.counts, batch_no, increments, self.counts.keys)
+        counts = running_totals(self.counts, batch_no, increments)
         self.counts.commit(counts.withColumn("event_count", F.col("job_rows") + F.col("task_rows")), batch_no)
 
     def result(self) -> DataFrame:
@@ -77,18 +77,23 @@ class DiskRatioStream(StreamJob):
         super().__init__(spark, output_path)
         schema = "job_id bigint, task_index int, event_type int, requested double, used double, ratio double"
         self.tasks = self.table(KeyedTable, "tasks", keys=[*TASK, "event_type"], schema=schema)
-        schema = "event_type int, task_count bigint, avg_ratio double"
-        self.cohorts = self.table(SnapshotTable, "cohorts", schema=schema)
+        schema = "event_type int, task_count bigint, ratio_sum double, avg_ratio double"
+        self.cohorts = self.table(KeyedTable, "cohorts", keys=["event_type"], schema=schema)
 
     def prepare(self, task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
         return paired_peaks(task_events, task_usage, [DISK], DISK_COHORTS).drop("resource")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        commit_state_changes(self.tasks, batch, batch_no)
-        figures = F.count("*").alias("task_count"), F.avg("ratio").alias("avg_ratio")
-        means = self.tasks.read().groupBy("event_type").agg(*figures)
-        cohorts = literal_rows(self.spark, [(code,) for code in DISK_COHORTS], "event_type int")
-        self.cohorts.commit(fill_groups(cohorts, means, ["task_count", "avg_ratio"]), batch_no)
+        def counted(tasks: DataFrame) -> DataFrame:
+            return tasks.select("event_type", F.lit(1).alias("task_count"), F.col("ratio").alias("ratio_sum"))
+
+        changed = commit_state_changes(self.tasks, batch, batch_no)
+        if batch_no == 0:
+            before = literal_rows(self.spark, [(code, 0, 0.0) for code in DISK_COHORTS], counted(changed).schema)
+        else:
+            before = counted(earlier_rows(self.tasks, batch_no, changed, self.tasks.keys))
+        cohorts = running_totals(self.cohorts, batch_no, stack(counted(changed), taken_back(before, ["event_type"])))
+        self.cohorts.commit(cohorts.withColumn("avg_ratio", safe_ratio("ratio_sum", "task_count")), batch_no)
 
     def result(self) -> DataFrame:
         return self.tasks.read()
