@@ -47,15 +47,18 @@ def trace_summary(
     if not names or not set(names) <= set(ANALYSES):
         raise ValueError(f"analyses must be some of {', '.join(ANALYSES)}, not {names}")
     trace = Trace(spark, trace_dir)
-    needed = [log for log in LOGS if any(log in ANALYSES[name].inputs for name in names)]
+    tables = {name: SnapshotTable(spark, f"{output_path}/{name}") for name in names}
+    unfinished = [name for name in names if not tables[name].exists()]
+    needed = [log for log in LOGS if any(log in ANALYSES[name].inputs for name in unfinished)]
     for_each_concurrently(spark, lambda log: check_log(spark, trace.path(log), log), needed)
+    logs = dict(zip(needed, for_each_concurrently(spark, trace.read, needed)))
 
     def publish(name: str) -> DataFrame:
-        analysis, table = ANALYSES[name], SnapshotTable(spark, f"{output_path}/{name}")
-        if not table.exists():
-            table.commit(analysis.compute(*map(trace.read, analysis.inputs)))
+        analysis = ANALYSES[name]
+        if name in unfinished:
+            tables[name].commit(analysis.compute(*[logs[log] for log in analysis.inputs]))
         group_key = F.col(analysis.group_key) if analysis.group_key else F.lit(None)
-        return table.read().select(
+        return tables[name].read().select(
             F.lit(name).alias("analysis"),
             group_key.cast("double").alias("group_key"),
             F.col(analysis.figure).cast("double").alias("figure"),

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.columns import named
 from tracemill.operators.skew import lookup
 from tracemill.operators.timeline import RunningSum, annotate
 from tracemill.sources.schemas import LINES_SCHEMA
@@ -31,7 +30,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(path):
         lines, position = read_lines(spark, path), ["line_no"]
     else:
-        lines, position = _scan_splits(spark, path), ["split_start", "row_id"]
+        lines, position = scan_splits(spark, path), ["split_start", "row_id"]
     return lines.select("file_name", F.struct("file_name", *position).alias("seq"), "raw_line")
 
 
@@ -40,18 +39,37 @@ def list_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("_metadata.file_path", "_metadata.file_size")
 
 
-def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
-    """``file_name``, ``line_no`` and ``raw_line`` for every line, empty ones included.
+def scan_splits(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Every ``raw_line`` of the shards with its place: ``file_name``, ``split_start`` and a ``row_id`` in the split.
 
-    A large shard is read by many tasks. Each counts its own lines, and the counts of the splits
-    before it give its first line number, so no shard has to pass through a single task. ``only``
-    limits a folder of shards to some of the paths that ``list_shards`` gives.
+    ``only`` limits the scan to some of the paths that ``list_shards`` gives.
     """
+    text = spark.read.text(path)
+    if only is not None:
+        text = text.where(F.col("_metadata.file_path").isin(list(only)))
+    return text.select(
+        _shard_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("raw_line"),
+    )
+
+
+def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """``file_name``, ``line_no`` and ``raw_line`` for every line, empty ones included."""
     if is_parquet(path):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
+    return with_line_numbers(scan_splits(spark, path, only)).select("file_name", "line_no", "raw_line")
 
+
+def with_line_numbers(splits: DataFrame) -> DataFrame:
+    """Turn the places that ``scan_splits`` gives, for all lines, into a ``line_no`` from 1.
+
+    A large shard is read by many tasks. Each counts its own lines, and the counts of the splits
+    before it give its first line number, so no shard has to pass through a single task.
+    """
     # How files are split depends on the executors at hand, so both passes must see one stored scan.
-    lines = materialize(_scan_splits(spark, path, only))
+    lines = materialize(splits)
     split = ["file_name", "split_start"]
     lines_so_far = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (
@@ -59,8 +77,8 @@ def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None
         .agg(F.count("*").alias("line_count"), F.max("row_id").alias("last_row_id"))
         .select(*split, (lines_so_far - F.col("last_row_id")).alias("shift"))
     )
-    numbered = lookup(lines, shifts, split, like=lines)
-    return numbered.select("file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "raw_line")
+    numbered = lookup(lines, shifts, split, like=lines).withColumn("line_no", F.col("row_id") + F.col("shift"))
+    return numbered.drop("split_start", "row_id", "shift")
 
 
 def with_arrival_order(lines: DataFrame, after: int = 0) -> DataFrame:
@@ -99,19 +117,6 @@ def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
 
-def _scan_splits(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
-    columns = {
-        "file_name": _shard_name(),
-        "split_start": "_metadata.file_block_start",
-        "row_id": F.monotonically_increasing_id(),
-        "raw_line": "value",
-    }
-    text = spark.read.text(path)
-    if only is not None:
-        text = text.where(F.col("_metadata.file_path").isin(list(only)))
-    return text.select(*named(columns))
-
-
 def _shard_name() -> Column:
     """The file's own name. Spark reports it as part of a URI, where a space is ``%20`` and ``+`` is itself."""
     name = F.col("_metadata.file_name")

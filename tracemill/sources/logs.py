@@ -6,7 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.sources.lines import is_parquet, read_lines, scan_lines, stream_parquet, with_arrival_order
+from tracemill.sources.lines import (
+    is_parquet,
+    scan_lines,
+    scan_splits,
+    stream_parquet,
+    with_arrival_order,
+    with_line_numbers,
+)
 from tracemill.sources.parsing import parse_lines
 from tracemill.sources.schemas import JOB_EVENTS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE, Log
 from tracemill.sources.storage import has_match
@@ -29,10 +36,13 @@ def read_log(
         rows = spark.read.schema(log.stored_schema).parquet(path)
     elif _is_loaded_table(spark, path):
         rows = AppendTable(spark, path, log.stored_schema).read()
+    elif "seq" in log.stored_fields:
+        # Parsed before they are numbered and stored, so that each later pass reads only its own columns.
+        lines = parse_lines(scan_splits(spark, path), log).withColumn("is_record", F.col("raw_line") != "")
+        numbered = with_line_numbers(lines.drop("raw_line"))
+        rows = with_arrival_order(numbered).where("is_record").select(*log.stored_fields)
     else:
-        ordered = "seq" in log.stored_fields
-        lines = with_arrival_order(read_lines(spark, path)) if ordered else scan_lines(spark, path)
-        rows = parse_records(lines, log).select(*log.stored_fields)
+        rows = scan_delivery(spark, path, log).drop("seq")
     if min_partitions and rows.rdd.getNumPartitions() < min_partitions:
         rows = rows.repartition(min_partitions)
     return rows.cache() if cache else rows
