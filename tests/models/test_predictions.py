@@ -6,10 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.parallel import run_selected_cases
+from tests.support.tables import frame
 from tracemill.cli import MODELS
+from tracemill.models.names import learn_effects, with_effects
 from tracemill.sources.logs import Trace
 from tracemill.vocabulary import DAY, SLOT
 
@@ -121,3 +124,12 @@ def test_features_do_not_look_ahead(spark, realistic_trace, name, keys, known_by
     now = model.examples(log).select(*features)
     assert not then.isEmpty()
     assert_rows(then, now.join(then, keys, "semi"))
+
+
+def test_a_training_row_does_not_see_its_own_label_in_its_name(spark, tiny_slices):
+    training = frame(spark, "user string, deviation double", [("a", 1.0), ("a", 2.0), ("once", 9.0), (None, -12.0)])
+    effects = learn_effects(training, ["user"], F.col("deviation"))
+    encoded = with_effects(training, effects, ["user"], own_deviation=F.col("deviation"))
+    assert_rows(encoded.drop("deviation"), [("a", 2 / 3), ("a", 1 / 3), ("once", 0.0), (None, 0.0)])
+    later = frame(spark, "user string", [("a",), ("unseen",), (None,)])
+    assert_rows(with_effects(later, effects, ["user"]), [("a", 0.75), ("unseen", 0.0), (None, 0.0)])

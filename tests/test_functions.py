@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.tables import frame
 from tracemill.functions.columns import fingerprint
 from tracemill.functions.numbers import correlation, next_mark_no, percent, period_no, safe_ratio
-from tracemill.functions.text import fixed_point, format_duration, plain_decimal
+from tracemill.functions.text import as_percentage, fixed_point, format_duration, plain_decimal
 
 
 def evaluate(spark, sql_type, values, column):
@@ -53,6 +53,11 @@ def test_halves_go_to_the_even_digit(spark):
     assert evaluate(spark, "double", values, fixed_point("x", 2)) == ["3.12", "9.38", "0.02", "100.00", None]
 
 
+def test_percentages_keep_every_digit(spark):
+    texts = {"0.0000": "0.00%", "0.0312": "3.12%", "0.1000": "10.00%", "10.0001": "1000.01%", "-0.0050": "-0.50%"}
+    assert evaluate(spark, "string", texts, as_percentage("x")) == list(texts.values())
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.floats(-1e15, 1e15).map(lambda value: float(f"{value:.15g}") + 0.0), min_size=30, max_size=60))
 @example([0.0, 1.0, 0.25, 0.1 + 0.2, 2e-7, 2e-3, -1.5, 120.0, 1e7, 2e23])

@@ -37,6 +37,11 @@ def fixed_point(value: Column | str, places: int) -> Column:
     return F.when(value.isNotNull(), F.format_string(f"%.{places}f", F.bround(value, places)))
 
 
+def as_percentage(fraction_text: Column | str) -> Column:
+    """``0.1250`` as ``12.50%``. Moving the point, unlike multiplying, keeps every digit."""
+    return F.regexp_replace(F.regexp_replace(fraction_text, r"\.(\d\d)(\d+)", "$1.$2%"), r"^(-?)0+(?=\d)", "$1")
+
+
 def plain_decimal(value: Column | str) -> Column:
     """The shortest decimal that reads back as the same double, without an exponent: ``1``, ``0.0000002``."""
     value = as_column(value)

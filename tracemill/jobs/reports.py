@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.numbers import percent
-from tracemill.functions.text import fixed_point, format_duration, plain_decimal
+from tracemill.functions.text import as_percentage, fixed_point, format_duration, plain_decimal
 from tracemill.plans.overview import questions
 from tracemill.sources.logs import Trace, scan_delivery
 from tracemill.sources.schemas import JOB_EVENTS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
@@ -84,13 +84,11 @@ def disk_usage_by_outcome_report(
         scan_delivery(spark, task_path, TASK_EVENTS, [*TASK, "event_type", DISK.request]),
         scan_delivery(spark, usage_path, TASK_USAGE, [*TASK, DISK.measure]),
     )
-    texts = {
-        "ratio_text": fixed_point("avg_ratio", 4),
-        "pct_text": F.concat(fixed_point(F.bround("avg_ratio", 4) * 100, 2), F.lit("%")),
-    }
+    shown = cohorts.withColumn("ratio_text", fixed_point("avg_ratio", 4))
+    shown = shown.withColumn("pct_text", as_percentage("ratio_text"))
     wording = F.when(F.col("event_type") == TaskEvent.FINISH, FINISHED_LINE).otherwise(EVICTED_LINE)
     line = F.printf(wording, "ratio_text", "pct_text")
-    return _publish(cohorts.withColumns(texts), output_path, table_format, F.desc("event_type"), line)
+    return _publish(shown, output_path, table_format, F.desc("event_type"), line)
 
 
 def _publish(

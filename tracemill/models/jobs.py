@@ -62,8 +62,8 @@ class JobDurationModel(Regressor):
         jobs = submitted_jobs(job_events, self.cutoff).where(of_type(TaskEvent.FINISH))
         return jobs.withColumn("label", F.log1p("actual_s"))
 
-    def prediction(self):
-        return F.greatest(F.expm1(self.estimated_label()), F.lit(0.0)).alias("predicted_s")
+    def prediction(self, estimate):
+        return F.greatest(F.expm1(estimate), F.lit(0.0)).alias("predicted_s")
 
     def quality(self, predictions):
         return predictions.agg(

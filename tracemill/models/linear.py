@@ -1,8 +1,4 @@
-"""Training, saving and testing a linear model over numbers and names.
-
-Names are hashed rather than indexed, so there is no vocabulary to collect or broadcast, and a null or
-unseen name simply adds nothing to a prediction.
-"""
+"""Training, saving and testing a linear model over numbers and names."""
 
 import logging
 from abc import ABC, abstractmethod
@@ -10,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.numbers import total
+from tracemill.models.names import effect_column, learn_effects, with_effects
 from tracemill.operators.ranks import mean_of, mean_rank, value_ranks
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import Log
@@ -25,14 +21,6 @@ from tracemill.sources.sinks import write_result
 
 logger = logging.getLogger(__name__)
 
-# Enough buckets that few names collide, within what MLlib handles well as one coefficient vector.
-BUCKETS_PER_NAME = 32
-MIN_BUCKETS = 2**12
-MAX_BUCKETS = 2**22
-
-# Each iteration is a pass over the examples, and later ones no longer move the held-out figures.
-MAX_ITERATIONS = 25
-
 
 class LinearModel(ABC):
     """A prediction task. Subclasses say what the examples are; this class trains on them and tests the result."""
@@ -47,8 +35,9 @@ class LinearModel(ABC):
 
     model_class: type[Model]
 
-    def __init__(self, fitted: Model | None = None):
-        self.fitted = fitted
+    def __init__(self):
+        self.fitted: Model | None = None
+        self.effects: DataFrame | None = None
 
     @abstractmethod
     def examples(self, *logs: DataFrame) -> DataFrame:
@@ -59,8 +48,8 @@ class LinearModel(ABC):
         """The MLlib estimator."""
 
     @abstractmethod
-    def prediction(self) -> Column:
-        """The named answer, from the fitted model's output if there is a fitted model."""
+    def prediction(self, estimate: Column) -> Column:
+        """The named answer, from the weighted sum of the features."""
 
     @abstractmethod
     def quality(self, predictions: DataFrame) -> DataFrame:
@@ -69,32 +58,29 @@ class LinearModel(ABC):
     @classmethod
     def load(cls, spark: SparkSession, output_path: str) -> "LinearModel":
         """The model that ``train`` saved under this path."""
-        return cls(cls.model_class.read().session(spark).load(f"{output_path}/model"))
+        model = cls()
+        model.fitted = cls.model_class.read().session(spark).load(f"{output_path}/model/weights")
+        model.effects = spark.read.parquet(f"{output_path}/model/effects") if cls.names else None
+        return model
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the prediction to rows that have the features. An unfitted model gives a neutral one."""
-        scored = rows
-        if self.fitted:
-            scored = self.fitted.transform(self._vectors(rows, self.fitted.numFeatures - len(self.numbers)))
-        return scored.select(*rows.columns, self.prediction())
+        if self.fitted is None:
+            return rows.select("*", self.prediction(F.lit(0.0)))
+        weights = zip(self.fitted.coefficients.toArray().tolist(), self._features)
+        estimate = sum(weight * F.coalesce(name, F.lit(0)) for weight, name in weights) + self.fitted.intercept
+        return with_effects(rows, self.effects, self.names).select(*rows.columns, self.prediction(estimate))
 
     def train(self, spark: SparkSession, trace_dir: str, output_path: str) -> DataFrame:
-        """Fit on a trace, and write the ``model``, its held-out ``predictions`` and their ``quality``.
-
-        The predictions, which are also returned, come from the model as loaded back.
-        """
+        """Fit on a trace and return the held-out predictions. Writes ``model``, ``predictions`` and ``quality``."""
         trains = ~F.col("held_out")
-        examples, seen = materialize_and_measure(
+        examples, training = materialize_and_measure(
             self.examples(*map(Trace(spark, trace_dir).read, self.logs)),
-            training_rows=F.count_if(trains),
-            **{name: F.approx_count_distinct(F.when(trains, F.col(name)), 0.2) for name in self.names},
+            size=F.count_if(trains),
+            mean_label=F.avg(F.when(trains, F.col("label"))),
         )
-        if seen["training_rows"]:
-            buckets = min(MAX_BUCKETS, MIN_BUCKETS + BUCKETS_PER_NAME * sum(seen[name] for name in self.names))
-            estimator = self.estimator().setRegParam(self.shrinkage / seen["training_rows"]).setStandardization(False)
-            estimator = estimator.setTol(1e-3).setMaxIter(MAX_ITERATIONS)
-            estimator.fit(self._vectors(examples.where(trains), buckets)).save(f"{output_path}/model")
-            self.fitted = self.load(spark, output_path).fitted
+        if training["size"]:
+            self._fit(examples.where(trains), f"{output_path}/model", **training)
         else:
             logger.warning("%s has nothing to train on and predicts a neutral value", type(self).__name__)
 
@@ -108,14 +94,19 @@ class LinearModel(ABC):
         """Train into a fresh scratch folder, and return the held-out predictions."""
         return cls().train(spark, trace_dir, scratch_path(spark, "training"))
 
-    def _vectors(self, rows: DataFrame, buckets: int) -> DataFrame:
-        parts = list(self.numbers)
-        rows = rows.fillna(0, parts)
+    @property
+    def _features(self) -> list[str]:
+        return [*self.numbers, *map(effect_column, self.names)]
+
+    def _fit(self, training: DataFrame, model_path: str, size: int, mean_label: float) -> None:
+        deviation = F.col("label") - mean_label
         if self.names:
-            names = list(self.names)
-            hasher = FeatureHasher(inputCols=names, categoricalCols=names, numFeatures=buckets, outputCol="hashed")
-            rows, parts = hasher.transform(rows), [*parts, "hashed"]
-        return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+            self.effects = write_result(learn_effects(training, self.names, deviation), f"{model_path}/effects")
+        encoded = with_effects(training, self.effects, self.names, deviation).fillna(0, self._features)
+        vectors = VectorAssembler(inputCols=self._features, outputCol="features").transform(encoded)
+        estimator = self.estimator().setRegParam(self.shrinkage / size).setStandardization(False)
+        self.fitted = estimator.fit(vectors)
+        self.fitted.save(f"{model_path}/weights")
 
 
 class Classifier(LinearModel):
@@ -124,10 +115,10 @@ class Classifier(LinearModel):
     model_class = LogisticRegressionModel
 
     def estimator(self):
-        return LogisticRegression(family="binomial")
+        return LogisticRegression(family="binomial", tol=1e-3)
 
-    def prediction(self):
-        return (vector_to_array(F.col("probability"))[1] if self.fitted else F.lit(0.5)).alias("score")
+    def prediction(self, estimate):
+        return (1 / (1 + F.exp(-estimate))).alias("score")
 
     def quality(self, predictions):
         """The exact area under the ROC curve, by the rank sum of the positives, and the calibration."""
@@ -147,8 +138,4 @@ class Regressor(LinearModel):
     model_class = LinearRegressionModel
 
     def estimator(self):
-        return LinearRegression(solver="l-bfgs" if self.names else "normal")
-
-    def estimated_label(self) -> Column:
-        """The model's estimate of ``label``, which ``prediction`` turns into the answer."""
-        return F.col("prediction") if self.fitted else F.lit(0.0)
+        return LinearRegression(solver="normal")

@@ -52,8 +52,8 @@ class MachineLoadForecast(Regressor):
             .withColumns({"label": F.col("next_load") - F.col("cpu_load"), "held_out": held_out})
         )
 
-    def prediction(self):
-        return F.greatest(F.col("cpu_load") + self.estimated_label(), F.lit(0.0)).alias("predicted_load")
+    def prediction(self, estimate):
+        return F.greatest(F.col("cpu_load") + estimate, F.lit(0.0)).alias("predicted_load")
 
     def quality(self, predictions):
         def error_of(forecast: str) -> Column:

@@ -75,8 +75,8 @@ class PeakMemoryModel(Regressor):
             }
         )
 
-    def prediction(self):
-        peak = F.exp(self.estimated_label() + F.col("log_request")) - self.floor
+    def prediction(self, estimate):
+        peak = F.exp(estimate + F.col("log_request")) - self.floor
         return F.greatest(peak, F.lit(0.0)).alias("predicted_peak")
 
     def quality(self, predictions):
