@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.plans import physical_plan
-from tests.support.settings import SLICES_OF_100, session_settings
+from tests.support.settings import HOT_ABOVE_100, session_settings
 from tests.support.tables import frame
 from tracemill.operators.keyed import null_safe_join
 from tracemill.operators.skew import lookup, sample_if_skewed
@@ -34,7 +34,7 @@ def test_a_hot_null_key_can_match(tiny_slices, facts, table):
 
 
 def test_even_keys_are_left_alone(spark):
-    with session_settings(spark, SLICES_OF_100):
+    with session_settings(spark, HOT_ABOVE_100):
         assert sample_if_skewed(spark.range(50_000).selectExpr("id % 5000 AS key"), ["key"]) is None
 
 
@@ -49,7 +49,7 @@ def test_a_table_is_broadcast_only_while_its_measured_size_is_small(spark, limit
 def test_the_facts_of_a_hot_key_are_spread_over_the_tasks(spark):
     count, partitions = 60_000, 16
     many = spark.range(count).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
-    settings = {**SLICES_OF_100, "spark.sql.shuffle.partitions": str(partitions)}
+    settings = {**HOT_ABOVE_100, "spark.sql.shuffle.partitions": str(partitions)}
     with session_settings(spark, NO_AUTOMATIC_HELP | settings):
         joined = lookup(many, spark.range(count).toDF("key"), ["key"], like=many)
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.plans import physical_plan
-from tests.support.settings import SLICES_OF_100, session_settings
+from tests.support.settings import HOT_ABOVE_100, session_settings
 from tests.support.tables import frame
 from tracemill.operators.timeline import (
     AllValues,
@@ -125,7 +125,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks_even_if_they_sh
     count, partitions = 60_000, 16
     rows = spark.range(count).selectExpr("if(id % 3 = 0, -1, id div 5) AS key", "0L AS time", "id AS seq")
     settings = {
-        **SLICES_OF_100,
+        **HOT_ABOVE_100,
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -7,10 +7,10 @@ from pyspark.errors import AnalysisException
 
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
-from tracemill.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
+from tracemill.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from tracemill.sources.sinks import TABLE_FORMATS, write_result
-from tracemill.sources.storage import has_match
 from tracemill.sources.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
+from tracemill.storage import has_match
 
 SCHEMA = "key int, value string"
 

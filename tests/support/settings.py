@@ -2,10 +2,10 @@
 
 from contextlib import contextmanager
 
-from tracemill.session import BROADCAST_ROWS, MIN_SLICE_ROWS, SMALL_INPUT_BYTES
+from tracemill.session import BROADCAST_ROWS, MIN_HOT_ROWS, SMALL_INPUT_BYTES
 
-TINY_SLICES = {SMALL_INPUT_BYTES.name: "0", BROADCAST_ROWS.name: "0", MIN_SLICE_ROWS.name: "3"}
-SLICES_OF_100 = {**TINY_SLICES, MIN_SLICE_ROWS.name: "100"}
+TINY_SLICES = {SMALL_INPUT_BYTES.name: "0", BROADCAST_ROWS.name: "0", MIN_HOT_ROWS.name: "3"}
+HOT_ABOVE_100 = {**TINY_SLICES, MIN_HOT_ROWS.name: "100"}
 
 
 def session_with(spark, settings: dict[str, str]):

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tracemill.operators.keyed import literal_rows, stack
 from tracemill.operators.skew import lookup
 from tracemill.operators.timeline import RunningMax, annotate
+from tracemill.scratch import materialize, scratch_path
 from tracemill.sources.lines import is_parquet, list_shards, read_lines, scan_lines, with_arrival_order
 from tracemill.sources.logs import Trace, parse_records
 from tracemill.sources.parsing import strict_cast, validate_lines
 from tracemill.sources.schemas import JOB_EVENTS, LOGS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE, Log, to_ddl
-from tracemill.sources.scratch import scratch_path
 from tracemill.sources.sinks import for_each_concurrently, write_result
 from tracemill.sources.tables import AppendTable
 from tracemill.vocabulary import AFTER_RECORDING
@@ -34,11 +34,12 @@ def load_log(spark: SparkSession, log: Log, delivery_path: str, table_path: str)
         return table.read()
 
     finished = AppendTable(spark, f"{table_path}/_shards", "file_path string, file_size bigint")
-    # No longer than the listing that Spark holds anyway in order to plan the scan.
-    pending = list_shards(spark, delivery_path).subtract(finished.read()).collect()
-    if pending or not table.exists():
-        _append_new_lines(table, log, read_lines(spark, delivery_path, only=[shard.file_path for shard in pending]))
-        finished.commit(literal_rows(spark, pending, finished.schema))
+    pending = materialize(list_shards(spark, delivery_path).subtract(finished.read()))
+    # One path per new shard: no more than the listing that Spark holds anyway in order to plan the scan.
+    only = [shard.file_path for shard in pending.collect()] if finished.exists() else None
+    if only != []:
+        _append_new_lines(table, log, read_lines(spark, delivery_path, only))
+        finished.commit(pending)
     return table.read()
 
 

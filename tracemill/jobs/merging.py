@@ -12,11 +12,11 @@ from tracemill.functions.numbers import total
 from tracemill.jobs.loading import highest_seq
 from tracemill.operators.keyed import last_per_key, stack, sum_per_key
 from tracemill.plans.common import is_removal, recorded
+from tracemill.scratch import materialize_and_measure, scratch_path
 from tracemill.sources.lines import read_lines, with_arrival_order
 from tracemill.sources.logs import Trace, read_log, scan_delivery
 from tracemill.sources.parsing import parse_lines
 from tracemill.sources.schemas import LINES_SCHEMA, MACHINE_EVENTS, TASK_EVENTS
-from tracemill.sources.scratch import materialize_and_measure, scratch_path
 from tracemill.sources.tables import AppendTable, KeyedTable
 from tracemill.vocabulary import EVENT_ORDER, JOB, MACHINE, TASK
 

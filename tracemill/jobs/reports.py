@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tracemill.functions.numbers import percent
 from tracemill.functions.text import as_percentage, fixed_point, format_duration, plain_decimal
 from tracemill.plans.overview import questions
+from tracemill.scratch import scratch_path, settle
 from tracemill.sources.logs import Trace, scan_delivery
 from tracemill.sources.schemas import JOB_EVENTS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
-from tracemill.sources.scratch import scratch_path, settle
 from tracemill.sources.sinks import write_result
 from tracemill.vocabulary import DISK, MACHINE, TASK, TaskEvent
 

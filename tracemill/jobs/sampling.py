@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.columns import present
 from tracemill.operators.keyed import stack
+from tracemill.scratch import scratch_path
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import TASK_EVENTS, TASK_USAGE, Log
-from tracemill.sources.scratch import scratch_path
 from tracemill.sources.sinks import for_each_concurrently, write_result
 from tracemill.vocabulary import TASK
 

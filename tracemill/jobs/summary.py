@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tracemill.operators.keyed import stack
 from tracemill.plans.overview import questions
+from tracemill.scratch import scratch_path
 from tracemill.sources.logs import Trace, check_log
 from tracemill.sources.schemas import JOB_EVENTS, LOGS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE, Log
-from tracemill.sources.scratch import scratch_path
 from tracemill.sources.sinks import for_each_concurrently
 from tracemill.sources.tables import SnapshotTable
 

@@ -9,9 +9,9 @@ from tracemill.functions.columns import present
 from tracemill.functions.numbers import period_no
 from tracemill.operators.keyed import max_per_key, stack
 from tracemill.operators.skew import rows_sharing_keys
+from tracemill.scratch import scratch_path
 from tracemill.sources.logs import Trace, read_log, scan_delivery
 from tracemill.sources.schemas import TASK_USAGE
-from tracemill.sources.scratch import scratch_path
 from tracemill.sources.sinks import for_each_concurrently
 from tracemill.sources.tables import AppendTable, KeyedTable, PartitionedTable
 from tracemill.vocabulary import CPU, DAY, DISK, HOUR, MACHINE, RAM, TASK

@@ -19,8 +19,8 @@ from tracemill.operators.keyed import literal_rows, stack
 from tracemill.operators.timeline import RowNumber, annotate
 from tracemill.plans.common import duration, of_type, recorded
 from tracemill.plans.machines.capacity import with_hourly_capacity
+from tracemill.scratch import materialize, materialize_and_measure, scratch_path
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import materialize, materialize_and_measure, scratch_path
 from tracemill.sources.sinks import write_result
 from tracemill.vocabulary import HOUR, MACHINE, TASK, TaskEvent
 

@@ -22,8 +22,8 @@ from tracemill.operators.skew import lookup
 from tracemill.plans.common import duration, machine_slot_loads, slotted_usage
 from tracemill.plans.machines.capacity import with_hourly_capacity
 from tracemill.plans.tasks.runs import Runs
+from tracemill.scratch import materialize_and_measure, settle
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import materialize_and_measure, settle
 from tracemill.vocabulary import CPU, HOUR, MACHINE, RESOURCES, SLOT, TASK, TaskEvent
 
 # The levels that get a term of their own; level 0, and any undefined one, is the base they are set against.

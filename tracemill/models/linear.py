@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tracemill.functions.numbers import total
 from tracemill.models.names import effect_column, learn_effects, with_effects
 from tracemill.operators.ranks import mean_of, mean_rank, value_ranks
+from tracemill.scratch import materialize_and_measure, scratch_path
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import Log
-from tracemill.sources.scratch import materialize_and_measure, scratch_path
 from tracemill.sources.sinks import write_result
 
 logger = logging.getLogger(__name__)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.columns import named, present
+from tracemill.scratch import materialize_and_measure, scratch_path
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import materialize_and_measure, scratch_path
 from tracemill.sources.sinks import write_result
 from tracemill.vocabulary import RESOURCES, TASK
 

@@ -14,7 +14,7 @@ from tracemill.operators.graph import connected_components
 from tracemill.operators.keyed import count_per_key, stack, sum_per_key
 from tracemill.operators.skew import lookup
 from tracemill.operators.timeline import Overall, annotate
-from tracemill.sources.scratch import materialize, materialize_and_measure
+from tracemill.scratch import materialize, materialize_and_measure
 
 
 def linked_groups(sightings: DataFrame, listing_limit: int = 64) -> DataFrame:

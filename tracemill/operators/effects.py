@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracemill.operators.keyed import stack, sum_per_key
 from tracemill.operators.skew import lookup
-from tracemill.sources.scratch import materialize, materialize_and_measure
+from tracemill.scratch import materialize, materialize_and_measure
 
 
 class NotConverged(RuntimeError):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.columns import named, one_row_each
 from tracemill.operators.skew import lookup
-from tracemill.sources.scratch import materialize, materialize_and_measure
+from tracemill.scratch import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tracemill.functions.columns import named, one_row_each
 from tracemill.functions.numbers import next_mark_no, period_no, quotient
 from tracemill.operators.keyed import max_per_key, stack, sum_per_key
 from tracemill.operators.timeline import LastKnown, Next, RunningMax, RunningSum, Step, Timeline, annotate
-from tracemill.sources.scratch import settle
+from tracemill.scratch import settle
 
 # Partners are fetched in blocks of this many, which trades shuffled rows against comparisons.
 _PARTNER_BLOCK = 16

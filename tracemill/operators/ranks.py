@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.columns import named
 from tracemill.functions.numbers import quotient
 from tracemill.operators.timeline import Overall, RowNumber, RunningSum, Timeline, annotate
-from tracemill.sources.scratch import settle
+from tracemill.scratch import settle
 
 
 def percentile_rank(percent: int) -> Column:

@@ -4,53 +4,61 @@ Hot keys are found from a sample, as Spark finds the bounds of a sort. The sampl
 work is divided, never what a result holds.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.operators.keyed import count_per_key, null_safe_join
-from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, MIN_SLICE_ROWS
-from tracemill.sources.scratch import is_small, largest_input_bytes, materialize, materialize_and_measure
-
-# Slices land in partitions by hash, so several small ones even out better than one full-sized one.
-SLICES_PER_PARTITION = 4
-SAMPLED_ROWS_PER_SLICE = 32
+from tracemill.scratch import is_small, largest_input_bytes, materialize, materialize_and_measure
+from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, MIN_HOT_ROWS
+
+# A key is hot if it holds more than a quarter of one shuffle partition's share of the rows.
+HOT_KEYS_PER_PARTITION = 4
+# Slices land in partitions by hash, so many small ones even out better than a few large ones.
+MIN_SLICES_PER_HOT_KEY = 4
+MIN_SAMPLED_ROWS_PER_HOT_KEY = 32
 _SAMPLE_SEED = 1
 
 
 class SkewSample(NamedTuple):
-    """A sample in which ``rows_per_slice`` rows stand for one slice of work, of ``slice_count`` in all."""
+    """A sample in which a key is hot if it has more than ``hot_above`` rows, and the most slices to expect."""
 
     rows: DataFrame
-    rows_per_slice: int
+    hot_above: int
     slice_count: int
 
+    @property
+    def rows_per_slice(self) -> int:
+        return math.ceil(self.hot_above / MIN_SLICES_PER_HOT_KEY)
+
 
 def sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> SkewSample | None:
-    """A sample to split hot keys by, or ``None`` if every key fits in one slice.
+    """A sample to split hot keys by, or ``None`` if no key is hot.
 
-    A slice is a fixed share of a shuffle partition. The sample, the hot keys and their slices are
+    What is hot is a fixed share of a shuffle partition. The sample, the hot keys and their slices are
     therefore bounded by the number of partitions, however many rows there are.
     """
     if is_small(rows):
         return None
     settings = rows.sparkSession.conf
-    min_rows = MIN_SLICE_ROWS.of(rows.sparkSession)
-    slice_count = SLICES_PER_PARTITION * int(
+    min_rows = MIN_HOT_ROWS.of(rows.sparkSession)
+    most_hot_keys = HOT_KEYS_PER_PARTITION * int(
         settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         or settings.get("spark.sql.shuffle.partitions")
     )
 
-    fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / min_rows)
+    fraction = min(1.0, MIN_SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     counts = count_per_key(rows.sample(fraction, _SAMPLE_SEED), keys, "_count")
     sampled, largest = counts.agg(F.sum("_count"), F.max("_count")).first()
-    slice_rows = max(min_rows, int((sampled or 0) / fraction / slice_count))
-    if (largest or 0) / fraction <= slice_rows:
+    hot_rows = max(min_rows, int((sampled or 0) / fraction / most_hot_keys))
+    if (largest or 0) / fraction <= hot_rows:
         return None
-    rows_per_slice = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-    return SkewSample(rows.sample(rows_per_slice / slice_rows, _SAMPLE_SEED), rows_per_slice, slice_count)
+    hot_above = min(MIN_SAMPLED_ROWS_PER_HOT_KEY, hot_rows)
+    sample = rows.sample(hot_above / hot_rows, _SAMPLE_SEED)
+    return SkewSample(sample, hot_above, most_hot_keys * MIN_SLICES_PER_HOT_KEY)
 
 
 def lookup(
@@ -84,11 +92,12 @@ def lookup(
     if sample is None:
         return join(facts, table, keys)
 
-    ways = sample.rows.groupBy(*keys).agg(F.ceil(F.count("*") / sample.rows_per_slice).alias("_ways"))
-    hot_keys = F.broadcast(materialize(ways.where(F.col("_ways") > 1)))
+    hot = count_per_key(sample.rows, keys, "_count").where(F.col("_count") > sample.hot_above)
+    ways = F.ceil(F.col("_count") / sample.rows_per_slice).alias("_ways")
+    hot_keys = F.broadcast(materialize(hot.select(*keys, ways)))
     way_count = F.coalesce("_ways", F.lit(1))
 
-    def salted(rows: DataFrame, salt) -> DataFrame:
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return null_safe_join(rows, hot_keys, keys, "left").withColumn("_salt", salt).drop("_ways")
 
     # The salt comes from the row's content, so a retried task sends every row where it went before.

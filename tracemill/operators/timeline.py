@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.columns import as_column, named
 from tracemill.operators.keyed import null_safe_join
 from tracemill.operators.skew import SkewSample, sample_if_skewed
-from tracemill.sources.scratch import materialize, settle
+from tracemill.scratch import materialize, settle
 
 _CUTS = "_cuts"
 _POSITION = "_position"
@@ -312,11 +312,11 @@ class Timeline:
 
     def _choose_cuts(self, sample: SkewSample) -> DataFrame:
         """Per hot key, the sorted positions at which a new slice begins."""
-        place = F.row_number().over(self._window(self.keys, [_POSITION])) - 1
+        window = self._window(self.keys, [_POSITION])
         cuts = (
             sample.rows.select(*self.keys, self._position().alias(_POSITION))
-            .withColumn("_place", place)
-            .where((F.col("_place") > 0) & (F.col("_place") % sample.rows_per_slice == 0))
+            .withColumns({"_place": F.row_number().over(window), "_size": F.count("*").over(_everything(window))})
+            .where((F.col("_size") > sample.hot_above) & (F.col("_place") % sample.rows_per_slice == 0))
             .groupBy(*self.keys)
             .agg(F.sort_array(F.collect_list(_POSITION)).alias(_CUTS))
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.columns import fingerprint, present
 from tracemill.functions.numbers import period_no
 from tracemill.operators.keyed import first_per_key
-from tracemill.sources.schemas import TASK_USAGE
+from tracemill.sources.schemas import TASK_USAGE, Log
 from tracemill.vocabulary import (
     AFTER_RECORDING,
     ENDING_EVENTS,
@@ -68,6 +68,16 @@ def job_attribute(job_events: DataFrame, name: str) -> DataFrame:
     return first_per_key(job_events.where(present("job_id", name)), JOB, ["seq"], [name])
 
 
+def record_identity(log: Log) -> dict[str, Column | str]:
+    """Columns, the same for every event log, that are equal where one record repeats another of its log.
+
+    The fingerprint has only to tell apart records of one entity and one time.
+    """
+    first_id, second_id, *_ = *log.entity, F.lit(0)
+    others = fingerprint(name for name in log.columns if name not in [*log.entity, "event_time"])
+    return {"event_time": "event_time", "id": first_id, "sub_id": second_id, "other_columns": others}
+
+
 def distinct_periods(task_usage: DataFrame, *columns: str) -> DataFrame:
     """The times and ``columns`` of the usage rows that run forwards, with identical rows counted once.
 

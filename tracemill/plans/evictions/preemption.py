@@ -13,8 +13,8 @@ from tracemill.operators.keyed import count_per_key, first_per_key
 from tracemill.operators.skew import lookup
 from tracemill.operators.timeline import AllValues, LastKnown, Overall, Previous, Timeline
 from tracemill.plans.common import of_type, recorded
+from tracemill.scratch import materialize
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import materialize
 from tracemill.vocabulary import ENDING_EVENTS, EVENT_ORDER, SECOND, TASK, TaskEvent
 
 CAUSE_WINDOW = SECOND

@@ -11,8 +11,8 @@ from tracemill.operators.timeline import LastKnown, Next, Previous, RowNumber, T
 from tracemill.plans.common import distinct_periods, duration, is_removal, latest_time, recorded
 from tracemill.plans.machines.availability import machine_spans
 from tracemill.plans.tasks.runs import Runs
+from tracemill.scratch import scratch_path
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import scratch_path
 from tracemill.sources.sinks import write_result
 from tracemill.vocabulary import CPU, EVENT_ORDER, HOUR, MACHINE, RAM, SUM_TOLERANCE, TASK
 

@@ -1,60 +1,57 @@
 """What the logs hold and how they arrived."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.functions.columns import fingerprint, named, present
+from tracemill.functions.columns import named, present
 from tracemill.functions.numbers import total
 from tracemill.operators.keyed import count_per_key, fill_groups, literal_rows, max_per_key, stack
 from tracemill.operators.timeline import RunningMax, Timeline
-from tracemill.plans.common import recorded
+from tracemill.plans.common import record_identity, recorded
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import EVENT_LOGS, LOGS, Log
 
-# The types whose values can share a column without losing a digit.
-_TYPE_FAMILIES = {"whole": ("int", "bigint"), "real": ("double",), "text": ("string",)}
-
 
 def column_profile(logs: Mapping[Log, DataFrame]) -> DataFrame:
     """For every column: its nulls, its exact number of distinct values, and its range or greatest length.
 
-    Each column is read once. Its values are counted before the shuffle, tagged with a small number
-    rather than with the column's name.
+    Each column is read once. Columns of one type are stacked, tagged with a small number rather than
+    with their name, and their values are counted before the shuffle.
     """
-    numbers = {place: n for n, place in enumerate((log, name) for log in logs for name in log.fields)}
-    value = F.col("value")
-
-    def profile(family: str) -> DataFrame:
-        cells = []
-        for log, rows in logs.items():
-            names = [name for name, sql_type in log.fields.items() if sql_type in _TYPE_FAMILIES[family]]
-            widest = _TYPE_FAMILIES[family][-1]
-            tagged = ", ".join(f"{numbers[log, name]}, {widest}({name})" for name in names)
-            if names:
-                cells.append(rows.selectExpr(f"stack({len(names)}, {tagged}) AS (column_no, value)"))
-        if family == "text":
-            extremes = {"max_length": F.max(F.length(value))}
-        else:
-            extremes = {"min_value": F.min(value).cast("double"), "max_value": F.max(value).cast("double")}
-        no_cells = literal_rows(spark, [], f"column_no int, value {_TYPE_FAMILIES[family][-1]}")
-        return (
-            count_per_key(stack(*cells or [no_cells]), ["column_no", "value"], "rows")
-            .groupBy("column_no")
-            .agg(
-                F.sum("rows").alias("row_count"),
-                total("rows", value.isNull()).alias("null_count"),
-                F.count(value).alias("distinct_count"),
-                *named(extremes),
-            )
+    columns, cells_by_type = [], defaultdict(list)
+    for log, rows in logs.items():
+        tagged = defaultdict(list)
+        for name, sql_type in log.fields.items():
+            shared_type = "bigint" if sql_type == "int" else sql_type
+            tagged[shared_type].append(f"{len(columns)}, cast({name} AS {shared_type})")
+            columns.append((len(columns), log.name, name))
+        for shared_type, cells in tagged.items():
+            stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, value)"
+            cells_by_type[shared_type].append(rows.selectExpr(stacked))
+
+    profiles = stack(*[_profile_cells(stack(*cells), kind == "string") for kind, cells in cells_by_type.items()])
+    names = literal_rows(profiles.sparkSession, columns, "column_no int, table_name string, column_name string")
+    return fill_groups(names, profiles, ["row_count", "null_count", "distinct_count"]).drop("column_no")
+
+
+def _profile_cells(cells: DataFrame, is_text: bool) -> DataFrame:
+    value, nothing = F.col("value"), F.lit(None)
+    number, length = (nothing, F.length(value)) if is_text else (value, nothing)
+    return (
+        count_per_key(cells, ["column_no", "value"], "rows")
+        .groupBy("column_no")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            total("rows", value.isNull()).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.min(number.cast("double")).alias("min_value"),
+            F.max(number.cast("double")).alias("max_value"),
+            F.max(length.cast("int")).alias("max_length"),
         )
-
-    spark = next(iter(logs.values())).sparkSession
-    listed = [(number, log.name, name) for (log, name), number in numbers.items()]
-    columns = literal_rows(spark, listed, "column_no int, table_name string, column_name string")
-    profiles = stack(*map(profile, _TYPE_FAMILIES))
-    return fill_groups(columns, profiles, ["row_count", "null_count", "distinct_count"]).drop("column_no")
+    )
 
 
 def late_and_repeated_events(logs: Mapping[Log, DataFrame]) -> DataFrame:
@@ -63,7 +60,8 @@ def late_and_repeated_events(logs: Mapping[Log, DataFrame]) -> DataFrame:
     Lateness against the whole log tells how long a watermark would have to wait. Lateness within
     one machine, job or task tells how often trusting the order of arrival would give wrong answers.
     """
-    arrivals = stack(*[_arrivals(rows, log, number) for number, (log, rows) in enumerate(logs.items())])
+    records = [rows.select("seq", *named(record_identity(log))) for log, rows in logs.items()]
+    arrivals = stack(*[rows.withColumn("log_no", F.lit(number)) for number, rows in enumerate(records)])
     timed = recorded(arrivals)
     entity = ["id", "sub_id", "log_no"]
     figures = stack(
@@ -81,14 +79,6 @@ def late_and_repeated_events(logs: Mapping[Log, DataFrame]) -> DataFrame:
     return fill_groups(names, max_per_key(figures, ["log_no"]), figures.columns).drop("log_no")
 
 
-def _arrivals(rows: DataFrame, log: Log, log_no: int) -> DataFrame:
-    """A log in the shape that all share. The fingerprint only tells apart records of one entity and time."""
-    ids = [*log.entity, F.lit(0)]
-    others = fingerprint(name for name in log.columns if name not in [*log.entity, "event_time"])
-    shared = {"log_no": F.lit(log_no), "id": ids[0], "sub_id": ids[1], "other_columns": others}
-    return rows.select("seq", "event_time", *named(shared))
-
-
 def _late_rows(arrivals: DataFrame, keys: list[str]) -> DataFrame:
     seen = Timeline(arrivals, keys, ["seq"]).annotate(arrivals, newest=RunningMax("event_time"))
     late = seen.where(F.col("newest") > F.col("event_time"))

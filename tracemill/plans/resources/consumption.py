@@ -8,8 +8,8 @@ from tracemill.functions.numbers import period_no, seconds, total
 from tracemill.operators.keyed import max_per_key, null_safe_join, sum_per_key
 from tracemill.operators.timeline import Overall, Timeline, Trailing, annotate
 from tracemill.plans.common import distinct_periods, duration, job_attribute
+from tracemill.scratch import settle
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import settle
 from tracemill.vocabulary import CPU, DAY, JOB, RAM, TASK
 
 # Sums of doubles differ in their last digits from run to run, so jobs are ranked on this many decimals.

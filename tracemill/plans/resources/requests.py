@@ -18,8 +18,8 @@ from tracemill.operators.ranks import (
 from tracemill.operators.skew import lookup
 from tracemill.plans.common import job_attribute
 from tracemill.plans.resources.peaks import paired_peaks
+from tracemill.scratch import settle
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import settle
 from tracemill.vocabulary import ENDING_EVENTS, EVENT_ORDER, JOB, RAM, RESOURCES, TASK
 
 PEAK_RAM = RAM._replace(measure="max_memory_usage")

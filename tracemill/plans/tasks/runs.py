@@ -15,8 +15,8 @@ from tracemill.operators.keyed import stack
 from tracemill.operators.ranks import percentile_rank, upper_middle_rank, with_order_statistics
 from tracemill.operators.timeline import LastKnown, Next, Previous, RowNumber, Timeline
 from tracemill.plans.common import duration, fingerprinted_periods, of_type, recorded
+from tracemill.scratch import scratch_path
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import scratch_path
 from tracemill.sources.sinks import write_result
 from tracemill.vocabulary import BEFORE_RECORDING, CPU, ENDING_EVENTS, EVENT_ORDER, JOB, TASK, TaskEvent
 

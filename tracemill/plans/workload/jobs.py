@@ -9,8 +9,8 @@ from tracemill.operators.keyed import first_per_key, stack
 from tracemill.operators.ranks import percentile_rank, with_order_statistics
 from tracemill.operators.timeline import Previous, annotate
 from tracemill.plans.common import of_type, recorded
+from tracemill.scratch import settle
 from tracemill.sources.logs import Trace
-from tracemill.sources.scratch import settle
 from tracemill.vocabulary import BEFORE_RECORDING, ENDING_EVENTS, EVENT_ORDER, JOB, TASK, TaskEvent
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tracemill.functions.columns import named
 from tracemill.session import SMALL_INPUT_BYTES
-from tracemill.sources.storage import TemporaryFolder
+from tracemill.storage import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

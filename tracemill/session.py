@@ -19,7 +19,7 @@ class Setting(NamedTuple):
 # Smaller inputs are neither sampled for hot keys nor stored for reuse.
 SMALL_INPUT_BYTES = Setting("spark.tracemill.smallInputBytes", 8 * 2**20)
 # A key with fewer rows is never split.
-MIN_SLICE_ROWS = Setting("spark.tracemill.minSliceRows", 100_000)
+MIN_HOT_ROWS = Setting("spark.tracemill.minHotRows", 100_000)
 # A lookup table is broadcast only if it is measured to be below both of these.
 BROADCAST_BYTES = Setting("spark.tracemill.broadcastBytes", 32 * 2**20)
 BROADCAST_ROWS = Setting("spark.tracemill.broadcastRows", 1_000_000)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tracemill.operators.skew import lookup
 from tracemill.operators.timeline import RunningSum, annotate
+from tracemill.scratch import materialize
 from tracemill.sources.schemas import LINES_SCHEMA
-from tracemill.sources.scratch import materialize
-from tracemill.sources.storage import is_file
+from tracemill.storage import is_file
 
 
 def is_parquet(path: str) -> bool:

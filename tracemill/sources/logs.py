@@ -16,8 +16,8 @@ from tracemill.sources.lines import (
 )
 from tracemill.sources.parsing import parse_lines
 from tracemill.sources.schemas import JOB_EVENTS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE, Log
-from tracemill.sources.storage import has_match
 from tracemill.sources.tables import AppendTable
+from tracemill.storage import has_match
 
 
 class SchemaMismatch(ValueError):

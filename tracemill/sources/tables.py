@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracemill.operators.keyed import last_per_key, literal_rows, max_per_key, stack
-from tracemill.sources.storage import make_folder, matching
+from tracemill.storage import make_folder, matching
 
 _FINISHED_WRITE = re.compile(r"(?P<folder>.*/version=(?P<version>\d+)/write=(?P<kind>\w+)-\d+)/_SUCCESS")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}

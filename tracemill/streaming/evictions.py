@@ -11,8 +11,8 @@ from tracemill.operators.skew import lookup
 from tracemill.operators.timeline import Timeline
 from tracemill.plans.common import of_type, recorded
 from tracemill.plans.overview.questions import eviction_counts, with_eviction_probability
+from tracemill.scratch import materialize_and_measure, settle
 from tracemill.sources.schemas import TASK_EVENTS, TASK_USAGE
-from tracemill.sources.scratch import materialize_and_measure, settle
 from tracemill.sources.tables import AppendTable, KeyedTable
 from tracemill.streaming.increments import earlier_rows, reopened_events, running_totals, taken_back
 from tracemill.streaming.job import StreamJob

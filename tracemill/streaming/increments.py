@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracemill.operators.keyed import last_per_key, stack, sum_per_key
 from tracemill.operators.skew import lookup, rows_sharing_keys
-from tracemill.sources.scratch import materialize
+from tracemill.scratch import materialize
 from tracemill.sources.tables import AppendTable, KeyedTable
 from tracemill.vocabulary import EVENT_ORDER
 

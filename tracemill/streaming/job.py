@@ -7,9 +7,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tracemill.scratch import scratch_path, scratch_scope
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import Log
-from tracemill.sources.scratch import scratch_path, scratch_scope
 from tracemill.sources.tables import AppendTable, KeyedTable
 
 Table = TypeVar("Table", bound=AppendTable)

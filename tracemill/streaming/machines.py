@@ -9,9 +9,9 @@ from tracemill.operators.keyed import stack, sum_per_key
 from tracemill.plans.common import duration, fingerprinted_periods, is_removal, recorded
 from tracemill.plans.machines.availability import machine_spans
 from tracemill.plans.overview.questions import complete_machine_events
+from tracemill.scratch import settle
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import MACHINE_EVENTS, TASK_USAGE
-from tracemill.sources.scratch import settle
 from tracemill.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from tracemill.streaming.increments import (
     commit_state_changes,

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemill.functions.columns import named
 from tracemill.functions.numbers import period_no, safe_ratio
 from tracemill.operators.keyed import literal_rows, stack, sum_per_key
-from tracemill.plans.common import recorded
+from tracemill.plans.common import record_identity, recorded
 from tracemill.plans.overview.questions import DISK_COHORTS
 from tracemill.plans.resources.peaks import paired_peaks
 from tracemill.sources.schemas import JOB_EVENTS, TASK_EVENTS, TASK_USAGE, Log
@@ -18,13 +19,13 @@ from tracemill.vocabulary import DISK, HOUR, TASK
 class ClassCountStream(StreamJob):
     """Keeps the job and task events per hour and scheduling class, with and without repeated records.
 
-    A record is known by its time, its class and a SHA-256 digest of all its fields. Copies within a batch
-    are merged before the shuffle, and copies of earlier batches are found in a table of the records seen.
+    Copies within a batch are merged before the shuffle, and copies of earlier batches are found in a
+    table of the records seen.
     """
 
     logs = [JOB_EVENTS, TASK_EVENTS]
 
-    _RECORD = ["event_time", "scheduling_class", "digest"]
+    _RECORD = ["event_time", "id", "sub_id", "other_columns", "is_job", "scheduling_class"]
 
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
@@ -37,15 +38,9 @@ class ClassCountStream(StreamJob):
 
     def prepare(self, job_events: DataFrame, task_events: DataFrame) -> DataFrame:
         def records(events: DataFrame, log: Log) -> DataFrame:
-            # Adding 0 turns -0.0 into 0.0, which is the same number but would be written differently.
-            fields = [(F.col(name) + 0).alias(name) if kind == "double" else name for name, kind in log.fields.items()]
-            return recorded(events, ["scheduling_class"]).select(
-                "event_time",
-                "scheduling_class",
-                F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)).alias("digest"),
-                F.lit(int(log is JOB_EVENTS)).alias("job_rows"),
-                F.lit(int(log is TASK_EVENTS)).alias("task_rows"),
-            )
+            counts = {"job_rows": F.lit(int(log is JOB_EVENTS)), "task_rows": F.lit(int(log is TASK_EVENTS))}
+            columns = {**record_identity(log), "is_job": F.lit(log is JOB_EVENTS), **counts}
+            return recorded(events, ["scheduling_class"]).select("scheduling_class", *named(columns))
 
         return stack(records(job_events, JOB_EVENTS), records(task_events, TASK_EVENTS))
 
@@ -55,7 +50,8 @@ class ClassCountStream(StreamJob):
         if batch_no > 0:
             repeats = earlier_rows(self.seen, batch_no, arrivals, self._RECORD).select(*self._RECORD).distinct()
             increments = stack(increments, repeats.withColumn("distinct_events", F.lit(-1)))
-        increments = increments.withColumn("hour_no", period_no("event_time", HOUR)).drop("event_time", "digest")
+        hour_no = period_no("event_time", HOUR).alias("hour_no")
+        increments = increments.select(hour_no, "scheduling_class", "job_rows", "task_rows", "distinct_events")
         counts = running_totals(self.counts, batch_no, increments)
         self.counts.commit(counts.withColumn("event_count", F.col("job_rows") + F.col("task_rows")), batch_no)
 
