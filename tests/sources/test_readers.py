@@ -44,6 +44,11 @@ def test_a_single_zipped_shard_can_be_spread_and_cached(spark, tmp_path):
     events.unpersist()
 
 
+def test_a_plain_folder_of_parquet_files_is_not_taken_for_text(spark, tmp_path):
+    write_log(tmp_path, MACHINE_EVENTS, [{"machine_id": 4}])
+    assert_rows(read_log(spark, str(tmp_path), MACHINE_EVENTS).select("seq", "machine_id"), [(1, 4)])
+
+
 def test_a_stored_log_is_checked_for_columns_and_types(spark, tmp_path):
     check_log(spark, write_log(tmp_path, MACHINE_EVENTS, []), MACHINE_EVENTS)
     wrong = str(tmp_path / "wrong.parquet")

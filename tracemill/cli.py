@@ -101,6 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
     """Parameters without a default become positional arguments, and the others options."""
     parser = argparse.ArgumentParser(prog="tracemill", description="Load, check and analyse cluster traces.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not name one")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark property")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default 20)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
@@ -143,10 +144,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     settings = vars(build_parser().parse_args(arguments))
     command, master, rows_to_show = settings.pop("command"), settings.pop("master"), settings.pop("show")
+    properties = dict(pair.split("=", 1) for pair in settings.pop("conf"))
     if command is None:
         for name, function in all_queries().items():
             print(f"{name:32} {inspect.getdoc(function)}")
         return
-    result = command(get_session(master), **settings)
+    result = command(get_session(master, properties), **settings)
     if rows_to_show:
         result.show(rows_to_show, truncate=False)

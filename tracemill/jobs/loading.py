@@ -29,7 +29,7 @@ def load_log(spark: SparkSession, log: Log, delivery_path: str, table_path: str)
     Shards whose size is as it was at an earlier load are not even opened.
     """
     table = AppendTable(spark, table_path, to_ddl({**PROVENANCE, **log.fields}))
-    if is_parquet(delivery_path):
+    if is_parquet(spark, delivery_path):
         _append_new_lines(table, log, read_lines(spark, delivery_path))
         return table.read()
 

@@ -129,8 +129,27 @@ def run_cpu_usage(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     timeline = runs.timeline(TASK, "time", beside=measurements.withColumnRenamed("start_time", "event_time"))
     timeline = timeline.ordered_by("time", "goes_on", "start_seq")
     ended = runs.ended.select(*TASK, "start_seq", "start_time", "end_time", "scheduling_class", "end_type")
-    periods = timeline.colocate(stack(measurements, ended)).distinct()
+    changes = _changes_in_force(timeline.colocate(stack(measurements, ended)).distinct())
 
+    length = F.col("until") - F.col("time")
+    is_measured = (F.col("runs") > 0) & (F.col("measurements") > 0) & (F.col("until") > F.col("time"))
+    # Without a non-zero rate in force, what the running sum still holds is floating-point residue.
+    rate_in_force = F.when(F.col("nonzero_rates") > 0, F.col("rate")).otherwise(0.0)
+    return (
+        step_function(changes, timeline, ["runs", "measurements", "nonzero_rates", "rate"], run=LastKnown("start_seq"))
+        .where(present("run"))
+        .groupBy(F.col("run").alias("start_seq"), *TASK)
+        .agg(
+            F.max("scheduling_class").cast("int").alias("scheduling_class"),
+            F.max("end_type").cast("int").alias("end_type"),
+            F.max("duration").alias("duration"),
+            F.sum(F.when(is_measured, rate_in_force * seconds(length))).alias("cpu_s"),
+        )
+    )
+
+
+def _changes_in_force(periods: DataFrame) -> DataFrame:
+    """The beginning and the end of each run and measurement. A run's beginning also carries its details."""
     rate, is_run = F.col(CPU.measure), present("start_seq")
     levels = {
         "runs": is_run.cast("int"),
@@ -140,7 +159,7 @@ def run_cpu_usage(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     }
     details = {"scheduling_class": F.col("scheduling_class"), "end_type": F.col("end_type"), "duration": duration()}
     run_begins = F.col("runs") > 0
-    changes = periods.select("*", rise_and_fall("start_time", "end_time", **levels)).select(
+    return periods.select("*", rise_and_fall("start_time", "end_time", **levels)).select(
         *TASK,
         "time",
         (run_begins & (F.col("end_time") > F.col("time"))).alias("goes_on"),
@@ -149,22 +168,6 @@ def run_cpu_usage(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
         *named({name: F.when(run_begins, value) for name, value in details.items()}),
     )
 
-    length = F.col("until") - F.col("time")
-    is_measured = (F.col("runs") > 0) & (F.col("measurements") > 0) & (F.col("until") > F.col("time"))
-    # Without a non-zero rate in force, what the running sum still holds is floating-point residue.
-    rate_in_force = F.when(F.col("nonzero_rates") > 0, F.col("rate")).otherwise(0.0)
-    return (
-        step_function(changes, timeline, list(levels), run=LastKnown("start_seq"))
-        .where(present("run"))
-        .groupBy(F.col("run").alias("start_seq"), *TASK)
-        .agg(
-            F.max("scheduling_class").cast("int").alias("scheduling_class"),
-            F.max("end_type").cast("int").alias("end_type"),
-            F.max("duration").alias("duration"),
-            F.sum(F.when(is_measured, rate_in_force * seconds(length))).alias("cpu_s"),
-        )
-    )
-
 
 def cpu_time_by_run_outcome(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     """The CPU time that went into runs, by scheduling class and by how they ended."""

@@ -1,8 +1,8 @@
 """Reading a delivery of log lines, and keeping the order in which they came.
 
 A delivery is a CSV shard, a folder of shards or a glob, plain or compressed. Shard names are unique
-and sort in delivery order. A path that ends in ``.parquet`` is instead an archive of such lines, with
-the columns ``file_name``, ``line_no`` and ``raw_line``.
+and sort in delivery order. It can also be a Parquet archive of such lines, with the columns
+``file_name``, ``line_no`` and ``raw_line``.
 """
 
 from collections.abc import Sequence
@@ -14,12 +14,12 @@ from tracemill.operators.skew import lookup
 from tracemill.operators.timeline import RunningSum, annotate
 from tracemill.scratch import materialize
 from tracemill.sources.schemas import LINES_SCHEMA
-from tracemill.storage import is_file
+from tracemill.storage import has_match, is_file
 
 
-def is_parquet(path: str) -> bool:
-    """Whether the path names a Parquet file or table rather than shards."""
-    return path.rstrip("/").endswith(".parquet")
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a Parquet file or a folder of them, rather than shards."""
+    return path.rstrip("/").endswith(".parquet") or has_match(spark, f"{path}/*.parquet")
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -27,7 +27,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``seq`` is a struct that is good for ordering only; ``read_lines`` gives true line numbers.
     """
-    if is_parquet(path):
+    if is_parquet(spark, path):
         lines, position = read_lines(spark, path), ["line_no"]
     else:
         lines, position = scan_splits(spark, path), ["split_start", "row_id"]
@@ -57,7 +57,7 @@ def scan_splits(spark: SparkSession, path: str, only: Sequence[str] | None = Non
 
 def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """``file_name``, ``line_no`` and ``raw_line`` for every line, empty ones included."""
-    if is_parquet(path):
+    if is_parquet(spark, path):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
     return with_line_numbers(scan_splits(spark, path, only)).select("file_name", "line_no", "raw_line")
 
@@ -96,7 +96,7 @@ def with_arrival_order(lines: DataFrame, after: int = 0) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """``file_name`` and ``raw_line`` for every line of the shards that appear under a path."""
-    if is_parquet(path):
+    if is_parquet(spark, path):
         return stream_parquet(spark, path, LINES_SCHEMA, files_per_batch).drop("line_no")
     text = spark.readStream.options(**_batch_limit(files_per_batch)).text(path)
     return text.select(_shard_name().alias("file_name"), F.col("value").alias("raw_line"))

@@ -27,12 +27,12 @@ class SchemaMismatch(ValueError):
 def read_log(
     spark: SparkSession, path: str, log: Log, min_partitions: int | None = None, cache: bool = False
 ) -> DataFrame:
-    """Read a log from a ``.parquet`` file or folder, from a table that a load wrote, or from CSV shards.
+    """Read a log from Parquet, from a table that a load wrote, or from CSV shards.
 
     ``min_partitions`` spreads an input that comes in fewer pieces, such as one gzipped shard.
     ``cache`` keeps the parsed rows for a session that runs several analyses on them.
     """
-    if is_parquet(path):
+    if is_parquet(spark, path):
         rows = spark.read.schema(log.stored_schema).parquet(path)
     elif _is_loaded_table(spark, path):
         rows = AppendTable(spark, path, log.stored_schema).read()
@@ -63,7 +63,7 @@ def parse_records(lines: DataFrame, log: Log, columns: Sequence[str] | None = No
 
 def check_log(spark: SparkSession, path: str, log: Log) -> None:
     """Raise ``SchemaMismatch`` for a stored log whose columns a reader would silently take as null."""
-    if is_parquet(path):
+    if is_parquet(spark, path):
         found = dict(spark.read.parquet(path).dtypes)
     elif _is_loaded_table(spark, path):
         found = dict(AppendTable(spark, path).read().dtypes)
@@ -106,8 +106,8 @@ class Trace:
     def stream(self, log: Log, files_per_batch: int | None = None) -> DataFrame:
         """The log as a stream of the Parquet files that appear in its folder."""
         path = self.path(log)
-        if not is_parquet(path):
-            raise FileNotFoundError(f"{log.name} can be streamed only from typed files in {path}.parquet")
+        if not is_parquet(self.spark, path):
+            raise FileNotFoundError(f"{log.name} can be streamed only from Parquet files, and {path} has none")
         return stream_parquet(self.spark, path, log.stored_schema, files_per_batch)
 
     def machine_events(self) -> DataFrame:

@@ -7,11 +7,11 @@ from tracemill.functions.columns import named, present
 from tracemill.functions.numbers import period_no
 from tracemill.operators.intervals import look_back, merge_intervals
 from tracemill.operators.keyed import max_per_key, stack
-from tracemill.operators.skew import lookup
+from tracemill.operators.skew import lookup, rows_sharing_keys
 from tracemill.operators.timeline import Timeline
 from tracemill.plans.common import of_type, recorded
 from tracemill.plans.overview.questions import eviction_counts, with_eviction_probability
-from tracemill.scratch import materialize_and_measure, settle
+from tracemill.scratch import materialize, materialize_and_measure, settle
 from tracemill.sources.schemas import TASK_EVENTS, TASK_USAGE
 from tracemill.sources.tables import AppendTable, KeyedTable
 from tracemill.streaming.increments import earlier_rows, reopened_events, running_totals, taken_back
@@ -148,15 +148,17 @@ class UsageBeforeEvictionStream(StreamJob):
         place, moment = ["block", *TASK], [*TASK, "time"]
         arrivals = self.moments.commit(max_per_key(batch, [*moment, "is_eviction"]), batch_no)
 
-        def with_stored(*offsets: int) -> DataFrame:
-            if batch_no == 0:
-                return arrivals
-            blocks = arrivals.withColumn("block", F.explode(F.array(*[F.col("block") + n for n in offsets])))
-            return stack(arrivals, earlier_rows(self.moments, batch_no, blocks, place))
-
-        evictions = with_stored(0, 1).where("is_eviction").select(*moment).distinct()
-        readings = with_stored(-1, 0, 1).where("NOT is_eviction").select(*moment, *self._PEAKS)
-        enriched = look_back(evictions, max_per_key(readings, moment), TASK, self.look_back_time)
+        def with_neighbours(rows: DataFrame, offset: int) -> DataFrame:
+            return rows.withColumn("block", F.explode(F.array("block", F.col("block") + offset)))
+
+        evictions, readings = arrivals.where("is_eviction"), arrivals
+        if batch_no > 0:
+            reached = earlier_rows(self.moments, batch_no, with_neighbours(arrivals, 1), place)
+            evictions = materialize(stack(evictions, reached.where("is_eviction")).distinct())
+            readings = stack(arrivals, earlier_rows(self.moments, batch_no, with_neighbours(evictions, -1), place))
+        readings = rows_sharing_keys(readings.where("NOT is_eviction"), with_neighbours(evictions, -1), place)
+        readings = max_per_key(readings.select(*moment, *self._PEAKS), moment)
+        enriched = look_back(evictions, readings, TASK, self.look_back_time)
         renamed = enriched.withColumnsRenamed({"time": "event_time", "reading_count": "period_count"})
         self.evictions.commit(renamed, batch_no)
 
