@@ -139,6 +139,8 @@ def _spoil(chance, log: Log, rows: list[dict]) -> list[dict]:
             row["event_type"] = chance.choice([-1, 9])
         if chance.random() < 0.02:
             row["event_time"] = AFTER_RECORDING
+            if (row.get("start_time") or 0) >= DAY - SLOT:
+                row["end_time"] = AFTER_RECORDING
     resent = [dict(row) for row in chance.sample(rows, len(rows) // 10)]
     for row in resent[::3]:
         row[log.columns[-2]] = None

@@ -16,7 +16,7 @@ from tracemill.sources.schemas import JOB_EVENTS, MACHINE_EVENTS, TASK_EVENTS, T
 from tracemill.sources.sinks import write_result
 from tracemill.vocabulary import DISK, MACHINE, TASK, TaskEvent
 
-# The wording of the reports, which scripts further downstream rely on.
+# The wording of the report lines.
 CAPACITY_LINE = "CPU capacity: %s, count: %d"
 RUNNING_LINE = "Time running: %s"
 DOWN_LINE = "Time down: %s"

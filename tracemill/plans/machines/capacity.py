@@ -14,7 +14,7 @@ from tracemill.plans.tasks.runs import Runs
 from tracemill.scratch import scratch_path
 from tracemill.sources.logs import Trace
 from tracemill.sources.sinks import write_result
-from tracemill.vocabulary import CPU, EVENT_ORDER, HOUR, MACHINE, RAM, SUM_TOLERANCE, TASK
+from tracemill.vocabulary import AFTER_RECORDING, CPU, EVENT_ORDER, HOUR, MACHINE, RAM, SUM_TOLERANCE, TASK
 
 CAPACITIES = ["capacity_cpu", "capacity_mem"]
 CONFIGURATION = ["platform_id", *CAPACITIES]
@@ -90,8 +90,12 @@ def with_hourly_capacity(machine_hours: DataFrame, machine_events: DataFrame) ->
 
 
 def machine_utilization_hourly(task_usage: DataFrame, machine_events: DataFrame) -> DataFrame:
-    """Each machine's mean CPU and memory use per hour, against the capacity it had then."""
-    periods = distinct_periods(task_usage.where(present(*MACHINE)), *MACHINE, CPU.measure, RAM.measure)
+    """Each machine's mean CPU and memory use per hour, against the capacity it had then.
+
+    A period that ends "after the recording" has no known hours and is left out.
+    """
+    placed = task_usage.where(present(*MACHINE) & (F.col("end_time") < AFTER_RECORDING))
+    periods = distinct_periods(placed, *MACHINE, CPU.measure, RAM.measure)
     share_of_hour = F.col("overlap") / HOUR
     used = (
         split_at_boundaries(periods, HOUR, "hour_no")

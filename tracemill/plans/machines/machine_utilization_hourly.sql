@@ -1,6 +1,7 @@
 WITH hours AS (
     SELECT *, unnest(generate_series(floor(start_time / 3.6e9)::BIGINT, floor(end_time / 3.6e9)::BIGINT)) AS hour_no
-    FROM (SELECT DISTINCT * FROM task_usage WHERE machine_id IS NOT NULL AND end_time > start_time)),
+    FROM (SELECT DISTINCT * FROM task_usage
+          WHERE machine_id IS NOT NULL AND end_time > start_time AND end_time < 9223372036854775807)),
 pieces AS (
     SELECT *, (least(end_time, (hour_no + 1) * 3600000000) - greatest(start_time, hour_no * 3600000000)) / 3.6e9 AS part
     FROM hours),
