@@ -51,7 +51,8 @@ def test_links_with_crowded_occasions_and_frequent_items(spark, listing_limit):
     assert_rows(linked_groups(frame(spark, "item bigint, occasion bigint", sightings), listing_limit), expected)
 
 
-def test_a_clique_too_large_to_list_is_counted(spark):
-    size = 30_000
-    sightings = spark.range(size).selectExpr("id AS item", "explode(array(1L, 2L)) AS occasion")
-    assert_rows(linked_groups(sightings).groupBy("link_count", "component").count(), [(size - 1, 0, size)])
+def test_a_clique_too_large_to_list_is_counted_although_thousands_of_smaller_ones_divide_it(spark):
+    size = 60_000
+    sightings = spark.range(size).selectExpr("id AS item", "explode(array(-1L, -2L, id div 3)) AS occasion")
+    linked = linked_groups(sightings, listing_limit=2)
+    assert_rows(linked.groupBy("link_count", "component").count(), [(size - 1, 0, size)])

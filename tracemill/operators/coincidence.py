@@ -76,24 +76,33 @@ def _list_partners(small_cliques: DataFrame) -> DataFrame:
     )
 
 
-def _count_with_large_cliques(partners: DataFrame, large_cliques: DataFrame) -> DataFrame:
-    """Items in the same large cliques have the same partners there, so they are counted class by class."""
-    items = large_cliques.groupBy("item").agg(F.sort_array(F.collect_list("clique")).alias("cliques"))
-    items = materialize(items)
+def _count_in_bulk(items: DataFrame) -> DataFrame:
+    """Per ``item``, its partners in its ``cliques``, which are listed largest first.
+
+    Each clique adds the members that are in none of the cliques before it. Items whose lists begin alike
+    share that figure, so a huge clique is gone through a few times and not once for each of its members.
+    """
     classes = items.groupBy("cliques").agg(F.min("item").alias("class_id"), F.count("*").alias("class_size"))
     classes = materialize(classes)
-    seats = classes.select(F.explode("cliques").alias("clique"), "class_id", "class_size")
-    reach = (
-        lookup(seats.select("clique", "class_id"), seats.withColumnRenamed("class_id", "neighbour"), ["clique"])
-        .drop("clique")
-        .distinct()
-        .groupBy("class_id")
-        .agg((F.sum("class_size") - 1).alias("link_count"))
+    seats = classes.select("*", F.posexplode("cliques").alias("place", "clique"))
+    step = ["clique", "before"]
+    steps = seats.select("class_id", "clique", F.slice("cliques", 1, F.col("place")).alias("before"))
+    gains = (
+        lookup(seats, steps.select(*step).distinct(), ["clique"], like=seats)
+        .where(~F.arrays_overlap("cliques", "before"))
+        .groupBy(*step)
+        .agg(F.sum("class_size").alias("gain"))
     )
-    in_bulk = lookup(items, classes.join(reach, "class_id"), ["cliques"], like=items)
+    reach = lookup(steps, gains, step, like=steps).groupBy("class_id").agg((F.sum("gain") - 1).alias("link_count"))
+    return lookup(items, classes.join(reach, "class_id"), ["cliques"], like=items).select("item", "link_count")
+
 
+def _count_with_large_cliques(partners: DataFrame, large_cliques: DataFrame) -> DataFrame:
+    """The partners in large cliques, plus the listed ones that are in none of those."""
+    largest_first = F.sort_array(F.collect_list(F.struct("size", "clique")), asc=False)["clique"]
+    items = materialize(large_cliques.groupBy("item").agg(largest_first.alias("cliques")))
     described = lookup(partners, items, ["item"], "left")
     described = lookup(described, items.toDF("partner", "partner_cliques"), ["partner"], "left")
     besides = described.where(~F.arrays_overlap("cliques", "partner_cliques").eqNullSafe(True))
-    counts = stack(in_bulk.select("item", "link_count"), besides.select("item", F.lit(1).alias("link_count")))
+    counts = stack(_count_in_bulk(items), besides.select("item", F.lit(1).alias("link_count")))
     return sum_per_key(counts, ["item"])
