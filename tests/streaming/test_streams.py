@@ -126,6 +126,13 @@ def test_usage_may_arrive_before_its_task_ends(spark, tmp_path, feed):
     assert_rows(job.cohorts.read().drop("ratio_sum"), [(4, 1, 0.25), (2, 0, 0.0)])
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path, feed):
+    job = EvictionProbabilityStream(spark, str(tmp_path / "out"))
+    job.classes.commit(job.result())
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        feed(job, TASK_EVENTS, event(1, 1))
+
+
 def test_a_result_can_be_read_while_its_query_keeps_running(spark, tmp_path):
     folder = tmp_path / "machine_events.parquet"
     folder.mkdir()

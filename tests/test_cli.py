@@ -34,6 +34,13 @@ def test_a_loaded_table_can_be_queried(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(0.25, 1), (0.5, 3), (1.0, 1)])
 
 
+def test_a_stream_catches_up_and_a_model_reports_its_quality(spark, messy_trace, tmp_path, capsys):
+    main(["stream", "eviction_bursts", messy_trace, str(tmp_path / "bursts"), "--files-per-batch", "1"])
+    assert "first_time" in capsys.readouterr().out
+    main(["train", "eviction_risk", messy_trace, str(tmp_path / "model")])
+    assert "area_under_roc" in capsys.readouterr().out
+
+
 def test_an_unknown_name_lists_the_choices(capsys):
     with pytest.raises(SystemExit):
         main(["stream", "weather", "in", "out"])

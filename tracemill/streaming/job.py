@@ -11,6 +11,7 @@ from tracemill.scratch import scratch_path, scratch_scope
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import Log
 from tracemill.sources.tables import AppendTable, KeyedTable
+from tracemill.storage import has_match
 
 Table = TypeVar("Table", bound=AppendTable)
 
@@ -56,12 +57,16 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as "1 minute", or else until all that has arrived is absorbed."""
+        checkpoint = f"{self.output_path}/checkpoint"
+        if not has_match(self.spark, checkpoint) and has_match(self.spark, f"{self.output_path}/*/version=*"):
+            # Batch numbers would start again at 0, and new batches would be taken for replays and skipped.
+            raise FileExistsError(f"{self.output_path} holds tables but no checkpoint; choose a new output folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._on_batch)
-            .option("checkpointLocation", f"{self.output_path}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
