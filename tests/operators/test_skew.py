@@ -9,7 +9,7 @@ from tests.support.settings import HOT_ABOVE_100, session_settings
 from tests.support.tables import frame
 from tracemill.operators.keyed import null_safe_join
 from tracemill.operators.skew import lookup, sample_if_skewed
-from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, SMALL_INPUT_BYTES
+from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS
 
 NO_AUTOMATIC_HELP = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -41,7 +41,7 @@ def test_even_keys_are_left_alone(spark):
 @pytest.mark.parametrize("limit", [BROADCAST_BYTES, BROADCAST_ROWS])
 def test_a_table_is_broadcast_only_while_its_measured_size_is_small(spark, limit):
     many = spark.range(100_000).selectExpr("id AS key")
-    with session_settings(spark, {**NO_AUTOMATIC_HELP, SMALL_INPUT_BYTES.name: "0", limit.name: "50000"}):
+    with session_settings(spark, {**NO_AUTOMATIC_HELP, limit.name: "50000"}):
         assert "BroadcastHashJoin" in physical_plan(lookup(many, many.where("key < 10"), ["key"], like=many))
         assert "Broadcast" not in physical_plan(lookup(many, many, ["key"], like=many))
 

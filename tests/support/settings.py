@@ -2,9 +2,9 @@
 
 from contextlib import contextmanager
 
-from tracemill.session import BROADCAST_ROWS, MIN_HOT_ROWS, SMALL_INPUT_BYTES
+from tracemill.session import BROADCAST_ROWS, MIN_HOT_ROWS
 
-TINY_SLICES = {SMALL_INPUT_BYTES.name: "0", BROADCAST_ROWS.name: "0", MIN_HOT_ROWS.name: "3"}
+TINY_SLICES = {BROADCAST_ROWS.name: "0", MIN_HOT_ROWS.name: "3"}
 HOT_ABOVE_100 = {**TINY_SLICES, MIN_HOT_ROWS.name: "100"}
 
 

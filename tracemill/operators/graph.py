@@ -1,6 +1,7 @@
 """Graph algorithms whose number of passes grows with the logarithm of the longest chain.
 
 Each pass is stored in the shared folder, so plans stay short and a lost executor repeats one pass at most.
+A pass is removed as soon as the next one is complete.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.columns import named, one_row_each
 from tracemill.operators.skew import lookup
-from tracemill.scratch import materialize, materialize_and_measure
+from tracemill.scratch import Passes, materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,22 +22,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     high, low, node, least = F.col("high"), F.col("low"), F.col("node"), F.col("least")
     oriented = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     edges = oriented.where(high != low)
+    towards_least = one_row_each([{"high": high, "low": least}, {"high": low, "low": least}])
+    passes = Passes()
     while True:
-        edges = materialize(edges.distinct())
-        nodes, found = materialize_and_measure(
-            edges.select(F.explode(F.array(high, low)).alias("node"), low)
-            .groupBy(node)
-            .agg(F.min(low).alias("least"), F.count("*").alias("degree")),
-            off_star=F.count_if((least < node) & (F.col("degree") > 1)),
-        )
-        if not found["off_star"]:
-            return nodes.select(node, least.alias("component"))
+        with passes.next():
+            edges = materialize(edges.distinct())
+            nodes, found = materialize_and_measure(
+                edges.select(F.explode(F.array(high, low)).alias("node"), low)
+                .groupBy(node)
+                .agg(F.min(low).alias("least"), F.count("*").alias("degree")),
+                off_star=F.count_if((least < node) & (F.col("degree") > 1)),
+            )
+            if not found["off_star"]:
+                return nodes.select(node, least.alias("component"))
 
-        bent = lookup(edges, nodes.select(node.alias("low"), least), ["low"], like=edges)
-        bent = bent.select(high, least.alias("low"))
-        lowest = bent.groupBy(high).agg(F.min(low).alias("least"))
-        towards_least = one_row_each([{"high": high, "low": least}, {"high": low, "low": least}])
-        edges = lookup(bent, lowest, ["high"], like=edges).select(towards_least).where(high != low)
+            bent = lookup(edges, nodes.select(node.alias("low"), least), ["low"], like=edges)
+            bent = bent.select(high, least.alias("low"))
+            lowest = bent.groupBy(high).agg(F.min(low).alias("least"))
+            edges = lookup(bent, lowest, ["high"], like=edges).select(towards_least).where(high != low)
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -45,20 +48,23 @@ def find_roots(links: DataFrame) -> DataFrame:
     By pointer doubling: in every pass a node takes over the farthest known ancestor of its own.
     """
     parent, found = F.col("parent"), F.col("found")
-    known = materialize(
-        links.where(parent.isNotNull()).select(
-            "node", parent.alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("found")
+    passes = Passes()
+    with passes.next():
+        known = materialize(
+            links.where(parent.isNotNull()).select(
+                "node", parent.alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("found")
+            )
         )
-    )
     jumped = {
         "root": F.coalesce("further", "root"),
         "depth": F.col("depth") + F.coalesce("further_depth", F.lit(0)),
         "found": F.coalesce("further_found", F.lit(True)),
     }
     while True:
-        searching = known.where(~found)
-        ancestors = known.toDF("root", "further", "further_depth", "further_found")
-        advanced = lookup(searching, ancestors, ["root"], "left", like=searching).select("node", *named(jumped))
-        known, left = materialize_and_measure(advanced.union(known.where(found)), searching=F.count_if(~found))
+        with passes.next():
+            searching = known.where(~found)
+            ancestors = known.toDF("root", "further", "further_depth", "further_found")
+            advanced = lookup(searching, ancestors, ["root"], "left", like=searching).select("node", *named(jumped))
+            known, left = materialize_and_measure(advanced.union(known.where(found)), searching=F.count_if(~found))
         if not left["searching"]:
             return known.drop("found")

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.operators.keyed import count_per_key, null_safe_join
-from tracemill.scratch import is_small, largest_input_bytes, materialize, materialize_and_measure
-from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, MIN_HOT_ROWS
+from tracemill.scratch import materialize, settle, stored_bytes, stored_rows
+from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, MIN_HOT_ROWS, shuffle_partitions
 
 # A key is hot if it holds more than a quarter of one shuffle partition's share of the rows.
 HOT_KEYS_PER_PARTITION = 4
@@ -41,14 +41,10 @@ def sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> SkewSample | None:
     What is hot is a fixed share of a shuffle partition. The sample, the hot keys and their slices are
     therefore bounded by the number of partitions, however many rows there are.
     """
-    if is_small(rows):
+    min_rows, counted = MIN_HOT_ROWS.of(rows.sparkSession), stored_rows(rows)
+    if counted is not None and counted <= min_rows:
         return None
-    settings = rows.sparkSession.conf
-    min_rows = MIN_HOT_ROWS.of(rows.sparkSession)
-    most_hot_keys = HOT_KEYS_PER_PARTITION * int(
-        settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        or settings.get("spark.sql.shuffle.partitions")
-    )
+    most_hot_keys = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
     fraction = min(1.0, MIN_SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     counts = count_per_key(rows.sample(fraction, _SAMPLE_SEED), keys, "_count")
@@ -61,6 +57,12 @@ def sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> SkewSample | None:
     return SkewSample(sample, hot_above, most_hot_keys * MIN_SLICES_PER_HOT_KEY)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a scratch table has been measured to be small enough for every executor to hold."""
+    spark = table.sparkSession
+    return stored_rows(table) < BROADCAST_ROWS.of(spark) and stored_bytes(table) < BROADCAST_BYTES.of(spark)
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -80,14 +82,11 @@ def lookup(
     def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
         return null_safe_join(left, right, on, how) if null_safe else left.join(right, list(on), how)
 
-    if is_small(facts):
-        return join(facts, table, keys)
-    spark = facts.sparkSession
-    table, size = materialize_and_measure(table, rows=F.count("*"))
-    if size["rows"] < BROADCAST_ROWS.of(spark) and largest_input_bytes(table) < BROADCAST_BYTES.of(spark):
+    table = settle(table)
+    if fits_broadcast(table):
         return join(facts, F.broadcast(table), keys)
     if like is None:
-        like = facts = materialize(facts)
+        like = facts = settle(facts)
     sample = sample_if_skewed(like, keys)
     if sample is None:
         return join(facts, table, keys)

@@ -4,16 +4,18 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tracemill.functions.columns import named
-from tracemill.session import SMALL_INPUT_BYTES
 from tracemill.storage import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,31 +48,56 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def largest_input_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest table that ``rows`` reads. An unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+class Passes:
+    """Scratch space for work in which each pass reads only what the pass before it stored.
 
+        with passes.next():
+            ranks = materialize(improved(ranks))
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads is little enough for one task."""
-    return largest_input_bytes(rows) < SMALL_INPUT_BYTES.of(rows.sparkSession)
+    When a pass ends, the tables of the one before are removed. Those of the last pass stay.
+    """
+
+    def __init__(self):
+        self._folders: list[TemporaryFolder] = []
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        finished, self._folders = self._folders, []
+        token = _scope.set(self._folders)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+            _scope.get([]).extend(self._folders)
+        for folder in finished:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from a scratch table, with no lineage and a known size."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_and_measure(rows)[0]
 
 
 def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also giving aggregates over all the rows that are taken in the same pass."""
-    observation = Observation()
-    return materialize(rows.observe(observation, *named(aggregates))), observation.get
+    spark, observation = rows.sparkSession, Observation()
+    path = scratch_path(spark, "rows")
+    rows.observe(observation, *named({"_rows": F.count("*"), **aggregates})).write.parquet(path)
+    stored, figures = spark.read.schema(rows.schema).parquet(path), observation.get
+    _row_counts[stored] = figures.pop("_rows")
+    return stored, figures
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Prepare rows for being read several times: store them, unless computing them again is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
+    """Prepare rows for being read several times: store them, unless they are a scratch table already."""
+    return rows if rows in _row_counts else materialize(rows)
+
+
+def stored_rows(table: DataFrame) -> int | None:
+    """How many rows a scratch table holds; ``None`` for any other frame."""
+    return _row_counts.get(table)
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a scratch table's files."""
+    return table._jdf.queryExecution().analyzed().stats().sizeInBytes()

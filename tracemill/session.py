@@ -16,8 +16,6 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# Smaller inputs are neither sampled for hot keys nor stored for reuse.
-SMALL_INPUT_BYTES = Setting("spark.tracemill.smallInputBytes", 8 * 2**20)
 # A key with fewer rows is never split.
 MIN_HOT_ROWS = Setting("spark.tracemill.minHotRows", 100_000)
 # A lookup table is broadcast only if it is measured to be below both of these.
@@ -31,6 +29,12 @@ SESSION_DEFAULTS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session's shuffles deal their rows."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one that spark-submit names applies."""
     builder = SparkSession.builder.appName("tracemill").config(map={**SESSION_DEFAULTS, **(settings or {})})
