@@ -34,6 +34,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written to a new folder the suffix that their format calls for."""
+    for path in matching(spark, f"{folder}/part-*{old}"):
+        file_system, located = _locate(spark, path)
+        if not file_system.rename(located, _locate(spark, path.removesuffix(old) + new)[1]):
+            raise OSError(f"cannot rename {path}")
+
+
 class TemporaryFolder:
     """A folder created here under a fresh name. It alone is removed, at the latest when the application exits."""
 
