@@ -3,14 +3,16 @@
 The damaged lines are made up for the tests.
 """
 
+import pytest
+
 from tests.support.compare import assert_rows
 from tests.support.faults import stop_before_writing
 from tests.support.golden import LINES
-from tests.support.tables import write_log, write_shards
-from tracemill.jobs.loading import load_log, quarantine_bad_lines, shard_manifest
+from tests.support.tables import frame, write_log, write_shards
+from tracemill.jobs.loading import DeliveryConflict, load_log, quarantine_bad_lines, shard_manifest
 from tracemill.jobs.merging import merge_task_deliveries, upsert_machine_inventory
 from tracemill.plans.overview.questions import query_scheduling_class_distribution
-from tracemill.sources.schemas import LOGS, MACHINE_EVENTS, TASK_EVENTS
+from tracemill.sources.schemas import LINES_SCHEMA, LOGS, MACHINE_EVENTS, TASK_EVENTS
 from tracemill.sources.tables import AppendTable, KeyedTable
 
 
@@ -38,6 +40,42 @@ def test_a_load_survives_a_stop_and_does_not_reopen_finished_shards(spark, tmp_p
     assert_rows(load({"b%.csv": ["8,1"]}), [(1, 7), (2, 8)])
 
 
+def test_two_shards_with_one_name_are_refused_unless_a_glob_tells_them_apart(spark, tmp_path):
+    first = write_shards(tmp_path / "d1", {"part.csv": ["1,1", "2,1", "3,1"]})
+    second = write_shards(tmp_path / "d2", {"part.csv": ["4,1", "5,1", "6,1", "7,1"]})
+    load_log(spark, MACHINE_EVENTS, first, str(tmp_path / "table"))
+    with pytest.raises(DeliveryConflict, match="one name"):
+        load_log(spark, MACHINE_EVENTS, second, str(tmp_path / "table"))
+    both = load_log(spark, MACHINE_EVENTS, f"{tmp_path}/d*", str(tmp_path / "both"))
+    expected = [(f"d{1 + (time > 3)}/part.csv", time - 3 * (time > 3), time, time) for time in range(1, 8)]
+    assert_rows(both.select("file_name", "line_no", "seq", "event_time"), expected)
+
+
+def test_a_half_written_line_is_replaced_and_a_late_shard_takes_its_place(spark, tmp_path):
+    def load(shards, **options):
+        delivery = write_shards(tmp_path / "in", shards)
+        table = load_log(spark, MACHINE_EVENTS, delivery, str(tmp_path / "table"), **options)
+        return [row.capacity_cpu for row in table.orderBy("seq").collect()]
+
+    assert load({"b[1].csv": ["1,1,0,p,0.5", "2,2,0,p,0."]}) == [0.5, 0.0]
+    with pytest.raises(DeliveryConflict, match="line 2"):
+        load({"b[1].csv": ["1,1,0,p,0.5", "2,2,0,p,0.25"]}, append_only=True)
+    assert load({}) == [0.5, 0.25]
+    assert load({"a.csv": ["0,3,0,p,1"]}) == [1.0, 0.5, 0.25]
+
+
+def test_an_archive_of_lines_may_fill_gaps_but_not_contradict_the_table(spark, tmp_path):
+    def load(name, *lines):
+        frame(spark, LINES_SCHEMA, [("a.csv", *line) for line in lines]).write.parquet(str(tmp_path / name))
+        table = load_log(spark, MACHINE_EVENTS, str(tmp_path / name), str(tmp_path / "table"))
+        return [row.event_time for row in table.orderBy("seq").collect()]
+
+    assert load("first", (1, "10"), (3, "30")) == [10, 30]
+    assert load("second", (2, "20"), (3, "30")) == [10, 20, 30]
+    with pytest.raises(DeliveryConflict, match="a.csv, line 1"):
+        load("third", (1, "11"))
+
+
 def test_validation_accounts_for_every_line_and_leaves_a_readable_trace(spark, tmp_path):
     for log in LOGS:
         write_shards(tmp_path / log.lines_name, {"0.csv": [",".join(log.columns), ""], "1.csv.gz": LINES[log.name]})

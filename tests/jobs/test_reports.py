@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support.compare import assert_rows
-from tests.support.faults import stop_before_writing
+from tests.support.faults import Stopped, stop_before_writing
 from tests.support.golden import write_golden_trace
 from tests.support.tables import frame, write_log, write_shards
 from tracemill.jobs import reports
@@ -19,8 +19,8 @@ def golden(tmp_path_factory):
     return write_golden_trace(tmp_path_factory.mktemp("golden"))
 
 
-def report_lines(output) -> list[str]:
-    return [line for part in sorted((output / "report").glob("part-*")) for line in part.read_text().splitlines()]
+def report_lines(output, name: str = "report") -> list[str]:
+    return [line for part in sorted((output / name).glob("part-*")) for line in part.read_text().splitlines()]
 
 
 def test_cpu_capacity(spark, golden, tmp_path):
@@ -41,7 +41,7 @@ def test_machine_downtime(spark, golden, tmp_path):
     assert report_lines(tmp_path) == [
         "Time running: 6h:30m:0s",
         "Time down: 0h:31m:1s",
-        f"Computation lost in percentage: {lost} %",
+        f"Share of machine time spent down: {lost} %",
     ]
 
 
@@ -81,11 +81,28 @@ def test_disk_usage_by_outcome(spark, golden, tmp_path):
     result = reports.disk_usage_by_outcome_report(spark, tasks, usage, str(tmp_path))
     assert_rows(result, [(2, 2, 1.25, "1.2500", "125.00%"), (4, 2, 0.125, "0.1250", "12.50%")])
     assert report_lines(tmp_path) == [
-        "Average ratio (FINISHED tasks) = 0.1250  (12.50%)",
-        "Average ratio (EVICTED tasks)  = 1.2500  (125.00%)",
+        "Finished tasks used on average 0.1250 of their requested disk (12.50%)",
+        "Evicted tasks used on average 1.2500 of their requested disk (125.00%)",
     ]
 
 
+def test_a_rerun_finishes_a_stopped_report_and_a_changed_answer_gets_a_new_edition(spark, tmp_path, monkeypatch):
+    def report(shards):
+        return reports.cpu_capacity_report(spark, write_shards(tmp_path / "in", shards), str(tmp_path / "out"))
+
+    def stop(*_):
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(reports, "finish_writing", stop)
+        report({"a.csv": ["0,1,0,p,0.5"]})
+    report({})
+    assert report_lines(tmp_path / "out") == ["CPU capacity: 0.5, count: 1"]
+    assert_rows(report({"b.csv": ["0,2,0,p,0.5"]}).drop("report_line"), [(0.5, 2)])
+    assert report_lines(tmp_path / "out", "report-2") == ["CPU capacity: 0.5, count: 2"]
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["report", "report-2", "result", "result-2"]
+
+
 def test_a_restarted_summary_keeps_finished_results_and_completes_the_rest(spark, golden, tmp_path):
     with stop_before_writing("disk"):
         trace_summary(spark, str(golden), str(tmp_path), ["capacity", "disk"])

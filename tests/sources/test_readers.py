@@ -4,11 +4,14 @@ import pytest
 
 from tests.support.compare import assert_rows
 from tests.support.golden import MACHINE_LINES
+from tests.support.plans import physical_plan
 from tests.support.settings import session_settings
 from tests.support.tables import frame, write_log, write_shards
+from tracemill.jobs.usage_tables import compact_task_usage
+from tracemill.sources.layouts import UnknownLayout
 from tracemill.sources.lines import read_lines, scan_lines, with_arrival_order
-from tracemill.sources.logs import SchemaMismatch, check_log, read_log
-from tracemill.sources.schemas import MACHINE_EVENTS
+from tracemill.sources.logs import SchemaMismatch, check_log, read_log, scan_delivery
+from tracemill.sources.schemas import MACHINE_EVENTS, TASK_USAGE
 
 SHARDS = {
     "a 1%.csv": [f"first {n}" for n in range(5)],
@@ -49,6 +52,45 @@ def test_a_plain_folder_of_parquet_files_is_not_taken_for_text(spark, tmp_path):
     assert_rows(read_log(spark, str(tmp_path), MACHINE_EVENTS).select("seq", "machine_id"), [(1, 4)])
 
 
+def test_lines_are_spread_before_they_are_parsed(spark, tmp_path):
+    folder = write_shards(tmp_path, {"only.csv.gz": MACHINE_LINES})
+    plan = physical_plan(scan_delivery(spark, folder, MACHINE_EVENTS, min_partitions=5))
+    assert plan.rindex("split(") < plan.index("RoundRobinPartitioning(5)")
+
+
+@pytest.mark.parametrize("glob", ["day *", "*/*.csv"])
+def test_a_glob_over_folders_numbers_lines_in_path_order(spark, tmp_path, glob):
+    write_shards(tmp_path / "all logs" / "day 2", {"a.csv": ["4,1", "5,1"]})
+    write_shards(tmp_path / "all logs" / "day 1", {"a.csv": ["1,1", "2,1"], "b.csv": ["3,1"]})
+    events = read_log(spark, f"{tmp_path}/all logs/{glob}", MACHINE_EVENTS)
+    assert_rows(events.select("seq", "event_time"), [(time, time) for time in range(1, 6)])
+
+
+@pytest.mark.parametrize("folder, partitions", [("", ["event_type", "capacity_cpu"]), ("2011/05", [])])
+def test_parquet_is_recognised_at_any_depth(spark, messy_trace, tmp_path, folder, partitions):
+    flat = read_log(spark, f"{messy_trace}/machine_events.parquet", MACHINE_EVENTS)
+    flat.write.parquet(str(tmp_path / "log" / folder), partitionBy=partitions)
+    check_log(spark, str(tmp_path / "log"), MACHINE_EVENTS)
+    assert_rows(read_log(spark, str(tmp_path / "log"), MACHINE_EVENTS), flat)
+
+
+def test_a_table_is_read_as_the_kind_that_wrote_it(spark, messy_trace, tmp_path):
+    usage = f"{messy_trace}/task_usage.parquet"
+    compacted = compact_task_usage(spark, usage, str(tmp_path)).select(*TASK_USAGE.columns)
+    compact_task_usage(spark, usage, str(tmp_path), day_no=0)
+    check_log(spark, str(tmp_path / "usage"), TASK_USAGE)
+    assert_rows(read_log(spark, str(tmp_path / "usage"), TASK_USAGE), compacted)
+
+
+def test_what_is_not_recognised_is_refused(spark, tmp_path):
+    spark.range(1).write.orc(str(tmp_path / "orc"))
+    spark.range(1).write.parquet(str(tmp_path / "unmarked" / "version=0" / "write=changes-1"))
+    write_shards(tmp_path / "nested" / "inner", {"a.csv": MACHINE_LINES})
+    for name in ["orc", "unmarked", "nested"]:
+        with pytest.raises(UnknownLayout):
+            read_log(spark, str(tmp_path / name), MACHINE_EVENTS)
+
+
 def test_a_stored_log_is_checked_for_columns_and_types(spark, tmp_path):
     check_log(spark, write_log(tmp_path, MACHINE_EVENTS, []), MACHINE_EVENTS)
     wrong = str(tmp_path / "wrong.parquet")

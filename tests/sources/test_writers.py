@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
-from tracemill.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
+from tracemill.scratch import SHARED_FOLDER_SETTING, Passes, materialize, scratch_scope, shared_folder
 from tracemill.sources.sinks import TABLE_FORMATS, write_result
 from tracemill.sources.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
 from tracemill.storage import has_match
@@ -27,13 +27,20 @@ def test_a_result_reads_back_equal(spark, tmp_path, table_format):
     assert_rows(write_result(result, str(tmp_path / "out"), table_format), awkward)
 
 
-def test_a_result_never_replaces_what_is_there(rows, tmp_path):
+@pytest.mark.parametrize("resume", [False, True])
+def test_a_result_never_replaces_what_is_there(rows, tmp_path, resume):
     (tmp_path / "precious.txt").write_text("keep")
     with pytest.raises(AnalysisException):
-        write_result(rows((1, "a")), str(tmp_path))
+        write_result(rows((1, "a")), str(tmp_path), resume=resume)
     assert (tmp_path / "precious.txt").read_text() == "keep"
 
 
+def test_a_resumed_write_takes_nothing_over_from_a_stopped_one_and_is_made_once(rows, tmp_path):
+    rows((1, "stale")).write.parquet(str(tmp_path / "_temporary" / "0" / "task_202001010000_0001_m_000000"))
+    assert_rows(write_result(rows((2, "whole")), str(tmp_path), resume=True), [(2, "whole")])
+    assert_rows(write_result(rows((3, "again")), str(tmp_path), resume=True), [(2, "whole")])
+
+
 def test_a_version_is_written_only_once(spark, rows, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     table.commit(rows((1, "first")), version=0)
@@ -72,6 +79,16 @@ def test_keys_are_updated_and_withdrawn_across_a_compaction(spark, rows, tmp_pat
     assert_rows(table.read(before=1), [(None, "old"), (1, "same"), (2, "gone")])
 
 
+def test_compacting_the_latest_versions_keeps_their_withdrawals(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for version in [rows((1, "gone"), (2, "old")), rows((1, None)), rows((2, "new"))]:
+        table.commit(version)
+    table.compact(since=1)
+    reopened = KeyedTable(spark, str(tmp_path), ["key"]).read()
+    assert_rows(reopened, [(2, "new")])
+    assert {file.split("/")[-2] for file in reopened.inputFiles()} == {"write=changes-1", "write=since1-1"}
+
+
 def test_a_version_replaces_only_its_own_partitions(spark, rows, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "key", SCHEMA)
     table.commit(rows((1, "a"), (1, "b"), (2, "c"), (None, "d")))
@@ -92,6 +109,16 @@ def test_a_scope_gives_back_only_its_own_scratch_tables(spark, rows):
     assert_rows(outer, [(1, "kept")])
 
 
+def test_only_the_latest_pass_is_kept(spark, rows):
+    passes, table, files = Passes(), rows((1, "a")), []
+    for _ in range(3):
+        with passes.next():
+            table = materialize(table)
+        files.append(table.inputFiles()[0])
+    assert [has_match(spark, file) for file in files] == [False, False, True]
+    assert_rows(table, [(1, "a")])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, settings: dict):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

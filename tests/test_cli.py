@@ -23,7 +23,8 @@ def test_a_report_takes_paths_and_options(spark, tmp_path, capsys):
 
 def test_a_list_option_takes_several_values(spark, tmp_path):
     trace = write_golden_trace(tmp_path / "trace")
-    main(["--show", "0", "trace-summary", str(trace), str(tmp_path / "out"), "--analyses", "capacity", "downtime"])
+    options = ["--cache", "--min-partitions", "9", "--analyses", "capacity", "downtime"]
+    main(["--show", "0", "trace-summary", str(trace), str(tmp_path / "out"), *options])
     assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["capacity", "downtime"]
 
 

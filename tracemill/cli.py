@@ -126,13 +126,16 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter,
         return menu[name]
 
     value_type = next(iter(get_args(parameter.annotation)), parameter.annotation)
+    option = f"--{parameter.name.replace('_', '-')}"
     if menu:
         parser.add_argument(parameter.name, type=choose, help=f"one of {', '.join(menu)}")
     elif parameter.default is parameter.empty:
         parser.add_argument(parameter.name, type=value_type)
+    elif value_type is bool:
+        parser.add_argument(option, action="store_true")
     else:
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            option,
             type=value_type,
             nargs="+" if get_origin(parameter.annotation) is Sequence else None,
             default=parameter.default,

@@ -1,56 +1,111 @@
 """Taking in a delivery of shards: listing it, validating it and loading it into typed tables."""
 
+import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.operators.keyed import literal_rows, stack
-from tracemill.operators.skew import lookup
+from tracemill.operators.keyed import literal_rows, max_per_key, stack
+from tracemill.operators.skew import lookup, rows_sharing_keys
 from tracemill.operators.timeline import RunningMax, annotate
-from tracemill.scratch import materialize, scratch_path
-from tracemill.sources.lines import is_parquet, list_shards, read_lines, scan_lines, with_arrival_order
+from tracemill.scratch import materialize_and_measure, scratch_path, scratch_scope
+from tracemill.sources.lines import is_archive, list_shards, read_lines, scan_lines, with_arrival_order
 from tracemill.sources.logs import Trace, parse_records
 from tracemill.sources.parsing import strict_cast, validate_lines
 from tracemill.sources.schemas import JOB_EVENTS, LOGS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE, Log, to_ddl
 from tracemill.sources.sinks import for_each_concurrently, write_result
-from tracemill.sources.tables import AppendTable
+from tracemill.sources.tables import AppendTable, KeyedTable
 from tracemill.vocabulary import AFTER_RECORDING
 
+logger = logging.getLogger(__name__)
+
 # The columns by which a loaded row can be traced to its line.
 PROVENANCE = {"file_name": "string", "line_no": "bigint", "seq": "bigint"}
+_LINE = ["file_name", "line_no"]
+_SHARDS_SCHEMA = "file_name string, file_path string, file_size bigint"
+
+
+class DeliveryConflict(ValueError):
+    """A delivery contradicts what has been loaded."""
 
 
-def load_log(spark: SparkSession, log: Log, delivery_path: str, table_path: str) -> DataFrame:
-    """Append a delivery's lines to a typed table, in order, and return the table.
+def load_log(
+    spark: SparkSession, log: Log, delivery_path: str, table_path: str, append_only: bool = False
+) -> DataFrame:
+    """Bring a typed table up to date with a delivery, and return the table.
 
-    Every line that is not empty becomes a row, repeated and damaged ones too. The table itself shows
-    how far each shard has been loaded, so a rerun takes only new shards and lines added to old ones.
-    Shards whose size is as it was at an earlier load are not even opened.
+    Every line that is not empty becomes a row, repeated and damaged ones too, and ``seq`` rises with
+    shard name and line. A rerun loads no line twice, and does not open shards whose size is unchanged.
+    A shard with the name of another one that is loaded raises ``DeliveryConflict``.
+
+    New lines after all loaded ones are appended. If they sort earlier, or a loaded shard has changed,
+    as when its last line was half written, the table is written anew. A table that a stream follows
+    must be ``append_only``: late lines are then numbered as they come, and a changed one is a conflict.
     """
     table = AppendTable(spark, table_path, to_ddl({**PROVENANCE, **log.fields}))
-    if is_parquet(spark, delivery_path):
-        _append_new_lines(table, log, read_lines(spark, delivery_path))
-        return table.read()
+    with scratch_scope():
+        if is_archive(spark, delivery_path):
+            _take_in(table, log, read_lines(spark, delivery_path), append_only)
+        else:
+            _take_in_shards(table, log, delivery_path, append_only)
+    return table.read()
 
-    finished = AppendTable(spark, f"{table_path}/_shards", "file_path string, file_size bigint")
-    pending = materialize(list_shards(spark, delivery_path).subtract(finished.read()))
+
+def _take_in_shards(table: AppendTable, log: Log, delivery_path: str, append_only: bool) -> None:
+    finished = KeyedTable(table.spark, f"{table.path}/_shards", ["file_name"], _SHARDS_SCHEMA)
+    known = finished.read().toDF("file_name", "known_path", "known_size")
+    pending, found = materialize_and_measure(
+        list_shards(table.spark, delivery_path)
+        .join(known, "file_name", "left")
+        .where("NOT (file_path <=> known_path AND file_size <=> known_size)"),
+        clash=F.expr("min(IF(file_path != known_path, concat(file_path, ' and ', known_path), NULL))"),
+    )
+    if found["clash"]:
+        raise DeliveryConflict(f"{found['clash']} have one name; load their folders together, by a glob")
     # One path per new shard: no more than the listing that Spark holds anyway in order to plan the scan.
-    only = [shard.file_path for shard in pending.collect()] if finished.exists() else None
+    only = [shard.file_path for shard in pending.select("file_path").collect()] if finished.exists() else None
     if only != []:
-        _append_new_lines(table, log, read_lines(spark, delivery_path, only))
-        finished.commit(pending)
-    return table.read()
-
+        revised = None if append_only else pending.where("known_path IS NOT NULL").select("file_name")
+        _take_in(table, log, read_lines(table.spark, delivery_path, only), append_only, revised)
+        finished.commit(pending.drop("known_path", "known_size"))
+
+
+def _take_in(
+    table: AppendTable, log: Log, lines: DataFrame, append_only: bool, revised: DataFrame | None = None
+) -> None:
+    """Add the lines that the table lacks. For the shards named in ``revised``, they replace all that it has."""
+    if not table.exists():
+        table.commit(parse_records(with_arrival_order(lines), log).select(*table.schema.names))
+        return
+
+    stored, record = table.read(), F.struct(*log.columns)
+    names = lines.select("file_name", F.lit(False).alias("revised"))
+    names = names if revised is None else names.union(revised.withColumn("revised", F.lit(True)))
+    shards, span = materialize_and_measure(max_per_key(names, ["file_name"]), first=F.min("file_name"))
+    rivals = rows_sharing_keys(stored.where(F.col("file_name") >= F.lit(span["first"])), shards, ["file_name"])
+    offered = parse_records(lines, log)
+    sides = stack(rivals.select(*_LINE, record.alias("old")), offered.select(*_LINE, record.alias("new")))
+    changes, first = materialize_and_measure(
+        lookup(max_per_key(sides, _LINE).where("NOT old <=> new"), shards, ["file_name"], like=lines).where(
+            "new IS NOT NULL OR revised"
+        ),
+        change=F.min(F.struct(*_LINE)),
+        conflict=F.min(F.when(F.expr("old IS NOT NULL AND NOT revised"), F.concat_ws(", line ", *_LINE))),
+    )
+    if first["conflict"]:
+        raise DeliveryConflict(f"{first['conflict']} is not what was loaded under that name")
+    if first["change"] is None:
+        return
 
-def _append_new_lines(table: AppendTable, log: Log, lines: DataFrame) -> None:
-    last_seq = 0
-    if table.exists():
-        progress = table.read().groupBy("file_name").agg(F.max("line_no").alias("loaded_lines"))
-        lines = lookup(lines, progress, ["file_name"], "left", like=lines)
-        lines = lines.where(F.col("loaded_lines").isNull() | (F.col("line_no") > F.col("loaded_lines")))
-        last_seq = highest_seq(table.read())
-    table.commit(parse_records(with_arrival_order(lines, after=last_seq), log).select(*table.schema.names))
+    last_line, last_seq = stored.agg(F.max(F.struct(*_LINE)), F.max("seq")).first()
+    added = changes.where("new IS NOT NULL").select(*_LINE, "new.*")
+    if append_only or last_line is None or first["change"] > last_line:
+        table.commit(with_arrival_order(added, after=last_seq or 0).select(*table.schema.names))
+    else:
+        logger.warning("%s, line %d changes the loaded part of %s, which is written anew", *first["change"], table.path)
+        rows = stack(stored.drop("seq").join(changes, _LINE, "anti"), added)
+        table.rewrite(with_arrival_order(rows).select(*table.schema.names))
 
 
 def highest_seq(rows: DataFrame) -> int:
@@ -62,26 +117,28 @@ def quarantine_bad_lines(spark: SparkSession, trace_dir: str, output_path: str)
     """Validate the delivered lines of all four logs, and return those that were set aside, with reasons.
 
     Under ``output_path`` go the rejected lines (``quarantine``), the sound ones as a trace that any
-    analysis can read (``accepted``), and how many there were of each per log (``counts``).
+    analysis can read (``accepted``), and how many there were of each per log (``counts``). After a stop,
+    the same call writes what is missing.
     """
     trace = Trace(spark, trace_dir)
 
     def validate(log: Log) -> tuple[DataFrame, tuple]:
-        lines = read_lines(spark, trace.delivery_path(log))
-        tally, is_sound = Observation(), F.col("reason").isNull()
-        checked = validate_lines(with_arrival_order(lines), log).observe(
-            tally, F.count_if(is_sound).alias("accepted"), F.count("reason").alias("rejected")
+        lines, is_sound = with_arrival_order(read_lines(spark, trace.delivery_path(log))), F.col("reason").isNull()
+        checked, tally = materialize_and_measure(
+            validate_lines(lines, log).withColumn("raw_line", F.when(~is_sound, F.col("raw_line"))),
+            accepted=F.count_if(is_sound),
+            rejected=F.count("reason"),
         )
         accepted = checked.where(is_sound).select(*PROVENANCE, *log.columns)
-        write_result(accepted, f"{output_path}/accepted/{log.name}.parquet")
-        rejected = validate_lines(lines, log).where(~is_sound).withColumn("source_table", F.lit(log.lines_name))
+        write_result(accepted, f"{output_path}/accepted/{log.name}.parquet", resume=True)
+        rejected = checked.where(~is_sound).withColumn("source_table", F.lit(log.lines_name))
         rejected = rejected.select("source_table", "file_name", "line_no", "reason", "field_name", "raw_line")
-        return rejected, (log.lines_name, tally.get["accepted"], tally.get["rejected"])
+        return rejected, (log.lines_name, tally["accepted"], tally["rejected"])
 
     rejects, counts = zip(*for_each_concurrently(spark, validate, LOGS))
     counts = literal_rows(spark, counts, "source_table string, accepted_lines bigint, rejected_lines bigint")
-    write_result(counts, f"{output_path}/counts")
-    return write_result(stack(*rejects), f"{output_path}/quarantine")
+    write_result(counts, f"{output_path}/counts", resume=True)
+    return write_result(stack(*rejects), f"{output_path}/quarantine", resume=True)
 
 
 def describe_shards(deliveries: Mapping[str, DataFrame]) -> DataFrame:

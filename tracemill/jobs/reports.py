@@ -2,6 +2,10 @@
 
 Each job writes its result as a table under ``OUTPUT/result`` and as text under ``OUTPUT/report``, and
 returns the table as read back. Damaged lines lose their damaged fields and never stop a job.
+``min_partitions`` spreads the parsing of a delivery that comes in fewer pieces, such as one gzipped shard.
+
+A job can be run again on the same output. It completes a run that was stopped, and if the answer has
+changed it writes ``result-2`` and ``report-2``, and so on, beside the earlier ones.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,38 +14,49 @@ from pyspark.sql import functions as F
 from tracemill.functions.numbers import percent
 from tracemill.functions.text import as_percentage, fixed_point, format_duration, plain_decimal
 from tracemill.plans.overview import questions
-from tracemill.scratch import scratch_path, settle
+from tracemill.scratch import materialize, scratch_path, settle
 from tracemill.sources.logs import Trace, scan_delivery
 from tracemill.sources.schemas import JOB_EVENTS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
-from tracemill.sources.sinks import write_result
+from tracemill.sources.sinks import finish_writing, is_finished, read_result, write_result
+from tracemill.storage import has_match, matching
 from tracemill.vocabulary import DISK, MACHINE, TASK, TaskEvent
 
 # The wording of the report lines.
 CAPACITY_LINE = "CPU capacity: %s, count: %d"
 RUNNING_LINE = "Time running: %s"
 DOWN_LINE = "Time down: %s"
-LOST_LINE = "Computation lost in percentage: %s %%"
+LOST_LINE = "Share of machine time spent down: %s %%"
 CLASS_LINE = "scheduling class: %d, count: %d"
 EVICTION_LINE = "Scheduling Class %s: %s%%"
-FINISHED_LINE = "Average ratio (FINISHED tasks) = %s  (%s)"
-EVICTED_LINE = "Average ratio (EVICTED tasks)  = %s  (%s)"
+FINISHED_LINE = "Finished tasks used on average %s of their requested disk (%s)"
+EVICTED_LINE = "Evicted tasks used on average %s of their requested disk (%s)"
 
 
 def cpu_capacity_report(
-    spark: SparkSession, machine_path: str, output_path: str, table_format: str = "parquet"
+    spark: SparkSession,
+    machine_path: str,
+    output_path: str,
+    table_format: str = "parquet",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Report how many machines have each CPU capacity, smallest first."""
-    counts = questions.cpu_capacity_distribution(scan_delivery(spark, machine_path, MACHINE_EVENTS))
+    events = scan_delivery(spark, machine_path, MACHINE_EVENTS, min_partitions=min_partitions)
+    counts = questions.cpu_capacity_distribution(events)
     line = F.format_string(CAPACITY_LINE, plain_decimal("capacity_cpu"), "machine_count")
     return _publish(counts.withColumn("report_line", line), output_path, table_format, F.asc("capacity_cpu"))
 
 
 def machine_downtime_report(
-    spark: SparkSession, machine_path: str, output_path: str, unit: str = "us", table_format: str = "parquet"
+    spark: SparkSession,
+    machine_path: str,
+    output_path: str,
+    unit: str = "us",
+    table_format: str = "parquet",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Report total running time, down time and the percentage lost. ``unit`` is that of the log's times."""
     texts = {"running_text": format_duration("time_running", unit), "down_text": format_duration("time_down", unit)}
-    events = scan_delivery(spark, machine_path, MACHINE_EVENTS, ["event_time", *MACHINE, "event_type"])
+    events = scan_delivery(spark, machine_path, MACHINE_EVENTS, ["event_time", *MACHINE, "event_type"], min_partitions)
     totals = questions.machine_downtime(settle(events)).withColumns(texts)
     lines = F.array(
         F.format_string(RUNNING_LINE, "running_text"),
@@ -52,22 +67,32 @@ def machine_downtime_report(
 
 
 def scheduling_class_report(
-    spark: SparkSession, job_path: str, task_path: str, output_path: str, table_format: str = "parquet"
+    spark: SparkSession,
+    job_path: str,
+    task_path: str,
+    output_path: str,
+    table_format: str = "parquet",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Report the job and task events per scheduling class."""
     counts = questions.scheduling_class_distribution(
-        scan_delivery(spark, job_path, JOB_EVENTS, ["scheduling_class"]),
-        scan_delivery(spark, task_path, TASK_EVENTS, ["scheduling_class"]),
+        scan_delivery(spark, job_path, JOB_EVENTS, ["scheduling_class"], min_partitions),
+        scan_delivery(spark, task_path, TASK_EVENTS, ["scheduling_class"], min_partitions),
     )
     line = F.format_string(CLASS_LINE, "scheduling_class", "event_count")
     return _publish(counts.withColumn("report_line", line), output_path, table_format, F.asc("scheduling_class"))
 
 
 def eviction_probability_report(
-    spark: SparkSession, task_path: str, output_path: str, table_format: str = "parquet"
+    spark: SparkSession,
+    task_path: str,
+    output_path: str,
+    table_format: str = "parquet",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Report how likely a run is to end in eviction, per scheduling class."""
-    events = scan_delivery(spark, task_path, TASK_EVENTS, ["event_time", *TASK, "event_type", "scheduling_class"])
+    columns = ["event_time", *TASK, "event_type", "scheduling_class"]
+    events = scan_delivery(spark, task_path, TASK_EVENTS, columns, min_partitions)
     rates = questions.eviction_probability(settle(events))
     # From the counts: multiplying the probability by 100 could move an exact half to either side.
     percentage = F.coalesce(percent("evicted", F.col("evicted") + F.col("non_evicted")), F.lit(0.0))
@@ -77,12 +102,17 @@ def eviction_probability_report(
 
 
 def disk_usage_by_outcome_report(
-    spark: SparkSession, task_path: str, usage_path: str, output_path: str, table_format: str = "parquet"
+    spark: SparkSession,
+    task_path: str,
+    usage_path: str,
+    output_path: str,
+    table_format: str = "parquet",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Report used against requested disk, for finished tasks and then for evicted ones."""
     cohorts = questions.disk_usage_by_outcome(
-        scan_delivery(spark, task_path, TASK_EVENTS, [*TASK, "event_type", DISK.request]),
-        scan_delivery(spark, usage_path, TASK_USAGE, [*TASK, DISK.measure]),
+        scan_delivery(spark, task_path, TASK_EVENTS, [*TASK, "event_type", DISK.request], min_partitions),
+        scan_delivery(spark, usage_path, TASK_USAGE, [*TASK, DISK.measure], min_partitions),
     )
     shown = cohorts.withColumn("ratio_text", fixed_point("avg_ratio", 4))
     shown = shown.withColumn("pct_text", as_percentage("ratio_text"))
@@ -98,13 +128,35 @@ def _publish(
     order: Column | None = None,
     text: Column | str = "report_line",
 ) -> DataFrame:
-    table = write_result(result, f"{output_path}/result", table_format)
+    spark, edition = result.sparkSession, ""
+    if has_match(spark, f"{output_path}/result"):
+        result = materialize(result)
+        edition = _edition_for(result, output_path, table_format)
+    table = write_result(result, f"{output_path}/result{edition}", table_format, resume=True)
     # A report is one file for a person to read, with a line per group of the finished aggregate.
     in_order = table if order is None else table.coalesce(1).sortWithinPartitions(order)
-    in_order.select(text).write.text(f"{output_path}/report")
+    finish_writing(in_order.select(text), f"{output_path}/report{edition}", "text")
     return table
 
 
+def _edition_for(result: DataFrame, output_path: str, table_format: str) -> str:
+    """The suffix of the latest edition if it holds this result, and otherwise that of the next."""
+
+    def as_printed(rows: DataFrame) -> DataFrame:
+        """Sums of doubles differ in their last digits from run to run."""
+        return rows.select([F.format_string("%.9e", name) if kind == "double" else name for name, kind in rows.dtypes])
+
+    spark = result.sparkSession
+    later = matching(spark, f"{output_path}/result-[0-9]*")
+    number = max((int(path.rpartition("-")[2]) for path in later), default=1)
+    latest = f"-{number}" if later else ""
+    if is_finished(spark, f"{output_path}/result{latest}"):
+        old = as_printed(read_result(spark, f"{output_path}/result{latest}", result.schema, table_format))
+        if old.exceptAll(as_printed(result)).union(as_printed(result).exceptAll(old)).isEmpty():
+            return latest
+    return f"-{number + 1}"
+
+
 def query_cpu_capacity_report(spark: SparkSession, trace_dir: str) -> DataFrame:
     """The CPU capacity report for the delivered machine lines."""
     machines = Trace(spark, trace_dir).delivery_path(MACHINE_EVENTS)

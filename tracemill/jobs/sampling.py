@@ -24,11 +24,14 @@ def is_sampled(fraction: float, seed: int) -> Column:
 def sample_trace_by_task(
     spark: SparkSession, trace_dir: str, output_path: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Write all events and usage of a random share of the tasks as a trace, and count the rows per task."""
+    """Write all events and usage of a random share of the tasks as a trace, and count the rows per task.
+
+    After a stop, the same call writes what is missing.
+    """
     trace, chosen = Trace(spark, trace_dir), is_sampled(fraction, seed)
 
     def cut(log: Log) -> DataFrame:
-        sample = write_result(trace.read(log).where(chosen), f"{output_path}/{log.name}.parquet")
+        sample = write_result(trace.read(log).where(chosen), f"{output_path}/{log.name}.parquet", resume=True)
         return sample.select(*TASK, F.lit(True).alias(log.name))
 
     rows = stack(*for_each_concurrently(spark, cut, [TASK_EVENTS, TASK_USAGE]))

@@ -36,17 +36,23 @@ ANALYSES = {
 
 
 def trace_summary(
-    spark: SparkSession, trace_dir: str, output_path: str, analyses: Sequence[str] = tuple(ANALYSES)
+    spark: SparkSession,
+    trace_dir: str,
+    output_path: str,
+    analyses: Sequence[str] = tuple(ANALYSES),
+    min_partitions: int | None = None,
+    cache: bool = False,
 ) -> DataFrame:
     """Answer the headline questions, publish one table for each, and return their main figures together.
 
     All inputs are checked before any work starts. An analysis whose table under ``output_path`` is
-    finished is not run again, so a restart completes only the rest.
+    finished is not run again, so a restart completes only the rest. For a trace of text shards,
+    ``min_partitions`` spreads the parsing and ``cache`` keeps the parsed logs while the job runs.
     """
     names = list(dict.fromkeys(analyses))
     if not names or not set(names) <= set(ANALYSES):
         raise ValueError(f"analyses must be some of {', '.join(ANALYSES)}, not {names}")
-    trace = Trace(spark, trace_dir)
+    trace = Trace(spark, trace_dir, min_partitions, cache)
     tables = {name: SnapshotTable(spark, f"{output_path}/{name}") for name in names}
     unfinished = [name for name in names if not tables[name].exists()]
     needed = [log for log in LOGS if any(log in ANALYSES[name].inputs for name in unfinished)]
@@ -64,7 +70,11 @@ def trace_summary(
             F.col(analysis.figure).cast("double").alias("figure"),
         )
 
-    return stack(*for_each_concurrently(spark, publish, names))
+    try:
+        return stack(*for_each_concurrently(spark, publish, names))
+    finally:
+        for rows in logs.values() if cache else []:
+            rows.unpersist()
 
 
 def query_trace_summary(spark: SparkSession, trace_dir: str) -> DataFrame:

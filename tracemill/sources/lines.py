@@ -1,10 +1,11 @@
 """Reading a delivery of log lines, and keeping the order in which they came.
 
-A delivery is a CSV shard, a folder of shards or a glob, plain or compressed. Shard names are unique
-and sort in delivery order. It can also be a Parquet archive of such lines, with the columns
-``file_name``, ``line_no`` and ``raw_line``.
+A delivery is a CSV shard, a folder of shards or a glob, plain or compressed. A shard's ``file_name`` is its
+path from the folder in which the glob begins, so names are unique, and they sort in delivery order. A delivery
+can also be a Parquet archive of such lines, with the columns ``file_name``, ``line_no`` and ``raw_line``.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,13 +14,19 @@ from pyspark.sql import functions as F
 from tracemill.operators.skew import lookup
 from tracemill.operators.timeline import RunningSum, annotate
 from tracemill.scratch import materialize
+from tracemill.sources.layouts import Format, UnknownLayout, layout_of
 from tracemill.sources.schemas import LINES_SCHEMA
-from tracemill.storage import has_match, is_file
+from tracemill.storage import is_file, uri_path
 
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether the path names a Parquet file or a folder of them, rather than shards."""
-    return path.rstrip("/").endswith(".parquet") or has_match(spark, f"{path}/*.parquet")
+
+def is_archive(spark: SparkSession, path: str) -> bool:
+    """Whether a delivery is a Parquet archive of lines, rather than shards."""
+    found = layout_of(spark, path).format
+    if found is Format.TABLE:
+        raise UnknownLayout(f"{path} holds {found.value}, not delivered lines")
+    return found is Format.PARQUET
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -27,16 +34,17 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``seq`` is a struct that is good for ordering only; ``read_lines`` gives true line numbers.
     """
-    if is_parquet(spark, path):
-        lines, position = read_lines(spark, path), ["line_no"]
+    if is_archive(spark, path):
+        lines, position = _read_archive(spark, path), ["line_no"]
     else:
         lines, position = scan_splits(spark, path), ["split_start", "row_id"]
     return lines.select("file_name", F.struct("file_name", *position).alias("seq"), "raw_line")
 
 
 def list_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Each shard's ``file_path`` and ``file_size``, without opening it."""
-    return spark.read.format("binaryFile").load(path).select("_metadata.file_path", "_metadata.file_size")
+    """Each shard's ``file_name``, ``file_path`` and ``file_size``, without opening it."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(_shard_name(spark, path), F.col("path").alias("file_path"), F.col("length").alias("file_size"))
 
 
 def scan_splits(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
@@ -44,11 +52,9 @@ def scan_splits(spark: SparkSession, path: str, only: Sequence[str] | None = Non
 
     ``only`` limits the scan to some of the paths that ``list_shards`` gives.
     """
-    text = spark.read.text(path)
-    if only is not None:
-        text = text.where(F.col("_metadata.file_path").isin(list(only)))
+    text = spark.read.text(path if only is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", shard) for shard in only])
     return text.select(
-        _shard_name().alias("file_name"),
+        _shard_name(spark, path),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("raw_line"),
@@ -57,11 +63,16 @@ def scan_splits(spark: SparkSession, path: str, only: Sequence[str] | None = Non
 
 def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """``file_name``, ``line_no`` and ``raw_line`` for every line, empty ones included."""
-    if is_parquet(spark, path):
-        return spark.read.schema(LINES_SCHEMA).parquet(path)
+    if is_archive(spark, path):
+        return _read_archive(spark, path)
     return with_line_numbers(scan_splits(spark, path, only)).select("file_name", "line_no", "raw_line")
 
 
+def _read_archive(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.schema(LINES_SCHEMA).parquet(path, **layout_of(spark, path).reader_options)
+    return lines.select("file_name", "line_no", "raw_line")
+
+
 def with_line_numbers(splits: DataFrame) -> DataFrame:
     """Turn the places that ``scan_splits`` gives, for all lines, into a ``line_no`` from 1.
 
@@ -96,28 +107,33 @@ def with_arrival_order(lines: DataFrame, after: int = 0) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """``file_name`` and ``raw_line`` for every line of the shards that appear under a path."""
-    if is_parquet(spark, path):
+    if is_archive(spark, path):
         return stream_parquet(spark, path, LINES_SCHEMA, files_per_batch).drop("line_no")
     text = spark.readStream.options(**_batch_limit(files_per_batch)).text(path)
-    return text.select(_shard_name().alias("file_name"), F.col("value").alias("raw_line"))
+    return text.select(_shard_name(spark, path), F.col("value").alias("raw_line"))
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear under a path."""
+    options = layout_of(spark, path).reader_options | _batch_limit(files_per_batch)
     if is_file(spark, path):
         # A file stream watches a folder or a glob, so a single file is named by a glob.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**_batch_limit(files_per_batch)).parquet(path)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
 
-def _shard_name() -> Column:
-    """The file's own name. Spark reports it as part of a URI, where a space is ``%20`` and ``+`` is itself."""
+def _shard_name(spark: SparkSession, path: str) -> Column:
+    """A file's name within the delivery. Spark reports it in a URI, where a space is ``%20`` and ``+`` is itself."""
     name = F.col("_metadata.file_name")
-    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+    if glob := _GLOB_CHARACTER.search(path):
+        root = uri_path(spark, path[: path.rfind("/", 0, glob.start()) + 1] or ".").rstrip("/") + "/"
+        name = F.substr("_metadata.file_path", F.instr("_metadata.file_path", root) + len(root))
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")

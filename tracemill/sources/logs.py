@@ -6,17 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.sources.lines import (
-    is_parquet,
-    scan_lines,
-    scan_splits,
-    stream_parquet,
-    with_arrival_order,
-    with_line_numbers,
-)
+from tracemill.sources.layouts import Format, UnknownLayout, layout_of
+from tracemill.sources.lines import scan_lines, scan_splits, stream_parquet, with_arrival_order, with_line_numbers
 from tracemill.sources.parsing import parse_lines
 from tracemill.sources.schemas import JOB_EVENTS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE, Log
-from tracemill.sources.tables import AppendTable
+from tracemill.sources.tables import open_table
 from tracemill.storage import has_match
 
 
@@ -27,33 +21,40 @@ class SchemaMismatch(ValueError):
 def read_log(
     spark: SparkSession, path: str, log: Log, min_partitions: int | None = None, cache: bool = False
 ) -> DataFrame:
-    """Read a log from Parquet, from a table that a load wrote, or from CSV shards.
+    """Read a log from Parquet in any layout, from a table that a job wrote, or from CSV shards.
 
-    ``min_partitions`` spreads an input that comes in fewer pieces, such as one gzipped shard.
-    ``cache`` keeps the parsed rows for a session that runs several analyses on them.
+    ``min_partitions`` spreads an input that comes in fewer pieces, such as one gzipped shard, before it
+    is parsed. ``cache`` keeps the parsed rows for a session that runs several analyses on them.
     """
-    if is_parquet(spark, path):
-        rows = spark.read.schema(log.stored_schema).parquet(path)
-    elif _is_loaded_table(spark, path):
-        rows = AppendTable(spark, path, log.stored_schema).read()
+    layout = layout_of(spark, path)
+    if layout.format is Format.PARQUET:
+        rows = _spread(spark.read.schema(log.stored_schema).parquet(path, **layout.reader_options), min_partitions)
+    elif layout.format is Format.TABLE:
+        rows = _spread(open_table(spark, path, log.stored_schema).read(), min_partitions)
     elif "seq" in log.stored_fields:
         # Parsed before they are numbered and stored, so that each later pass reads only its own columns.
-        lines = parse_lines(scan_splits(spark, path), log).withColumn("is_record", F.col("raw_line") != "")
-        numbered = with_line_numbers(lines.drop("raw_line"))
-        rows = with_arrival_order(numbered).where("is_record").select(*log.stored_fields)
+        lines = parse_lines(_spread(scan_splits(spark, path), min_partitions), log)
+        numbered = with_line_numbers(lines.withColumn("is_record", F.col("raw_line") != "").drop("raw_line"))
+        rows = with_arrival_order(numbered).where("is_record")
     else:
-        rows = scan_delivery(spark, path, log).drop("seq")
-    if min_partitions and rows.rdd.getNumPartitions() < min_partitions:
-        rows = rows.repartition(min_partitions)
+        rows = scan_delivery(spark, path, log, min_partitions=min_partitions)
+    rows = rows.selectExpr(*log.stored_fields)
     return rows.cache() if cache else rows
 
 
-def scan_delivery(spark: SparkSession, path: str, log: Log, columns: Sequence[str] | None = None) -> DataFrame:
+def scan_delivery(
+    spark: SparkSession, path: str, log: Log, columns: Sequence[str] | None = None, min_partitions: int | None = None
+) -> DataFrame:
     """The records of a delivery in a single pass, with a ``seq`` that serves for ordering only.
 
     Parsing is most of the cost of reading text, so name the ``columns`` that are needed.
     """
-    return parse_records(scan_lines(spark, path).drop("file_name"), log, columns)
+    return parse_records(_spread(scan_lines(spark, path).drop("file_name"), min_partitions), log, columns)
+
+
+def _spread(rows: DataFrame, min_partitions: int | None) -> DataFrame:
+    is_narrow = min_partitions and rows.rdd.getNumPartitions() < min_partitions
+    return rows.repartition(min_partitions) if is_narrow else rows
 
 
 def parse_records(lines: DataFrame, log: Log, columns: Sequence[str] | None = None) -> DataFrame:
@@ -63,14 +64,17 @@ def parse_records(lines: DataFrame, log: Log, columns: Sequence[str] | None = No
 
 def check_log(spark: SparkSession, path: str, log: Log) -> None:
     """Raise ``SchemaMismatch`` for a stored log whose columns a reader would silently take as null."""
-    if is_parquet(spark, path):
-        found = dict(spark.read.parquet(path).dtypes)
-    elif _is_loaded_table(spark, path):
-        found = dict(AppendTable(spark, path).read().dtypes)
-    elif has_match(spark, path):
-        return
-    else:
+    if not has_match(spark, path):
         raise FileNotFoundError(f"{log.name} not found at {path}")
+    layout = layout_of(spark, path)
+    if layout.format is Format.PARQUET:
+        # A folder's name has no type of its own, and is read as the log's.
+        found = dict(spark.read.parquet(path, **layout.reader_options).dtypes)
+        found |= {name: log.stored_fields.get(name) for name in layout.partition_columns}
+    elif layout.format is Format.TABLE:
+        found = dict(open_table(spark, path).read().dtypes)
+    else:
+        return
     faults = [
         f"{name} should be {sql_type} but is {found.get(name, 'missing')}"
         for name, sql_type in log.stored_fields.items()
@@ -80,19 +84,18 @@ def check_log(spark: SparkSession, path: str, log: Log) -> None:
         raise SchemaMismatch(f"{log.name} at {path}: {'; '.join(faults)}")
 
 
-def _is_loaded_table(spark: SparkSession, path: str) -> bool:
-    return has_match(spark, f"{path}/version=*")
-
-
 @dataclass(frozen=True)
 class Trace:
     """A folder that holds a trace: for each log, ``NAME.parquet`` or a folder ``NAME``.
 
-    Lines that await loading lie beside them under names such as ``task_lines``.
+    Lines that await loading lie beside them under names such as ``task_lines``. The logs are read
+    with the options of ``read_log``.
     """
 
     spark: SparkSession
     folder: str
+    min_partitions: int | None = None
+    cache: bool = False
 
     def path(self, log: Log) -> str:
         return self._find(log.name)
@@ -101,14 +104,17 @@ class Trace:
         return self._find(log.lines_name)
 
     def read(self, log: Log) -> DataFrame:
-        return read_log(self.spark, self.path(log), log)
+        return read_log(self.spark, self.path(log), log, self.min_partitions, self.cache)
 
     def stream(self, log: Log, files_per_batch: int | None = None) -> DataFrame:
-        """The log as a stream of the Parquet files that appear in its folder."""
+        """The log as a stream of the Parquet files that appear in its folder, or of what loads add to its table."""
         path = self.path(log)
-        if not is_parquet(self.spark, path):
-            raise FileNotFoundError(f"{log.name} can be streamed only from Parquet files, and {path} has none")
-        return stream_parquet(self.spark, path, log.stored_schema, files_per_batch)
+        found = layout_of(self.spark, path).format
+        if found is Format.SHARDS:
+            raise UnknownLayout(f"{path} holds {found.value}, which get their order by being loaded into a table")
+        if found is Format.TABLE:
+            return open_table(self.spark, path, log.stored_schema).stream(files_per_batch)
+        return stream_parquet(self.spark, path, log.stored_schema, files_per_batch).selectExpr(*log.stored_fields)
 
     def machine_events(self) -> DataFrame:
         return self.read(MACHINE_EVENTS)

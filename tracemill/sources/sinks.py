@@ -6,10 +6,15 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tracemill.storage import first_data_file, has_match, matching
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 # The formats on offer, with the options under which a flat table reads back as it was written.
 TABLE_FORMATS = {
     "parquet": {},
@@ -26,13 +31,44 @@ TABLE_FORMATS = {
 }
 
 
-def write_result(rows: DataFrame, path: str, table_format: str = "parquet") -> DataFrame:
-    """Write a new table and return it as read back, so that later steps do not compute it again."""
+def write_result(rows: DataFrame, path: str, table_format: str = "parquet", resume: bool = False) -> DataFrame:
+    """Write a new table and return it as read back, so that later steps do not compute it again.
+
+    With ``resume``, the path may be left from a run that was stopped; see ``finish_writing``.
+    """
+    options = _options_of(table_format)
+    if resume:
+        finish_writing(rows, path, table_format, **options)
+    else:
+        rows.write.save(path, format=table_format, **MARK_SUCCESS, **options)
+    return read_result(rows.sparkSession, path, rows.schema, table_format)
+
+
+def read_result(spark: SparkSession, path: str, schema: StructType, table_format: str = "parquet") -> DataFrame:
+    """A table that ``write_result`` wrote."""
+    return spark.read.load(path, format=table_format, schema=schema, **_options_of(table_format))
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this path has come to its end."""
+    return has_match(spark, f"{path}/_SUCCESS")
+
+
+def finish_writing(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
+    """Write the rows unless an earlier run has. A path with files but no finished write is refused."""
+    spark = rows.sparkSession
+    if is_finished(spark, path):
+        return
+    # Under an attempt number of its own, this write cannot take over the tasks that a stopped one completed.
+    attempts = [int(folder.rpartition("/")[2]) for folder in matching(spark, f"{path}/_temporary/[0-9]*")]
+    options |= {"mapreduce.job.application.attempt.id": str(max(attempts, default=-1) + 1), **MARK_SUCCESS}
+    rows.write.save(path, format=file_format, mode="error" if first_data_file(spark, path) else "append", **options)
+
+
+def _options_of(table_format: str) -> dict[str, str]:
     if table_format not in TABLE_FORMATS:
         raise ValueError(f"unknown table format {table_format!r}; choose from {', '.join(TABLE_FORMATS)}")
-    options = TABLE_FORMATS[table_format]
-    rows.write.save(path, format=table_format, **options)
-    return rows.sparkSession.read.load(path, format=table_format, schema=rows.schema, **options)
+    return TABLE_FORMATS[table_format]
 
 
 def for_each_concurrently(

@@ -2,31 +2,37 @@
 
 Every write goes to a new folder, ``version=N/write=KIND-ATTEMPT``, and counts once Spark has put its
 ``_SUCCESS`` marker there. Readers pass over unfinished folders, and a finished version is never
-written twice. No file is ever replaced or removed. A table has one writer at a time.
+written twice. No file is ever replaced or removed. A table has one writer at a time, whose versions
+rise by one. An empty folder, ``_kind=...``, tells readers how the versions combine.
 """
 
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracemill.operators.keyed import last_per_key, literal_rows, max_per_key, stack
-from tracemill.storage import make_folder, matching
+from tracemill.sources.layouts import UnknownLayout
+from tracemill.sources.lines import stream_parquet
+from tracemill.sources.sinks import MARK_SUCCESS
+from tracemill.storage import has_match, make_folder, matching
 
 _FINISHED_WRITE = re.compile(r"(?P<folder>.*/version=(?P<version>\d+)/write=(?P<kind>\w+)-\d+)/_SUCCESS")
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# A write holds either changes to the earlier versions or the table as a whole.
+# A write holds one version's changes, the table as a whole, or all the changes since some version.
 _CHANGES = "changes"
 _WHOLE = "whole"
+_SINCE = "since"
 
 
 class _Write(NamedTuple):
+    """A folder that stands for the versions from ``first`` to ``version``."""
+
     version: int
-    is_whole: bool
+    first: int
     folder: str
 
 
@@ -34,12 +40,17 @@ class AppendTable:
     """A table that holds the rows of all its versions.
 
     Without ``schema``, the table takes that of the rows written to it, or else that of its files.
+    Files are ordered by the ``keys``, so that a reader who asks for a few of them skips most pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    kind = "append"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, keys: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if schema else None
+        self.keys = list(keys)
+        self._known: frozenset[_Write] = frozenset()
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version, or any version below ``before``, has been written to the end."""
@@ -59,52 +70,126 @@ class AppendTable:
         writes = self._writes()
         if version is None:
             version = writes[-1].version + 1 if writes else 0
-        done = [write.folder for write in writes if write.version == version]
+        done = [write.folder for write in writes if write.first == write.version == version]
         return self._scan(done[:1] or [self._write(rows, version, _CHANGES)]).drop("version")
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Store the rows as a next version that takes the place of all earlier ones."""
+        self._write(rows, self._writes()[-1].version + 1, _WHOLE)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows now, or as they were before a version was written."""
-        writes = self._writes(before)
-        if writes:
-            start = max((index for index, write in enumerate(writes) if write.is_whole), default=0)
-            return self._combine([write.folder for write in writes[start:]]).drop("version")
+        return self._read([write.folder for write in self._current(before)])
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The rows as they are appended. What a stopped write has left behind by now is passed over."""
+        writes, changes = self._writes(), f"{self.path}/version=*/write={_CHANGES}-*"
+        finished = {write.folder: write.version for write in writes if write.first == write.version}
+        if self.kind != AppendTable.kind or {write.version for write in writes} - set(finished.values()):
+            raise UnknownLayout(f"{self.path} changes in other ways than by appending, so no stream can follow it")
+        rows = stream_parquet(self.spark, changes, self.schema, files_per_batch)
+        for folder in set(matching(self.spark, changes)) - set(finished):
+            ending = re.search(r"/version=(\d+)/[^/]+$", folder)
+            if int(ending[1]) in finished.values():
+                rows = rows.where(~F.col("_metadata.file_path").contains(f"{ending[0]}/"))
+            elif has_match(self.spark, f"{folder}/part-*"):
+                raise UnknownLayout(f"{folder} is not finished; complete that write before streaming the table")
+        return rows
+
+    def compact(self, since: int = 0) -> None:
+        """Write the versions from ``since`` on out in one piece, so that readers need not open each."""
+        writes = [write for write in self._current() if write.first >= since]
+        if len(writes) > 1:
+            rows = self._merge([write.folder for write in writes]).drop("version") if since else self.read()
+            rows = rows.repartitionByRange(*dict.fromkeys([*self.keys, *rows.columns])) if self.keys else rows
+            self._write(rows, writes[-1].version, f"{_SINCE}{writes[0].first}" if since else _WHOLE)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if folders:
+            return self._combine(folders).drop("version")
         if self.schema is None:
             raise FileNotFoundError(f"no finished version under {self.path}")
         return literal_rows(self.spark, [], self.schema)
 
-    def compact(self) -> None:
-        """Write the table out in one piece, so that readers need not open the earlier versions."""
-        writes = self._writes()
-        if len(writes) > 1 and not writes[-1].is_whole:
-            self._write(self.read(), writes[-1].version, _WHOLE)
-
     def _combine(self, folders: list[str]) -> DataFrame:
+        """The table that these writes make."""
         return self._scan(folders)
 
+    def _merge(self, folders: list[str]) -> DataFrame:
+        """One write that does to the earlier versions what these do."""
+        return self._combine(folders)
+
+    def _current(self, before: int | None = None) -> list[_Write]:
+        """The fewest writes that cover all versions, the oldest first."""
+        chosen = []
+        for write in sorted(self._writes(before), key=lambda write: (-write.version, write.first)):
+            if not chosen or write.version < chosen[-1].first:
+                chosen.append(write)
+        return chosen[::-1]
+
     def _writes(self, before: int | None = None) -> list[_Write]:
-        markers = matching(self.spark, f"{self.path}/version=*/write=*/_SUCCESS")
-        found = filter(None, map(_FINISHED_WRITE.fullmatch, markers))
-        writes = [_Write(int(match["version"]), match["kind"] == _WHOLE, match["folder"]) for match in found]
-        return sorted(write for write in writes if before is None or write.version < before)
+        """All versions are listed once. After that only the newest and its successors are looked at."""
+        if self._known:
+            version = max(self._known).version
+            while self._look_at(version):
+                version += 1
+        else:
+            self._look_at("*")
+        return sorted(write for write in self._known if before is None or write.version < before)
+
+    def _look_at(self, version: int | str) -> bool:
+        markers = matching(self.spark, f"{self.path}/version={version}/write=*/_SUCCESS")
+        for match in filter(None, map(_FINISHED_WRITE.fullmatch, markers)):
+            first = {_CHANGES: match["version"], _WHOLE: 0}.get(match["kind"], match["kind"].removeprefix(_SINCE))
+            self._known |= {_Write(int(match["version"]), int(first), match["folder"])}
+        return bool(markers)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
+        make_folder(self.spark, f"{self.path}/_kind={'+'.join([self.kind, *self.keys])}")
         stem = f"{self.path}/version={version}/write={kind}"
         attempts = [int(folder.rpartition("-")[2]) for folder in matching(self.spark, f"{stem}-*")]
         folder = f"{stem}-{max(attempts, default=0) + 1}"
-        self._save(rows.write.options(**_MARK_SUCCESS), folder)
+        self._save(rows, folder)
+        self._look_at(version)
         return folder
 
-    def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.parquet(folder)
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        (rows.sortWithinPartitions(*self.keys) if self.keys else rows).write.options(**MARK_SUCCESS).parquet(folder)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         rows = self.spark.read.load(folders, format="parquet", schema=self.schema, basePath=self.path)
         return rows.drop("write")
 
 
+class BucketedTable(AppendTable):
+    """An appended table whose rows lie in folders by a hash of their keys."""
+
+    kind = "bucketed"
+    bucket_count = 32
+
+    def bucket(self) -> Column:
+        """The number of the folder for a row's keys."""
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.bucket_count))
+
+    def read_buckets(self, buckets: Sequence[int], before: int | None = None) -> DataFrame:
+        """``read``, without listing or opening any other bucket."""
+        wanted = f"bucket={{{','.join(map(str, buckets))}}}"
+        writes = self._current(before)
+        return self._read([folder for write in writes for folder in matching(self.spark, f"{write.folder}/{wanted}")])
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        ordered = rows.withColumn("bucket", self.bucket()).sortWithinPartitions("bucket", *self.keys)
+        ordered.write.options(**MARK_SUCCESS).parquet(folder, partitionBy="bucket")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return super()._scan(folders).drop("bucket")
+
+
 class SnapshotTable(AppendTable):
     """A table of which every version replaces the one before."""
 
+    kind = "snapshot"
+
     def _combine(self, folders: list[str]) -> DataFrame:
         return self._scan(folders[-1:])
 
@@ -115,9 +200,10 @@ class KeyedTable(AppendTable):
     A row in which everything but the key is null withdraws that key.
     """
 
+    kind = "keyed"
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        super().__init__(spark, path, schema, keys)
 
     def changes_between(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The version that turns the table's ``old`` rows into ``new`` ones. Equal rows are left out."""
@@ -126,12 +212,15 @@ class KeyedTable(AppendTable):
         return max_per_key(sides, self.keys).where("NOT old <=> new").select(*self.keys, "new.*")
 
     def _combine(self, folders: list[str]) -> DataFrame:
+        rows = self._merge(folders)
+        return rows.dropna(how="all", subset=[name for name in rows.columns if name not in self.keys])
+
+    def _merge(self, folders: list[str]) -> DataFrame:
         rows = self._scan(folders)
         columns = rows.drop("version").columns
-        values = [name for name in columns if name not in self.keys]
         if len(folders) > 1:
-            rows = last_per_key(rows, self.keys, ["version"], values)
-        return rows.select(*columns).dropna(how="all", subset=values)
+            rows = last_per_key(rows, self.keys, ["version"], [name for name in columns if name not in self.keys])
+        return rows.select(*columns)
 
 
 class PartitionedTable(AppendTable):
@@ -140,15 +229,17 @@ class PartitionedTable(AppendTable):
     A version replaces just the folders that it has rows for, and those in ``rewriting`` even if it has none.
     """
 
-    def __init__(self, spark: SparkSession, path: str, column: str, schema: str, rewriting: Sequence[int] = ()):
-        super().__init__(spark, path, schema)
+    kind = "partitioned"
+
+    def __init__(self, spark: SparkSession, path: str, column: str, schema: str | None, rewriting: Sequence[int] = ()):
+        super().__init__(spark, path, schema, [column])
         self.column = column
         self.rewriting = rewriting
 
-    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+    def _save(self, rows: DataFrame, folder: str) -> None:
         for value in self.rewriting:
             make_folder(self.spark, f"{folder}/{self.column}={value}")
-        writer.parquet(folder, mode="append", partitionBy=self.column)
+        rows.write.options(**MARK_SUCCESS).parquet(folder, mode="append", partitionBy=self.column)
 
     def _combine(self, folders: list[str]) -> DataFrame:
         newest = {
@@ -156,4 +247,18 @@ class PartitionedTable(AppendTable):
             for folder in folders
             for partition in matching(self.spark, f"{folder}/{self.column}=*")
         }
-        return self._scan(list(newest.values()) or folders).select(*self.schema.names)
+        rows = self._scan(list(newest.values()) or folders)
+        return rows.select(*self.schema.names) if self.schema else rows
+
+
+def open_table(spark: SparkSession, path: str, schema: str | None = None) -> AppendTable:
+    """The table at a path, as the kind that wrote it."""
+    markers = [marker.rpartition("=")[2].split("+") for marker in matching(spark, f"{path}/_kind=*")]
+    match markers:
+        case [[PartitionedTable.kind, column]]:
+            return PartitionedTable(spark, path, column, schema)
+        case [[kind, *keys]]:
+            for table in (AppendTable, BucketedTable, SnapshotTable, KeyedTable):
+                if table.kind == kind:
+                    return table(spark, path, schema=schema, keys=keys)
+    raise UnknownLayout(f"{path} has versions but does not say how they combine")

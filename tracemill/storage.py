@@ -1,5 +1,6 @@
 """Looking at folders through Hadoop's file systems, so that any path Spark can read works here too."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,37 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
+def first_data_file(spark: SparkSession, pattern: str) -> tuple[str, tuple[str, ...]] | None:
+    """A file that Spark would read under a path or glob, with the names of the folders on the way down to it."""
+    file_system, located = _locate(spark, pattern)
+
+    def search(statuses, folders: tuple[str, ...] | None):
+        for status in statuses:
+            path = status.getPath()
+            if path.getName().startswith(("_", ".")) and path.getName() != located.getName():
+                continue
+            if status.isFile():
+                return path.toString(), folders or ()
+            if found := search(file_system.listStatus(path), () if folders is None else (*folders, path.getName())):
+                return found
+        return None
+
+    return search(file_system.globStatus(located) or [], None)
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def uri_path(spark: SparkSession, path: str) -> str:
+    """An absolute path as it appears inside the URIs that Spark reports."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().getRawPath()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     file_system, located = _locate(spark, path)
