@@ -51,6 +51,6 @@ def empty_trace(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Treat every input as large and a handful of rows as a hot key, as a cluster would at scale."""
+    """Broadcast no table and treat a handful of rows as a hot key, as a cluster would at scale."""
     with session_settings(spark, TINY_SLICES):
         yield

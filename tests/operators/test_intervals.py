@@ -1,19 +1,25 @@
 """Interval operators against nested loops, on rows full of ties, touches and extreme lengths."""
 
+import math
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
+from tests.support.settings import TINY_SLICES, session_settings
 from tests.support.tables import frame
 from tracemill.operators.intervals import (
+    Limbs,
     latest_before,
     levels_at_marks,
     look_back,
     merge_intervals,
     overlapping_pairs,
+    rise_and_fall,
     split_at_boundaries,
+    step_function,
 )
 from tracemill.operators.timeline import Timeline
 
@@ -76,3 +82,34 @@ def test_looking_back_includes_both_ends_of_the_window(spark):
         expected.append((key, time, len(inside), max((value for value in inside if value is not None), default=None)))
     inputs = frame(spark, "key int, time bigint", points), frame(spark, "key int, time bigint, value double", readings)
     assert_rows(look_back(*inputs, ["key"], 10), expected)
+
+
+def rows_per_task(rows) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_very_long_interval_is_split_by_many_tasks(spark):
+    pieces = split_at_boundaries(frame(spark, INTERVALS, [(0, 1, -5, 2**63 - 1)]), 2**43, "period")
+    assert pieces.selectExpr("sum(CAST(overlap AS decimal(20)))").first()[0] == 2**63 + 4
+    sizes = rows_per_task(pieces)
+    assert max(sizes) < sum(sizes) / 4 and sum(sizes) == 2**20 + 1
+
+
+def test_the_pairs_of_a_crowded_key_are_made_by_many_tasks(spark):
+    rows = frame(spark, INTERVALS, [(0, id, id, 10_000) for id in range(3000)])
+    sizes = rows_per_task(overlapping_pairs(rows, ["key"]))
+    assert max(sizes) < sum(sizes) / 4 and sum(sizes) == 3000 * 2999 // 2
+
+
+@pytest.mark.parametrize("settings", [{}, TINY_SLICES], ids=["whole", "split"])
+def test_levels_of_any_magnitude_leave_no_residue(spark, settings):
+    amounts = [0.1, 1.7e308, 0.0, 5e-324, -1e18, 3e-7, 1e9, None, 2.0**14, 0.3]
+    spans = [(0, 2 * place, 2 * place + 3, amount) for place, amount in enumerate(amounts)]
+    rows = frame(spark, "key int, time bigint, end_time bigint, amount double", spans)
+    with session_settings(spark, settings):
+        limbs = Limbs(rows, "amount")
+        changes = rows.select("key", rise_and_fall("time", "end_time", **limbs.split()))
+        steps = step_function(changes, Timeline(rows, ["key"], ["time"]), list(limbs.split()))
+        levels = dict(steps.select("time", limbs.total()).collect())
+    expected = {time: math.fsum(a or 0 for _, start, end, a in spans if start <= time < end) for time in levels}
+    assert len(levels) == 20 and levels == pytest.approx(expected, rel=1e-15, abs=0)

@@ -8,7 +8,9 @@ from tests.support.plans import physical_plan
 from tests.support.settings import HOT_ABOVE_100, session_settings
 from tests.support.tables import frame
 from tracemill.operators.keyed import null_safe_join
-from tracemill.operators.skew import lookup, sample_if_skewed
+from tracemill.operators.skew import lookup, repeated_lookup, sample_if_skewed
+from tracemill.operators.timeline import Timeline
+from tracemill.scratch import materialize
 from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS
 
 NO_AUTOMATIC_HELP = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -33,6 +35,18 @@ def test_a_hot_null_key_can_match(tiny_slices, facts, table):
     assert_rows(lookup(facts, table, ["key"], null_safe=True), null_safe_join(facts, table, ["key"]))
 
 
+def test_a_repeated_lookup_shuffles_only_its_tables(spark, tiny_slices, facts, table):
+    with session_settings(spark, NO_AUTOMATIC_HELP), repeated_lookup(facts, ["key"], materialize(table)) as join:
+        assert_rows(join(table), facts.join(table, "key"))
+        assert physical_plan(join(table)).count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_a_hot_key_is_cut_at_default_settings_however_well_it_compresses(spark, tmp_path):
+    spark.range(2_000_000).selectExpr("1 AS key", "id div 10000 AS time").write.parquet(str(tmp_path / "log"))
+    assert sum(file.stat().st_size for file in (tmp_path / "log").iterdir()) < 2**20
+    assert Timeline(spark.read.parquet(str(tmp_path / "log")), ["key"], ["time"]).is_cut
+
+
 def test_even_keys_are_left_alone(spark):
     with session_settings(spark, HOT_ABOVE_100):
         assert sample_if_skewed(spark.range(50_000).selectExpr("id % 5000 AS key"), ["key"]) is None

@@ -141,6 +141,9 @@ def _spoil(chance, log: Log, rows: list[dict]) -> list[dict]:
             row["event_time"] = AFTER_RECORDING
             if (row.get("start_time") or 0) >= DAY - SLOT:
                 row["end_time"] = AFTER_RECORDING
+                # On a machine, each of the billions of hours until then would be a row of the hourly results.
+                if row.get("machine_id") is not None:
+                    row["start_time"] = AFTER_RECORDING - SLOT
     resent = [dict(row) for row in chance.sample(rows, len(rows) // 10)]
     for row in resent[::3]:
         row[log.columns[-2]] = None

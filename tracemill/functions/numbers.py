@@ -27,6 +27,11 @@ def next_mark_no(time: Column | str, length: int) -> Column:
     return quotient(time, length) + (time % length > 0).cast("long")
 
 
+def shifted(time: Column | str, by: int) -> Column:
+    """A non-null time moved by so much, but no further than a bigint reaches."""
+    return F.coalesce(F.try_add(as_column(time), F.lit(by)), F.lit(2**63 - 1 if by > 0 else -(2**63)))
+
+
 def seconds(microseconds: Column | str) -> Column:
     """A duration in seconds, as a double."""
     return as_column(microseconds).cast("double") / SECOND

@@ -4,6 +4,7 @@ A join on a key and a time range compares every pair of the key's rows. These op
 intervals' ends in order instead, so their cost follows the size of their input and output.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,16 @@ from tracemill.functions.numbers import next_mark_no, period_no, quotient
 from tracemill.operators.keyed import max_per_key, stack, sum_per_key
 from tracemill.operators.timeline import LastKnown, Next, RunningMax, RunningSum, Step, Timeline, annotate
 from tracemill.scratch import settle
+from tracemill.session import shuffle_partitions
 
 # Partners are fetched in blocks of this many, which trades shuffled rows against comparisons.
 _PARTNER_BLOCK = 16
+# A row that expands to more periods, or to more blocks of partners, is spread over the tasks first.
+_PERIODS_IN_PLACE = 4096
+_BLOCKS_IN_PLACE = 8
+# The lowest bit of a double is worth 2 to this power. A limb leaves a bigint room for 2^31 amounts at once.
+_LOWEST_BIT = -1074
+_LIMB_BITS = 32
 
 
 def split_at_boundaries(rows: DataFrame, length: int, period: str) -> DataFrame:
@@ -24,14 +32,21 @@ def split_at_boundaries(rows: DataFrame, length: int, period: str) -> DataFrame:
 
     Intervals run from ``start_time`` up to ``end_time``; empty and backward ones overlap nothing.
     """
-    start, end = F.col("start_time"), F.col("end_time")
-    periods = F.sequence(period_no(start, length), period_no(end - 1, length))
-    boundary = F.col(period) * length
-    return (
-        rows.where(end > start)
-        .withColumn(period, F.explode(periods))
-        .withColumn("overlap", F.least(end - boundary, F.lit(length)) - F.greatest(start - boundary, F.lit(0)))
+    start, end, first, last = map(F.col, ["start_time", "end_time", "_first", "_last"])
+    reach = {"_first": period_no(start, length), "_last": period_no(end - 1, length)}
+    rows = rows.where(end > start).withColumns(reach)
+    is_short = last - first < _PERIODS_IN_PLACE
+    stretches = (
+        rows.where(~is_short)
+        .withColumn("_first", F.explode(F.sequence(first, last, F.lit(_PERIODS_IN_PLACE))))
+        .withColumn("_last", F.least(last, first + (_PERIODS_IN_PLACE - 1)))
+        .repartition(shuffle_partitions(rows.sparkSession), first, start, end)
     )
+    boundary = F.col(period) * length
+    enters, leaves = F.try_subtract(start, boundary), F.try_subtract(end, boundary)
+    overlap = F.least(leaves, F.lit(length)) - F.greatest(enters, F.lit(0))
+    pieces = rows.where(is_short).union(stretches).withColumn(period, F.explode(F.sequence(first, last)))
+    return pieces.withColumn("overlap", overlap).drop("_first", "_last")
 
 
 def merge_intervals(rows: DataFrame, timeline: Timeline, **aggregates: Column) -> DataFrame:
@@ -58,11 +73,35 @@ def rise_and_fall(start: Column | str, end: Column | str, **amounts: Column) ->
     return one_row_each([{"time": start, **amounts}, {"time": end, **{k: -v for k, v in amounts.items()}}])
 
 
+class Limbs:
+    """A finite double as whole numbers, one for each 32 binary places, which can be added and taken back exactly.
+
+    In a running sum of doubles, one huge amount would swallow the others and spoil the sum long after it
+    has gone. There are limbs only for the magnitudes that the ``column`` of ``source`` really has.
+    """
+
+    def __init__(self, source: DataFrame, column: str):
+        self._column = column
+        size = F.abs(F.nullif(column, F.lit(0.0)))
+        [tops] = source.agg(F.collect_set(F.floor((F.log2(size) - _LOWEST_BIT + 0.5) / _LIMB_BITS))).first()
+        limbs = sorted({limb for top in tops for limb in range(max(0, top - 2), top + 1)})
+        self._units = {f"_limb_{limb}": math.ldexp(1, _LOWEST_BIT + limb * _LIMB_BITS) for limb in limbs}
+
+    def split(self) -> dict[str, Column]:
+        """The limbs of the column, by name."""
+        value = F.col(self._column)
+        return {name: (value % (unit * 2**_LIMB_BITS) / unit).cast("long") for name, unit in self._units.items()}
+
+    def total(self) -> Column:
+        """The double that the summed limbs stand for."""
+        return sum((F.coalesce(name, F.lit(0)) * unit for name, unit in self._units.items()), F.lit(0.0))
+
+
 def step_function(changes: DataFrame, timeline: Timeline, levels: Sequence[str], **steps: Step) -> DataFrame:
     """One row per key and ``time`` of change, holding what is in force from then ``until`` the next.
 
     Changes at the same place in the timeline's order are summed, column by column. The columns named in
-    ``levels`` then add up over time as well.
+    ``levels`` then add up over time as well. They must be whole numbers, so give a double as its ``Limbs``.
     """
     netted = sum_per_key(changes, [*timeline.keys, *timeline.order])
     return timeline.annotate(netted, until=Next("time"), **{name: RunningSum(name) for name in levels}, **steps)
@@ -127,13 +166,18 @@ def overlapping_pairs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     number, last = F.col("_number"), F.col("_last")
     blocks = F.sequence(quotient(number + 1, _PARTNER_BLOCK), quotient(last, _PARTNER_BLOCK))
-    seekers = numbered.where(last > number).select(
+    # A row is small however many pairs it makes, so Spark must not merge partitions by their size.
+    tasks, block = shuffle_partitions(rows.sparkSession), [*keys, "_block"]
+    is_crowded = last - number > _BLOCKS_IN_PLACE * _PARTNER_BLOCK
+    crowded = numbered.where(is_crowded).repartition(tasks, *keys, number)
+    seekers = crowded.union(numbered.where((last > number) & ~is_crowded)).select(
         *keys, F.explode(blocks).alias("_block"), number.alias("_own"), last, F.struct(*fields).alias("earlier")
     )
     partners = numbered.select(
         *keys, quotient(number, _PARTNER_BLOCK).alias("_block"), number, F.struct(*fields).alias("later")
     )
-    pairs = seekers.join(partners, [*keys, "_block"]).where((number > F.col("_own")) & (number <= last))
+    pairs = seekers.repartition(tasks, *block).join(partners.repartition(tasks, *block).hint("merge"), block)
+    pairs = pairs.where((number > F.col("_own")) & (number <= last))
     return pairs.select(*keys, "earlier", "later")
 
 

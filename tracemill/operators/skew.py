@@ -5,9 +5,11 @@ work is divided, never what a result holds.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,22 +89,54 @@ def lookup(
         return join(facts, F.broadcast(table), keys)
     if like is None:
         like = facts = settle(facts)
-    sample = sample_if_skewed(like, keys)
-    if sample is None:
-        return join(facts, table, keys)
-
-    hot = count_per_key(sample.rows, keys, "_count").where(F.col("_count") > sample.hot_above)
-    ways = F.ceil(F.col("_count") / sample.rows_per_slice).alias("_ways")
-    hot_keys = F.broadcast(materialize(hot.select(*keys, ways)))
-    way_count = F.coalesce("_ways", F.lit(1))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return null_safe_join(rows, hot_keys, keys, "left").withColumn("_salt", salt).drop("_ways")
-
-    # The salt comes from the row's content, so a retried task sends every row where it went before.
-    one_salt = F.pmod(F.xxhash64(*facts.columns), way_count)
-    every_salt = F.explode(F.sequence(F.lit(0), way_count - 1))
-    return join(salted(facts, one_salt), salted(table, every_salt), [*keys, "_salt"]).drop("_salt")
+    salt = _Salt(like, keys)
+    return join(salt.spread(facts), salt.copy(table), salt.keys).drop("_salt")
+
+
+@contextmanager
+def repeated_lookup(
+    facts: DataFrame, keys: Sequence[str], typical: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins stored ``facts`` to table after table, each as large as the scratch table ``typical``.
+
+    The way to join is chosen once. If the tables are too large to broadcast, hot keys are sought once, and
+    the facts are shuffled and sorted once and kept so. A lost executor's share is made again from their files.
+    """
+    if fits_broadcast(typical):
+        yield lambda table: facts.join(F.broadcast(table), list(keys))
+        return
+    salt = _Salt(facts, keys)
+    placed = salt.spread(facts).repartition(shuffle_partitions(facts.sparkSession), *salt.keys)
+    placed = placed.sortWithinPartitions(*salt.keys).persist(StorageLevel.DISK_ONLY)
+    try:
+        placed.count()
+        yield lambda table: placed.join(salt.copy(table), salt.keys).drop("_salt")
+    finally:
+        placed.unpersist()
+
+
+class _Salt:
+    """Spreads the facts of each hot key over several values of ``_salt``, and copies its table rows to all of them."""
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+        self.keys, self._hot_keys = list(keys), None
+        if sample := sample_if_skewed(facts, keys):
+            hot = count_per_key(sample.rows, keys, "_count").where(F.col("_count") > sample.hot_above)
+            ways = F.ceil(F.col("_count") / sample.rows_per_slice).alias("_ways")
+            self.keys, self._hot_keys = [*keys, "_salt"], F.broadcast(materialize(hot.select(*keys, ways)))
+
+    def spread(self, facts: DataFrame) -> DataFrame:
+        """The salt comes from the row's content, so a retried task sends every row where it went before."""
+        return self._salted(facts, lambda ways: F.pmod(F.xxhash64(*facts.columns), ways))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        return self._salted(table, lambda ways: F.explode(F.sequence(F.lit(0), ways - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if self._hot_keys is None:
+            return rows
+        marked = null_safe_join(rows, self._hot_keys, self.keys[:-1], "left")
+        return marked.withColumn("_salt", salt(F.coalesce("_ways", F.lit(1)))).drop("_ways")
 
 
 def rows_sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

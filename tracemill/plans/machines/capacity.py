@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.columns import named, present
 from tracemill.functions.numbers import period_no, total, total_seconds
-from tracemill.operators.intervals import levels_at_marks, rise_and_fall, split_at_boundaries, step_function
+from tracemill.operators.intervals import Limbs, levels_at_marks, rise_and_fall, split_at_boundaries, step_function
 from tracemill.operators.keyed import last_per_key, stack
 from tracemill.operators.timeline import LastKnown, Next, Previous, RowNumber, Timeline
 from tracemill.plans.common import distinct_periods, duration, is_removal, latest_time, recorded
@@ -14,7 +14,7 @@ from tracemill.plans.tasks.runs import Runs
 from tracemill.scratch import scratch_path
 from tracemill.sources.logs import Trace
 from tracemill.sources.sinks import write_result
-from tracemill.vocabulary import AFTER_RECORDING, CPU, EVENT_ORDER, HOUR, MACHINE, RAM, SUM_TOLERANCE, TASK
+from tracemill.vocabulary import CPU, EVENT_ORDER, HOUR, MACHINE, RAM, SUM_TOLERANCE, TASK
 
 CAPACITIES = ["capacity_cpu", "capacity_mem"]
 CONFIGURATION = ["platform_id", *CAPACITIES]
@@ -89,13 +89,17 @@ def with_hourly_capacity(machine_hours: DataFrame, machine_events: DataFrame) ->
     )
 
 
-def machine_utilization_hourly(task_usage: DataFrame, machine_events: DataFrame) -> DataFrame:
+def machine_utilization_hourly(
+    task_usage: DataFrame, machine_events: DataFrame, horizon: int | None = None
+) -> DataFrame:
     """Each machine's mean CPU and memory use per hour, against the capacity it had then.
 
-    A period that ends "after the recording" has no known hours and is left out.
+    Every hour that a period overlaps gets a row, so one damaged end time can make billions of them.
+    To guard against that, give a ``horizon``: the time at which all periods are cut off.
     """
-    placed = task_usage.where(present(*MACHINE) & (F.col("end_time") < AFTER_RECORDING))
-    periods = distinct_periods(placed, *MACHINE, CPU.measure, RAM.measure)
+    periods = distinct_periods(task_usage.where(present(*MACHINE)), *MACHINE, CPU.measure, RAM.measure)
+    if horizon is not None:
+        periods = periods.withColumn("end_time", F.least("end_time", F.lit(horizon)))
     share_of_hour = F.col("overlap") / HOUR
     used = (
         split_at_boundaries(periods, HOUR, "hour_no")
@@ -116,7 +120,9 @@ def machine_utilization_hourly(task_usage: DataFrame, machine_events: DataFrame)
 def machine_overcommit(task_events: DataFrame, machine_events: DataFrame) -> DataFrame:
     """The most CPU that was promised at once on each machine, and for how long that was more than it had."""
     runs = Runs(task_events, "machine_id", CPU.request)
-    held = rise_and_fall("start_time", "end_time", runs=F.lit(1), promised=F.coalesce(CPU.request, F.lit(0.0)))
+    promised = Limbs(task_events, CPU.request)
+    levels = {"runs": F.lit(1), **promised.split()}
+    held = rise_and_fall("start_time", "end_time", **levels)
     sized = machine_events.where(present(*MACHINE, "event_time", "capacity_cpu"))
     capacities = last_per_key(sized, [*MACHINE, "event_time"], ["seq"], ["capacity_cpu"])
     changes = stack(
@@ -126,14 +132,14 @@ def machine_overcommit(task_events: DataFrame, machine_events: DataFrame) -> Dat
 
     timeline = runs.timeline(MACHINE, "time", beside=sized)
     length = F.col("until") - F.col("time")
-    overcommitted = F.col("promised") - F.col("capacity") > SUM_TOLERANCE
+    overcommitted = promised.total() - F.col("capacity") > SUM_TOLERANCE
     return (
-        step_function(timeline.colocate(changes), timeline, ["runs", "promised"], capacity=LastKnown("capacity_cpu"))
+        step_function(timeline.colocate(changes), timeline, list(levels), capacity=LastKnown("capacity_cpu"))
         .where(F.col("runs") > 0)
         .groupBy(*MACHINE)
         .agg(
             F.max("runs").alias("peak_runs"),
-            F.max("promised").alias("peak_cpu"),
+            F.max(promised.total()).alias("peak_cpu"),
             total_seconds(length).alias("busy_s"),
             total_seconds(length, overcommitted).alias("overcommitted_s"),
         )

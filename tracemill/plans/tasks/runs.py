@@ -5,12 +5,12 @@ a run, and so is one that is still the task's last word. One that is followed by
 was repeated or lost its ending, and is no run. A task's runs therefore never overlap.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.columns import named, present
 from tracemill.functions.numbers import seconds, total, total_seconds
-from tracemill.operators.intervals import rise_and_fall, step_function
+from tracemill.operators.intervals import Limbs, rise_and_fall, step_function
 from tracemill.operators.keyed import stack
 from tracemill.operators.ranks import percentile_rank, upper_middle_rank, with_order_statistics
 from tracemill.operators.timeline import LastKnown, Next, Previous, RowNumber, Timeline
@@ -129,34 +129,27 @@ def run_cpu_usage(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     timeline = runs.timeline(TASK, "time", beside=measurements.withColumnRenamed("start_time", "event_time"))
     timeline = timeline.ordered_by("time", "goes_on", "start_seq")
     ended = runs.ended.select(*TASK, "start_seq", "start_time", "end_time", "scheduling_class", "end_type")
-    changes = _changes_in_force(timeline.colocate(stack(measurements, ended)).distinct())
+    rate, is_run = Limbs(task_usage, CPU.measure), present("start_seq")
+    levels = {"runs": is_run.cast("int"), "measurements": (~is_run).cast("int"), **rate.split()}
+    changes = _changes_in_force(timeline.colocate(stack(measurements, ended)).distinct(), levels)
 
     length = F.col("until") - F.col("time")
     is_measured = (F.col("runs") > 0) & (F.col("measurements") > 0) & (F.col("until") > F.col("time"))
-    # Without a non-zero rate in force, what the running sum still holds is floating-point residue.
-    rate_in_force = F.when(F.col("nonzero_rates") > 0, F.col("rate")).otherwise(0.0)
     return (
-        step_function(changes, timeline, ["runs", "measurements", "nonzero_rates", "rate"], run=LastKnown("start_seq"))
+        step_function(changes, timeline, list(levels), run=LastKnown("start_seq"))
         .where(present("run"))
         .groupBy(F.col("run").alias("start_seq"), *TASK)
         .agg(
             F.max("scheduling_class").cast("int").alias("scheduling_class"),
             F.max("end_type").cast("int").alias("end_type"),
             F.max("duration").alias("duration"),
-            F.sum(F.when(is_measured, rate_in_force * seconds(length))).alias("cpu_s"),
+            F.sum(F.when(is_measured, rate.total() * seconds(length))).alias("cpu_s"),
         )
     )
 
 
-def _changes_in_force(periods: DataFrame) -> DataFrame:
+def _changes_in_force(periods: DataFrame, levels: dict[str, Column]) -> DataFrame:
     """The beginning and the end of each run and measurement. A run's beginning also carries its details."""
-    rate, is_run = F.col(CPU.measure), present("start_seq")
-    levels = {
-        "runs": is_run.cast("int"),
-        "measurements": (~is_run).cast("int"),
-        "nonzero_rates": (rate != 0).cast("int"),
-        "rate": rate,
-    }
     details = {"scheduling_class": F.col("scheduling_class"), "end_type": F.col("end_type"), "duration": duration()}
     run_begins = F.col("runs") > 0
     return periods.select("*", rise_and_fall("start_time", "end_time", **levels)).select(
