@@ -78,7 +78,8 @@ def test_odd_vectors(results, case):
 @pytest.mark.parametrize("filters", [10_000, 70_000])
 def test_decoding_lists_exactly_the_filters_above_the_level(filters):
     code, vectors = ProductCode(40, filters, seed=3), units(np.random.default_rng(0).standard_normal((100, 40)))
-    directions = reduce(lambda so_far, part: (so_far[:, None] + part).reshape(-1, 40), code.parts)
+    parts = [words.T @ np.eye(40)[block] for block, words in zip(code.blocks, code.codewords)]
+    directions = reduce(lambda so_far, part: (so_far[:, None] + part).reshape(-1, 40), parts)
     expected = list(zip(*np.nonzero(vectors @ directions.T >= code.level)))
     assert sorted(zip(*code.decode(vectors))) == expected
     assert 100 < len(expected) < 400

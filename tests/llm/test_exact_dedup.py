@@ -1,7 +1,6 @@
 """Grace hash deduplication against its SQL and by hand."""
 
 import duckdb
-import pytest
 
 from tests.llm.examples import ODD_ROWS, documents, prose
 from tests.support.compare import assert_rows
@@ -54,7 +53,6 @@ def test_a_flood_of_copies_spills_over_several_levels(spark, monkeypatch):
     assert max(levels) >= 2
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
-def test_the_query_matches_its_sql(spark, data_dir, scale):
-    table = spark.read.parquet(f"{data_dir}/{scale}/documents.parquet")
-    assert_rows(query_exact_duplicates(spark, f"{data_dir}/{scale}"), by_sql(table))
+def test_the_query_matches_its_sql(spark, data_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    assert_rows(query_exact_duplicates(spark, f"{data_dir}/sf0.01"), by_sql(table))

@@ -60,7 +60,8 @@ def test_the_gradient_is_that_of_the_loss(network):
 def counting_text(seed: int) -> str:
     """Made-up text in which each word all but decides the next, with a rare word now and then."""
     chance = random.Random(seed)
-    return " ".join(f"W{(seed + at) % 12}" if chance.random() < 0.95 else f"r{chance.randrange(900)}" for at in range(80))
+    words = (f"W{(seed + at) % 12}" if chance.random() < 0.95 else f"r{chance.randrange(900)}" for at in range(80))
+    return " ".join(words)
 
 
 TRAINING = [*[(row, counting_text(row)) for row in range(400)], *ODD_ROWS[:4], *ODD_ROWS[5:]]

@@ -84,7 +84,7 @@ def test_damage_stops_a_strict_read_only(spark, tmp_path):
     (tmp_path / "empty.warc.zst").touch()
     for streamed_from_bytes in (0, 2**20):
         records = read_archives(spark, str(tmp_path), strict=False, streamed_from_bytes=streamed_from_bytes)
-        assert_rows(records.select("record_type", "error"), [("resource", None), (None, "no Zstandard frame begins here")])
+        assert_rows(records.select("payload", "error"), [(b"hello", None), (None, "no Zstandard frame begins here")])
     with pytest.raises(Exception, match="DamagedArchive"):
         read_archives(spark, str(tmp_path)).collect()
 

@@ -8,8 +8,8 @@ Laarhoven, "New Directions in Nearest Neighbor Searching with Applications to La
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +34,23 @@ _VECTORS_AT_ONCE = 1024
 _SIGNATURES = "name long, digest binary, keys array<long>, features array<double>"
 
 
+def random_rotation(dimension: int) -> np.ndarray:
+    """A matrix that turns row vectors at random, so that no block of coordinates holds more of them than another."""
+    gaussian = np.random.default_rng(dimension).standard_normal((max(dimension, _MIN_DIMENSION), dimension))
+    return np.linalg.qr(gaussian)[0].T
+
+
 class ProductCode:
-    """At least ``filters`` directions: a random rotation, and then any one of each block's random codewords."""
-
-    def __init__(self, dimension: int, filters: int, seed: int):
-        chance = np.random.default_rng([seed, dimension])
-        blocks = max(2, math.ceil(math.log(filters, _MAX_BLOCK_WORDS)))
-        words, width = math.ceil(filters ** (1 / blocks)), math.ceil(max(dimension, _MIN_DIMENSION) / blocks)
-        rotation = np.linalg.qr(chance.standard_normal((blocks * width, dimension)))[0].reshape(blocks, width, -1)
-        codewords = chance.standard_normal((blocks, words, width))
-        codewords /= np.linalg.norm(codewords, axis=2, keepdims=True) * math.sqrt(blocks)
-        self.parts = codewords @ rotation
-        self.level = _cap_level(blocks * width, _PASSES_PER_CODE / words**blocks)
+    """At least ``filters`` directions: the coordinates fall into random blocks, each filled by one of its codewords."""
+
+    def __init__(self, dimension: int, filters: int, seed: int | Sequence[int]):
+        chance = np.random.default_rng(seed)
+        count = max(2, math.ceil(math.log(filters, _MAX_BLOCK_WORDS)))
+        words = math.ceil(filters ** (1 / count))
+        self.blocks = np.array_split(chance.permutation(dimension), count)
+        drawn = [chance.standard_normal((len(block), words)) for block in self.blocks]
+        self.codewords = [columns / (np.linalg.norm(columns, axis=0) * math.sqrt(count)) for columns in drawn]
+        self.level = _cap_level(dimension, _PASSES_PER_CODE / words**count)
         self.first_key = int(chance.integers(2**62))
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +59,7 @@ class ProductCode:
         Filters are built block by block, keeping only the beginnings that the best words of the remaining
         blocks could still lift to the level. Every beginning kept therefore ends in a filter passed.
         """
-        scores = vectors @ self.parts.transpose(0, 2, 1)
+        scores = np.array([vectors[:, block] @ words for block, words in zip(self.blocks, self.codewords)])
         best = scores.max(axis=2)
         slack = best.sum(axis=0) - self.level
         rows = np.flatnonzero(slack >= 0)
@@ -123,17 +128,20 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, recall: floa
 
 def _sign(filters: int, code_count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each vector at unit length, with a digest of that and the keys of all the filters that it passes."""
-    codes: dict[int, list[ProductCode]] = {}
+
+    @lru_cache(maxsize=4)
+    def filters_for(dimension: int) -> tuple[np.ndarray, list[ProductCode]]:
+        rotation = random_rotation(dimension)
+        return rotation, [ProductCode(rotation.shape[1], filters, [dimension, seed]) for seed in range(code_count)]
+
     for batch in batches:
         for start in range(0, len(batch), _VECTORS_AT_ONCE):
             ids, embeddings = batch.slice(start, _VECTORS_AT_ONCE).columns
             units = [_unit(vector) for vector in from_lists(embeddings)]
             keys = {}
             for dimension in {len(unit) for unit in units} - {0}:
-                if dimension not in codes:
-                    codes[dimension] = [ProductCode(dimension, filters, seed) for seed in range(code_count)]
                 rows = [row for row, unit in enumerate(units) if len(unit) == dimension]
-                keys.update(zip(rows, _filter_keys(np.array([units[row] for row in rows]), codes[dimension])))
+                keys.update(zip(rows, _filter_keys(np.array([units[row] for row in rows]), *filters_for(dimension))))
             digests = [xxhash.xxh3_128_digest(unit) if len(unit) else None for unit in units]
             yield pa.record_batch(
                 {
@@ -154,8 +162,9 @@ def _unit(vector: np.ndarray) -> np.ndarray:
     return scaled / math.sqrt(scaled @ scaled)
 
 
-def _filter_keys(vectors: np.ndarray, codes: list[ProductCode]) -> list[np.ndarray]:
-    passes = [code.decode(vectors) for code in codes]
+def _filter_keys(vectors: np.ndarray, rotation: np.ndarray, codes: list[ProductCode]) -> list[np.ndarray]:
+    turned = vectors @ rotation
+    passes = [code.decode(turned) for code in codes]
     rows = np.concatenate([rows for rows, _ in passes])
     keys = np.concatenate([filters + code.first_key for code, (_, filters) in zip(codes, passes)])
     return split_at(keys[np.argsort(rows)], offsets_of(np.bincount(rows, minlength=len(vectors))))
