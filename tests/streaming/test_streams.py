@@ -14,13 +14,14 @@ from tests.support.settings import TINY_SLICES, session_with
 from tests.support.tables import log_table, write_shards
 from tracemill.catalog import all_queries, sql_statement
 from tracemill.cli import STREAMS
+from tracemill.jobs.loading import load_log
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import LOGS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
-from tracemill.sources.tables import AppendTable
+from tracemill.sources.tables import AppendTable, BucketedTable
 from tracemill.streaming.evictions import EvictionBurstStream, EvictionProbabilityStream
 from tracemill.streaming.machines import MachineDowntimeStream
 from tracemill.streaming.workload import DiskRatioStream
-from tracemill.vocabulary import SECOND
+from tracemill.vocabulary import AFTER_RECORDING, SECOND
 
 PIECES = 3
 SETTINGS = {"whole_keys": {}, "hot_keys_split": {**TINY_SLICES, "spark.sql.shuffle.partitions": "3"}}
@@ -105,6 +106,43 @@ def test_a_late_event_undoes_an_earlier_count(spark, tmp_path, feed):
     assert_rows(feed(job, TASK_EVENTS, event(5, 4)), [(0, 0, 1, 0.0)])
 
 
+def test_only_a_late_event_opens_the_history_and_then_only_its_own_bucket(spark, tmp_path, feed, monkeypatch):
+    opened, read_buckets = [], BucketedTable.read_buckets
+
+    def read_and_record(*arguments):
+        rows = read_buckets(*arguments)
+        opened.extend(Path(file).parent for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(BucketedTable, "read_buckets", read_and_record)
+    job = EvictionProbabilityStream(spark, str(tmp_path / "out"))
+    job.batches_between_compactions = 2
+    feed(job, TASK_EVENTS, *[event(1, 1, job_id=job_id) for job_id in range(10)])
+    assert_rows(feed(job, TASK_EVENTS, *[event(9, 2, job_id=job_id) for job_id in range(10)]), [(0, 10, 0, 1.0)])
+    assert not opened
+    assert_rows(feed(job, TASK_EVENTS, event(5, 4)), [(0, 9, 1, 0.9)])
+    assert [folder.parent.name for folder in set(opened)] == ["write=whole-1"]
+
+
+@pytest.mark.parametrize("loaded_first", [False, True], ids=["shards", "loaded_table"])
+def test_a_stream_follows_text_shards_and_loaded_tables(spark, tmp_path, loaded_first):
+    def land(shards):
+        folder = write_shards(tmp_path / ("raw" if loaded_first else "trace") / "machine_events", shards)
+        if loaded_first:
+            load_log(spark, MACHINE_EVENTS, folder, str(tmp_path / "trace" / "machine_events"))
+        return MachineDowntimeStream(spark, str(tmp_path / "out")).follow(str(tmp_path / "trace"))
+
+    assert_rows(land({"a.csv.gz": ["0,1,0", "10,1,0", "10,1,1"]}), [(1, 10, 0, 10, False)])
+    assert_rows(land({"b.csv": ["4,1,1", "10,1,0", "15,1,2"]}), [(1, 9, 6, 15, True)])
+
+
+def test_a_burst_may_end_with_time_itself(spark, tmp_path, feed):
+    job, last = EvictionBurstStream(spark, str(tmp_path / "out")), AFTER_RECORDING - 1
+    feed(job, TASK_EVENTS, event(1, 2, event_time=last))
+    bursts = feed(job, TASK_EVENTS, event(2, 2, event_time=last - 5), event(3, 2, event_time=-(2**63)))
+    assert_rows(bursts, [(1, last - 5, last, 2, 1)])
+
+
 def test_a_batch_without_evictions_changes_no_burst(spark, tmp_path, feed):
     job = EvictionBurstStream(spark, str(tmp_path / "out"))
     feed(job, TASK_EVENTS, event(0, 2), event(1, 2))
@@ -124,6 +162,7 @@ def test_usage_may_arrive_before_its_task_ends(spark, tmp_path, feed):
     assert_rows(feed(job, TASK_EVENTS, event(9, 4, resource_req_disk=0.5)), [(1, 0, 4, 0.5, 0.25, 0.5)])
     feed(job, TASK_EVENTS, event(10, 4, resource_req_disk=1.0))
     assert_rows(job.cohorts.read().drop("ratio_sum"), [(4, 1, 0.25), (2, 0, 0.0)])
+    assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_tables_without_their_checkpoint_are_refused(spark, tmp_path, feed):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.columns import named, present
-from tracemill.functions.numbers import period_no
+from tracemill.functions.numbers import period_no, shifted
 from tracemill.operators.intervals import look_back, merge_intervals
 from tracemill.operators.keyed import max_per_key, stack
 from tracemill.operators.skew import lookup, rows_sharing_keys
@@ -14,7 +14,7 @@ from tracemill.plans.overview.questions import eviction_counts, with_eviction_pr
 from tracemill.scratch import materialize, materialize_and_measure, settle
 from tracemill.sources.schemas import TASK_EVENTS, TASK_USAGE
 from tracemill.sources.tables import AppendTable, KeyedTable
-from tracemill.streaming.increments import earlier_rows, reopened_events, running_totals, taken_back
+from tracemill.streaming.increments import earlier_rows, running_totals, taken_back
 from tracemill.streaming.job import StreamJob
 from tracemill.vocabulary import CPU, DISK, EVENT_ORDER, MACHINE, MINUTE, TASK, TaskEvent
 
@@ -30,7 +30,7 @@ class EvictionProbabilityStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
-        self.events = self.table(AppendTable, "events")
+        self.history = self.event_history(TASK)
         schema = "scheduling_class int, evicted bigint, non_evicted bigint, eviction_probability double"
         self.classes = self.table(KeyedTable, "classes", keys=["scheduling_class"], schema=schema)
 
@@ -39,11 +39,10 @@ class EvictionProbabilityStream(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         by = self.classes.keys
-        arrivals = self.events.commit(batch, batch_no)
-        if batch_no == 0:
+        arrivals, reopened = self.history.add(batch, batch_no)
+        if reopened is None:
             increments = eviction_counts(arrivals, by)
         else:
-            reopened = reopened_events(self.events, batch_no, arrivals, TASK)
             recounted = eviction_counts(stack(reopened, arrivals), by)
             increments = stack(recounted, taken_back(eviction_counts(reopened, by), by))
         self.classes.commit(with_eviction_probability(running_totals(self.classes, batch_no, increments)), batch_no)
@@ -57,7 +56,7 @@ def eviction_bursts(evictions: DataFrame, quiet_time: int) -> DataFrame:
     lingering = settle(
         evictions.distinct()
         .withColumnRenamed("event_time", "start_time")
-        .withColumn("end_time", F.col("start_time") + (quiet_time - 1))
+        .withColumn("end_time", shifted("start_time", quiet_time - 1))
     )
     bursts = merge_intervals(
         lingering,
@@ -82,7 +81,7 @@ class EvictionBurstStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
-        self.evictions = self.table(AppendTable, "evictions")
+        self.evictions = self.table(AppendTable, "evictions", keys=["event_time"])
         schema = "machine_id bigint, first_time bigint, last_time bigint, evictions bigint, job_count bigint"
         self.bursts = self.table(KeyedTable, "bursts", keys=[*MACHINE, "first_time"], schema=schema)
 
@@ -106,7 +105,7 @@ class EvictionBurstStream(StreamJob):
             recent = stored.where(F.col(time) >= F.lit(found["earliest"]))
             return lookup(recent, starts, MACHINE, like=recent).where(F.col(time) >= F.col("start")).drop("start")
 
-        reach = arrivals.select(*MACHINE, (F.col("event_time") - self.quiet_time).alias("start"))
+        reach = arrivals.select(*MACHINE, shifted("event_time", -self.quiet_time).alias("start"))
         reopened = since(self.bursts.read(before=batch_no), "last_time", reach)
         reach = stack(reach, reopened.select(*MACHINE, F.col("first_time").alias("start")))
         evictions = stack(arrivals, since(self.evictions.read(before=batch_no), "event_time", reach))
@@ -128,7 +127,7 @@ class UsageBeforeEvictionStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
-        self.moments = self.table(AppendTable, "moments")
+        self.moments = self.table(AppendTable, "moments", keys=["block"])
         schema = (
             "job_id bigint, task_index int, event_time bigint, period_count bigint, "
             "peak_cpu double, peak_memory double, peak_disk double"

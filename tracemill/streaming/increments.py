@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.operators.keyed import last_per_key, stack, sum_per_key
+from tracemill.operators.keyed import last_per_key, null_safe_join, stack, sum_per_key
 from tracemill.operators.skew import lookup, rows_sharing_keys
-from tracemill.scratch import materialize
-from tracemill.sources.tables import AppendTable, KeyedTable
+from tracemill.scratch import materialize, materialize_and_measure
+from tracemill.sources.tables import AppendTable, BucketedTable, KeyedTable
 from tracemill.vocabulary import EVENT_ORDER
 
+_MOST_LISTED_VALUES = 1000
+
 
 def commit_state_changes(table: AppendTable, batch: DataFrame, batch_no: int) -> DataFrame:
     """Store a batch of a streaming aggregate, and return it as stored.
@@ -26,24 +28,48 @@ def commit_state_changes(table: AppendTable, batch: DataFrame, batch_no: int) ->
 def earlier_rows(table: AppendTable, batch_no: int, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What a table held before this batch for the keys of ``arrivals``.
 
-    The range of the first key goes down to the scan, so put first the one that grows with time.
-    """
-    return rows_sharing_keys(_within_range(table.read(before=batch_no), arrivals, keys[0]), arrivals, keys)
-
-
-def reopened_events(history: AppendTable, batch_no: int, arrivals: DataFrame, entity: Sequence[str]) -> DataFrame:
-    """The stored events between which the arrivals fall: per entity, from the one before its earliest arrival on.
-
-    Pairs of consecutive events before that stay as they were counted. For an entity without late
-    arrivals this is just its last event, to which its history is reduced before the shuffle.
+    The values of the first key go down to the scan, so put first the one by which the table is ordered.
     """
-    position = F.struct(*EVENT_ORDER)
-    earliest = arrivals.groupBy(*entity).agg(F.min(position).alias("earliest"))
-    stored = _within_range(history.read(before=batch_no), arrivals, entity[0])
-    touched = lookup(stored, earliest, entity, like=stored, null_safe=True)
-    grouped = touched.withColumn("later_seq", F.when(position > F.col("earliest"), F.col("seq")))
-    details = [name for name in arrivals.columns if name not in entity]
-    return materialize(last_per_key(grouped, [*entity, "later_seq"], EVENT_ORDER, details).drop("later_seq"))
+    return rows_sharing_keys(_narrowed(table.read(before=batch_no), arrivals, keys[0]), arrivals, keys)
+
+
+class EventHistory:
+    """All events so far, kept for placing late ones, and each entity's ``latest``, which serves all others."""
+
+    def __init__(self, events: BucketedTable, latest: KeyedTable):
+        self.events = events
+        self.latest = latest
+
+    def add(self, batch: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame | None]:
+        """Store a batch. Returns its events and, after the first batch, the stored ones between which they fall.
+
+        For an entity whose events come in order that is just its latest. The history is opened only
+        for an entity with a late event, in its own bucket, and gives the events from the one before on.
+        """
+        entity, position = self.latest.keys, F.struct(*EVENT_ORDER)
+        details = [name for name in batch.columns if name not in entity]
+        arrivals = materialize(batch)
+        self.events.commit(arrivals, batch_no)
+        if batch_no == 0:
+            self.latest.commit(last_per_key(arrivals, entity, EVENT_ORDER, details), batch_no)
+            return arrivals, None
+
+        earliest = arrivals.groupBy(*entity).agg(F.min(position).alias("earliest"))
+        is_later = position > F.col("earliest")
+        known, late = materialize_and_measure(
+            null_safe_join(_narrowed(self.latest.read(before=batch_no), arrivals, entity[0]), earliest, entity),
+            buckets=F.collect_set(F.when(is_later, self.events.bucket())),
+        )
+        self.latest.commit(last_per_key(stack(known, arrivals), entity, EVENT_ORDER, details), batch_no)
+        reopened = known.where(~is_later).drop("earliest")
+        if late["buckets"]:
+            overtaken = known.where(is_later).select(*entity, "earliest")
+            stored = _narrowed(self.events.read_buckets(late["buckets"], batch_no), overtaken, entity[0])
+            touched = lookup(stored, overtaken, entity, like=stored, null_safe=True)
+            # All events before the late one fall in one group, which is reduced to its last before the shuffle.
+            grouped = touched.withColumn("later_seq", F.when(is_later, F.col("seq")))
+            reopened = stack(reopened, last_per_key(grouped, [*entity, "later_seq"], EVENT_ORDER, details))
+        return arrivals, materialize(reopened.drop("later_seq"))
 
 
 def taken_back(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,6 +87,11 @@ def running_totals(table: KeyedTable, batch_no: int, increments: DataFrame) -> D
     return sum_per_key(stack(increments, earlier), table.keys)
 
 
-def _within_range(stored: DataFrame, arrivals: DataFrame, name: str) -> DataFrame:
-    low, high = arrivals.agg(F.min(name), F.max(name)).first()
-    return stored.where(F.col(name).between(F.lit(low), F.lit(high)) | F.col(name).isNull())
+def _narrowed(stored: DataFrame, arrivals: DataFrame, name: str) -> DataFrame:
+    """Filter the scan by the arrivals' values of an integer column: one by one if few, else by their range."""
+    values = [value for (value,) in arrivals.select(name).dropna().distinct().take(_MOST_LISTED_VALUES + 1)]
+    if len(values) <= _MOST_LISTED_VALUES:
+        is_wanted = F.expr(f"`{name}` IN ({', '.join(map(str, values)) or 'NULL'})")
+    else:
+        is_wanted = F.col(name).between(*arrivals.agg(F.min(name), F.max(name)).first())
+    return stored.where(is_wanted | F.col(name).isNull())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.columns import present
 from tracemill.operators.keyed import stack
+from tracemill.scratch import materialize
 from tracemill.sources.lines import stream_lines
 from tracemill.sources.logs import Trace
 from tracemill.sources.parsing import parse_lines
@@ -36,9 +37,10 @@ class ShardIngest(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         is_sound = present(*TASK_USAGE.required) & (F.col("end_time") > F.col("start_time"))
-        self.loaded.commit(parse_lines(batch, TASK_USAGE).where(is_sound).drop("raw_line"), batch_no)
-        unsound = parse_lines(batch, TASK_USAGE, TASK_USAGE.required).where(~is_sound)
-        self.rejected.commit(unsound.select(*batch.columns), batch_no)
+        unsound_line = F.when(~is_sound, F.col("raw_line"))
+        parsed = materialize(parse_lines(batch, TASK_USAGE).withColumn("raw_line", unsound_line))
+        self.loaded.commit(parsed.where("raw_line IS NULL").drop("raw_line"), batch_no)
+        self.rejected.commit(parsed.where("raw_line IS NOT NULL").select(*batch.columns), batch_no)
 
     def result(self) -> DataFrame:
         """Per shard, what the two tables hold of it."""

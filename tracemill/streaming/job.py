@@ -1,20 +1,27 @@
 """What all streaming jobs share: the query's life cycle, and tables that change once per batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tracemill.jobs.loading import load_log
 from tracemill.scratch import scratch_path, scratch_scope
+from tracemill.sources.layouts import Format, layout_of
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import Log
-from tracemill.sources.tables import AppendTable, KeyedTable
+from tracemill.sources.tables import AppendTable, BucketedTable, KeyedTable
 from tracemill.storage import has_match
+from tracemill.streaming.increments import EventHistory
 
 Table = TypeVar("Table", bound=AppendTable)
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables under one output folder.
@@ -25,12 +32,14 @@ class StreamJob(ABC):
 
     logs: Sequence[Log]
     output_mode = "append"
-    batches_between_compactions = 100
+    batches_between_compactions = 10
+    seconds_between_loads = 10
 
     def __init__(self, spark: SparkSession, output_path: str):
         self.spark = spark
         self.output_path = output_path
-        self._upserted: list[KeyedTable] = []
+        self._searched: list[AppendTable] = []
+        self._loads: dict[Log, Callable[[], DataFrame]] = {}
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -45,15 +54,25 @@ class StreamJob(ABC):
         """The current result, which can be read while the query runs."""
 
     def table(self, kind: type[Table], name: str, **settings) -> Table:
-        """Declare one of the job's tables. Those that take upserts are compacted now and then."""
+        """Declare one of the job's tables. Those with keys are searched by later batches, and so are compacted."""
         table = kind(self.spark, f"{self.output_path}/{name}", **settings)
-        if isinstance(table, KeyedTable):
-            self._upserted.append(table)
+        if table.keys:
+            self._searched.append(table)
         return table
 
+    def event_history(self, entity: Sequence[str]) -> EventHistory:
+        """Declare the tables in which late events find their place."""
+        events, latest = self.table(BucketedTable, "events", keys=entity), self.table(KeyedTable, "latest", keys=entity)
+        return EventHistory(events, latest)
+
     def streams(self, trace: Trace, files_per_batch: int | None) -> list[DataFrame]:
-        """The job's inputs in a trace folder."""
-        return [trace.stream(log, files_per_batch) for log in self.logs]
+        """The job's inputs in a trace folder. Text shards are loaded under ``inputs``, which numbers their lines."""
+        loaded = Trace(self.spark, f"{self.output_path}/inputs")
+        for log in self.logs:
+            if layout_of(self.spark, trace.path(log)).format is Format.SHARDS:
+                self._loads[log] = partial(load_log, self.spark, log, trace.path(log), loaded.path(log), True)
+                self._loads[log]()
+        return [(loaded if log in self._loads else trace).stream(log, files_per_batch) for log in self.logs]
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as "1 minute", or else until all that has arrived is absorbed."""
@@ -62,20 +81,29 @@ class StreamJob(ABC):
             # Batch numbers would start again at 0, and new batches would be taken for replays and skipped.
             raise FileExistsError(f"{self.output_path} holds tables but no checkpoint; choose a new output folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._on_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
-            .start()
         )
+        if self.output_mode != "update" or self.spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        # State has a row for every key ever seen, which Spark's default store would hold on the heap.
+        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.unset(_STATE_STORE)
 
     def follow(self, trace_dir: str, files_per_batch: int | None = None, interval: str | None = None) -> DataFrame:
         """Absorb the files of a trace folder that have not been seen yet, and return the result."""
         query = self.start(*self.streams(Trace(self.spark, trace_dir), files_per_batch), interval=interval)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(self.seconds_between_loads):
+                for load in self._loads.values() if interval else []:
+                    load()
         finally:
             query.stop()
         return self.result()
@@ -88,6 +116,9 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_scope():
             self.absorb(batch, batch_no)
-        if (batch_no + 1) % self.batches_between_compactions == 0:
-            for table in self._upserted:
-                table.compact()
+        # Ten batches are merged into one, ten of those into one and so on, so a row is rewritten only a few times.
+        span = 1
+        while (batch_no + 1) % (span * self.batches_between_compactions) == 0:
+            span *= self.batches_between_compactions
+        for table in self._searched if span > 1 else []:
+            table.compact(since=batch_no + 1 - span)

@@ -13,13 +13,7 @@ from tracemill.scratch import settle
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import MACHINE_EVENTS, TASK_USAGE
 from tracemill.sources.tables import AppendTable, KeyedTable, SnapshotTable
-from tracemill.streaming.increments import (
-    commit_state_changes,
-    earlier_rows,
-    reopened_events,
-    running_totals,
-    taken_back,
-)
+from tracemill.streaming.increments import commit_state_changes, earlier_rows, running_totals, taken_back
 from tracemill.streaming.job import StreamJob
 from tracemill.vocabulary import CPU, EVENT_ORDER, MACHINE, SECOND, SLOT, SUM_TOLERANCE
 
@@ -54,15 +48,19 @@ class CpuCapacityStream(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        commit_state_changes(self.machines, batch, batch_no)
+        changed = commit_state_changes(self.machines, batch, batch_no)
         counted = one_row_each(
             [
                 {"capacity_cpu": "first_cpu", "machine_count": F.lit(1), "online_count": F.lit(0)},
                 {"capacity_cpu": "online_cpu", "machine_count": F.lit(0), "online_count": F.lit(1)},
             ]
         )
-        capacities = self.machines.read().select(counted).where(present("capacity_cpu"))
-        self.distribution.commit(sum_per_key(capacities, ["capacity_cpu"]), batch_no)
+        counts, by = changed.select(counted), ["capacity_cpu"]
+        if batch_no > 0:
+            before = earlier_rows(self.machines, batch_no, changed, MACHINE).select(counted)
+            counts = stack(counts, taken_back(before, by), self.distribution.read(before=batch_no))
+        counts = sum_per_key(counts.where(present(*by)), by)
+        self.distribution.commit(counts.where("machine_count > 0 OR online_count > 0"), batch_no)
 
     def result(self) -> DataFrame:
         return self.distribution.read()
@@ -93,7 +91,7 @@ class MachineDowntimeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
-        self.events = self.table(AppendTable, "events")
+        self.history = self.event_history(MACHINE)
         schema = "machine_id bigint, time_running bigint, time_down bigint, last_time bigint, is_up boolean"
         self.machines = self.table(KeyedTable, "machines", keys=MACHINE, schema=schema)
 
@@ -101,16 +99,15 @@ class MachineDowntimeStream(StreamJob):
         return recorded(machine_events, MACHINE).select(*MACHINE, *EVENT_ORDER, "event_type")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        arrivals = self.events.commit(batch, batch_no)
-        changed = machine_times(arrivals) if batch_no == 0 else self._corrected(arrivals, batch_no)
+        arrivals, reopened = self.history.add(batch, batch_no)
+        changed = machine_times(arrivals) if reopened is None else self._corrected(arrivals, reopened, batch_no)
         self.machines.commit(changed, batch_no)
 
     def result(self) -> DataFrame:
         return self.machines.read()
 
-    def _corrected(self, arrivals: DataFrame, batch_no: int) -> DataFrame:
+    def _corrected(self, arrivals: DataFrame, reopened: DataFrame, batch_no: int) -> DataFrame:
         totals = ["time_running", "time_down"]
-        reopened = reopened_events(self.events, batch_no, arrivals, MACHINE)
         parts = stack(
             earlier_rows(self.machines, batch_no, arrivals, MACHINE).select(*MACHINE, *totals),
             taken_back(machine_times(reopened).select(*MACHINE, *totals), MACHINE),
@@ -134,7 +131,7 @@ class MachineLoadStream(StreamJob):
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
         self.capacities: DataFrame | None = None
-        self.seen = self.table(AppendTable, "seen")
+        self.seen = self.table(AppendTable, "seen", keys=["start_time"])
         schema = (
             "machine_id bigint, window_start bigint, sample_count bigint, cpu_load double, "
             "capacity_cpu double, is_alert boolean"

@@ -29,7 +29,7 @@ class ClassCountStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
-        self.seen = self.table(AppendTable, "seen")
+        self.seen = self.table(AppendTable, "seen", keys=["event_time"])
         schema = (
             "hour_no bigint, scheduling_class int, job_rows bigint, task_rows bigint, "
             "event_count bigint, distinct_events bigint"
