@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.support.compare import assert_rows
@@ -56,3 +57,10 @@ def test_a_clique_too_large_to_list_is_counted_although_thousands_of_smaller_one
     sightings = spark.range(size).selectExpr("id AS item", "explode(array(-1L, -2L, id div 3)) AS occasion")
     linked = linked_groups(sightings, listing_limit=2)
     assert_rows(linked.groupBy("link_count", "component").count(), [(size - 1, 0, size)])
+
+
+def test_mass_outages_that_each_hit_a_random_half(spark):
+    hit = np.random.default_rng(0).random((4000, 16)) < 0.5
+    links = (hit.astype(np.float32) @ hit.T.astype(np.float32) > 1).sum(axis=1) - (hit.sum(axis=1) > 1)
+    linked = linked_groups(frame(spark, "item bigint, occasion bigint", np.argwhere(hit).tolist()))
+    assert_rows(linked.drop("component"), [(item, count) for item, count in enumerate(links.tolist()) if count])

@@ -8,6 +8,8 @@ import pytest
 
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.tables import frame, log_frame
+from tracemill import scratch
+from tracemill.operators import skew
 from tracemill.operators.effects import NotConverged, ridge_effects
 from tracemill.plans.machines.speed import query_slow_machine_effects, slow_machine_effects
 from tracemill.plans.tasks.lifecycle import eventual_task_outcomes, query_eventual_task_outcomes
@@ -51,6 +53,21 @@ def test_a_machine_is_not_blamed_for_running_slow_jobs(spark):
     assert slowdown[0] == pytest.approx(slowdown[2], abs=0.1)
 
 
+def test_the_solver_seeks_hot_keys_once_and_keeps_one_pass(spark, tiny_slices, tmp_path, monkeypatch):
+    searches, sample_if_skewed = [], skew.sample_if_skewed
+    monkeypatch.setattr(skew, "sample_if_skewed", lambda *given: searches.append(given) or sample_if_skewed(*given))
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    rows = [(a, b, float(a * b % 5)) for a in range(4) for b in range(6) if (a + b) % 5]
+    effects = ridge_effects(frame(spark, "a int, b int, y double", rows), "a", "b", "y").orderBy("a").collect()
+
+    a, b, y = np.array(rows).T
+    design = np.hstack([np.eye(4)[a.astype(int)], np.eye(6)[b.astype(int)]])
+    expected = np.linalg.solve(design.T @ design + np.eye(10), design.T @ (y - y.mean()))[:4]
+    assert [row.effect for row in effects] == pytest.approx(expected, abs=1e-9)
+    assert len(searches) == 3
+    assert len(list(tmp_path.iterdir())) <= 8
+
+
 def test_an_unsettled_solution_is_an_error(spark):
     cells = frame(spark, "a int, b int, y double", [(1, 1, 1.0), (2, 1, 3.0)])
     with pytest.raises(NotConverged):

@@ -6,15 +6,22 @@ of occasions of each item would be quadratic in a frequent item. Following Chiba
 Items that share the same two occasions then form a clique, which is kept as a list of members.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.functions.columns import one_row_each
+from tracemill.functions.numbers import quotient
 from tracemill.operators.graph import connected_components
 from tracemill.operators.keyed import count_per_key, stack, sum_per_key
-from tracemill.operators.skew import lookup
-from tracemill.operators.timeline import Overall, annotate
+from tracemill.operators.skew import lookup, rows_sharing_keys
+from tracemill.operators.timeline import Overall, RowNumber, annotate
 from tracemill.scratch import materialize, materialize_and_measure
+from tracemill.session import shuffle_partitions
+
+_BLOCK_CLASSES = 512
+_OCCASIONS_AT_ONCE = 4096
 
 
 def linked_groups(sightings: DataFrame, listing_limit: int = 64) -> DataFrame:
@@ -39,7 +46,9 @@ def linked_groups(sightings: DataFrame, listing_limit: int = 64) -> DataFrame:
     if (found["largest"] or 0) <= listing_limit:
         link_counts = count_per_key(partners, ["item"], "link_count")
     else:
-        link_counts = _count_with_large_cliques(partners, members.where(F.col("size") > listing_limit))
+        large = members.where(F.col("size") > listing_limit)
+        crowded = large.select(F.explode(F.array("clique.occasion", "clique.other")).alias("occasion"))
+        link_counts = _count_with_crowds(partners, rows_sharing_keys(sightings, crowded, ["occasion"]))
     return link_counts.join(components.withColumnRenamed("node", "item"), "item")
 
 
@@ -76,33 +85,53 @@ def _list_partners(small_cliques: DataFrame) -> DataFrame:
     )
 
 
+def _count_with_crowds(partners: DataFrame, crowded_sightings: DataFrame) -> DataFrame:
+    """The partners on two crowded occasions, plus the listed ones that share fewer of those."""
+    items = crowded_sightings.groupBy("item").agg(F.sort_array(F.collect_list("occasion")).alias("occasions"))
+    items = materialize(items.where(F.size("occasions") > 1))
+    described = lookup(partners, items, ["item"], "left")
+    described = lookup(described, items.toDF("partner", "partner_occasions"), ["partner"], "left")
+    in_bulk = F.array_size(F.array_intersect("occasions", "partner_occasions")) > 1
+    besides = described.where(~in_bulk.eqNullSafe(True)).select("item", F.lit(1).alias("link_count"))
+    return sum_per_key(stack(_count_in_bulk(items), besides), ["item"]).where("link_count > 0")
+
+
 def _count_in_bulk(items: DataFrame) -> DataFrame:
-    """Per ``item``, its partners in its ``cliques``, which are listed largest first.
+    """Per ``item``, the others that share two of its ``occasions``.
 
-    Each clique adds the members that are in none of the cliques before it. Items whose lists begin alike
-    share that figure, so a huge clique is gone through a few times and not once for each of its members.
+    Items with equal occasions form a class, and classes are dealt in order into blocks. For every two blocks
+    with occasions in common, a matrix product counts what their classes share, so no pair becomes a row.
     """
-    classes = items.groupBy("cliques").agg(F.min("item").alias("class_id"), F.count("*").alias("class_size"))
-    classes = materialize(classes)
-    seats = classes.select("*", F.posexplode("cliques").alias("place", "clique"))
-    step = ["clique", "before"]
-    steps = seats.select("class_id", "clique", F.slice("cliques", 1, F.col("place")).alias("before"))
-    gains = (
-        lookup(seats, steps.select(*step).distinct(), ["clique"], like=seats)
-        .where(~F.arrays_overlap("cliques", "before"))
-        .groupBy(*step)
-        .agg(F.sum("class_size").alias("gain"))
+    classes = annotate(count_per_key(items, ["occasions"], "size"), [], ["occasions"], class_no=RowNumber())
+    classes = materialize(classes.withColumn("block", quotient("class_no", _BLOCK_CLASSES)))
+    members = F.collect_list(F.struct("class_no", "size", "occasions")).alias("members")
+    blocks = materialize(classes.groupBy("block").agg(members))
+    seen = classes.select("block", F.explode("occasions").alias("occasion")).distinct()
+    meetings = count_per_key(seen.join(seen.toDF("other", "occasion"), "occasion"), ["block", "other"], "shared")
+    tasks = shuffle_partitions(items.sparkSession)
+    tiles = (
+        meetings.where("shared > 1")
+        .repartition(tasks, "block")
+        .join(blocks.select("block", "members.class_no", "members.occasions").hint("merge"), "block")
+        .repartition(tasks, "other")
+        .join(blocks.selectExpr("block AS other", "members.size", "members.occasions AS theirs").hint("merge"), "other")
     )
-    reach = lookup(steps, gains, step, like=steps).groupBy("class_id").agg((F.sum("gain") - 1).alias("link_count"))
-    return lookup(items, classes.join(reach, "class_id"), ["cliques"], like=items).select("item", "link_count")
-
 
-def _count_with_large_cliques(partners: DataFrame, large_cliques: DataFrame) -> DataFrame:
-    """The partners in large cliques, plus the listed ones that are in none of those."""
-    largest_first = F.sort_array(F.collect_list(F.struct("size", "clique")), asc=False)["clique"]
-    items = materialize(large_cliques.groupBy("item").agg(largest_first.alias("cliques")))
-    described = lookup(partners, items, ["item"], "left")
-    described = lookup(described, items.toDF("partner", "partner_cliques"), ["partner"], "left")
-    besides = described.where(~F.arrays_overlap("cliques", "partner_cliques").eqNullSafe(True))
-    counts = stack(_count_in_bulk(items), besides.select("item", F.lit(1).alias("link_count")))
-    return sum_per_key(counts, ["item"])
+    # Nested functions travel with the job, so the workers need not have this package installed.
+    def attendance(lists, occasions: pd.Index) -> np.ndarray:
+        rows = np.repeat(np.arange(len(lists)), [len(listed) for listed in lists])
+        columns = occasions.get_indexer(np.concatenate(lists))
+        matrix = np.zeros((len(lists), len(occasions)), np.float32)
+        matrix[rows[columns >= 0], columns[columns >= 0]] = 1
+        return matrix
+
+    def count_partners(batches):
+        for tile in (tile for batch in batches for tile in batch.itertuples()):
+            common = pd.Index(np.intersect1d(np.concatenate(tile.occasions), np.concatenate(tile.theirs)))
+            parts = (common[start : start + _OCCASIONS_AT_ONCE] for start in range(0, len(common), _OCCASIONS_AT_ONCE))
+            shared = sum(attendance(tile.occasions, part) @ attendance(tile.theirs, part).T for part in parts)
+            yield pd.DataFrame({"class_no": tile.class_no, "met": (shared > 1) @ tile.size})
+
+    met = tiles.mapInPandas(count_partners, "class_no bigint, met bigint")
+    reach = met.groupBy("class_no").agg((F.sum("met") - 1).alias("link_count"))
+    return lookup(items, classes.join(reach, "class_no"), ["occasions"], like=items).select("item", "link_count")

@@ -1,11 +1,13 @@
 """Splitting a measurement into the effects of two crossed factors, each with any number of levels."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.operators.keyed import stack, sum_per_key
-from tracemill.operators.skew import lookup
-from tracemill.scratch import materialize, materialize_and_measure
+from tracemill.operators.skew import lookup, repeated_lookup
+from tracemill.scratch import Passes, materialize, materialize_and_measure
 
 
 class NotConverged(RuntimeError):
@@ -20,7 +22,7 @@ def ridge_effects(
     ``cells`` has one row per pair of levels. With y the value less its mean, the effects a and b minimise
     sum((y - a - b)^2) + sum(a^2) + sum(b^2). The nuisance effects are eliminated, and what remains is
     solved by conjugate gradients with a diagonal preconditioner. The matrix and all vectors are
-    DataFrames; an iteration is one job and returns five numbers.
+    DataFrames; an iteration stores one table, which replaces the last, and returns five numbers.
 
     Each row of the reduced matrix outweighs its off-diagonal entries by at least 1, so no effect is
     further from the solution than the largest residual, which ``tolerance`` bounds.
@@ -28,16 +30,33 @@ def ridge_effects(
     cells, overall = materialize_and_measure(cells.select(factor, nuisance, value), mean=F.avg(value))
     y, weight = F.col(value) - (overall["mean"] or 0.0), F.col("weight")
     groups = cells.groupBy(nuisance).agg((1 / (F.count("*") + 1)).alias("weight"), F.sum(y).alias("y_sum"))
+    groups = materialize(groups)
     weighted = materialize(lookup(cells, groups, [nuisance], like=cells))
     links = weighted.select(factor, nuisance, weight)
 
-    residual, direction, image, diagonal = map(F.col, ["residual", "direction", "image", "diagonal"])
     state = weighted.groupBy(factor).agg(
         F.count("*").alias("cell_count"),
         (F.sum(1 - weight) + 1).alias("diagonal"),
         F.sum(y - weight * F.col("y_sum")).alias("residual"),
     )
-    state = state.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
+    state, direction = materialize(state), F.col("direction")
+    with repeated_lookup(links, [factor], state) as outward, repeated_lookup(links, [nuisance], groups) as back:
+
+        def with_image(vectors: DataFrame) -> DataFrame:
+            """Add the reduced matrix times ``direction``: out along the cells to the nuisance levels and back."""
+            reached = outward(vectors.select(factor, direction))
+            shared = reached.groupBy(nuisance).agg(F.sum(-weight * direction).alias("image"))
+            own = vectors.withColumn("image", (F.col("cell_count") + 1) * direction)
+            return sum_per_key(stack(own, back(shared).select(factor, "image")), [factor])
+
+        return _solve(state, with_image, tolerance, max_iterations).select(factor, "cell_count", "effect")
+
+
+def _solve(
+    state: DataFrame, with_image: Callable[[DataFrame], DataFrame], tolerance: float, max_iterations: int
+) -> DataFrame:
+    """Conjugate gradients, from each level's ``diagonal`` and its ``residual`` at an ``effect`` of 0."""
+    residual, direction, image, diagonal = map(F.col, ["residual", "direction", "image", "diagonal"])
     products = {
         "largest_residual": F.max(F.abs(residual)),
         "residual_residual": F.sum(residual * residual / diagonal),
@@ -45,19 +64,12 @@ def ridge_effects(
         "image_image": F.sum(image * image / diagonal),
         "direction_image": F.sum(direction * image),
     }
-
-    def with_image(vectors: DataFrame) -> DataFrame:
-        """Add the reduced matrix times ``direction``: out along the cells to the nuisance levels and back."""
-        outward = lookup(links, vectors.select(factor, direction), [factor], like=links)
-        shared = outward.groupBy(nuisance).agg(F.sum(-weight * direction).alias("image"))
-        back = lookup(links, shared, [nuisance], like=links).select(factor, image)
-        own = vectors.withColumn("image", (F.col("cell_count") + 1) * direction)
-        return sum_per_key(stack(own, back), [factor])
-
+    state, passes = state.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal}), Passes()
     for _ in range(max_iterations):
-        state, dot = materialize_and_measure(with_image(state), **products)
+        with passes.next():
+            state, dot = materialize_and_measure(with_image(state), **products)
         if (dot["largest_residual"] or 0.0) <= tolerance:
-            return state.select(factor, "cell_count", "effect")
+            return state
         step = dot["residual_residual"] / dot["direction_image"]
         turn = 1 + step * (step * dot["image_image"] - 2 * dot["residual_image"]) / dot["residual_residual"]
         next_residual = residual - step * image
@@ -67,4 +79,4 @@ def ridge_effects(
             "direction": next_residual / diagonal + turn * direction,
         }
         state = state.withColumns(moved).drop("image")
-    raise NotConverged(f"effects of {factor} did not settle within {max_iterations} iterations")
+    raise NotConverged(f"the effects did not settle within {max_iterations} iterations")
