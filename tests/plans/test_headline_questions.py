@@ -77,3 +77,14 @@ def test_plans_scan_each_log_once_and_shuffle_little(spark, realistic_trace, que
     assert plan.count("Exchange ") == shuffles
     assert [fields.count(":") for fields in re.findall(r"ReadSchema: struct<(.*)>", plan)] == columns_read
     assert not re.search("Python|Pandas|Join|Cartesian", plan)
+
+
+def test_machine_events_can_be_taken_in_arrival_order(spark):
+    known = {"machine_id": 1, "platform_id": "p"}
+    rows = [(10, 1, 0.5), (0, 0, 1.0), (30, 0, 0.5)]
+    events = [known | dict(zip(["event_time", "event_type", "capacity_cpu"], row)) for row in rows]
+    events = log_frame(spark, MACHINE_EVENTS, events)
+    assert_rows(questions.cpu_capacity_distribution(events), [(1.0, 1)])
+    assert_rows(questions.cpu_capacity_distribution(events, order=["seq"]), [(0.5, 1)])
+    assert questions.machine_downtime(events).first()[:2] == (10, 20)
+    assert questions.machine_downtime(events, order=["seq"]).first()[:2] == (30, -10)

@@ -19,13 +19,17 @@ def with_next(
 
 
 def state_intervals(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], next_columns: Sequence[str] = ()
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    next_columns: Sequence[str] = (),
+    time: str | None = None,
 ) -> DataFrame:
     """Every event but an entity's last, with the ``start_time`` and ``end_time`` of the state it set.
 
-    The first of ``order`` is the time. Events without one are skipped before the others are paired.
+    The ``time`` is by default the first of ``order``. Events without one are skipped before the others are paired.
     """
-    time = order[0]
+    time = time or order[0]
     paired = with_next(events.where(F.col(time).isNotNull()), keys, order, [time, *next_columns])
     intervals = paired.withColumnsRenamed({time: "start_time", f"next_{time}": "end_time"})
     return intervals.where(F.col("end_time").isNotNull())

@@ -31,23 +31,24 @@ def complete_machine_events(machine_events: DataFrame) -> DataFrame:
     return machine_events.where(present("machine_id", "event_type", "platform_id", "capacity_cpu"))
 
 
-def cpu_capacity_distribution(machine_events: DataFrame) -> DataFrame:
+def cpu_capacity_distribution(machine_events: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """How many machines have each CPU capacity.
 
     A machine counts once, under the capacity of its first complete event. Later changes are ignored,
-    and removed machines still count.
+    and removed machines still count. With ``order=["seq"]``, first means first to arrive.
     """
-    machines = first_per_key(complete_machine_events(machine_events), MACHINE, EVENT_ORDER, ["capacity_cpu"])
+    machines = first_per_key(complete_machine_events(machine_events), MACHINE, order, ["capacity_cpu"])
     return count_per_key(machines, ["capacity_cpu"], "machine_count")
 
 
-def machine_downtime(machine_events: DataFrame) -> DataFrame:
+def machine_downtime(machine_events: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Total running time and down time of all machines, and the percentage lost.
 
     The gap between two events of a machine is down time if the earlier one is a removal. Nothing
     counts before a machine's first event or after its last, and all machines weigh the same.
+    With ``order=["seq"]``, events are paired as they arrived, so a late one makes a negative gap.
     """
-    intervals = state_intervals(machine_events, MACHINE, EVENT_ORDER)
+    intervals = state_intervals(machine_events, MACHINE, order, time="event_time")
     totals = time_in_state(intervals, time_running=~is_removal(), time_down=is_removal())
     return totals.withColumn("lost_pct", percent("time_down", F.col("time_running") + F.col("time_down")))
 
