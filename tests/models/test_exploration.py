@@ -8,8 +8,8 @@ import pytest
 
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.tables import log_frame, write_log
-from tracemill.models.anomalies import NormalBehaviour, machine_anomaly_detection
-from tracemill.models.eviction_factors import eviction_odds, measured_runs
+from tracemill.models.anomalies import NormalBehaviour, machine_anomaly_detection, machine_hour_features
+from tracemill.models.eviction_factors import eviction_odds, runs_with_usage
 from tracemill.models.workloads import MEANS, cluster_tasks, workload_clusters
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
@@ -61,7 +61,8 @@ def test_planted_anomalies_rank_first_and_are_explained(spark, tmp_path):
     routine = [{"machine_id": n, "event_time": 9 * HOUR, "event_type": 3} for n in range(40)]
     write_log(tmp_path, TASK_USAGE, [*usage.values(), {"machine_id": None}, {"machine_id": 1, "start_time": 5}])
     write_log(tmp_path, TASK_EVENTS, failures + routine)
-    write_log(tmp_path, MACHINE_EVENTS, [{"machine_id": n, "event_time": 0, "capacity_cpu": n % 2} for n in range(30)])
+    machines = [{"machine_id": n, "event_time": 0, "capacity_cpu": n % 2, "capacity_mem": 1.0} for n in range(30)]
+    write_log(tmp_path, MACHINE_EVENTS, machines)
 
     ranking = machine_anomaly_detection(spark, str(tmp_path), str(tmp_path / "out")).orderBy("rank_no")
     rows = ranking.collect()
@@ -99,7 +100,7 @@ def test_a_true_effect_is_found_and_a_confounded_one_is_explained_away(spark):
         usage.append({**task, **used, "start_time": start, "end_time": start + SLOT})
     machines = log_frame(spark, MACHINE_EVENTS, [{"machine_id": 1, "event_time": 0, "capacity_cpu": 1.0}])
 
-    runs = measured_runs(log_frame(spark, TASK_EVENTS, events), log_frame(spark, TASK_USAGE, usage), machines)
+    runs = runs_with_usage(log_frame(spark, TASK_EVENTS, events), log_frame(spark, TASK_USAGE, usage), machines)
     terms = {row.term: row for row in eviction_odds(runs).collect()}
     assert terms["overuses_disk"].odds_ratio_low < 3 < terms["overuses_disk"].odds_ratio_high < 4
     assert terms["overuses_cpu"].odds_ratio_low < 1 < terms["overuses_cpu"].odds_ratio_high
@@ -110,7 +111,7 @@ def test_a_true_effect_is_found_and_a_confounded_one_is_explained_away(spark):
 
 def test_a_measurement_belongs_to_the_last_run_that_it_overlaps(spark, messy_trace):
     trace = Trace(spark, messy_trace)
-    runs = measured_runs(trace.task_events(), trace.task_usage(), trace.machine_events())
+    runs = runs_with_usage(trace.task_events(), trace.task_usage(), trace.machine_events())
     expected = """
         SELECT job_id, task_index, start_seq, max(mean_cpu_usage_rate) FROM (
             SELECT u.*, r.start_seq, r.end_time AS run_end, r.end_type
@@ -119,5 +120,39 @@ def test_a_measurement_belongs_to_the_last_run_that_it_overlaps(spark, messy_tra
             WHERE u.machine_id IS NOT NULL AND r.end_type IS NOT NULL AND r.start_time < u.end_time
             QUALIFY row_number() OVER (PARTITION BY id ORDER BY r.start_time DESC, r.start_seq DESC) = 1)
         WHERE start_time < run_end AND end_type <> 3 GROUP BY ALL"""
-    assert_rows(runs.select(*TASK, "start_seq", "mean_cpu_usage_rate"), sql_rows(messy_trace, expected))
-    assert eviction_odds(runs).where("is_overuse AND odds_ratio > 0").count() == 3
+    measured = sql_rows(messy_trace, expected)
+    used = runs.where("sample_count > 0 AND end_type != 3")
+    assert_rows(used.select(*TASK, "start_seq", "mean_cpu_usage_rate"), measured)
+
+    terms = {row.term: row for row in eviction_odds(runs).collect()}
+    endings = "SELECT count(end_type), count_if(end_type = 3) FROM ({{plans/tasks/runs}})"
+    [(ended, failed)] = sql_rows(messy_trace, endings)
+    counts = {(row.run_count, row.unmeasured_runs, row.failed_runs) for row in terms.values()}
+    assert counts == {(len(measured), ended - failed - len(measured), failed)}
+    assert sum(row.is_overuse and row.odds_ratio > 0 for row in terms.values()) == 3
+    assert terms["overuses_disk_unknown"].term_mean > 0
+
+
+def test_runs_that_share_their_jobs_fate_widen_the_interval(spark):
+    def interval(job_id: str) -> float:
+        fate = spark.range(2000).selectExpr("id", "id % 20 AS lot")
+        runs = fate.selectExpr(
+            f"{job_id} AS job_id",
+            "IF(lot % 5 < 2, 2, 4) AS end_type",
+            *[f"0 AS {name}" for name in ["start_time", "end_time", "priority", "scheduling_class", "machine_load"]],
+            *[f"lot % 2 * {int(r.name == 'disk')} AS {r.measure}" for r in RESOURCES],
+            *[f"0.5 AS {r.request}" for r in RESOURCES],
+            "1 AS sample_count",
+        )
+        row = eviction_odds(runs).where("term = 'overuses_disk'").first()
+        return math.log(row.odds_ratio_high / row.odds_ratio_low)
+
+    assert interval("lot") == pytest.approx(10 * interval("id"), rel=0.05)
+
+
+def test_a_long_period_counts_in_each_hour_and_an_unknown_capacity_gives_no_share(spark):
+    measures = {"mean_cpu_usage_rate": 0.25, "mean_disk_io_time": 0.5}
+    usage = log_frame(spark, TASK_USAGE, [{"machine_id": 1, "start_time": HOUR // 2, "end_time": 3 * HOUR, **measures}])
+    machines = log_frame(spark, MACHINE_EVENTS, [{"machine_id": 1, "event_time": HOUR, "capacity_cpu": 0.5}])
+    hours = machine_hour_features(usage, log_frame(spark, TASK_EVENTS, []), machines)
+    assert_rows(hours.select("hour_no", *measures), [(0, None, 0.25), (1, 0.5, 0.5), (2, 0.5, 0.5)])

@@ -100,7 +100,7 @@ def test_forecasts_beat_assuming_no_change(trainings, case):
     assert error(table["predicted_load"]) <= 0.85 * error(table["cpu_load"])
 
 
-@cases(MODELS)
+@cases(MODELS, ["large", "empty"])
 def test_a_reloaded_model_predicts_the_same(spark, trainings, case):
     training = trainings[case].result()
     model = MODELS[case[0]].load(spark, training.output_path)

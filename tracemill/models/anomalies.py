@@ -4,20 +4,21 @@ Normal behaviour is the mean and covariance of an hour's features. An hour's sco
 distance from that, which also catches odd combinations of ordinary values, such as memory without CPU.
 """
 
-import json
 import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.columns import named, present
 from tracemill.functions.numbers import period_no, total
 from tracemill.models.moments import gram_matrix
+from tracemill.operators.intervals import split_at_boundaries
 from tracemill.operators.keyed import literal_rows, stack
 from tracemill.operators.timeline import RowNumber, annotate
-from tracemill.plans.common import duration, of_type, recorded
+from tracemill.plans.common import of_type, recorded
 from tracemill.plans.machines.capacity import with_hourly_capacity
 from tracemill.scratch import materialize, materialize_and_measure, scratch_path
 from tracemill.sources.logs import Trace
@@ -50,9 +51,12 @@ ANOMALY_THRESHOLD = math.sqrt(4 * len(FEATURES))
 
 
 def machine_hour_features(task_usage: DataFrame, task_events: DataFrame, machine_events: DataFrame) -> DataFrame:
-    """The features of every machine hour that has usage or a bad ending; null where nothing was measured."""
-    usage = task_usage.where(present(*MACHINE) & (F.col("end_time") > F.col("start_time"))).distinct()
-    usage = usage.withColumns({"hour_no": period_no("start_time", HOUR), "share": duration() / HOUR})
+    """The features of every machine hour that has usage or a bad ending.
+
+    A period counts in each hour that it overlaps. A feature is null where nothing was measured, or where
+    the capacity that it is a share of is unknown.
+    """
+    usage = split_at_boundaries(task_usage.where(present(*MACHINE)).distinct(), HOUR, "hour_no")
     endings = (
         recorded(task_events, MACHINE)
         .where(of_type(*[code for codes in COUNTED_ENDINGS.values() for code in codes]))
@@ -61,15 +65,13 @@ def machine_hour_features(task_usage: DataFrame, task_events: DataFrame, machine
         .withColumn("hour_no", period_no("event_time", HOUR))
     )
     features = {
-        **{name: F.sum(F.col(name) * F.least("share", F.lit(1.0))) for name in SUMMED_MEASURES},
+        **{name: F.sum(F.col(name) * (F.col("overlap") / HOUR)) for name in SUMMED_MEASURES},
         **{name: F.max(name) for name in PEAK_MEASURES},
         **{name: F.avg(name) for name in AVERAGED_MEASURES},
         **{name: total(F.lit(1.0), of_type(*codes)) for name, codes in COUNTED_ENDINGS.items()},
     }
     hours = stack(usage, endings).groupBy(*MACHINE_HOUR).agg(*named(features))
-    shares = {
-        name: F.coalesce(F.try_divide(name, capacity), name) for name, capacity in SUMMED_MEASURES.items() if capacity
-    }
+    shares = {name: F.try_divide(name, capacity) for name, capacity in SUMMED_MEASURES.items() if capacity}
     return with_hourly_capacity(hours, machine_events).withColumns(shares).select(*MACHINE_HOUR, *FEATURES)
 
 
@@ -87,36 +89,36 @@ class NormalBehaviour:
         return cls(np.array(typical), np.full(len(FEATURES), math.log(2)), np.eye(len(FEATURES)))
 
     def refit(self, hours: DataFrame) -> "NormalBehaviour":
-        """The behaviour of these hours."""
-        sums = gram_matrix(hours.withColumns(self._deviations()), FEATURES)
-        moments = sums / max(sums[0, 0], 1)
-        shift = moments[0, 1:]
-        return NormalBehaviour(self.typical, self.mean + shift, moments[1:, 1:] - np.outer(shift, shift))
+        """The behaviour of these hours. Each pair of features is judged on the hours that have both."""
+        known = {f"{name}_known": present(name).cast("double") for name in FEATURES}
+        columns = hours.withColumns(known).withColumns(self._deviations()).fillna(0, FEATURES)
+        of_values, of_known = np.vsplit(gram_matrix(columns, [*FEATURES, *known])[1:, 1:], 2)
+        products, sums = np.hsplit(of_values, 2)
+        counts = np.hsplit(of_known, 2)[1].clip(min=1)
+        shifts = sums / counts
+        # Covariances from different hours need not fit together, and can then make a variance negative.
+        variances, axes = np.linalg.eigh(products / counts - shifts * shifts.T)
+        return NormalBehaviour(self.typical, self.mean + np.diag(shifts), axes * variances.clip(min=0) @ axes.T)
 
     def score(self, hours: DataFrame) -> DataFrame:
-        """Add each hour's distance from normal, ``score``, and the ``main_feature`` behind it."""
-        precision = np.linalg.inv(self.covariance + VARIANCE_FLOOR * np.eye(len(FEATURES)))
-        deviations, parts = F.col("deviations"), F.col("parts")
-
-        def summed(values: Column) -> Column:
-            return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-        def times_deviations(values: Column) -> Column:
-            return F.zip_with(values, deviations, lambda value, deviation: value * deviation)
-
-        # Each feature's part of the squared distance; the parts add up to it.
-        matrix = F.from_json(F.lit(json.dumps(precision.tolist())), "array<array<double>>")
-        shares = times_deviations(F.transform(matrix, lambda row: summed(times_deviations(row))))
-        largest = F.array_position(parts, F.array_max(parts)).cast("int")
-        return (
-            hours.withColumn("deviations", F.array(*self._deviations().values()))
-            .withColumn("parts", shares)
-            .select(
-                *hours.columns,
-                F.sqrt(F.greatest(summed(parts), F.lit(0.0))).alias("score"),
-                F.element_at(F.lit(FEATURES), largest).alias("main_feature"),
-            )
-        )
+        """Add each hour's distance from normal in the features that it has, ``score``, and the ``main_feature``."""
+        covariance, names = self.covariance + VARIANCE_FLOOR * np.eye(len(FEATURES)), np.array(FEATURES)
+
+        @F.pandas_udf("score double, main_feature string")
+        def distance(features: pd.DataFrame) -> pd.DataFrame:
+            deviations = features.to_numpy(float)
+            known = np.isfinite(deviations)
+            patterns = pd.Series(known @ 2 ** np.arange(len(names)))
+            # Each feature's part of the squared distance; the parts add up to it.
+            parts = np.zeros(deviations.shape)
+            for rows in patterns.groupby(patterns).indices.values():
+                has = known[rows[0]]
+                seen = deviations[np.ix_(rows, has)]
+                parts[np.ix_(rows, has)] = seen * (seen @ np.linalg.inv(covariance[np.ix_(has, has)]))
+            return pd.DataFrame({"score": np.sqrt(parts.sum(axis=1).clip(0)), "main_feature": names[parts.argmax(1)]})
+
+        scored = hours.withColumn("distance", distance(F.struct(*named(self._deviations()))))
+        return scored.select(*hours.columns, "distance.*")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write one row per feature."""
@@ -131,9 +133,9 @@ class NormalBehaviour:
         return cls(*[np.array([rows[name][part] for name in FEATURES]) for part in ["typical", "mean", "covariance"]])
 
     def _deviations(self) -> dict[str, Column]:
-        """How far each feature lies from its mean. A missing one lies on it."""
+        """How far each feature lies from its mean; null for a missing one."""
         return {
-            name: F.expr(f"coalesce(log1p(abs({name}) / {typical!r}D) - {mean!r}D, 0)")
+            name: F.expr(f"log1p(abs({name}) / {typical!r}D) - {mean!r}D")
             for name, typical, mean in zip(FEATURES, self.typical.tolist(), self.mean.tolist())
         }
 

@@ -2,7 +2,7 @@
 
 Comparing evicted with finished tasks can mislead: low priorities, long runs and full machines bring
 evictions too, and may go together with overuse. A logistic regression allows for them. Its odds ratios
-are associations, and its intervals treat runs as independent although those of one job are alike.
+are associations. The runs of one job are alike, so its intervals count jobs as the independent units.
 """
 
 import math
@@ -17,16 +17,16 @@ from tracemill.functions.columns import named
 from tracemill.functions.numbers import period_no, seconds
 from tracemill.models.moments import gram_matrix
 from tracemill.operators.intervals import latest_before
-from tracemill.operators.keyed import literal_rows, max_per_key
+from tracemill.operators.keyed import literal_rows, max_per_key, stack
 from tracemill.operators.skew import lookup
 from tracemill.plans.common import duration, machine_slot_loads, slotted_usage
 from tracemill.plans.machines.capacity import with_hourly_capacity
 from tracemill.plans.tasks.runs import Runs
 from tracemill.scratch import materialize_and_measure, settle
 from tracemill.sources.logs import Trace
-from tracemill.vocabulary import CPU, HOUR, MACHINE, RESOURCES, SLOT, TASK, TaskEvent
+from tracemill.vocabulary import CPU, HOUR, JOB, MACHINE, RESOURCES, SLOT, TASK, TaskEvent
 
-# The levels that get a term of their own; level 0, and any undefined one, is the base they are set against.
+# The levels that get a term of their own; level 0 is the base they are set against.
 LEVELS = {"priority": range(1, 12), "scheduling_class": range(1, 4)}
 
 # A wide prior on each log odds ratio. It keeps the fit finite where a rare level was always or never evicted.
@@ -36,12 +36,13 @@ Z_95 = 1.959964
 
 RESULT_SCHEMA = (
     "term string, is_overuse boolean, run_count bigint, term_mean double, crude_odds_ratio double, "
-    "odds_ratio double, odds_ratio_low double, odds_ratio_high double, p_value double"
+    "odds_ratio double, odds_ratio_low double, odds_ratio_high double, p_value double, "
+    "unmeasured_runs bigint, failed_runs bigint"
 )
 
 
-def measured_runs(task_events: DataFrame, task_usage: DataFrame, machine_events: DataFrame) -> DataFrame:
-    """The measured runs that did not fail, with their peak usage and ``machine_load``.
+def runs_with_usage(task_events: DataFrame, task_usage: DataFrame, machine_events: DataFrame) -> DataFrame:
+    """Every ended run, with its ``sample_count``, its peak usage and its ``machine_load``.
 
     That is the mean share of the machine's CPU that other tasks were using; the run's own is left out,
     since it is one of the things under study.
@@ -62,12 +63,16 @@ def measured_runs(task_events: DataFrame, task_usage: DataFrame, machine_events:
     details = ["start_seq", "start_time", "end_time", "end_type", *at_start]
     run = F.struct(*details).alias("run")
     starts = settle(runs.select(*TASK, F.col("start_time").alias("began"), "start_seq", run))
-    return (
+    measured = (
         latest_before(samples, "end_time", starts, TASK, ["began", "start_seq"], ["start_time", *MACHINE])
-        .where((F.col("start_time") < F.col("run.end_time")) & (F.col("run.end_type") != TaskEvent.FAIL))
-        .select(*TASK, "run.*", *measures, "load")
+        .where(F.col("start_time") < F.col("run.end_time"))
+        .select(*TASK, "run.*", *measures, "load", "slot_no")
+    )
+    peaks = [F.max(name).alias(name) for name in measures]
+    return (
+        stack(measured, starts.select(*TASK, "run.*"))
         .groupBy(*TASK, *details)
-        .agg(*[F.max(name).alias(name) for name in measures], F.avg("load").alias("machine_load"))
+        .agg(F.count("slot_no").alias("sample_count"), *peaks, F.avg("load").alias("machine_load"))
     )
 
 
@@ -75,18 +80,27 @@ def eviction_odds(runs: DataFrame) -> DataFrame:
     """One row per term: the factor by which it multiplies the odds of eviction, with a 95% interval.
 
     For the three kinds of overuse, ``crude_odds_ratio`` is the same figure with nothing allowed for.
-    A term that never varies has no estimate. Runs that lack a value are left out.
+    A term that never varies has no estimate. A run that lacks a value still counts: the term is then 0,
+    and its twin ``..._unknown`` is 1. Only ``failed_runs``, which were neither evicted nor spared, and
+    ``unmeasured_runs`` stay out of the ``run_count``.
     """
     overuse = {f"overuses_{r.name}": F.col(r.measure) > F.col(r.request) for r in RESOURCES}
+    uncertain = {**overuse, "machine_load": F.col("machine_load")}
+    defined = {name: F.when(F.col(name).between(0, levels[-1]), True) for name, levels in LEVELS.items()}
     terms: dict[str, Column] = {
-        **overuse,
+        **uncertain,
         "log_run_seconds": F.log1p(seconds(duration())),
-        "machine_load": F.col("machine_load"),
         **{f"{name}_{level}": F.expr(f"{name} = {level}") for name, levels in LEVELS.items() for level in levels},
+        **{f"{name}_unknown": value.isNull() for name, value in (uncertain | defined).items()},
     }
     columns = {"label": F.col("end_type") == TaskEvent.EVICT, **terms}
+    failed, unmeasured = F.col("end_type") == TaskEvent.FAIL, F.col("sample_count") == 0
+    runs, left_out = materialize_and_measure(
+        runs, unmeasured=F.count_if(unmeasured & ~failed), failed=F.count_if(failed)
+    )
+    numbers = {name: F.coalesce(column.cast("double"), F.lit(0.0)) for name, column in columns.items()}
     examples, mean = materialize_and_measure(
-        runs.select(*named({name: column.cast("double") for name, column in columns.items()})).dropna(),
+        runs.where(~failed & ~unmeasured).select(*JOB, *named(numbers)),
         run_count=F.count("*"),
         **{name: F.avg(name) for name in columns},
         **{f"{name}_varies": F.expr(f"min({name}) < max({name})") for name in columns},
@@ -103,10 +117,11 @@ def eviction_odds(runs: DataFrame) -> DataFrame:
         neither = 1 - both - only_overuse - only_evicted
         return both * neither / (only_overuse * only_evicted) if only_overuse * only_evicted else None
 
-    rows = [
-        (name, name in overuse, mean["run_count"], mean[name], crude(name), *estimates.get(name, ())) for name in terms
-    ]
-    return literal_rows(runs.sparkSession, rows, RESULT_SCHEMA)
+    def row(name: str) -> tuple:
+        described = name, name in overuse, mean["run_count"], mean[name], crude(name)
+        return *described, *estimates.get(name, [None] * 4), left_out["unmeasured"], left_out["failed"]
+
+    return literal_rows(runs.sparkSession, map(row, terms), RESULT_SCHEMA)
 
 
 def _fit(examples: DataFrame, terms: list[str], run_count: int) -> dict[str, tuple]:
@@ -120,7 +135,11 @@ def _fit(examples: DataFrame, terms: list[str], run_count: int) -> dict[str, tup
     # A run informs by p * (1 - p), written here in terms of its log odds.
     information = gram_matrix(examples, terms, weight=1 / (2 + 2 * F.cosh(log_odds)))
     covariance = np.linalg.inv(information + np.diag([0, *[1 / PRIOR_VARIANCE] * len(terms)]))
-    errors = np.sqrt(np.diag(covariance)[1:])
+    # The sandwich estimate, from each job's summed pull on the effects. With few jobs it comes out too small.
+    miss = F.col("label") - 1 / (1 + F.exp(-log_odds))
+    pulls = examples.groupBy(*JOB).agg(F.sum(miss).alias("base"), *[F.sum(miss * F.col(t)).alias(t) for t in terms])
+    by_job = covariance @ gram_matrix(pulls, ["base", *terms])[1:, 1:] @ covariance
+    errors = np.sqrt(np.maximum(np.diag(covariance), np.diag(by_job))[1:])
     return {
         term: (
             math.exp(effect),
@@ -135,4 +154,4 @@ def _fit(examples: DataFrame, terms: list[str], run_count: int) -> dict[str, tup
 def query_eviction_driver_analysis(spark: SparkSession, trace_dir: str) -> DataFrame:
     """How much overusing CPU, memory or disk raises the odds of eviction, other things being equal."""
     trace = Trace(spark, trace_dir)
-    return eviction_odds(measured_runs(trace.task_events(), trace.task_usage(), trace.machine_events()))
+    return eviction_odds(runs_with_usage(trace.task_events(), trace.task_usage(), trace.machine_events()))

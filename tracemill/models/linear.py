@@ -4,23 +4,27 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.numbers import total
 from tracemill.models.names import effect_column, learn_effects, with_effects
+from tracemill.operators.keyed import literal_rows
 from tracemill.operators.ranks import mean_of, mean_rank, value_ranks
 from tracemill.scratch import materialize_and_measure, scratch_path
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import Log
-from tracemill.sources.sinks import write_result
+from tracemill.sources.sinks import is_finished, write_result
 
 logger = logging.getLogger(__name__)
 
+_INTERCEPT = "intercept"
+_WEIGHTS_SCHEMA = "feature string, weight double"
+
 
 class LinearModel(ABC):
     """A prediction task. Subclasses say what the examples are; this class trains on them and tests the result."""
@@ -33,10 +37,8 @@ class LinearModel(ABC):
     # How many examples' worth of evidence pulls each coefficient towards 0.
     shrinkage = 1.0
 
-    model_class: type[Model]
-
     def __init__(self):
-        self.fitted: Model | None = None
+        self.weights = dict.fromkeys([*self._features, _INTERCEPT], 0.0)
         self.effects: DataFrame | None = None
 
     @abstractmethod
@@ -59,34 +61,35 @@ class LinearModel(ABC):
     def load(cls, spark: SparkSession, output_path: str) -> "LinearModel":
         """The model that ``train`` saved under this path."""
         model = cls()
-        model.fitted = cls.model_class.read().session(spark).load(f"{output_path}/model/weights")
-        model.effects = spark.read.parquet(f"{output_path}/model/effects") if cls.names else None
+        model._read(spark, f"{output_path}/model")
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the prediction to rows that have the features. An unfitted model gives a neutral one."""
-        if self.fitted is None:
+        if not any(self.weights.values()):
             return rows.select("*", self.prediction(F.lit(0.0)))
-        weights = zip(self.fitted.coefficients.toArray().tolist(), self._features)
-        estimate = sum(weight * F.coalesce(name, F.lit(0)) for weight, name in weights) + self.fitted.intercept
+        terms = (self.weights[name] * F.coalesce(name, F.lit(0)) for name in self._features)
+        estimate = sum(terms) + self.weights[_INTERCEPT]
         return with_effects(rows, self.effects, self.names).select(*rows.columns, self.prediction(estimate))
 
     def train(self, spark: SparkSession, trace_dir: str, output_path: str) -> DataFrame:
-        """Fit on a trace and return the held-out predictions. Writes ``model``, ``predictions`` and ``quality``."""
+        """Fit on a trace and return the held-out predictions.
+
+        Writes ``model``, ``predictions`` and ``quality``. After a stop, the same call writes what is missing.
+        """
         trains = ~F.col("held_out")
         examples, training = materialize_and_measure(
             self.examples(*map(Trace(spark, trace_dir).read, self.logs)),
             size=F.count_if(trains),
             mean_label=F.avg(F.when(trains, F.col("label"))),
         )
-        if training["size"]:
+        if not is_finished(spark, f"{output_path}/model/weights"):
             self._fit(examples.where(trains), f"{output_path}/model", **training)
-        else:
-            logger.warning("%s has nothing to train on and predicts a neutral value", type(self).__name__)
+        self._read(spark, f"{output_path}/model")
 
         predictions = self.predict(examples.where("held_out"))
-        predictions = write_result(predictions.select(*self.reported), f"{output_path}/predictions")
-        write_result(self.quality(predictions), f"{output_path}/quality")
+        predictions = write_result(predictions.select(*self.reported), f"{output_path}/predictions", resume=True)
+        write_result(self.quality(predictions), f"{output_path}/quality", resume=True)
         return predictions
 
     @classmethod
@@ -98,22 +101,28 @@ class LinearModel(ABC):
     def _features(self) -> list[str]:
         return [*self.numbers, *map(effect_column, self.names)]
 
-    def _fit(self, training: DataFrame, model_path: str, size: int, mean_label: float) -> None:
-        deviation = F.col("label") - mean_label
+    def _read(self, spark: SparkSession, model_path: str) -> None:
+        self.weights = dict(spark.read.schema(_WEIGHTS_SCHEMA).parquet(f"{model_path}/weights").collect())
+        self.effects = spark.read.parquet(f"{model_path}/effects") if self.names else None
+
+    def _fit(self, training: DataFrame, model_path: str, size: int, mean_label: float | None) -> None:
+        deviation, effects, weights = F.col("label") - (mean_label or 0.0), None, [0.0] * len(self.weights)
         if self.names:
-            self.effects = write_result(learn_effects(training, self.names, deviation), f"{model_path}/effects")
-        encoded = with_effects(training, self.effects, self.names, deviation).fillna(0, self._features)
-        vectors = VectorAssembler(inputCols=self._features, outputCol="features").transform(encoded)
-        estimator = self.estimator().setRegParam(self.shrinkage / size).setStandardization(False)
-        self.fitted = estimator.fit(vectors)
-        self.fitted.save(f"{model_path}/weights")
+            effects = write_result(learn_effects(training, self.names, deviation), f"{model_path}/effects", resume=True)
+        if size:
+            encoded = with_effects(training, effects, self.names, deviation).fillna(0, self._features)
+            vectors = VectorAssembler(inputCols=self._features, outputCol="features").transform(encoded)
+            fitted = self.estimator().setRegParam(self.shrinkage / size).setStandardization(False).fit(vectors)
+            weights = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
+        else:
+            logger.warning("%s has nothing to train on and predicts a neutral value", type(self).__name__)
+        table = literal_rows(training.sparkSession, zip([*self._features, _INTERCEPT], weights), _WEIGHTS_SCHEMA)
+        write_result(table, f"{model_path}/weights", resume=True)
 
 
 class Classifier(LinearModel):
     """Logistic regression of a 0-or-1 ``label``; ``score`` is the probability of 1."""
 
-    model_class = LogisticRegressionModel
-
     def estimator(self):
         return LogisticRegression(family="binomial", tol=1e-3)
 
@@ -135,7 +144,5 @@ class Classifier(LinearModel):
 class Regressor(LinearModel):
     """Ridge regression of a numeric ``label``."""
 
-    model_class = LinearRegressionModel
-
     def estimator(self):
         return LinearRegression(solver="normal")
