@@ -6,15 +6,23 @@ import pytest
 
 from tests.support.parallel import run_selected_cases
 from tests.support.plans import physical_plan
-from tests.support.settings import session_with
+from tests.support.settings import HOT_ABOVE_100, session_with
 from tracemill.catalog import all_queries
+from tracemill.session import BROADCAST_ROWS
 
 ANALYSES = {name: query for name, query in all_queries().items() if query.__module__.startswith("tracemill.plans")}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_ROWS.name: "0"}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, messy_trace):
-    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    session = session_with(spark, NO_BROADCASTS)
+    return run_selected_cases(request, lambda name: ANALYSES[name](session, messy_trace))
+
+
+@pytest.fixture(scope="module")
+def split_results(request, spark, messy_trace):
+    session = session_with(spark, NO_BROADCASTS | HOT_ABOVE_100)
     return run_selected_cases(request, lambda name: ANALYSES[name](session, messy_trace))
 
 
@@ -25,6 +33,15 @@ def test_no_cross_join_unmeasured_broadcast_global_window_or_python_per_row(resu
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
+@pytest.mark.parametrize("case", ANALYSES)
+def test_with_hot_keys_split_only_their_own_small_tables_are_broadcast(split_results, case):
+    plan = physical_plan(split_results[case].result())
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+    for columns in re.findall(r"BroadcastExchange .*?FileScan parquet \[(.*?)\]", plan, re.DOTALL):
+        assert re.search("_cuts|_slice|_ways", columns)
+
+
 @pytest.mark.parametrize("case", ["top_jobs_by_cpu"])
 def test_a_ranking_is_cut_before_its_shuffle(results, case):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(results[case].result()))

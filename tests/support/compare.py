@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tracemill.catalog import expand_sql
-from tracemill.sources.schemas import LOGS
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -16,11 +15,9 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 def connect(trace_dir) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which the tables of a trace folder are views."""
     connection = duckdb.connect()
-    for name in [name for log in LOGS for name in (log.name, log.lines_name)]:
-        path = Path(trace_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(trace_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
