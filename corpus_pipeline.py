@@ -53,11 +53,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def _repeat(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """For each ``row_key`` among the decisions, that document so many ``times``."""
-    rows = docs.select(row_key(), F.struct("*").alias("row")).join(decisions.where("times > 0"), "row_key")
-    others = [F.col("row")[name] for name in docs.columns if name != "text"]
-    place = F.row_number().over(Window.partitionBy("row_key").orderBy(F.struct(*others).cast("string")))
-    chosen = rows.withColumn("place", place).where("place = 1")
+    """For each ``row_key`` among the decisions, one of the rows that have it, so many ``times``."""
+    others = F.struct(*[F.col("row")[name] for name in docs.columns if name != "text"]).cast("string")
+    place = F.row_number().over(Window.partitionBy("row_key").orderBy(others))
+    rows = docs.select(row_key(), F.struct("*").alias("row")).withColumn("place", place).where("place = 1")
+    chosen = rows.join(decisions.where("times > 0"), "row_key")
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
