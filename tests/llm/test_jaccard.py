@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.examples import ODD_ROWS, documents, groups_by_brute_force, prose, words_of
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.parallel import run_selected_cases
 from tests.support.settings import HOT_ABOVE_100, session_with
-from tracemill.llm.jaccard import PrefixScheme, jaccard_groups
+from tracemill.catalog import sql_statement
+from tracemill.llm.jaccard import PrefixScheme, jaccard_groups, query_jaccard_groups
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -76,6 +77,11 @@ def test_groups_are_those_of_all_pairs(results, case):
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_the_query_matches_its_sql(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    assert_matches_sql(query_jaccard_groups(spark, folder), folder, sql_statement(query_jaccard_groups))
+
+
 @settings(deadline=None)
 @given(st.sets(st.integers(0, 59), max_size=8), st.sets(st.integers(0, 59), max_size=8), st.integers(0, 1000))
 def test_similar_sets_share_as_many_prefix_shingles_as_they_ask_for(lacks, other_lacks, seed):
