@@ -55,7 +55,7 @@ def test_another_kind_of_tokenizer():
 @settings(deadline=None, max_examples=30)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 50, 10**11]), min_size=1, max_size=24))
 def test_a_plan_holds_exactly_the_demand(counts):
-    bins, held = plan_bins(np.array([0, *counts]), rounds=20), Counter()
+    bins, held = plan_bins(np.array([0, *counts]), steps=20), Counter()
     for configuration, count in bins.items():
         assert 0 < sum(configuration) <= len(counts) and count > 0
         for length in configuration:

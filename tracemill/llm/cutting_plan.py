@@ -1,7 +1,7 @@
 """Bin packing on a histogram of lengths: a configuration linear program, solved and then rounded.
 
 A configuration is a multiset of lengths that fits one bin. The program asks for the fewest bins, in fractions
-of configurations, that cover the histogram. Multiplicative weights keep a price for each length. In every round
+of configurations, that cover the histogram. Multiplicative weights keep a price for each length. In every step
 a knapsack finds the most valuable configurations, these are used, and the lengths that they cover get cheaper.
 The work depends on the capacity alone, not on how many pieces there are.
 """
@@ -21,14 +21,14 @@ Configuration = tuple[int, ...]
 _FIRST_TOLERANCE, _LAST_TOLERANCE = 0.1, 0.001
 
 
-def plan_bins(demand: np.ndarray, rounds: int = 160) -> Counter[Configuration]:
+def plan_bins(demand: np.ndarray, steps: int = 160) -> Counter[Configuration]:
     """How many bins to fill with each configuration, to hold exactly ``demand[length]`` pieces of each length.
 
     The capacity is the last index of ``demand``. The fractional solution is rounded to whole bins, and
     the pieces that this leaves over go to the tightest gap that takes them, the longest first. Three
     roundings are tried: of all configurations, of the full ones only, and of their whole parts only.
     """
-    fractions = solve_configuration_lp(demand, rounds)
+    fractions = solve_configuration_lp(demand, steps)
     full = {lengths: fraction for lengths, fraction in fractions.items() if sum(lengths) == len(demand) - 1}
     whole = {lengths: int(fraction) for lengths, fraction in fractions.items() if fraction >= 1}
     return min((_round(solution, demand) for solution in (fractions, full, whole)), key=Counter.total)
@@ -48,15 +48,15 @@ def _round(fractions: Mapping[Configuration, float], demand: np.ndarray) -> Coun
     return add_by_best_fit(bins, left)
 
 
-def solve_configuration_lp(demand: np.ndarray, rounds: int) -> dict[Configuration, float]:
-    """Fractions of bins that nearly cover the demand. Half the rounds settle the prices, and the rest are averaged."""
+def solve_configuration_lp(demand: np.ndarray, steps: int) -> dict[Configuration, float]:
+    """Fractions of bins that nearly cover the demand. Half the steps settle the prices, and the rest are averaged."""
     capacity, lengths = len(demand) - 1, np.flatnonzero(demand)
     if not len(lengths):
         return {}
     prices, scarcity = np.arange(capacity + 1) * (demand > 0) / capacity, 1 / np.maximum(demand, 1)
     chance, used, covered = np.random.default_rng(0), defaultdict(float), np.zeros(capacity + 1)
-    settling = np.geomspace(_FIRST_TOLERANCE, _LAST_TOLERANCE, rounds // 2, endpoint=False)
-    for tolerance in [*settling, *[_LAST_TOLERANCE] * (rounds - len(settling))]:
+    settling = np.geomspace(_FIRST_TOLERANCE, _LAST_TOLERANCE, steps // 2, endpoint=False)
+    for tolerance in [*settling, *[_LAST_TOLERANCE] * (steps - len(settling))]:
         fillings = _best_fillings(prices, demand, tolerance / 4, chance)
         configurations = [(length, *fillings[capacity - length]) for length in lengths.tolist()]
         sizes = np.array([len(configuration) for configuration in configurations])
@@ -82,7 +82,7 @@ def _best_fillings(
 ) -> list[Configuration]:
     """For every room, lengths that fit it and are worth the most: the unbounded knapsack, by dynamic programming.
 
-    Choices within about the tolerance are drawn in proportion to demand, so that one round uses many lengths.
+    Choices within about the tolerance are drawn in proportion to demand, so that one step uses many lengths.
     """
     capacity = len(prices) - 1
     favoured = prices + tolerance * np.log(demand + 1e-9)

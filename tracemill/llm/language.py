@@ -105,7 +105,7 @@ def train_language_classifier(
 
     The sample and its ``landmarks`` are drawn by a hash of the text, evenly from the languages. Rows
     without a label or a letter teach nothing, and repeated rows count once. Texts stay on the executors:
-    the driver gets the landmarks' n-grams and the sample's kernel matrix, and solves for the coefficients.
+    only the landmarks' n-grams and the sample's kernel matrix are collected, to solve for the coefficients.
     """
     labelled = labelled.select(whole_text(), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

@@ -5,7 +5,7 @@ end token. The network predicts the most frequent ones and a class "rare", which
 counts. Its scores are thus probabilities of the same events as the add-one unigram baseline's, and compare
 directly.
 
-All training documents are counted and read once. They are dealt into rounds; in a round every task trains a
+All training documents are counted and read once. They are dealt into phases; in a phase every task trains a
 copy of the network on its own rows, and the copies are averaged. The counts stay a table. Only those of a bounded
 number of frequent words go to the tasks, and the remaining words, of which none is hot, are joined.
 """
@@ -32,8 +32,8 @@ _END_WORD = 0
 _RARE_TOKEN = 0
 _CHUNK_BYTES = 2**24
 _SLICE_WEIGHTS = 512
-# Sixteenths of the documents. Early rounds are short, so that the copies agree before they go far.
-_ROUND_BOUNDS = [0, 1, 4, 16]
+# Sixteenths of the documents. Early phases are short, so that the copies agree before they go far.
+_PHASE_BOUNDS = [0, 1, 4, 16]
 
 _PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, count_logs double, score double, tail array<long>"
 
@@ -128,8 +128,8 @@ def train_language_model(
     )
 
     weights = Network.from_frequencies(shape, vocabulary.token_counts).weights
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(_ROUND_BOUNDS[-1]))
-    for first, end in pairwise(_ROUND_BOUNDS):
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(_PHASE_BOUNDS[-1]))
+    for first, end in pairwise(_PHASE_BOUNDS):
         train = partial(_train, vocabulary, shape, weights, learning_rate)
         copies = texts.where(share.between(first, end - 1)).mapInArrow(train, "at long, n long, weights array<float>")
         slices = copies.groupBy("at").applyInArrow(_average, "at long, weights array<float>").toArrow()

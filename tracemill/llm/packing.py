@@ -1,6 +1,6 @@
 """Packing documents into training sequences without cutting any that would fit one.
 
-Only the histogram of piece lengths reaches the driver, where ``cutting_plan`` decides how many sequences get each
+Only the histogram of piece lengths is collected, and ``cutting_plan`` decides from it how many sequences get each
 combination of lengths. That plan is a list of slots for each length, and the n-th piece of a length takes the
 n-th slot. The packing is thus planned over the whole corpus, though no task sees more than its share.
 """
@@ -60,7 +60,7 @@ def pack_documents(
     for length, count in pieces.groupBy("length").count().collect():
         demand[length] = count
     ranked = with_offsets(pieces, "length", ["doc_id", "piece", "ids_crc32"], F.lit(1), stored_rows(pieces))
-    # The plan has a row for each length of each configuration, which the capacity and the solver's rounds bound.
+    # The plan has a row for each length of each configuration, which the capacity and the solver's steps bound.
     slots = F.broadcast(documents.sparkSession.createDataFrame(_slots(plan_bins(demand))))
     place = F.col("offset") - F.col("first_rank")
     placed = ranked.join(slots, "length").where(place.between(0, F.col("slots") - 1))

@@ -2,7 +2,7 @@
 
 The tree grows one level at a time. Each node is split along its widest dimension, at the weighted median of
 its documents. Medians are found by narrowing histograms, for all nodes of a level at once, so no rows are
-sorted and the driver sees one row per node.
+sorted and one row per node is collected.
 """
 
 import json

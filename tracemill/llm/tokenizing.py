@@ -29,7 +29,7 @@ _SHORT_WORD_BYTES = 128
 
 
 class TextEncoder:
-    """Encodes without adding special tokens, truncating or padding. It is made on the driver and sent to tasks."""
+    """Encodes without adding special tokens, truncating or padding. Tasks get the file's content with it."""
 
     def __init__(self, tokenizer_path: str):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
