@@ -105,7 +105,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, recall: floa
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     nor do vectors of different lengths. Repeated rows link with each other. A null id never names a
-    group that has another id. An empty table gives no rows.
+    group that has another id. An empty table gives no rows, and other columns are ignored.
     """
     vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     count, dimension = vectors.agg(F.count("*"), F.max(F.array_size("embedding"))).first()

@@ -75,7 +75,7 @@ class LanguageClassifier:
 
         The score is the winner's share of all positive regression outputs, and a tie goes to the first
         language by name. A text that is null or has no letter is ``und`` with score 0, and so is every
-        text if no language was learned.
+        text if no language was learned. Nothing but the text counts, and all of it, however long.
         """
 
         @F.arrow_udf("lang_pred string, score double")
@@ -106,6 +106,7 @@ def train_language_classifier(
     The sample and its ``landmarks`` are drawn by a hash of the text, evenly from the languages. Rows
     without a label or a letter teach nothing, and repeated rows count once. Texts stay on the executors:
     only the landmarks' n-grams and the sample's kernel matrix are collected, to solve for the coefficients.
+    An empty table gives a classifier without languages, and other columns are ignored.
     """
     labelled = labelled.select(whole_text(), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

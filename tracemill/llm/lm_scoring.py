@@ -82,7 +82,7 @@ class LanguageModel:
 
         The scores are log10 probabilities of the whole text, under the unigram baseline and the network.
         A null or blank text is just the end token. Null ids and repeated rows are scored like any others,
-        and an empty table gives no rows.
+        and an empty table gives no rows. State is carried through a text of any length. Other columns are ignored.
         """
         score_chunks = partial(_score, self.vocabulary, self.shape, self.weights)
         partly = documents.select(doc_id(), whole_text()).mapInArrow(score_chunks, _PARTIAL_SCORES)

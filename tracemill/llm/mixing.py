@@ -41,7 +41,8 @@ def mix_sources(
     are within about a block of its target, and the same seed gives the same plan.
 
     A null source is a source of its own, the last. A null or blank text has no words and is not taken.
-    Null ids and repeated rows are documents like any others, and an empty table gives no rows.
+    Null ids and repeated rows are documents like any others, and an empty table gives no rows. A text of
+    any length is counted whole, and may span several shards. Other columns are ignored.
     """
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
     sized, corpus = materialize_and_measure(

@@ -49,7 +49,8 @@ def pack_documents(
     there, gapless from 0. ``with_ids`` adds the ``ids`` themselves, for ``assemble_sequences``.
 
     A null or empty text is a piece of just the end id. Null ids are packed like any others, and a
-    repeated row is packed each time. An empty table gives no rows.
+    repeated row is packed each time. An empty table gives no rows. Pieces of equal length take their
+    slots in the order of a hash, so reruns agree. Other columns are ignored.
     """
     cut = partial(_cut, TextEncoder(tokenizer_path or default_tokenizer_path()), capacity, end_id, with_ids)
     schema = _PIECES.append(pa.field("ids", pa.list_(pa.int32()))) if with_ids else _PIECES

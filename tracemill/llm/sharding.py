@@ -74,6 +74,7 @@ def assign_shards(
 
     A null text is empty, and a null or non-finite dimension is 0. Null ids and repeated rows are placed
     like any others. With fewer rows than shards some shards are empty, and an empty table gives no rows.
+    A text longer than a shard stays whole. Columns that are no dimension are ignored.
     """
     text = whole_text()
     values = [as_column(dimension).cast("double") for dimension in dimensions or text_shape()]

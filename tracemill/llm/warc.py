@@ -110,6 +110,7 @@ def write_archives(
 
     Null html is an empty payload and a null url is ``about:blank``. A null id counts as the smallest.
     Rows that tie for the largest id are all responses, with one record id. An empty table gives no records.
+    A page of any length is one record, and other columns are ignored.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
