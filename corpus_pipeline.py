@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
-return rows of their input with all their columns, whatever these are named. Null ids and sources, null texts,
-repeated rows and empty tables get the results that each stage's operator defines.
+return rows of their input with all their columns, whatever these are named. Every stage reads texts whole,
+however long, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +23,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the documents that have no letter, and those for which no language outweighs all others together.
 
     The languages are learned from the documents' own labels. If there are none, only the first rule applies.
+    Null and empty texts go. Nulls elsewhere do not matter, and repeated rows share their fate.
     """
     classifier = train_language_classifier(docs)
     if not classifier.languages:
@@ -31,24 +32,36 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in white space at most, keep the longest, and of those the first by id."""
+    """Of texts that differ in white space at most, keep the longest, and of those the first by id.
+
+    Null and blank texts are all equal. A null id comes last, and of repeated rows one stays.
+    """
     return _repeat(docs, exact_duplicates(docs).where("kept").select("row_key", F.lit(1).alias("times")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first by id of each group that is linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    """Keep the first by id of each group that is linked by a Jaccard similarity of 0.8 on five-word shingles.
+
+    Null and blank texts link with nothing and stay. A null id comes last, and of repeated rows one stays.
+    """
     groups = jaccard_groups(docs, shingle_words=5, threshold=0.8)
     return _repeat(docs, groups.where("kept").groupBy("row_key").agg(F.lit(1).alias("times")))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the mix takes it. One that a source's blocks cut counts if half is taken."""
+    """Give each document as many rows as the mix takes it. One that a source's blocks cut counts if half is taken.
+
+    Null and blank texts go, having no words. A null source is a source, and repeated rows are each taken.
+    """
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     return _repeat(docs, mix_sources(docs).where("taken > 0").groupBy("row_key").agg(F.sum(times).alias("times")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of all documents in sequences of 1,024 tokens."""
+    """Place the pieces of all documents in sequences of 1,024 tokens.
+
+    A null or empty text is one end token. Every row is packed, also a repeated one or one without an id.
+    """
     return pack_documents(docs)
 
 
