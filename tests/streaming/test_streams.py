@@ -106,7 +106,7 @@ def test_a_late_event_undoes_an_earlier_count(spark, tmp_path, feed):
     assert_rows(feed(job, TASK_EVENTS, event(5, 4)), [(0, 0, 1, 0.0)])
 
 
-def test_only_a_late_event_opens_the_history_and_then_only_its_own_bucket(spark, tmp_path, feed, monkeypatch):
+def test_only_a_very_late_event_opens_the_history_and_then_only_its_own_bucket(spark, tmp_path, feed, monkeypatch):
     opened, read_buckets = [], BucketedTable.read_buckets
 
     def read_and_record(*arguments):
@@ -117,10 +117,10 @@ def test_only_a_late_event_opens_the_history_and_then_only_its_own_bucket(spark,
     monkeypatch.setattr(BucketedTable, "read_buckets", read_and_record)
     job = EvictionProbabilityStream(spark, str(tmp_path / "out"))
     job.batches_between_compactions = 2
-    feed(job, TASK_EVENTS, *[event(1, 1, job_id=job_id) for job_id in range(10)])
-    assert_rows(feed(job, TASK_EVENTS, *[event(9, 2, job_id=job_id) for job_id in range(10)]), [(0, 10, 0, 1.0)])
+    feed(job, TASK_EVENTS, *[event(10 * n, 1 + n % 2, job_id=job_id) for job_id in range(5) for n in range(11)])
+    assert_rows(feed(job, TASK_EVENTS, event(110, 2, job_id=2), event(85, 4, job_id=3)), [(0, 25, 1, 25 / 26)])
     assert not opened
-    assert_rows(feed(job, TASK_EVENTS, event(5, 4)), [(0, 9, 1, 0.9)])
+    assert_rows(feed(job, TASK_EVENTS, event(5, 4)), [(0, 24, 2, 24 / 26)])
     assert [folder.parent.name for folder in set(opened)] == ["write=whole-1"]
 
 

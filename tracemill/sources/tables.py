@@ -21,6 +21,7 @@ from tracemill.sources.sinks import MARK_SUCCESS
 from tracemill.storage import has_match, make_folder, matching
 
 _FINISHED_WRITE = re.compile(r"(?P<folder>.*/version=(?P<version>\d+)/write=(?P<kind>\w+)-\d+)/_SUCCESS")
+_SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
 
 # A write holds one version's changes, the table as a whole, or all the changes since some version.
 _CHANGES = "changes"
@@ -154,7 +155,8 @@ class AppendTable:
         return folder
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        (rows.sortWithinPartitions(*self.keys) if self.keys else rows).write.options(**MARK_SUCCESS).parquet(folder)
+        writer = rows.sortWithinPartitions(*self.keys).write.options(**_SHORT_PAGES) if self.keys else rows.write
+        writer.options(**MARK_SUCCESS).parquet(folder)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         rows = self.spark.read.load(folders, format="parquet", schema=self.schema, basePath=self.path)
@@ -179,7 +181,7 @@ class BucketedTable(AppendTable):
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         ordered = rows.withColumn("bucket", self.bucket()).sortWithinPartitions("bucket", *self.keys)
-        ordered.write.options(**MARK_SUCCESS).parquet(folder, partitionBy="bucket")
+        ordered.write.options(**MARK_SUCCESS, **_SHORT_PAGES).parquet(folder, partitionBy="bucket")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return super()._scan(folders).drop("bucket")

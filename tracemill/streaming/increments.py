@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.operators.keyed import last_per_key, null_safe_join, stack, sum_per_key
@@ -11,7 +11,9 @@ from tracemill.scratch import materialize, materialize_and_measure
 from tracemill.sources.tables import AppendTable, BucketedTable, KeyedTable
 from tracemill.vocabulary import EVENT_ORDER
 
-_MOST_LISTED_VALUES = 1000
+_MOST_LISTED_KEYS = 1000
+# Parquet skips pages by the values of a list this short, but only by the range of a longer one.
+_VALUES_PER_LIST = 10
 
 
 def commit_state_changes(table: AppendTable, batch: DataFrame, batch_no: int) -> DataFrame:
@@ -34,7 +36,9 @@ def earlier_rows(table: AppendTable, batch_no: int, arrivals: DataFrame, keys: S
 
 
 class EventHistory:
-    """All events so far, kept for placing late ones, and each entity's ``latest``, which serves all others."""
+    """Each entity's ``latest`` few events, among which nearly all arrivals fall, and all ``events`` for the rest."""
+
+    events_at_hand = 8
 
     def __init__(self, events: BucketedTable, latest: KeyedTable):
         self.events = events
@@ -43,33 +47,48 @@ class EventHistory:
     def add(self, batch: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame | None]:
         """Store a batch. Returns its events and, after the first batch, the stored ones between which they fall.
 
-        For an entity whose events come in order that is just its latest. The history is opened only
-        for an entity with a late event, in its own bucket, and gives the events from the one before on.
+        Those are an entity's latest events, unless an arrival comes before all of them. Only then is the
+        history opened, in the entity's own bucket, for the events from the one before that arrival on.
         """
-        entity, position = self.latest.keys, F.struct(*EVENT_ORDER)
+        entity, arrivals = self.latest.keys, materialize(batch)
         details = [name for name in batch.columns if name not in entity]
-        arrivals = materialize(batch)
         self.events.commit(arrivals, batch_no)
         if batch_no == 0:
-            self.latest.commit(last_per_key(arrivals, entity, EVENT_ORDER, details), batch_no)
+            self.latest.commit(self._latest_of(arrivals, details), batch_no)
             return arrivals, None
 
+        position = F.struct(*EVENT_ORDER)
         earliest = arrivals.groupBy(*entity).agg(F.min(position).alias("earliest"))
-        is_later = position > F.col("earliest")
+        is_overtaken = (F.col("complete_from") > F.col("earliest")).eqNullSafe(True)
         known, late = materialize_and_measure(
-            null_safe_join(_narrowed(self.latest.read(before=batch_no), arrivals, entity[0]), earliest, entity),
-            buckets=F.collect_set(F.when(is_later, self.events.bucket())),
+            null_safe_join(_narrowed(self.latest.read(before=batch_no), arrivals, *entity), earliest, entity),
+            buckets=F.collect_set(F.when(is_overtaken, self.events.bucket())),
         )
-        self.latest.commit(last_per_key(stack(known, arrivals), entity, EVENT_ORDER, details), batch_no)
-        reopened = known.where(~is_later).drop("earliest")
+        reopened = known.where(~is_overtaken).select(*entity, F.inline("events"))
         if late["buckets"]:
-            overtaken = known.where(is_later).select(*entity, "earliest")
-            stored = _narrowed(self.events.read_buckets(late["buckets"], batch_no), overtaken, entity[0])
+            overtaken = known.where(is_overtaken).select(*entity, "earliest")
+            stored = _narrowed(self.events.read_buckets(late["buckets"], batch_no), overtaken, *entity)
             touched = lookup(stored, overtaken, entity, like=stored, null_safe=True)
             # All events before the late one fall in one group, which is reduced to its last before the shuffle.
-            grouped = touched.withColumn("later_seq", F.when(is_later, F.col("seq")))
-            reopened = stack(reopened, last_per_key(grouped, [*entity, "later_seq"], EVENT_ORDER, details))
-        return arrivals, materialize(reopened.drop("later_seq"))
+            grouped = touched.withColumn("later_seq", F.when(position > F.col("earliest"), F.col("seq")))
+            older = last_per_key(grouped, [*entity, "later_seq"], EVENT_ORDER, details).drop("later_seq")
+            reopened = stack(reopened, materialize(older))
+        self.latest.commit(self._latest_of(stack(reopened, arrivals), details), batch_no)
+        return arrivals, reopened
+
+    def _latest_of(self, events: DataFrame, details: Sequence[str]) -> DataFrame:
+        """Each entity's last ``events``, and the position from which they are complete; null if they are all it has."""
+        newest_first = Window.partitionBy(*self.latest.keys).orderBy(*map(F.desc, EVENT_ORDER))
+        place, count = F.col("place"), self.events_at_hand
+        return (
+            events.withColumn("place", F.row_number().over(newest_first))
+            .where(place <= count)
+            .groupBy(*self.latest.keys)
+            .agg(
+                F.collect_list(F.struct(*details)).alias("events"),
+                F.max(F.when(place == count, F.struct(*EVENT_ORDER))).alias("complete_from"),
+            )
+        )
 
 
 def taken_back(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,11 +106,14 @@ def running_totals(table: KeyedTable, batch_no: int, increments: DataFrame) -> D
     return sum_per_key(stack(increments, earlier), table.keys)
 
 
-def _narrowed(stored: DataFrame, arrivals: DataFrame, name: str) -> DataFrame:
-    """Filter the scan by the arrivals' values of an integer column: one by one if few, else by their range."""
-    values = [value for (value,) in arrivals.select(name).dropna().distinct().take(_MOST_LISTED_VALUES + 1)]
-    if len(values) <= _MOST_LISTED_VALUES:
-        is_wanted = F.expr(f"`{name}` IN ({', '.join(map(str, values)) or 'NULL'})")
-    else:
-        is_wanted = F.col(name).between(*arrivals.agg(F.min(name), F.max(name)).first())
-    return stored.where(is_wanted | F.col(name).isNull())
+def _narrowed(stored: DataFrame, arrivals: DataFrame, *keys: str) -> DataFrame:
+    """Filter the scan by the arrivals' integer keys: one by one if they are few, else by the range of the first."""
+    listed = arrivals.select(*keys).distinct().take(_MOST_LISTED_KEYS + 1)
+    if len(listed) > _MOST_LISTED_KEYS:
+        first = F.col(keys[0])
+        return stored.where(first.between(*arrivals.agg(F.min(first), F.max(first)).first()) | first.isNull())
+    for name in keys:
+        values = [str(value) for value in sorted({row[name] for row in listed} - {None})]
+        lists = (values[start : start + _VALUES_PER_LIST] for start in range(0, len(values), _VALUES_PER_LIST))
+        stored = stored.where(" OR ".join([f"{name} IS NULL", *[f"{name} IN ({', '.join(some)})" for some in lists]]))
+    return stored
