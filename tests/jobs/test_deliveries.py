@@ -89,6 +89,11 @@ def test_validation_accounts_for_every_line_and_leaves_a_readable_trace(spark, t
     classes = query_scheduling_class_distribution(spark, str(tmp_path / "out" / "accepted"))
     assert_rows(classes, [(0, 12), (1, 11), (2, 1), (3, 3)])
 
+    assert_rows(quarantine_bad_lines(spark, str(tmp_path), str(tmp_path / "out")), rejected)
+    write_shards(tmp_path / TASK_EVENTS.lines_name, {"2.csv": ["one more line"]})
+    with pytest.raises(FileExistsError, match="other inputs"):
+        quarantine_bad_lines(spark, str(tmp_path), str(tmp_path / "out"))
+
 
 def test_a_manifest_compares_each_shard_with_all_earlier_ones(spark, tmp_path):
     shards = {"a.csv": ["0,é", "50,,x"], "b.csv.gz": ["", "-1", str(2**63 - 1)], "c.csv": ["49"], "d.csv": ["50"]}

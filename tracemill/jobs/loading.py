@@ -14,7 +14,7 @@ from tracemill.sources.lines import is_archive, list_shards, read_lines, scan_li
 from tracemill.sources.logs import Trace, parse_records
 from tracemill.sources.parsing import strict_cast, validate_lines
 from tracemill.sources.schemas import JOB_EVENTS, LOGS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE, Log, to_ddl
-from tracemill.sources.sinks import for_each_concurrently, write_result
+from tracemill.sources.sinks import claim_output, for_each_concurrently, write_result
 from tracemill.sources.tables import AppendTable, KeyedTable
 from tracemill.vocabulary import AFTER_RECORDING
 
@@ -86,10 +86,9 @@ def _take_in(
     rivals = rows_sharing_keys(stored.where(F.col("file_name") >= F.lit(span["first"])), shards, ["file_name"])
     offered = parse_records(lines, log)
     sides = stack(rivals.select(*_LINE, record.alias("old")), offered.select(*_LINE, record.alias("new")))
+    differing = lookup(max_per_key(sides, _LINE).where("NOT old <=> new"), shards, ["file_name"], like=lines)
     changes, first = materialize_and_measure(
-        lookup(max_per_key(sides, _LINE).where("NOT old <=> new"), shards, ["file_name"], like=lines).where(
-            "new IS NOT NULL OR revised"
-        ),
+        differing.where("new IS NOT NULL OR revised"),
         change=F.min(F.struct(*_LINE)),
         conflict=F.min(F.when(F.expr("old IS NOT NULL AND NOT revised"), F.concat_ws(", line ", *_LINE))),
     )
@@ -120,25 +119,32 @@ def quarantine_bad_lines(spark: SparkSession, trace_dir: str, output_path: str)
     analysis can read (``accepted``), and how many there were of each per log (``counts``). After a stop,
     the same call writes what is missing.
     """
-    trace = Trace(spark, trace_dir)
+    trace, is_sound = Trace(spark, trace_dir), F.col("reason").isNull()
 
     def validate(log: Log) -> tuple[DataFrame, tuple]:
-        lines, is_sound = with_arrival_order(read_lines(spark, trace.delivery_path(log))), F.col("reason").isNull()
+        lines = with_arrival_order(read_lines(spark, trace.delivery_path(log)))
         checked, tally = materialize_and_measure(
             validate_lines(lines, log).withColumn("raw_line", F.when(~is_sound, F.col("raw_line"))),
             accepted=F.count_if(is_sound),
             rejected=F.count("reason"),
         )
+        return checked, (log.lines_name, tally["accepted"], tally["rejected"])
+
+    tables, counts = zip(*for_each_concurrently(spark, validate, LOGS))
+    claim_output(spark, output_path, trace_dir, counts)
+
+    def accept(log: Log) -> DataFrame:
+        """Write a log's sound lines, and give the others."""
+        checked = tables[LOGS.index(log)]
         accepted = checked.where(is_sound).select(*PROVENANCE, *log.columns)
         write_result(accepted, f"{output_path}/accepted/{log.name}.parquet", resume=True)
         rejected = checked.where(~is_sound).withColumn("source_table", F.lit(log.lines_name))
-        rejected = rejected.select("source_table", "file_name", "line_no", "reason", "field_name", "raw_line")
-        return rejected, (log.lines_name, tally["accepted"], tally["rejected"])
+        return rejected.select("source_table", "file_name", "line_no", "reason", "field_name", "raw_line")
 
-    rejects, counts = zip(*for_each_concurrently(spark, validate, LOGS))
+    rejects = stack(*for_each_concurrently(spark, accept, LOGS))
     counts = literal_rows(spark, counts, "source_table string, accepted_lines bigint, rejected_lines bigint")
     write_result(counts, f"{output_path}/counts", resume=True)
-    return write_result(stack(*rejects), f"{output_path}/quarantine", resume=True)
+    return write_result(rejects, f"{output_path}/quarantine", resume=True)
 
 
 def describe_shards(deliveries: Mapping[str, DataFrame]) -> DataFrame:

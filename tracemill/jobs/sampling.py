@@ -8,7 +8,7 @@ from tracemill.operators.keyed import stack
 from tracemill.scratch import scratch_path
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import TASK_EVENTS, TASK_USAGE, Log
-from tracemill.sources.sinks import for_each_concurrently, write_result
+from tracemill.sources.sinks import claim_output, for_each_concurrently, write_result
 from tracemill.vocabulary import TASK
 
 _LOTS = 2**32
@@ -29,6 +29,7 @@ def sample_trace_by_task(
     After a stop, the same call writes what is missing.
     """
     trace, chosen = Trace(spark, trace_dir), is_sampled(fraction, seed)
+    claim_output(spark, output_path, trace_dir, fraction, seed)
 
     def cut(log: Log) -> DataFrame:
         sample = write_result(trace.read(log).where(chosen), f"{output_path}/{log.name}.parquet", resume=True)

@@ -18,7 +18,7 @@ from tracemill.operators.ranks import mean_of, mean_rank, value_ranks
 from tracemill.scratch import materialize_and_measure, scratch_path
 from tracemill.sources.logs import Trace
 from tracemill.sources.schemas import Log
-from tracemill.sources.sinks import is_finished, write_result
+from tracemill.sources.sinks import claim_output, is_finished, write_result
 
 logger = logging.getLogger(__name__)
 
@@ -83,6 +83,7 @@ class LinearModel(ABC):
             size=F.count_if(trains),
             mean_label=F.avg(F.when(trains, F.col("label"))),
         )
+        claim_output(spark, output_path, type(self).__name__, trace_dir, training["size"])
         if not is_finished(spark, f"{output_path}/model/weights"):
             self._fit(examples.where(trains), f"{output_path}/model", **training)
         self._read(spark, f"{output_path}/model")

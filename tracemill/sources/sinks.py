@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tracemill.storage import first_data_file, has_match, matching
+from tracemill.storage import first_data_file, has_match, make_folder, matching
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -54,6 +55,14 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return has_match(spark, f"{path}/_SUCCESS")
 
 
+def claim_output(spark: SparkSession, output_path: str, *work: object) -> None:
+    """Mark a folder as the output of the ``work`` described, so that only the same work can resume it."""
+    marker = f"{output_path}/_work-{sha256(repr(work).encode()).hexdigest()[:16]}"
+    if has_match(spark, f"{output_path}/_work-*") and not has_match(spark, marker):
+        raise FileExistsError(f"{output_path} holds the output for other inputs or settings; choose a new folder")
+    make_folder(spark, marker)
+
+
 def finish_writing(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
     """Write the rows unless an earlier run has. A path with files but no finished write is refused."""
     spark = rows.sparkSession
