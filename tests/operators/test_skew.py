@@ -8,7 +8,7 @@ from tests.support.plans import physical_plan
 from tests.support.settings import HOT_ABOVE_100, session_settings
 from tests.support.tables import frame
 from tracemill.operators.keyed import null_safe_join
-from tracemill.operators.skew import lookup, repeated_lookup, sample_if_skewed
+from tracemill.operators.skew import lookup, repeated_lookup, salted_join, sample_if_skewed
 from tracemill.operators.timeline import Timeline
 from tracemill.scratch import materialize
 from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS
@@ -31,6 +31,10 @@ def test_salting_changes_no_row(tiny_slices, facts, table, how):
     assert_rows(lookup(facts, table, ["key"], how), facts.join(table, ["key"], how))
 
 
+def test_a_salted_join_changes_no_row(tiny_slices, facts, table):
+    assert_rows(salted_join(facts, table, ["key"]), facts.join(table, "key"))
+
+
 def test_a_hot_null_key_can_match(tiny_slices, facts, table):
     assert_rows(lookup(facts, table, ["key"], null_safe=True), null_safe_join(facts, table, ["key"]))
 

@@ -93,6 +93,12 @@ def lookup(
     return join(salt.spread(facts), salt.copy(table), salt.keys).drop("_salt")
 
 
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` that never broadcasts, for a table that grows as fast as the cheaply read ``facts``."""
+    salt = _Salt(facts, keys)
+    return salt.spread(facts).join(salt.copy(settle(table)), salt.keys).drop("_salt")
+
+
 @contextmanager
 def repeated_lookup(
     facts: DataFrame, keys: Sequence[str], typical: DataFrame
