@@ -9,10 +9,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.scratch import Passes, materialize
+from tracemill.session import shuffle_partitions
 
 _EARLY_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MIN_STRIPES = 256
@@ -71,6 +72,14 @@ def _early_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_EARLY_SHUFFLE_CLEANUP, before)
 
 
+def dealt_evenly(rows: DataFrame, number: str, *keys: str) -> GroupedData:
+    """Group by an int column of consecutive numbers, and further keys, and deal the numbers to the tasks in turn.
+
+    A hash would give some tasks several times their share, as each has only a few of these large groups.
+    """
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number, *keys)
+
+
 def with_offsets(
     rows: DataFrame, key: str, order: Sequence[str], weight: Column, row_count: int, seed: int = 0
 ) -> DataFrame:

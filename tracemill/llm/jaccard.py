@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.llm.arrays import GOLDEN, Incidence, distinct_of_sorted, hashed_words, offsets_of, split_at, to_lists
-from tracemill.llm.corpus import doc_id, read_table, row_key, stored_result, whole_text
+from tracemill.llm.corpus import dealt_evenly, doc_id, read_table, row_key, stored_result, whole_text
 from tracemill.llm.linking import Cell, link_rows
 from tracemill.session import shuffle_partitions
 
@@ -31,8 +31,8 @@ _LEVELS_PER_DOUBLING = 6
 # What joining one posting costs, in shingles verified.
 _POSTING_COST = 16
 
-_PARCELS = "sender long, bucket long, marks binary, counts binary"
-_REPLIES = "sender long, bucket long, levels binary"
+_PARCELS = "sender int, bucket int, marks binary, counts binary"
+_REPLIES = "sender int, bucket int, levels binary"
 _SIGNATURES = (
     "doc_id long, row_key string, n_shingles long, digest binary, needed int, keys array<long>, features array<long>"
 )
@@ -60,13 +60,14 @@ def jaccard_groups(
     """
     texts = documents.select(doc_id(), row_key(), whole_text())
     [total_bytes] = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()
-    block_count = max(shuffle_partitions(texts.sparkSession), math.ceil((total_bytes or 0) / _BLOCK_BYTES))
+    tasks = shuffle_partitions(texts.sparkSession)
+    block_count = tasks * math.ceil((total_bytes or 1) / (tasks * _BLOCK_BYTES))
     scheme = PrefixScheme(shingle_words, Fraction(str(threshold)), max_matches, (block_count - 1).bit_length())
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("row_key"), F.lit(block_count)))
-    parcels = blocks.groupBy("block").applyInArrow(lambda block: scheme.count_in_block(block), _PARCELS)
-    replies = parcels.groupBy("bucket").applyInArrow(_add_up_bucket, _REPLIES)
-    answered = blocks.groupBy("block").cogroup(replies.groupBy("sender"))
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("row_key"), F.lit(block_count)).cast("int"))
+    parcels = dealt_evenly(blocks, "block").applyInArrow(lambda block: scheme.count_in_block(block), _PARCELS)
+    replies = dealt_evenly(parcels, "bucket").applyInArrow(_add_up_bucket, _REPLIES)
+    answered = dealt_evenly(blocks, "block").cogroup(dealt_evenly(replies, "sender"))
     signatures = answered.applyInArrow(lambda block, answers: scheme.sign(block, answers), _SIGNATURES)
 
     # Jaccard distance is a metric: sets within half the allowed distance of a centre are linked with each other.
@@ -104,7 +105,7 @@ class PrefixScheme:
         return pa.table(
             {
                 "sender": pa.repeat(block["block"][0], len(buckets)),
-                "bucket": buckets,
+                "bucket": buckets.astype(np.int32),
                 "marks": _packed(marks.astype(np.uint32), offsets),
                 "counts": _packed(counts.astype(np.uint32), offsets),
             }
