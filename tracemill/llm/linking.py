@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tracemill.llm.arrays import from_lists, offsets_of
 from tracemill.operators.graph import connected_components
 from tracemill.operators.keyed import stack
-from tracemill.operators.skew import lookup
+from tracemill.operators.skew import lookup, salted_join
 from tracemill.scratch import materialize, materialize_and_measure
 
 _CELL_ITEMS = 256
@@ -97,7 +97,7 @@ def _assign_cells(items: DataFrame, is_core: Callable[[Column, Column], Column])
     postings = items.select("item", "copies", "needed", weight.alias("weight"), F.explode("keys").alias("key"))
     crowds = postings.groupBy("key").agg(F.count("*").alias("crowd"), F.min("item").alias("leader")).where("crowd > 1")
     members = materialize(
-        lookup(postings, crowds, ["key"], like=postings)
+        salted_join(postings, crowds, ["key"])
         .groupBy("item", "copies", "needed", "weight")
         .agg(F.max(F.struct("crowd", "leader"))["leader"].alias("family"), F.collect_list("key").alias("keys"))
     )
