@@ -25,8 +25,10 @@ def all_queries() -> dict[str, Query]:
 
 def sql_statement(query: Query) -> str | None:
     """The query's result stated in DuckDB's SQL, from ``NAME.sql`` beside its code, if SQL can state it."""
-    folder = resources.files(query.__module__.rpartition(".")[0])
-    file = folder / f"{query.__name__.removeprefix(_PREFIX)}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    file = resources.files(package) / f"{query.__name__.removeprefix(_PREFIX)}.sql"
     return expand_sql(file.read_text(encoding="utf-8")) if file.is_file() else None
 
 
