@@ -9,7 +9,8 @@ context, or are shorter than a rule demands.
 import math
 import re
 import string
-from collections.abc import Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from functools import partial
 from heapq import nsmallest
 from typing import NamedTuple
@@ -47,7 +48,7 @@ _CHARACTER_CLASSES = [set(string.digits), set(string.ascii_lowercase), set(strin
 # With fewer examples, no test can tell any two states apart.
 _MIN_EXAMPLES = 8
 _CHUNK_BYTES = 2**21
-_SAMPLE_STRIPES = 64
+_EXAMPLES_PER_STRIPE = 10
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
 
 
@@ -61,7 +62,7 @@ class _Match(NamedTuple):
 class SecretFormats:
     """An automaton for each kind of credential that has enough examples. Those of kind ``PLAIN`` are innocent."""
 
-    def __init__(self, examples: Mapping[str, list[str]]):
+    def __init__(self, examples: Mapping[str, Collection[str]]):
         self.credentials = {kind: Automaton(found) for kind, found in examples.items() if len(found) >= _MIN_EXAMPLES}
         self.plain = self.credentials.pop(PLAIN, None)
 
@@ -91,14 +92,17 @@ def learn_formats(
     examples = documents.select(whole_text()).mapInArrow(draw, "kind string, value string, draw long")
     if known is not None:
         known = known.where(F.col("kind").isNotNull() & (F.length("value") <= longest_example))
+        # Negative draws put the known credentials ahead of all others.
         examples = examples.union(known.select("kind", "value", F.xxhash64("value").bitwiseOR(-(2**63))))
 
-    # The draws of a kind are thinned in stripes before they meet in one task.
-    sample = examples.distinct()
-    for keys in (["kind", F.pmod("draw", F.lit(_SAMPLE_STRIPES))], ["kind"]):
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw", "value"))
-        sample = sample.withColumn("place", place).where(F.col("place") <= examples_per_kind)
-    return SecretFormats(dict(sample.groupBy("kind").agg(F.collect_set("value")).collect()))
+    # Each stripe of a kind gives its own share of the sample, so the draws of a kind never meet in one task.
+    stripes = math.ceil(examples_per_kind / _EXAMPLES_PER_STRIPE)
+    place = F.row_number().over(Window.partitionBy("kind", F.pmod("draw", F.lit(stripes))).orderBy("draw", "value"))
+    sample = examples.distinct().withColumn("place", place).where(F.col("place") <= examples_per_kind // stripes)
+    by_kind = defaultdict(set)
+    for kind, value in sample.select("kind", "value").collect():
+        by_kind[kind].add(value)
+    return SecretFormats(by_kind)
 
 
 def find_secrets(documents: DataFrame, formats: SecretFormats | None = None, min_score: float = 10.0) -> DataFrame:
