@@ -142,6 +142,7 @@ def _resolve_bucket(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch
     bucket, piece = (part.as_py() for part in key)
     table, groups, numbers, labels = ContentTable(), {}, [], []
     for batch in batches:
+        # Taking the rows copies them, so that the batch and its contents can be freed.
         labels.append(batch.select(["doc_id", "row_key", "origin", "chars"]).take(list(range(len(batch)))))
         for record in batch.to_pylist():
             number = table.number(record["content"])
