@@ -53,6 +53,13 @@ def documents(spark, rows: Sequence[tuple]) -> DataFrame:
     return with_clashing_columns(frame(spark, "doc_id bigint, text string, lang string, source string", rows))
 
 
+def one_row_all_over(spark, rows: int, partitions: int) -> DataFrame:
+    """Every third row of every partition is the same document, number 0. The others are all different."""
+    doc_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    text = F.concat_ws(" ", *[F.xxhash64(doc_id, F.lit(word)) for word in range(8)])
+    return spark.range(0, rows, numPartitions=partitions).select(doc_id.alias("doc_id"), text.alias("text"))
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER_CASE))
 

@@ -2,7 +2,7 @@
 
 import duckdb
 
-from tests.llm.examples import ODD_ROWS, documents, prose
+from tests.llm.examples import ODD_ROWS, documents, one_row_all_over, prose
 from tests.support.compare import assert_rows
 from tracemill.catalog import sql_statement
 from tracemill.llm import exact_dedup
@@ -53,6 +53,22 @@ def test_a_flood_of_copies_spills_over_several_levels(spark, monkeypatch):
     assert max(levels) >= 2
 
 
+def test_the_repeats_of_one_row_are_split_and_one_of_them_stays(spark, monkeypatch):
+    group_sizes, resolve = [], exact_dedup._resolve
+
+    def resolve_and_record(records, level, table_bytes):
+        if level == 1:
+            group_sizes.extend(row.group_size for row in records.where("doc_id = 0").collect())
+        return resolve(records, level, table_bytes)
+
+    monkeypatch.setattr(exact_dedup, "_resolve", resolve_and_record)
+    found = exact_duplicates(one_row_all_over(spark, 900, 12), table_bytes=12_000).collect()
+    repeats = sorted((row.keep_id, row.group_size, row.kept) for row in found if row.doc_id == 0)
+    assert repeats == [(0, 300, False)] * 299 + [(0, 300, True)]
+    assert sum(row.kept for row in found) == 601
+    assert sum(group_sizes) == 300 and max(group_sizes) <= 100
+
+
 def test_the_query_matches_its_sql(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     assert_rows(query_exact_duplicates(spark, f"{data_dir}/sf0.01"), by_sql(table))

@@ -9,11 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.examples import ODD_ROWS, documents, groups_by_brute_force, prose, words_of
+from tests.llm.examples import ODD_ROWS, documents, groups_by_brute_force, one_row_all_over, prose, words_of
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.parallel import run_selected_cases
 from tests.support.settings import HOT_ABOVE_100, session_with
 from tracemill.catalog import sql_statement
+from tracemill.llm import jaccard
 from tracemill.llm.jaccard import PrefixScheme, jaccard_groups, query_jaccard_groups
 
 
@@ -77,6 +78,20 @@ def test_groups_are_those_of_all_pairs(results, case):
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_the_repeats_of_one_row_are_spread_over_blocks_and_linked(spark, monkeypatch):
+    block_sizes, link_rows = [], jaccard.link_rows
+
+    def record_and_link(signatures, *arguments):
+        block_sizes.extend(count for _, count in signatures.where("doc_id = 0").groupBy("block").count().collect())
+        return link_rows(signatures, *arguments)
+
+    monkeypatch.setattr(jaccard, "link_rows", record_and_link)
+    found = jaccard_groups(one_row_all_over(spark, 900, 30), count_links=True)
+    expected = [(row, row, 0) if row % 3 else (0, 0, 299) for row in range(900)]
+    assert_rows(found.select("doc_id", "component_id", "n_links"), expected)
+    assert sum(block_sizes) == 300 and max(block_sizes) <= 100
+
+
 def test_the_query_matches_its_sql(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     assert_matches_sql(query_jaccard_groups(spark, folder), folder, sql_statement(query_jaccard_groups))

@@ -40,6 +40,15 @@ def row_key() -> Column:
     return F.concat_ws(":", doc_id(), F.xxhash64(whole_text())).alias("row_key")
 
 
+def row_salt(*columns: Column | str) -> Column:
+    """A number whose remainder deals rows out evenly, even if one row is repeated all over the table.
+
+    It is a hash of the columns plus the number of the input partition. Unlike a row number, that does not
+    depend on the order in which a retried task meets its rows.
+    """
+    return F.shiftright(F.xxhash64(*columns), 1) + F.spark_partition_id()
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.llm.corpus import doc_id, read_table, row_key, stored_result, whole_text
+from tracemill.llm.corpus import doc_id, read_table, row_key, row_salt, stored_result, whole_text
 from tracemill.operators.skew import lookup
 from tracemill.scratch import materialize, materialize_and_measure, stored_rows
 from tracemill.session import shuffle_partitions
@@ -117,10 +117,11 @@ def _resolve(records: DataFrame, level: int, table_bytes: int) -> DataFrame:
         weights.groupBy(F.pmod("hash", fan_out).alias("bucket")).agg(F.ceil(load).alias("pieces")).where("pieces > 1")
     )
 
-    bucketed = records.withColumn("bucket", F.pmod(content_hash, fan_out))
+    salt = row_salt(F.lit(level), "row_key", "origin")
+    bucketed = records.withColumns({"bucket": F.pmod(content_hash, fan_out), "salt": salt})
     resolved = (
         lookup(bucketed, overflowing, ["bucket"], "left")
-        .withColumn("piece", F.pmod(F.xxhash64(F.lit(level), "row_key", "origin"), "pieces"))
+        .withColumn("piece", F.pmod("salt", "pieces"))
         .groupBy("bucket", "piece")
         .applyInArrow(_resolve_bucket, _RESOLVED)
     )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.llm.arrays import GOLDEN, Incidence, distinct_of_sorted, hashed_words, offsets_of, split_at, to_lists
-from tracemill.llm.corpus import dealt_evenly, doc_id, read_table, row_key, stored_result, whole_text
+from tracemill.llm.corpus import dealt_evenly, doc_id, read_table, row_key, row_salt, stored_result, whole_text
 from tracemill.llm.linking import Cell, link_rows
 from tracemill.session import shuffle_partitions
 
@@ -34,7 +34,8 @@ _POSTING_COST = 16
 _PARCELS = "sender int, bucket int, marks binary, counts binary"
 _REPLIES = "sender int, bucket int, levels binary"
 _SIGNATURES = (
-    "doc_id long, row_key string, n_shingles long, digest binary, needed int, keys array<long>, features array<long>"
+    "doc_id long, row_key string, block int, n_shingles long, "
+    "digest binary, needed int, keys array<long>, features array<long>"
 )
 
 
@@ -64,7 +65,7 @@ def jaccard_groups(
     block_count = tasks * math.ceil((total_bytes or 1) / (tasks * _BLOCK_BYTES))
     scheme = PrefixScheme(shingle_words, Fraction(str(threshold)), max_matches, (block_count - 1).bit_length())
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("row_key"), F.lit(block_count)).cast("int"))
+    blocks = texts.withColumn("block", F.pmod(row_salt("row_key"), F.lit(block_count)).cast("int"))
     parcels = dealt_evenly(blocks, "block").applyInArrow(lambda block: scheme.count_in_block(block), _PARCELS)
     replies = dealt_evenly(parcels, "bucket").applyInArrow(_add_up_bucket, _REPLIES)
     answered = dealt_evenly(blocks, "block").cogroup(dealt_evenly(replies, "sender"))
@@ -124,6 +125,8 @@ class PrefixScheme:
             {
                 "doc_id": block["doc_id"],
                 "row_key": block["row_key"],
+                # Later joins are salted by a row's content, in which repeats of one row must therefore differ.
+                "block": block["block"],
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
                 "needed": pa.array(needed, pa.int32()),
