@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.llm.corpus import doc_id, read_table, row_key, row_salt, stored_result, whole_text
+from tracemill.llm.corpus import dealt_evenly, doc_id, read_table, row_key, row_salt, stored_result, whole_text
 from tracemill.operators.skew import lookup
 from tracemill.scratch import materialize, materialize_and_measure, stored_rows
 from tracemill.session import shuffle_partitions
@@ -119,12 +119,10 @@ def _resolve(records: DataFrame, level: int, table_bytes: int) -> DataFrame:
 
     salt = row_salt(F.lit(level), "row_key", "origin")
     bucketed = records.withColumns({"bucket": F.pmod(content_hash, fan_out), "salt": salt})
-    resolved = (
-        lookup(bucketed, overflowing, ["bucket"], "left")
-        .withColumn("piece", F.pmod("salt", "pieces"))
-        .groupBy("bucket", "piece")
-        .applyInArrow(_resolve_bucket, _RESOLVED)
-    )
+    pieces = lookup(bucketed, overflowing, ["bucket"], "left").withColumn("piece", F.pmod("salt", "pieces"))
+    turn = (F.col("bucket") + F.coalesce("piece", F.lit(0))).cast("int")
+    tables = dealt_evenly(pieces.drop("salt", "pieces").withColumn("turn", turn), "turn", "bucket", "piece")
+    resolved = tables.applyInArrow(_resolve_bucket, _RESOLVED)
     if not stored_rows(overflowing):
         return resolved.select(*_OUTCOME)
 
@@ -140,7 +138,7 @@ def _resolve(records: DataFrame, level: int, table_bytes: int) -> DataFrame:
 
 def _resolve_bucket(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream a bucket, or a piece of one, through a table. A piece hands on the content of the rows that win there."""
-    bucket, piece = (part.as_py() for part in key)
+    _, bucket, piece = (part.as_py() for part in key)
     table, groups, numbers, labels = ContentTable(), {}, [], []
     for batch in batches:
         # Taking the rows copies them, so that the batch and its contents can be freed.
