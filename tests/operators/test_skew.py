@@ -11,7 +11,7 @@ from tracemill.operators.keyed import null_safe_join
 from tracemill.operators.skew import lookup, repeated_lookup, salted_join, sample_if_skewed
 from tracemill.operators.timeline import Timeline
 from tracemill.scratch import materialize
-from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS
+from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, TASK_ROWS
 
 NO_AUTOMATIC_HELP = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -45,6 +45,15 @@ def test_a_repeated_lookup_shuffles_only_its_tables(spark, tiny_slices, facts, t
         assert physical_plan(join(table)).count("ENSURE_REQUIREMENTS") == 1
 
 
+def test_a_repeated_lookup_leaves_its_facts_in_place_for_a_table_grouped_by_the_key(spark, facts, table):
+    settings = {"spark.sql.shuffle.partitions": "1000", BROADCAST_ROWS.name: "0", TASK_ROWS.name: "40"}
+    grouped = table.groupBy("key").count()
+    with session_settings(spark, settings), repeated_lookup(facts, ["key"], materialize(table)) as join:
+        assert_rows(join(grouped), facts.join(grouped, "key"))
+        above_facts, scan, _ = physical_plan(join(grouped)).partition("InMemoryTableScan")
+    assert scan and "SortMergeJoin" in above_facts and "Exchange" not in above_facts
+
+
 def test_a_hot_key_is_cut_at_default_settings_however_well_it_compresses(spark, tmp_path):
     spark.range(2_000_000).selectExpr("1 AS key", "id div 10000 AS time").write.parquet(str(tmp_path / "log"))
     assert sum(file.stat().st_size for file in (tmp_path / "log").iterdir()) < 2**20

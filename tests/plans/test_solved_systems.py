@@ -7,12 +7,15 @@ import numpy as np
 import pytest
 
 from tests.support.compare import assert_rows, sql_rows
+from tests.support.plans import physical_plan
+from tests.support.settings import session_settings
 from tests.support.tables import frame, log_frame
 from tracemill import scratch
 from tracemill.operators import skew
 from tracemill.operators.effects import NotConverged, ridge_effects
 from tracemill.plans.machines.speed import query_slow_machine_effects, slow_machine_effects
 from tracemill.plans.tasks.lifecycle import eventual_task_outcomes, query_eventual_task_outcomes
+from tracemill.session import BROADCAST_ROWS
 from tracemill.sources.schemas import TASK_EVENTS, TASK_USAGE
 
 TRACES = ["realistic_trace", "messy_trace", "empty_trace"]
@@ -68,6 +71,22 @@ def test_the_solver_seeks_hot_keys_once_and_keeps_one_pass(spark, tiny_slices, t
     assert len(list(tmp_path.iterdir())) <= 8
 
 
+def test_vectors_that_fit_one_broadcast_are_not_broadcast_in_every_iteration(spark, monkeypatch):
+    plans = []
+
+    def store(rows, **aggregates):
+        plans.append(physical_plan(rows))
+        return scratch.materialize_and_measure(rows, **aggregates)
+
+    monkeypatch.setattr("tracemill.operators.effects.materialize_and_measure", store)
+    cells = frame(spark, "a int, b int, y double", [(1, 1, 1.0), (2, 1, 3.0)])
+    with session_settings(spark, {BROADCAST_ROWS.name: "3"}):
+        assert_rows(ridge_effects(cells, "a", "b", "y"), [(1, 1, -0.5), (2, 1, 0.5)])
+    iterations = [plan for plan in plans if "Join" in plan]
+    assert len(iterations) == 2
+    assert not any("Broadcast" in plan for plan in iterations)
+
+
 def test_an_unsettled_solution_is_an_error(spark):
     cells = frame(spark, "a int, b int, y double", [(1, 1, 1.0), (2, 1, 3.0)])
     with pytest.raises(NotConverged):

@@ -40,7 +40,10 @@ def ridge_effects(
         F.sum(y - weight * F.col("y_sum")).alias("residual"),
     )
     state, direction = materialize(state), F.col("direction")
-    with repeated_lookup(links, [factor], state) as outward, repeated_lookup(links, [nuisance], groups) as back:
+    with (
+        repeated_lookup(links, [factor], state, max_iterations) as outward,
+        repeated_lookup(links, [nuisance], groups, max_iterations) as back,
+    ):
 
         def with_image(vectors: DataFrame) -> DataFrame:
             """Add the reduced matrix times ``direction``: out along the cells to the nuisance levels and back."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracemill.operators.keyed import count_per_key, null_safe_join
 from tracemill.scratch import materialize, settle, stored_bytes, stored_rows
-from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, MIN_HOT_ROWS, shuffle_partitions
+from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, MIN_HOT_ROWS, partitions_for, shuffle_partitions
 
 # A key is hot if it holds more than a quarter of one shuffle partition's share of the rows.
 HOT_KEYS_PER_PARTITION = 4
@@ -59,10 +59,10 @@ def sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> SkewSample | None:
     return SkewSample(sample, hot_above, most_hot_keys * MIN_SLICES_PER_HOT_KEY)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a scratch table has been measured to be small enough for every executor to hold."""
-    spark = table.sparkSession
-    return stored_rows(table) < BROADCAST_ROWS.of(spark) and stored_bytes(table) < BROADCAST_BYTES.of(spark)
+def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
+    """Whether a scratch table has been measured to be small enough for every executor to hold, so many times over."""
+    spark, rows, size = table.sparkSession, stored_rows(table), stored_bytes(table)
+    return times * rows < BROADCAST_ROWS.of(spark) and times * size < BROADCAST_BYTES.of(spark)
 
 
 def lookup(
@@ -101,22 +101,29 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
 
 @contextmanager
 def repeated_lookup(
-    facts: DataFrame, keys: Sequence[str], typical: DataFrame
+    facts: DataFrame, keys: Sequence[str], typical: DataFrame, repeats: int = 1
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins stored ``facts`` to table after table, each as large as the scratch table ``typical``.
 
-    The way to join is chosen once. If the tables are too large to broadcast, hot keys are sought once, and
-    the facts are shuffled and sorted once and kept so. A lost executor's share is made again from their files.
+    The way to join is chosen once. The tables are broadcast only if ``repeats`` of them together fit the limits
+    of one broadcast. Otherwise hot keys are sought once, the facts are shuffled and sorted once and kept so, and
+    each table is shuffled to them. A lost executor's share is made again from their files.
     """
-    if fits_broadcast(typical):
+    if fits_broadcast(typical, repeats):
         yield lambda table: facts.join(F.broadcast(table), list(keys))
         return
-    salt = _Salt(facts, keys)
-    placed = salt.spread(facts).repartition(shuffle_partitions(facts.sparkSession), *salt.keys)
+    salt, tasks = _Salt(facts, keys), partitions_for(facts.sparkSession, facts.count())
+    placed = salt.spread(facts).repartition(tasks, *salt.keys)
     placed = placed.sortWithinPartitions(*salt.keys).persist(StorageLevel.DISK_ONLY)
+
+    def join(table: DataFrame) -> DataFrame:
+        # Coalescing hides a table's own partitioning, to which Spark would otherwise move the facts.
+        # The hint keeps Spark from broadcasting the table after all.
+        return placed.join(salt.copy(table).coalesce(tasks).hint("merge"), salt.keys).drop("_salt")
+
     try:
         placed.count()
-        yield lambda table: placed.join(salt.copy(table), salt.keys).drop("_salt")
+        yield join
     finally:
         placed.unpersist()
 

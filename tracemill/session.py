@@ -1,5 +1,6 @@
 """The library's settings, and a session for the command line. Functions work with any session they are given."""
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ MIN_HOT_ROWS = Setting("spark.tracemill.minHotRows", 100_000)
 # A lookup table is broadcast only if it is measured to be below both of these.
 BROADCAST_BYTES = Setting("spark.tracemill.broadcastBytes", 32 * 2**20)
 BROADCAST_ROWS = Setting("spark.tracemill.broadcastRows", 1_000_000)
+# A shuffle that is sized by its rows gives each task about this many.
+TASK_ROWS = Setting("spark.tracemill.taskRows", 250_000)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -35,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """How many partitions keep a task's share of the rows bounded and leave no core idle."""
+    return max(math.ceil(row_count / TASK_ROWS.of(spark)), spark.sparkContext.defaultParallelism)
+
+
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one that spark-submit names applies."""
     builder = SparkSession.builder.appName("tracemill").config(map={**SESSION_DEFAULTS, **(settings or {})})
