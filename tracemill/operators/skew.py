@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracemill.operators.keyed import count_per_key, null_safe_join
 from tracemill.scratch import materialize, settle, stored_bytes, stored_rows
-from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, MIN_HOT_ROWS, partitions_for, shuffle_partitions
+from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, MIN_HOT_ROWS, TASK_ROWS, partitions_for, shuffle_partitions
 
 # A key is hot if it holds more than a quarter of one shuffle partition's share of the rows.
 HOT_KEYS_PER_PARTITION = 4
@@ -37,22 +37,34 @@ class SkewSample(NamedTuple):
         return math.ceil(self.hot_above / MIN_SLICES_PER_HOT_KEY)
 
 
-def sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> SkewSample | None:
-    """A sample to split hot keys by, or ``None`` if no key is hot.
+class KeySizes(NamedTuple):
+    """About how many rows there are in all, and at most in one key."""
 
-    What is hot is a fixed share of a shuffle partition. The sample, the hot keys and their slices are
-    therefore bounded by the number of partitions, however many rows there are.
-    """
+    total: float
+    largest: float
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
+    """Estimate the sizes from a sample. A scratch table that is too small to hold a hot key is not read."""
     min_rows, counted = MIN_HOT_ROWS.of(rows.sparkSession), stored_rows(rows)
     if counted is not None and counted <= min_rows:
-        return None
-    most_hot_keys = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-
-    fraction = min(1.0, MIN_SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+        return KeySizes(counted, counted)
+    fraction = min(1.0, MIN_SAMPLED_ROWS_PER_HOT_KEY / min(min_rows, TASK_ROWS.of(rows.sparkSession)))
     counts = count_per_key(rows.sample(fraction, _SAMPLE_SEED), keys, "_count")
     sampled, largest = counts.agg(F.sum("_count"), F.max("_count")).first()
-    hot_rows = max(min_rows, int((sampled or 0) / fraction / most_hot_keys))
-    if (largest or 0) / fraction <= hot_rows:
+    return KeySizes((sampled or 0) / fraction, (largest or 0) / fraction)
+
+
+def sample_if_skewed(rows: DataFrame, keys: Sequence[str], sizes: KeySizes | None = None) -> SkewSample | None:
+    """A sample to split hot keys by, or ``None`` if no key is hot. ``sizes`` are estimated unless given.
+
+    What is hot is a fixed share of a shuffle partition. The sample, the hot keys and their slices are
+    therefore bounded by the number of partitions, however many rows there are.
+    """
+    sizes = sizes or key_sizes(rows, keys)
+    most_hot_keys = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hot_rows = max(MIN_HOT_ROWS.of(rows.sparkSession), int(sizes.total / most_hot_keys))
+    if sizes.largest <= hot_rows:
         return None
     hot_above = min(MIN_SAMPLED_ROWS_PER_HOT_KEY, hot_rows)
     sample = rows.sample(hot_above / hot_rows, _SAMPLE_SEED)

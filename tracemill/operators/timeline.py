@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.columns import as_column, named
 from tracemill.operators.keyed import null_safe_join
-from tracemill.operators.skew import SkewSample, sample_if_skewed
+from tracemill.operators.skew import SkewSample, key_sizes, sample_if_skewed
 from tracemill.scratch import materialize, settle
+from tracemill.session import TASK_ROWS, partitions_for
 
 _CUTS = "_cuts"
 _POSITION = "_position"
@@ -239,7 +240,8 @@ class Timeline:
         self._source = source
         self._backwards = False
         self._slice = f"_slice_{next(self._serial_numbers)}"
-        self._sample = sample_if_skewed(source, self.keys)
+        self._sizes = key_sizes(source, self.keys)
+        self._sample = sample_if_skewed(source, self.keys, self._sizes)
         self._cuts = self._choose_cuts(self._sample) if self._sample else None
 
     @property
@@ -288,9 +290,16 @@ class Timeline:
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Let a grouping by the key and more share its shuffle with the window that follows.
 
+        One task then holds its rows in several hash tables and a sort, at many times the compressed size by
+        which Spark would merge partitions. The number of tasks therefore follows the source's row count.
+
         With a hot key the rows stay where they are, so that the grouping reduces them before any shuffle.
         """
-        return rows if self.is_cut else rows.repartition(*self.keys)
+        if self.is_cut:
+            return rows
+        if self._sizes.total <= TASK_ROWS.of(rows.sparkSession):
+            return rows.repartition(*self.keys)
+        return rows.repartition(partitions_for(rows.sparkSession, round(self._sizes.total)), *self.keys)
 
     def backwards(self) -> "Timeline":
         """The same timeline walked from its end, so that ``LastKnown`` finds the next known value."""
