@@ -1,12 +1,15 @@
 """A longer trace is dealt to more tasks, not to larger ones, whatever the session's number of partitions."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
+from tests.support.plans import physical_plan
 from tests.support.settings import session_settings
 from tests.support.tables import log_frame
-from tracemill.plans.tasks.runs import run_cpu_usage
+from tracemill.plans.tasks.runs import cpu_time_by_run_outcome, run_cpu_usage
 from tracemill.session import TASK_ROWS
 from tracemill.sources.schemas import TASK_EVENTS, TASK_USAGE
 from tracemill.vocabulary import SECOND, TaskEvent
@@ -48,3 +51,10 @@ def test_runs_meet_their_measurements_in_tasks_of_bounded_size(jobs, events, usa
     runs = run_cpu_usage(events, usage)
     assert_rows(runs, [(2 * job + 1, job, 0, 1, 4, 10 * SECOND, 2.0) for job in jobs])
     assert 4 * most_jobs_in_a_task(runs) < 2 * ROWS_PER_TASK
+
+
+def test_cpu_time_by_outcome_is_summed_from_tasks_of_bounded_size(jobs, events, usage):
+    outcomes, count = cpu_time_by_run_outcome(events, usage), len(jobs)
+    [tasks] = re.findall(r"job_id#\w+, task_index#\w+, (\d+)\), REPARTITION", physical_plan(outcomes))
+    assert_rows(outcomes, [(1, 4, count, count, 10.0 * count, 2.0 * count, 1.0)])
+    assert 4 * count / int(tasks) < 1.25 * ROWS_PER_TASK
