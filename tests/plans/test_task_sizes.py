@@ -9,6 +9,7 @@ from tests.support.compare import assert_rows
 from tests.support.plans import physical_plan
 from tests.support.settings import session_settings
 from tests.support.tables import log_frame
+from tracemill.plans.resources.requests import memory_overruns
 from tracemill.plans.tasks.runs import cpu_time_by_run_outcome, run_cpu_usage
 from tracemill.session import TASK_ROWS
 from tracemill.sources.schemas import TASK_EVENTS, TASK_USAGE
@@ -58,3 +59,9 @@ def test_cpu_time_by_outcome_is_summed_from_tasks_of_bounded_size(jobs, events,
     [tasks] = re.findall(r"job_id#\w+, task_index#\w+, (\d+)\), REPARTITION", physical_plan(outcomes))
     assert_rows(outcomes, [(1, 4, count, count, 10.0 * count, 2.0 * count, 1.0)])
     assert 4 * count / int(tasks) < 1.25 * ROWS_PER_TASK
+
+
+def test_measurements_meet_their_requests_in_tasks_of_bounded_size(jobs, events, usage):
+    overruns = memory_overruns(usage, events)
+    assert_rows(overruns, [(job, 0, 1, 1, 16 * SECOND, 3.0) for job in jobs])
+    assert 4 * most_jobs_in_a_task(overruns) < 2 * ROWS_PER_TASK
