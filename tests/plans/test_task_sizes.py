@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.plans import physical_plan
-from tests.support.settings import session_settings
-from tests.support.tables import log_frame
+from tests.support.settings import HOT_ABOVE_100, session_settings
+from tests.support.tables import frame, log_frame
+from tracemill.operators.timeline import Timeline
 from tracemill.plans.resources.requests import memory_overruns
 from tracemill.plans.tasks.runs import cpu_time_by_run_outcome, run_cpu_usage
 from tracemill.session import TASK_ROWS
@@ -44,6 +45,26 @@ def usage(spark, jobs):
     return log_frame(spark, TASK_USAGE, 2 * rows)
 
 
+def long_lived_task(spark, run_count: int):
+    """The events and the usage of one task that runs again and again, each run like that of the other jobs."""
+    task, starts = {"job_id": -1, "task_index": 0}, range(0, 30 * SECOND * run_count, 30 * SECOND)
+    request = {"scheduling_class": 1, "resource_req_ram": 0.25}
+    measures = {"mean_cpu_usage_rate": 0.5, "max_memory_usage": 0.75}
+    events = [
+        {**task, **request, "event_time": start + second * SECOND, "event_type": event_type}
+        for start in starts
+        for second, event_type in [(10, TaskEvent.SCHEDULE), (20, TaskEvent.FINISH)]
+    ]
+    usage = [{**task, **measures, "start_time": at + 16 * SECOND, "end_time": at + 30 * SECOND} for at in starts]
+    return log_frame(spark, TASK_EVENTS, events), log_frame(spark, TASK_USAGE, 2 * usage)
+
+
+def shuffle_widths(result) -> list[int]:
+    """The number of partitions of each shuffle by the task, or by the task and more."""
+    pattern = r"Exchange hashpartitioning\(job_id#\w+, task_index#\w+, (?:[^ ]+, )*(\d+)\)"
+    return [int(width) for width in re.findall(pattern, physical_plan(result))]
+
+
 def most_jobs_in_a_task(result) -> int:
     return result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -65,3 +86,25 @@ def test_measurements_meet_their_requests_in_tasks_of_bounded_size(jobs, events,
     overruns = memory_overruns(usage, events)
     assert_rows(overruns, [(job, 0, 1, 1, 16 * SECOND, 3.0) for job in jobs])
     assert 4 * most_jobs_in_a_task(overruns) < 2 * ROWS_PER_TASK
+
+
+def test_cpu_time_is_summed_from_tasks_of_bounded_size_beside_a_hot_task(spark, jobs, events, usage):
+    (hot_events, hot_usage), count = long_lived_task(spark, 100), len(jobs) + 100
+    with session_settings(spark, HOT_ABOVE_100 | {"spark.sql.shuffle.partitions": "7"}):
+        outcomes = cpu_time_by_run_outcome(events.union(hot_events), usage.union(hot_usage))
+        assert "_slice" in physical_plan(outcomes)
+        assert 4 * count / min(shuffle_widths(outcomes)) < 1.25 * ROWS_PER_TASK
+        assert_rows(outcomes, [(1, 4, count, count, 10.0 * count, 2.0 * count, 1.0)])
+
+
+def test_a_hot_key_is_grouped_in_tasks_of_bounded_size(spark, jobs):
+    rows = frame(spark, "key int, time bigint", [(0, time) for time in jobs])
+    with session_settings(spark, HOT_ABOVE_100):
+        moments = Timeline(rows, ["key"], ["time"]).colocate(rows).distinct()
+        assert most_jobs_in_a_task(moments) < 2 * ROWS_PER_TASK
+
+
+def test_a_flood_of_copies_is_reduced_before_any_shuffle(spark, jobs):
+    rows = frame(spark, "key int, time bigint", [(0, copy % 2) for copy in jobs])
+    with session_settings(spark, HOT_ABOVE_100):
+        assert "Exchange" not in physical_plan(Timeline(rows, ["key"], ["time"]).colocate(rows))

@@ -238,6 +238,7 @@ class Timeline:
         self.order = list(order)
         self._columns_cut_by = len(self.order)
         self._source = source
+        self._source_moment = [*self.keys, *self.order[:1]]
         self._backwards = False
         self._slice = f"_slice_{next(self._serial_numbers)}"
         self._sizes = key_sizes(source, self.keys)
@@ -258,7 +259,7 @@ class Timeline:
         pinned, slice_key = self.pin(rows), [*self.keys, self._slice]
         # One row per slice of a hot key, which the number of shuffle partitions bounds.
         beyond = self._look_beyond_slices(pinned, {f"_beyond_{name}": step for name, step in steps.items()})
-        informed = null_safe_join(pinned, F.broadcast(beyond), slice_key, "left")
+        informed = null_safe_join(self._deal(pinned, slice_key), F.broadcast(beyond), slice_key, "left")
         window = self._window(slice_key, self.order)
         stitched = {name: step.stitched(window, F.col(f"_beyond_{name}")) for name, step in steps.items()}
         return informed.withColumns(stitched).select(*dict.fromkeys([*rows.columns, *steps]))
@@ -293,13 +294,16 @@ class Timeline:
         One task then holds its rows in several hash tables and a sort, at many times the compressed size by
         which Spark would merge partitions. The number of tasks therefore follows the source's row count.
 
-        With a hot key the rows stay where they are, so that the grouping reduces them before any shuffle.
+        With a hot key the grouping gets a shuffle of its own, by the key and the first order column. If even
+        one such moment is hot, the rows stay where they are, so that the grouping reduces them before any shuffle.
         """
-        if self.is_cut:
+        if self._fits_one_task:
+            return rows if self.is_cut else rows.repartition(*self.keys)
+        if not self.is_cut:
+            return self._deal(rows, self.keys)
+        if sample_if_skewed(self._source, self._source_moment):
             return rows
-        if self._sizes.total <= TASK_ROWS.of(rows.sparkSession):
-            return rows.repartition(*self.keys)
-        return rows.repartition(partitions_for(rows.sparkSession, round(self._sizes.total)), *self.keys)
+        return self._deal(rows, [*self.keys, *self.order[:1]])
 
     def backwards(self) -> "Timeline":
         """The same timeline walked from its end, so that ``LastKnown`` finds the next known value."""
@@ -313,6 +317,16 @@ class Timeline:
         other.order = list(order)
         return other
 
+    @property
+    def _fits_one_task(self) -> bool:
+        return self._sizes.total <= TASK_ROWS.of(self._source.sparkSession)
+
+    def _deal(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Shuffle to as many tasks as the source's rows need. Spark leaves rows in place that already lie so."""
+        if self._fits_one_task:
+            return rows
+        return rows.repartition(partitions_for(rows.sparkSession, round(self._sizes.total)), *keys)
+
     def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if self._backwards else order))
 

@@ -131,7 +131,8 @@ def run_cpu_usage(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     ended = runs.ended.select(*TASK, "start_seq", "start_time", "end_time", "scheduling_class", "end_type")
     rate, is_run = Limbs(task_usage, CPU.measure), present("start_seq")
     levels = {"runs": is_run.cast("int"), "measurements": (~is_run).cast("int"), **rate.split()}
-    changes = _changes_in_force(timeline.colocate(stack(measurements, ended)).distinct(), levels)
+    periods = timeline.ordered_by("start_time").colocate(stack(measurements, ended)).distinct()
+    changes = timeline.colocate(_changes_in_force(periods, levels))
 
     length = F.col("until") - F.col("time")
     is_measured = (F.col("runs") > 0) & (F.col("measurements") > 0) & (F.col("until") > F.col("time"))
