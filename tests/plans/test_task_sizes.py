@@ -108,3 +108,14 @@ def test_a_flood_of_copies_is_reduced_before_any_shuffle(spark, jobs):
     rows = frame(spark, "key int, time bigint", [(0, copy % 2) for copy in jobs])
     with session_settings(spark, HOT_ABOVE_100):
         assert "Exchange" not in physical_plan(Timeline(rows, ["key"], ["time"]).colocate(rows))
+
+
+def test_overruns_of_a_long_lived_task_are_sought_in_slices_however_small_its_share(spark, jobs, events, usage):
+    run_count = len(jobs) // 10
+    hot_events, hot_usage = long_lived_task(spark, run_count)
+    expected = [(job, 0, 1, 1, 16 * SECOND, 3.0) for job in jobs] + [(-1, 0, run_count, run_count, 16 * SECOND, 3.0)]
+    with session_settings(spark, HOT_ABOVE_100):
+        overruns = memory_overruns(usage.union(hot_usage), events.union(hot_events))
+        [tasks] = re.findall(r"_slice_\d+#\w+, (\d+)\), REPARTITION", physical_plan(overruns))
+        assert_rows(overruns, expected)
+    assert 4 * (len(jobs) + run_count) / int(tasks) < 1.25 * ROWS_PER_TASK

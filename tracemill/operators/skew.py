@@ -55,14 +55,18 @@ def key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     return KeySizes((sampled or 0) / fraction, (largest or 0) / fraction)
 
 
-def sample_if_skewed(rows: DataFrame, keys: Sequence[str], sizes: KeySizes | None = None) -> SkewSample | None:
+def sample_if_skewed(
+    rows: DataFrame, keys: Sequence[str], sizes: KeySizes | None = None, row_limit: float = math.inf
+) -> SkewSample | None:
     """A sample to split hot keys by, or ``None`` if no key is hot. ``sizes`` are estimated unless given.
 
     What is hot is a fixed share of a shuffle partition. The sample, the hot keys and their slices are
-    therefore bounded by the number of partitions, however many rows there are.
+    therefore bounded by the number of partitions, however many rows there are. Where tasks are sized to
+    hold ``row_limit`` rows, a key with more is hot too, and the bound is the number of those tasks.
     """
     sizes = sizes or key_sizes(rows, keys)
-    most_hot_keys = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sized_tasks = math.ceil(sizes.total / row_limit)
+    most_hot_keys = max(HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession), sized_tasks)
     hot_rows = max(MIN_HOT_ROWS.of(rows.sparkSession), int(sizes.total / most_hot_keys))
     if sizes.largest <= hot_rows:
         return None

@@ -242,7 +242,7 @@ class Timeline:
         self._backwards = False
         self._slice = f"_slice_{next(self._serial_numbers)}"
         self._sizes = key_sizes(source, self.keys)
-        self._sample = sample_if_skewed(source, self.keys, self._sizes)
+        self._sample = sample_if_skewed(source, self.keys, self._sizes, TASK_ROWS.of(source.sparkSession))
         self._cuts = self._choose_cuts(self._sample) if self._sample else None
 
     @property
@@ -257,7 +257,7 @@ class Timeline:
             return rows.withColumns({name: step.within(window) for name, step in steps.items()})
 
         pinned, slice_key = self.pin(rows), [*self.keys, self._slice]
-        # One row per slice of a hot key, which the number of shuffle partitions bounds.
+        # One row per slice of a hot key, which the number of tasks bounds.
         beyond = self._look_beyond_slices(pinned, {f"_beyond_{name}": step for name, step in steps.items()})
         informed = null_safe_join(self._deal(pinned, slice_key), F.broadcast(beyond), slice_key, "left")
         window = self._window(slice_key, self.order)
