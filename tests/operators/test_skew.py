@@ -7,8 +7,8 @@ from tests.support.compare import assert_rows
 from tests.support.plans import physical_plan
 from tests.support.settings import HOT_ABOVE_100, session_settings
 from tests.support.tables import frame
-from tracemill.operators.keyed import null_safe_join
-from tracemill.operators.skew import lookup, repeated_lookup, salted_join, sample_if_skewed
+from tracemill.operators.keyed import null_safe_join, sum_per_key
+from tracemill.operators.skew import condense_hot_keys, lookup, repeated_lookup, salted_join, sample_if_skewed
 from tracemill.operators.timeline import Timeline
 from tracemill.scratch import materialize
 from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, TASK_ROWS
@@ -39,6 +39,12 @@ def test_a_hot_null_key_can_match(tiny_slices, facts, table):
     assert_rows(lookup(facts, table, ["key"], null_safe=True), null_safe_join(facts, table, ["key"]))
 
 
+def test_only_hot_keys_are_condensed_and_null_can_be_one(spark, tiny_slices):
+    rows = frame(spark, "key int, value bigint", [(1, 1)] * 5 + [(None, 1)] * 4 + [(2, 1)] * 2)
+    condensed = condense_hot_keys(rows, ["key"], lambda hot: sum_per_key(hot, ["key"]))
+    assert_rows(condensed, [(1, 5), (None, 4), (2, 1), (2, 1)])
+
+
 def test_a_repeated_lookup_shuffles_only_its_tables(spark, tiny_slices, facts, table):
     with session_settings(spark, NO_AUTOMATIC_HELP), repeated_lookup(facts, ["key"], materialize(table)) as join:
         assert_rows(join(table), facts.join(table, "key"))

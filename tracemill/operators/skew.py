evictions_by_machine_load: shuffle the usage log once

Symptom: The query wrote and read 979 MB of shuffle per input GB, although it needs only five usage columns and returns 18 rows.
Evidence: machine_slot_loads grouped by task and then by slot, and neither grouping shrank its input much: of 1.88 M usage rows, 1.86 M (39 MB) crossed the first shuffle and 1.38 M (24 MB) the second.
Fix: Shuffle once by machine and slot, and take each task's highest rate and the slot's sums from one sort. Slots too large for a window are aggregated by task beforehand; the only added broadcast is their list, which the partition count bounds.
Effect: at 1 GB of input CPU 255 -> 256 s, shuffle 0.77 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.36 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 369 -> 239 MB; at 6 GB of input CPU 691 -> 611 s, shuffle 4.79 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 2.16 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 705 -> 378 MB; with hot keys, at 1 GB of input CPU 258 -> 270 s, shuffle 0.71 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.36 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 238 MB.

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.operators.keyed import count_per_key, null_safe_join
+from tracemill.operators.keyed import count_per_key, null_safe_join, stack
 from tracemill.scratch import materialize, settle, stored_bytes, stored_rows
 from tracemill.session import BROADCAST_BYTES, BROADCAST_ROWS, MIN_HOT_ROWS, TASK_ROWS, partitions_for, shuffle_partitions
 
@@ -75,6 +75,19 @@ def sample_if_skewed(
     return SkewSample(sample, hot_above, most_hot_keys * MIN_SLICES_PER_HOT_KEY)
 
 
+def condense_hot_keys(rows: DataFrame, keys: Sequence[str], condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The cheaply read ``rows``, with those of hot keys replaced by the few that ``condense`` makes of them.
+
+    Only the list of hot keys is broadcast. It is stored, so that every row falls on exactly one side of it.
+    """
+    sample = sample_if_skewed(rows, keys)
+    if sample is None:
+        return rows
+    hot = count_per_key(sample.rows, keys, "_count").where(F.col("_count") > sample.hot_above)
+    hot = F.broadcast(materialize(hot.select(*keys)))
+    return stack(null_safe_join(rows, hot, keys, "anti"), condense(null_safe_join(rows, hot, keys, "semi")))
+
+
 def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
     """Whether a scratch table has been measured to be small enough for every executor to hold, so many times over."""
     spark, rows, size = table.sparkSession, stored_rows(table), stored_bytes(table)

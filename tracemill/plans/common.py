@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.columns import fingerprint, present
 from tracemill.functions.numbers import period_no
-from tracemill.operators.keyed import first_per_key
+from tracemill.operators.keyed import first_per_key, max_per_key, sum_per_key
+from tracemill.operators.skew import condense_hot_keys
 from tracemill.sources.schemas import TASK_USAGE, Log
 from tracemill.vocabulary import (
     AFTER_RECORDING,
@@ -101,11 +102,27 @@ def slotted_usage(task_usage: DataFrame) -> DataFrame:
 
 
 def machine_slot_loads(task_usage: DataFrame) -> DataFrame:
-    """Per machine and slot: its ``task_count``, and as ``cpu_load`` the sum of those tasks' highest rates."""
+    """Per machine and slot: its ``task_count``, and as ``cpu_load`` the sum of those tasks' highest rates.
+
+    A task is seldom measured twice in a slot, so grouping by task and then by slot would shuffle nearly every
+    row twice. Instead one shuffle and one sort serve both steps. Only a slot that is too large for a window is
+    grouped beforehand, and passes through as a single row.
+    """
+    slot, figures = ["machine_id", "slot_no"], ["task_count", "cpu_load"]
+    rates = slotted_usage(task_usage).select(
+        *slot, *TASK, F.lit(1).alias("task_count"), F.col("mean_cpu_usage_rate").alias("cpu_load")
+    )
+    rates = condense_hot_keys(rates, slot, lambda hot: sum_per_key(max_per_key(hot, [*slot, *TASK]).drop(*TASK), slot))
+
+    # In this order a task's last row has its highest rate, and a slot's last row has the sums of the whole slot.
+    in_order = Window.partitionBy(*slot).orderBy(*TASK, "cpu_load")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends_slot = F.col("next_job_id").isNull()
+    ends_task = ends_slot | F.expr("next_job_id != job_id OR next_task_index != task_index")
     return (
-        slotted_usage(task_usage)
-        .groupBy("machine_id", "slot_no", *TASK)
-        .agg(F.max("mean_cpu_usage_rate").alias("rate"))
-        .groupBy("machine_id", "slot_no")
-        .agg(F.count("*").alias("task_count"), F.sum("rate").alias("cpu_load"))
+        rates.withColumns({f"next_{name}": F.lead(name).over(in_order) for name in TASK})
+        .where(ends_task)
+        .withColumns({name: F.sum(name).over(so_far) for name in figures})
+        .where(ends_slot)
+        .select(*slot, *figures)
     )
